@@ -1,0 +1,63 @@
+"""Starting a streaming query, and recording what the job has done with its batches."""
+
+import uuid
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from wardwatch.functions.times import DISTANT_PAST
+from wardwatch.sources.files import Ledger
+
+BatchHandler = Callable[[DataFrame, int], None]
+
+
+class Step(NamedTuple):
+    """The state of a job after a batch. Times are in microseconds."""
+
+    stream: str
+    number: int = 1
+    # The step that this one continued from.
+    parent: int = 0
+    batch_id: int = -1
+    # The arrival time that the stream has reached.
+    clock: int = DISTANT_PAST
+    # All readings before this time have been written.
+    frontier: int = DISTANT_PAST
+    # The folder of the events that later readings still need.
+    pending: str | None = None
+
+
+class Progress:
+    """A job's progress location: Spark's checkpoint of the source, and the job's own steps."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.location = location
+        self._steps = Ledger(spark, f"{location}/steps")
+
+    def start(self, stream: DataFrame, handler: BatchHandler, interval: str | None) -> StreamingQuery:
+        """Hand the stream's batches to `handler`: at every `interval`, or else until none is left."""
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = stream.writeStream.foreachBatch(handler).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.location}/checkpoint").start()
+
+    def is_unused(self) -> bool:
+        """Whether no job has begun here yet."""
+        return not self._steps.latest_number()
+
+    def current(self) -> Step:
+        """The last completed step. The first call begins the job by giving its stream a name."""
+        document = self._steps.latest()
+        return Step(**document) if document else self.record(Step(stream=uuid.uuid4().hex))
+
+    def record(self, step: Step) -> Step:
+        """Mark a step as completed. Everything that it wrote must be committed by now."""
+        self._steps.put(step.number, step._asdict())
+        return step
+
+    def back_to(self, step: Step, is_early_enough: Callable[[Step], bool]) -> Step:
+        """The newest of `step` and its ancestors that meets a condition, or else the first."""
+        while step.parent and not is_early_enough(step):
+            step = Step(**self._steps.get(step.parent))
+        return step
