@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.functions import csv_text
-from wardwatch.functions.values import is_integer_text, is_number_text, translate
+from wardwatch.functions.values import is_integer_text, is_number_text, once, translate
 from wardwatch.runtime import materialize, run_together, small_frame
 from wardwatch.sources.inputs import across_all_cores
 from wardwatch.sources.table import Table
@@ -45,8 +45,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     )
     fits_header = "size(lines) > 0 AND forall(lines, cells -> size(cells) <= size(get(lines, 0)))"
     return (
-        # A generator keeps later filters from being pushed down with a parser call of their own.
-        delivered.withColumn("lines", F.explode(F.array(lines)))
+        delivered.withColumn("lines", once(lines))
         .withColumn("readable", F.expr(f"coalesce({fits_header}, false)"))
         .selectExpr(
             "file_id",

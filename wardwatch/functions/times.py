@@ -1,5 +1,7 @@
 """Time arithmetic in microseconds, and UTC calendar values whatever the session's time zone."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,34 @@ DISTANT_FUTURE = 2**62
 _WIRE_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z"
 
 
+class Span(NamedTuple):
+    """The time from `since` up to but excluding `until`."""
+
+    since: int = DISTANT_PAST
+    until: int = DISTANT_FUTURE
+
+    def holds(self, time: str) -> Column:
+        """Whether `time` lies in the span. A distant end sets no limit."""
+        limits = [
+            f"{time} {relation} timestamp_micros({end})"
+            for relation, end in ((">=", self.since), ("<", self.until))
+            if abs(end) < DISTANT_FUTURE // 2
+        ]
+        return F.expr(" AND ".join(limits) or "true")
+
+    def overlaps(self, other: "Span") -> bool:
+        """Whether the two spans share an instant."""
+        return self.since < other.until and other.since < self.until
+
+
+ALL_TIME = Span()
+
+
+def minute_start(instant: int) -> int:
+    """The start of the clock minute that holds an instant."""
+    return instant - instant % MINUTE
+
+
 def block_start(time: str, width: int) -> Column:
     """The start, in microseconds, of the block of `width` microseconds that holds `time`."""
     return F.expr(f"unix_micros({time}) - pmod(unix_micros({time}), {width})")

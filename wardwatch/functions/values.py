@@ -12,6 +12,15 @@ _DECIMAL = r"^ *+[+-]?+(\d++\.?+\d*+|\.\d++)([eE][+-]?+\d++)?+ *+\z"
 _INTEGER = r"^ *+[+-]?+\d++ *+\z"
 
 
+def once(value: Column) -> Column:
+    """A costly value as a column that is computed one time per row.
+
+    Spark copies an ordinary column's definition into every later filter that mentions it, but it
+    moves no filter past a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def finite(value: str) -> Column:
     """A double with NaN and the infinities turned into null."""
     return F.expr(f"IF(abs({value}) < double('Infinity'), {value}, NULL)")

@@ -47,8 +47,7 @@ class ModelStore:
 
     def save_document(self, name: str, document: Mapping) -> None:
         """Make `document` the present one of its name."""
-        ledger = self._ledger(name)
-        ledger.put(ledger.latest_number() + 1, dict(document))
+        self._ledger(name).add(dict(document))
 
     def document(self, name: str) -> dict | None:
         """The present document of a name, such as a model's card or 'metadata'."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardwatch.functions.times import SECOND
 from wardwatch.functions.values import finite
 from wardwatch.operators.joins import broadcast_if_small
-from wardwatch.operators.proximity import Timeline, blocks_around, within_blocks
+from wardwatch.operators.proximity import Timeline, interval_join
 from wardwatch.operators.ranking import greatest_per_key
 from wardwatch.schemas import (
     COMPANIONS,
@@ -72,7 +72,7 @@ def reading_keys(events: DataFrame) -> DataFrame:
 def vitals_readings(events: DataFrame) -> DataFrame:
     """Each reading's vitals event alone. Of several, the one captured last is the correction."""
     vitals = usable_events(events).where(IS_VITALS).withColumnRenamed("event_time", "reading_time")
-    return greatest_per_key(vitals, READING_KEY, ["event_id"])
+    return greatest_per_key(vitals, ["reading_time", "patient_id"], ["event_id"])
 
 
 def _event_struct(topic: Topic) -> str:
@@ -83,27 +83,26 @@ def _event_struct(topic: Topic) -> str:
 def match_sensors(events: DataFrame) -> DataFrame:
     """Each reading's vitals event, with the nearest event of every other topic as a struct.
 
-    Ties go to the later event, then to the greater sensor id, then to the greater event id. The
-    last two are settled first, which also removes repeated rows before they are shuffled.
+    Ties go to the later event, then to the greater sensor id, then to the greater event id. Among
+    vitals events of one instant, the event id alone decides.
     """
-    one_per_instant = greatest_per_key(
-        usable_events(events),
-        ["patient_id", "event_time", "topic"],
-        [F.expr(f"IF({IS_VITALS}, NULL, sensor_id)"), "event_id"],
-    )
-    interleaved = one_per_instant.selectExpr(
+    topic_numbers = " ".join(f"WHEN '{name}' THEN {no}" for no, name in enumerate(TOPIC_NAMES))
+    interleaved = usable_events(events).selectExpr(
         "patient_id",
         "event_time",
         "topic",
         "received_at",
+        f"CASE topic {topic_numbers} END AS topic_no",
+        f"IF({IS_VITALS}, NULL, sensor_id) AS sensor_rank",
+        "event_id AS event_rank",
         *(f"IF({IS_VITALS}, {name}, NULL) AS {name}" for name in _SOURCE_FIELDS),
         *VITALS.fields,
         *PROFILE_FIELDS,
         *map(_event_struct, COMPANIONS),
     )
+    placed = AROUND_VITALS.place_greatest(interleaved, "topic_no", ["sensor_rank", "event_rank"])
     nearest = {topic.prefix: AROUND_VITALS.nearest(topic.prefix) for topic in COMPANIONS}
-    matched = AROUND_VITALS.anchors(interleaved, nearest)
-    return matched.withColumnRenamed("event_time", "reading_time")
+    return AROUND_VITALS.anchors(placed, nearest).withColumnRenamed("event_time", "reading_time")
 
 
 def _field(topic: Topic, name: str) -> str:
@@ -151,22 +150,18 @@ def enrich(events: DataFrame) -> DataFrame:
     )
 
 
-def events_near(events: DataFrame, points: DataFrame, time: str, reach: int = REACH) -> DataFrame:
-    """The events within `reach` of their patient's `points` in time, and a few just beyond."""
-    blocks = broadcast_if_small(blocks_around(points, "patient_id", time, reach))
-    return within_blocks(events, blocks, "patient_id", "event_time", reach)
+def near(rows: DataFrame, time: str, keys: DataFrame, reach: int = REACH) -> DataFrame:
+    """The rows whose `time` is within `reach` of one of their patient's reading times in `keys`."""
+    return interval_join(rows, ["patient_id"], time, reach, {"reading_time": keys}, "left_semi")
 
 
 def enrich_only(events: DataFrame, keys: DataFrame) -> DataFrame:
-    """The readings with the given distinct keys, with any further columns that `keys` has.
-
-    Only the events near those keys are sorted and matched.
-    """
-    keys = broadcast_if_small(keys)
-    return enrich(events_near(events, keys, "reading_time")).join(keys, list(READING_KEY))
+    """The readings with the given keys. Only the events near them are sorted and matched."""
+    keys = broadcast_if_small(keys.select(*READING_KEY))
+    return enrich(near(events, "event_time", keys)).join(keys, list(READING_KEY), "left_semi")
 
 
 def newest_readings(events: DataFrame) -> DataFrame:
     """Each patient's newest reading, without matching the older ones."""
-    newest = reading_keys(events).groupBy("patient_id").agg(F.expr("max(reading_time) AS reading_time"))
-    return enrich_only(events, newest)
+    by_patient = reading_keys(events).groupBy("patient_id")
+    return enrich_only(events, by_patient.agg(F.expr("max(reading_time) AS reading_time")))

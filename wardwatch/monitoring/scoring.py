@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardwatch.functions import grading
 from wardwatch.functions.alerts import alert_message, with_alert
-from wardwatch.functions.values import clip
+from wardwatch.functions.values import clip, once
 from wardwatch.ml import features
 from wardwatch.ml.registry import NO_MODELS, Models
 
@@ -20,7 +20,7 @@ def with_rule_status(readings: DataFrame) -> DataFrame:
     """Add rule_status by the serving thresholds, and the risk_score that stands for it."""
     grade = F.col("_grade")
     return (
-        readings.withColumn("_grade", grading.serving_grade())
+        readings.withColumn("_grade", once(grading.serving_grade()))
         .withColumns({"rule_status": grading.status_of(grade), "risk_score": grading.risk_of(grade)})
         .drop("_grade")
     )

@@ -62,7 +62,7 @@ def match_coverage(events: DataFrame) -> DataFrame:
     )
     gap = "abs(unix_micros(nearest) - unix_micros(event_time))"
     return (
-        AROUND_VITALS.anchors(instants, {"findings": F.array(*findings)})
+        AROUND_VITALS.anchors(AROUND_VITALS.place(instants), {"findings": F.array(*findings)})
         .selectExpr("patient_id", "event_time", "inline(findings)")
         .groupBy("patient_id", "topic")
         .agg(
@@ -98,7 +98,7 @@ def unreported_falls(events: DataFrame) -> DataFrame:
     is_unreported = "first_received_at IS NOT NULL AND reported IS NOT TRUE"
     around_falls = Timeline(["patient_id"], "fall_time", is_unreported, REACH)
     nearby = {"nearby_readings": around_falls.total_in_reach(F.col("readings"))}
-    return around_falls.anchors(instants, nearby).selectExpr(
+    return around_falls.anchors(around_falls.place(instants), nearby).selectExpr(
         "patient_id",
         "fall_time",
         "IF(nearby_readings = 0, 'no_vitals', 'displaced') AS reason",

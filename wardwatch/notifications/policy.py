@@ -21,10 +21,13 @@ MAX_DOCTORS = 10_000
 
 @dataclass(frozen=True)
 class Policy:
-    """The settings that decide whether an alert becomes a notification."""
+    """The settings that decide whether an alert becomes a notification.
+
+    A cooldown of 0 and an hourly cap of None switch those limits off.
+    """
 
     cooldown_minutes: float = 5
-    hourly_cap: int = 20
+    hourly_cap: int | None = 20
     minimum_risk: float = 70
     always_on_fall: bool = True
 
@@ -33,6 +36,11 @@ class Policy:
         """The cooldown in microseconds."""
         return round(self.cooldown_minutes * MINUTE)
 
+    @property
+    def memory(self) -> int:
+        """For how many microseconds a notification can hold back later alerts."""
+        return self.wait if self.hourly_cap is None else self.throttle.memory
+
     @property
     def throttle(self) -> Throttle:
         """The cooldown together with the hourly cap, over alerts."""
@@ -97,6 +105,9 @@ def after_throttle(
 
     `earlier` holds the notifications that the throttle still remembers.
     """
+    if policy.hourly_cap is None:
+        sent = after_cooldown(alerts, policy, earlier)
+        return sent.withColumn("counter_started_at", F.col("sent_at"))
     if earlier is not None:
         earlier = earlier.withColumnRenamed("sent_at", "alert_time")
     return matching(alerts, policy.throttle.passing(alerts, earlier))

@@ -2,31 +2,43 @@
 
 Each key's time line is cut into blocks, and work is partitioned by key and block, so a key with a
 large share of the rows spreads over the cluster. An anchor row belongs to one block; any other row
-is also copied into a neighbouring block that it can reach.
+is also copied into a neighbouring block that it can reach. A reach is in microseconds and includes
+both ends.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wardwatch.functions.times import block_start
+from wardwatch.operators.ranking import greatest_per_key
+
 # With blocks of 30 reaches, one row in 15 is copied.
 REACHES_PER_BLOCK = 30
+# A block with more rows than this is thinned out before it is sent to one task.
+CROWDED_BLOCK = 100_000
 
 
-def _blocks_in_reach(at: str, reach: int | str, width: int) -> Column:
-    first, last = (f"{end} - pmod({end}, {width})" for end in (f"{at} - {reach}", f"{at} + {reach}"))
+def _blocks_in_reach(time: str, reach: int | str, width: int) -> Column:
+    ends = (f"unix_micros({time}) {sign} {reach}" for sign in "-+")
+    first, last = (f"{end} - pmod({end}, {width})" for end in ends)
     return F.expr(f"explode(sequence({first}, {last}, {width}L))")
 
 
+def _in_reach(time: str, other_time: str, reach: int) -> str:
+    """A condition in the form from which Spark derives when a stream join may drop its state."""
+    interval = f"INTERVAL {reach} MICROSECONDS"
+    return f"{other_time} >= {time} - {interval} AND {other_time} <= {time} + {interval}"
+
+
 @dataclass(frozen=True)
 class Timeline:
-    """Anchor rows interleaved in time order with the rows around them.
+    """Anchor rows, picked by an SQL condition, in time order among the rows around them.
 
     Neighbours are found in one sorted pass and no pairs are formed, so the cost stays linear
-    however dense the rows are. `reach` is in microseconds and includes both ends; `anchor` is an
-    SQL condition.
+    however dense the rows are.
     """
 
     keys: Sequence[str]
@@ -34,33 +46,46 @@ class Timeline:
     anchor: str
     reach: int
 
-    def anchors(self, rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-        """The anchor rows with further `columns` made by `nearest` and `total_in_reach`."""
-        blocks = _blocks_in_reach(
-            "_at", f"IF(_is_anchor, 0, {self.reach})", self.reach * REACHES_PER_BLOCK
-        )
-        return (
-            rows.selectExpr("*", f"unix_micros({self.time}) AS _at", f"{self.anchor} AS _is_anchor")
-            .withColumn("_block", blocks)
-            .withColumns(columns)
-            .where("_is_anchor")
-            .drop("_at", "_is_anchor", "_block")
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Put `rows` into their blocks, ready for `anchors`."""
+        reach = f"IF(_is_anchor, 0, {self.reach})"
+        return rows.selectExpr(
+            "*", f"unix_micros({self.time}) AS _at", f"{self.anchor} AS _is_anchor"
+        ).withColumn("_block", _blocks_in_reach(self.time, reach, self._width))
+
+    def place_greatest(self, rows: DataFrame, kind: str, by: Sequence[str]) -> DataFrame:
+        """Like `place`, keeping only the greatest row of each key, instant and `kind`.
+
+        The sort that finds the neighbours usually finds these rows too. If copies crowd a block,
+        they are dropped beforehand in every input partition, at the price of a second shuffle.
+        """
+        if self._is_crowded(rows):
+            return self.place(greatest_per_key(rows, [self.time, *self.keys, kind], by))
+        greatest_first = self._in_time_order(kind, *map(F.desc, by))
+        same_time, same_kind = (
+            F.lag(name).over(greatest_first).eqNullSafe(F.col(name)) for name in ("_at", kind)
         )
+        marked = self.place(rows).withColumn("_is_outranked", same_time & same_kind)
+        return marked.where("NOT _is_outranked").drop("_is_outranked")
+
+    def anchors(self, placed: DataFrame, columns: dict[str, Column]) -> DataFrame:
+        """The anchor rows with further `columns` made by `nearest` and `total_in_reach`."""
+        return placed.withColumns(columns).where("_is_anchor").drop("_at", "_is_anchor", "_block")
 
     def nearest(self, candidate: str) -> Column:
         """The nearest non-null value of a struct column in reach; the later one on a tie.
 
         The struct repeats its row's time column, and occurs at most once per key and instant.
         """
+        window = f"PARTITION BY _block, {', '.join(self.keys)} ORDER BY _at"
         before, after = (
-            F.expr(f"{side}({candidate}) IGNORE NULLS").over(self._in_time_order())
-            for side in ("lag", "lead")
+            f"({side}({candidate}) IGNORE NULLS OVER ({window}))" for side in ("lag", "lead")
         )
-        behind, ahead = (
-            F.abs(F.unix_micros(value[self.time]) - F.col("_at")) for value in (before, after)
+        behind, ahead = (f"abs(unix_micros({row}.{self.time}) - _at)" for row in (before, after))
+        return F.expr(
+            f"""CASE WHEN {ahead} <= least({behind}, {self.reach}) THEN {after}
+                     WHEN {behind} <= {self.reach} THEN {before} END"""
         )
-        reach = F.lit(self.reach)
-        return F.when(ahead <= F.least(behind, reach), after).when(behind <= reach, before)
 
     def total_in_reach(self, amount: Column) -> Column:
         """The sum of a whole-number `amount` over the rows in reach, from two running sums."""
@@ -71,39 +96,40 @@ class Timeline:
         )
         return through - before
 
-    def _in_time_order(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_block").orderBy("_at")
+    @property
+    def _width(self) -> int:
+        return self.reach * REACHES_PER_BLOCK
+
+    def _in_time_order(self, *ties: str | Column) -> WindowSpec:
+        # The block leads because Spark sorts fastest on a number that varies a lot.
+        return Window.partitionBy("_block", *self.keys).orderBy("_at", *ties)
+
+    def _is_crowded(self, rows: DataFrame) -> bool:
+        sizes = rows.groupBy(F.xxhash64(*self.keys, block_start(self.time, self._width))).count()
+        return not sizes.where(f"count > {CROWDED_BLOCK}").isEmpty()
 
 
 def interval_join(
-    rows: DataFrame, keys: Sequence[str], time: str, reach: int, others: dict[str, DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    reach: int,
+    others: Mapping[str, DataFrame],
+    how: str = "left",
 ) -> DataFrame:
-    """Left join `rows` with each of `others` on `keys` and a time at most `reach` away.
+    """Join `rows` with each of `others` on `keys` and a time at most `reach` away.
 
-    `others` maps the name of each frame's time column to the frame. Every combination of matches
-    is kept. Blocks are only two reaches wide, so about half of the compared pairs are matches, and
-    all joins share one partitioning of `rows`.
+    `others` maps the name of each frame's time column to the frame; that column is not kept.
+    Blocks are only two reaches wide, so about half of the compared pairs are matches, and all
+    joins share one partitioning of `rows`. Streams need a watermark on their time columns.
     """
     width = 2 * reach
-    renamed = {name: f"_other_{name}" for name in (*keys, "_block")}
+    renamed = {name: f"_other_{name}" for name in ("_block", *keys)}
     same_block = " AND ".join(f"{name} = {other_name}" for name, other_name in renamed.items())
-    joined = rows.withColumn("_block", _blocks_in_reach(f"unix_micros({time})", 0, width))
+    condition = F.expr(f"{same_block} AND {_in_reach(time, '_other_time', reach)}")
+    joined = rows.withColumn("_block", block_start(time, width))
     for other_time, other in others.items():
-        blocks = _blocks_in_reach(f"unix_micros({other_time})", reach, width)
-        other = other.withColumn("_block", blocks).withColumnsRenamed(renamed)
-        in_reach = f"abs(unix_micros({other_time}) - unix_micros({time})) <= {reach}"
-        joined = joined.join(other.hint("merge"), F.expr(f"{same_block} AND {in_reach}"), "left")
-        joined = joined.drop(*renamed.values())
+        other = other.withColumn("_block", _blocks_in_reach(other_time, reach, width))
+        other = other.withColumnsRenamed({**renamed, other_time: "_other_time"})
+        joined = joined.join(other, condition, how).drop("_other_time", *renamed.values())
     return joined.drop("_block")
-
-
-def blocks_around(points: DataFrame, key: str, time: str, reach: int) -> DataFrame:
-    """The short time blocks of each key that lie in reach of `points`, for `within_blocks`."""
-    blocks = _blocks_in_reach(f"unix_micros({time})", reach, 2 * reach)
-    return points.select(key, blocks.alias("_block")).distinct()
-
-
-def within_blocks(rows: DataFrame, blocks: DataFrame, key: str, time: str, reach: int) -> DataFrame:
-    """The rows that lie in `blocks_around` some points: all in reach, and few others."""
-    located = rows.withColumn("_block", _blocks_in_reach(f"unix_micros({time})", 0, 2 * reach))
-    return located.join(blocks, [key, "_block"], "left_semi").select(rows.columns)

@@ -3,13 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardwatch.monitoring import dashboard, tables
-from wardwatch.monitoring.readings import (
-    READING_KEY,
-    enrich,
-    enrich_only,
-    newest_readings,
-    reading_keys,
-)
+from wardwatch.monitoring.readings import enrich, enrich_only, newest_readings, reading_keys
 from wardwatch.monitoring.scoring import score
 from wardwatch.notifications import outbox
 from wardwatch.plans import archive
@@ -46,7 +40,7 @@ def recent_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 newest readings across all listed patients."""
     events, roster = archive.events(spark, data_dir), _roster(spark, data_dir)
     keys = dashboard.newest_listed(reading_keys(events).distinct(), roster, "reading_time")
-    return dashboard.recent_readings(score(enrich_only(events, keys.select(*READING_KEY))), roster)
+    return dashboard.recent_readings(score(enrich_only(events, keys)), roster)
 
 
 def recent_readings_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from importlib import resources
 
 # Queries that are another query over a different set of events: (that query, those events).
 OVER_OTHER_EVENTS = {
+    "interval_join_stream": ("interval_join_all_sensors", "punctual_events"),
     "enrich_vitals_stream": ("streamed_readings", "punctual_events"),
     "minute_metrics_stream": ("minute_metrics", "punctual_events"),
     "latest_status_stream": ("latest_patient_status", "punctual_events"),

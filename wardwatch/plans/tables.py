@@ -64,8 +64,7 @@ def backfill_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     first_load = with_rule_status(enrich(events.where(~is_late()))).selectExpr(*BACKFILLED_COLUMNS)
     table = archive.new_store(spark).readings.upsert(first_load)
     touched = with_rule_status(repair.readings_touched_by(events.where(is_late()), events))
-    changes = repair.upsert_differences(table, touched.selectExpr(*BACKFILLED_COLUMNS))
-    return table.read().join(changes, table.key, "left").fillna({"change_kind": "unchanged"})
+    return repair.upsert_differences(table, touched.selectExpr(*BACKFILLED_COLUMNS))
 
 
 def upgrade_readings_table(spark: SparkSession, data_dir: str) -> DataFrame:

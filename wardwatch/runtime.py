@@ -2,9 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -62,15 +61,6 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, i
     return stored, observation.get["size"] or 0
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the length of a block; lost parts are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def run_together(spark: SparkSession, tasks: Iterable[Callable]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 
@@ -82,7 +72,9 @@ def run_together(spark: SparkSession, tasks: Iterable[Callable]) -> list:
     return [future.result() for future in futures]
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A DataFrame of a few rows, such as fitted parameters, held in the plan itself."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

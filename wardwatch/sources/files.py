@@ -5,13 +5,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-
-def _java_class(spark: SparkSession, name: str):
-    return getattr(spark._jvm, name)
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
 
 def _located(spark: SparkSession, location: str):
-    path = _java_class(spark, "org.apache.hadoop.fs.Path")(location)
+    path = getattr(spark._jvm, _HADOOP_PATH)(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -27,6 +25,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path) and file_system.getFileStatus(path).isFile()
 
 
+def count(spark: SparkSession, location: str) -> int:
+    """How many files there are at or under `location`."""
+    file_system, path = _located(spark, location)
+    return file_system.getContentSummary(path).getFileCount()
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """`location` as a full URI, which means the same on every machine."""
     file_system, path = _located(spark, location)
@@ -69,6 +73,10 @@ class Ledger:
         finally:
             stream.close()
 
+    def add(self, document: dict) -> None:
+        """Add the next document."""
+        self.put(self.latest_number() + 1, document)
+
     def put(self, number: int, document: dict) -> None:
         """Add a document; fails if its number is taken."""
         file_system, path = _located(self._spark, self._location(number))

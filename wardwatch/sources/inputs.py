@@ -1,11 +1,16 @@
 """The input tables: `<name>.parquet` in a data folder, each one file or a folder of files."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.schemas import INPUT_TABLES, ddl
 from wardwatch.sources import files
 
+# Enough to keep a large cluster busy, while a failed run loses no more than one such batch.
+FILES_PER_BATCH = 10_000
+
 
 def table_location(data_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -17,19 +22,35 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_location(data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, location: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files at `location` as a stream with the schema of the input table `name`."""
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
-    # Spark would otherwise skip files that are a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if files.is_file(spark, location):
-        # The file source takes folders and patterns only; this pattern matches the one file.
-        location = f"{location[:-1]}[{location[-1]}]"
-    return reader.parquet(location)
+@dataclass(frozen=True)
+class Feed:
+    """The growing Parquet files at `location`, in the layout of the input table `name`."""
+
+    spark: SparkSession
+    location: str
+    name: str
+    files_per_batch: int | None = FILES_PER_BATCH
+
+    def stream(self) -> DataFrame:
+        """The files as a stream, oldest first."""
+        reader = self.spark.readStream.schema(ddl(INPUT_TABLES[self.name]))
+        # Spark would otherwise skip files that are a week older than the newest one it has seen.
+        reader = reader.option("maxFileAge", "36500d")
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if files.is_file(self.spark, self.location):
+            # The file source takes folders and patterns only; this pattern matches the one file.
+            return reader.parquet(f"{self.location[:-1]}[{self.location[-1]}]")
+        return reader.parquet(self.location)
+
+    def table(self) -> DataFrame:
+        """All rows that are there now."""
+        return self.spark.read.schema(ddl(INPUT_TABLES[self.name])).parquet(self.location)
+
+    def fits_one_batch(self) -> bool:
+        """Whether a new stream would deliver all present files at once."""
+        limit = self.files_per_batch
+        return not limit or files.count(self.spark, self.location) <= limit
 
 
 def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:

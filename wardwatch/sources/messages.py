@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.functions.times import SECOND, parse_wire_time
+from wardwatch.functions.values import once
 from wardwatch.schemas import EVENT_FIELDS, PROFILE_FIELDS, TOPIC_NAMES, TOPICS, VITALS, ddl
 
 # An event that arrives longer than this after it was measured is late.
@@ -45,8 +46,7 @@ def decode(messages: DataFrame) -> DataFrame:
         .when(is_late(), "late")
     )
     return (
-        # A generator keeps later filters from being pushed down with a parser call of their own.
-        messages.withColumn("parsed", F.explode(F.array(parsed)))
+        messages.withColumn("parsed", once(parsed))
         .selectExpr("*", "message_id AS event_id", "get(parsed, 0) AS fields")
         .withColumn("event_time", parse_wire_time("fields.timestamp"))
         .withColumn("reason", reason)

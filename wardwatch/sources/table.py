@@ -1,47 +1,34 @@
-"""Keyed output tables on plain Parquet.
+"""Output tables on plain Parquet, which by itself has neither upserts nor atomic writes.
 
-Every write goes to a new folder, a load, and becomes visible when a small manifest lists it. So a
-failed write leaves the table as it was, readers never see half a write, and an upsert costs what
-its rows cost, not what the table does. Nothing is overwritten or deleted.
+Every write goes to a new folder, a load, and counts once a small manifest lists it. So a failed
+write leaves the table as it was, and an upsert costs what its rows cost, not what the table does.
+Nothing is overwritten or deleted.
 """
 
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from wardwatch.functions.times import DISTANT_FUTURE, DISTANT_PAST
+from wardwatch.functions.times import ALL_TIME, Span
 from wardwatch.operators.ranking import greatest_per_key
 from wardwatch.sources.files import Ledger
 
-# This many loads of one tier are merged into one of the next, so a stream leaves few small files.
+# This many loads of equally many writes are merged into one, so a stream leaves few small files.
 LOADS_PER_MERGE = 32
 
 _BOOKKEEPING = [StructField("_version", LongType()), StructField("_withdrawn", BooleanType())]
 
 
-class Span(NamedTuple):
-    """The half-open part of a named stream that a write covers, in event time or batch numbers."""
-
-    stream: str
-    since: int
-    until: int
-
-
-_NO_STREAM = Span("", DISTANT_PAST, DISTANT_FUTURE)
-
-
 class _Load(NamedTuple):
     folder: str
+    span: Span = ALL_TIME
     # Whether its keys can also be in earlier loads.
-    revises: bool
-    # How far it reaches into each stream that it has rows of.
-    reach: dict[str, int]
-    tier: int = 0
-    merged_from: int | None = None
+    revises: bool = False
+    writes: int = 1
 
 
 class _Manifest(NamedTuple):
@@ -54,8 +41,8 @@ class Table:
     """A stored table with at most one row per `key`, written by one job at a time.
 
     An upserted row replaces the stored one, unless the table has `newest_by` columns and the
-    stored row is greater in those. A write with a `span` supersedes what the same stream wrote
-    from the start of that span on, which makes it safe to write a part of a stream again.
+    stored row is greater in those. Where each key belongs to a fixed time, a write can name the
+    `span` that its keys lie in; loads whose spans do not overlap are never compared.
     """
 
     def __init__(
@@ -71,93 +58,66 @@ class Table:
         """Whether any write has been completed."""
         return self._manifests.latest_number() > 0
 
-    def read(self, since: int = DISTANT_PAST) -> DataFrame:
-        """The present rows. `since` skips the loads whose span ends at or before it."""
-        return self._rows(self._manifest(), since)
-
-    def read_before(self, span: Span, since: int = DISTANT_PAST) -> DataFrame:
-        """Like `read`, without what a write of `span` would supersede."""
-        manifest = self._manifest()
-        return self._rows(manifest._replace(loads=self._before(manifest.loads, span)), since)
+    def read(self, span: Span = ALL_TIME) -> DataFrame:
+        """The present rows, without the loads that lie outside `span`."""
+        version, schema, loads = self._manifest()
+        if not version:
+            raise FileNotFoundError(f"There is no table at {self.path}")
+        rows = self._resolved([load for load in loads if load.span.overlaps(span)], schema)
+        return rows.where("NOT _withdrawn").drop("_version", "_withdrawn")
 
-    def replace(self, rows: DataFrame) -> "Table":
+    def replace(self, rows: DataFrame, span: Span = ALL_TIME) -> "Table":
         """Make `rows` the whole content."""
-        version = self._manifests.latest_number() + 1
-        load = _Load(self._write(_marked(rows, version)), False, {"": DISTANT_FUTURE})
-        self._commit(_Manifest(version, _widened(StructType(), rows.schema), [load]))
-        return self
+        version = self._manifests.latest_number()
+        return self._commit(version, rows.schema, [_Load(self._write(_marked(rows, version)), span)])
+
+    def replace_from(self, time: str, rows: DataFrame, span: Span) -> "Table":
+        """Rewrite the table with `rows` in place of all rows whose `time` is not before `span`."""
+        if self.exists():
+            older = self.read().where(Span(until=span.since).holds(time))
+            rows = older.unionByName(rows, allowMissingColumns=True)
+        if self.newest_by:
+            rows = greatest_per_key(rows, self.key, self.newest_by)
+        return self.replace(rows, Span(until=span.until))
 
-    def append(self, rows: DataFrame, span: Span = _NO_STREAM) -> "Table":
+    def append(self, rows: DataFrame, span: Span = ALL_TIME) -> "Table":
         """Add rows whose keys are known to be new."""
-        return self._add(rows, None, span, revises=False)
+        version, schema, loads = self._manifest(rows.schema)
+        load = _Load(self._write(_marked(rows, version)), span)
+        return self._commit(version, schema, [*loads, load])
 
     def upsert(
-        self, rows: DataFrame, span: Span = _NO_STREAM, withdrawn: DataFrame | None = None
+        self, rows: DataFrame, span: Span = ALL_TIME, withdrawn: DataFrame | None = None
     ) -> "Table":
-        """Insert or replace `rows`, one per key, and take out the keys in `withdrawn`.
-
-        Unless the table has `newest_by` columns, two spans of one stream share no key.
-        """
-        return self._add(rows, withdrawn, span, revises=True)
+        """Insert or replace `rows`, one per key, and take out the keys in `withdrawn`."""
+        version, schema, loads = self._manifest(rows.schema)
+        rows = _marked(rows, version)
+        if withdrawn is not None:
+            keys = _marked(withdrawn.select(self.key), version, withdrawn=True)
+            rows = rows.unionByName(keys, allowMissingColumns=True)
+        load = _Load(self._write(rows), span, self._can_share_keys(loads, span))
+        return self._commit(version, schema, [*loads, load])
 
     def add_columns(self, columns: StructType) -> "Table":
         """Add those of `columns` that the table lacks. They are null in the stored rows."""
-        version, schema, loads = self._manifest()
-        if (wider := _widened(schema, columns)) != schema:
-            self._commit(_Manifest(version + 1, wider, loads))
-        return self
+        wider = self._manifest(columns)
+        return self if wider == self._manifest() else self._commit(*wider)
 
     def compact(self) -> "Table":
         """Merge all loads into one, so that reading has no revisions to resolve."""
-        manifest = self._manifest()
-        if len(manifest.loads) > 1:
-            self._merge_last(manifest, len(manifest.loads))
-        return self
-
-    def _add(self, rows: DataFrame, withdrawn: DataFrame | None, span: Span, revises: bool) -> "Table":
         version, schema, loads = self._manifest()
-        schema = _widened(schema, rows.schema)
-        kept = self._before(loads, span) if span.stream else loads
-        disjoint = {span.stream} if span.stream and not self.newest_by else set()
-        revises = revises and any(load.reach.keys() != disjoint for load in kept)
-        marked = _marked(rows, version + 1)
-        if withdrawn is not None:
-            tombstones = _marked(withdrawn.select(self.key), version + 1, withdrawn=True)
-            marked = marked.unionByName(tombstones, allowMissingColumns=True)
-        load = _Load(self._write(marked), revises, {span.stream: span.until})
-        manifest = self._commit(_Manifest(version + 1, schema, [*kept, load]))
-        while _ends_in_full_tier(manifest.loads):
-            manifest = self._merge_last(manifest, LOADS_PER_MERGE)
+        if len(loads) > 1:
+            self._commit(version, schema, [self._merged(loads, [], schema)])
         return self
 
-    def _before(self, loads: list[_Load], span: Span) -> list[_Load]:
-        """The loads that stay when `span` is written. A merge that reaches into it is undone."""
-        kept = []
-        for load in loads:
-            if load.reach.get(span.stream, DISTANT_PAST) <= span.since:
-                kept.append(load)
-            elif load.merged_from:
-                kept = self._before(self._manifest(load.merged_from).loads, span)
-        return kept
-
-    def _merge_last(self, manifest: _Manifest, count: int) -> _Manifest:
-        version, schema, loads = manifest
-        kept, merging = loads[:-count], loads[-count:]
-        merged = _Load(
-            self._write(self._resolved(merging, schema)),
-            revises=bool(kept) and any(load.revises for load in merging),
-            reach={stream: until for load in merging for stream, until in load.reach.items()},
-            tier=max(load.tier for load in merging) + 1,
-            merged_from=version,
-        )
-        return self._commit(_Manifest(version + 1, schema, [*kept, merged]))
-
-    def _rows(self, manifest: _Manifest, since: int) -> DataFrame:
-        if not manifest.version:
-            raise FileNotFoundError(f"There is no table at {self.path}")
-        loads = [load for load in manifest.loads if max(load.reach.values()) > since]
-        rows = self._resolved(loads, manifest.schema)
-        return rows.where("NOT _withdrawn").drop("_version", "_withdrawn")
+    def _can_share_keys(self, loads: list[_Load], span: Span) -> bool:
+        return any(self.newest_by or load.span.overlaps(span) for load in loads)
+
+    def _merged(self, loads: list[_Load], earlier: list[_Load], schema: StructType) -> _Load:
+        _, spans, revisions, writes = zip(*loads, strict=True)
+        span = Span(min(span.since for span in spans), max(span.until for span in spans))
+        revises = any(revisions) and self._can_share_keys(earlier, span)
+        return _Load(self._write(self._resolved(loads, schema)), span, revises, sum(writes))
 
     def _resolved(self, loads: list[_Load], schema: StructType) -> DataFrame:
         rows = self._scan(loads, schema)
@@ -166,10 +126,10 @@ class Table:
             return rows
         if self.newest_by:
             return greatest_per_key(rows, self.key, [*self.newest_by, "_version"])
-        revised = self._scan(revisions, schema).groupBy(self.key).agg(F.max("_version").alias("last"))
-        same_key = " AND ".join(f"stored.{name} = revised.{name}" for name in self.key)
-        replaced = F.expr(f"{same_key} AND stored._version != revised.last")
-        return rows.alias("stored").join(revised.alias("revised"), replaced, "left_anti")
+        last = self._scan(revisions, schema).groupBy(self.key).agg(F.max("_version").alias("no"))
+        same_key = " AND ".join(f"stored.{name} = last.{name}" for name in self.key)
+        replaced = F.expr(f"{same_key} AND stored._version < last.no")
+        return rows.alias("stored").join(last.alias("last"), replaced, "left_anti")
 
     def _scan(self, loads: list[_Load], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(StructType(schema.fields + _BOOKKEEPING))
@@ -182,29 +142,28 @@ class Table:
         ordered.write.parquet(f"{self.path}/{folder}")
         return folder
 
-    def _manifest(self, version: int | None = None) -> _Manifest:
-        version = version or self._manifests.latest_number()
-        if not version:
-            return _Manifest(0, StructType(), [])
-        document = self._manifests.get(version)
-        loads = [_Load(**load) for load in document["loads"]]
-        return _Manifest(version, StructType.fromJson(document["schema"]), loads)
-
-    def _commit(self, manifest: _Manifest) -> _Manifest:
-        loads = [load._asdict() for load in manifest.loads]
-        self._manifests.put(manifest.version, {"schema": manifest.schema.jsonValue(), "loads": loads})
-        return manifest
+    def _manifest(self, more_columns: Sequence[StructField] = ()) -> _Manifest:
+        version = self._manifests.latest_number()
+        stored = self._manifests.get(version) if version else {"schema": {"fields": []}, "loads": []}
+        schema = _widened(StructType.fromJson(stored["schema"]), more_columns)
+        loads = [_Load(**load | {"span": Span(*load["span"])}) for load in stored["loads"]]
+        return _Manifest(version, schema, loads)
+
+    def _commit(self, version: int, schema: StructType, loads: list[_Load]) -> "Table":
+        """Write the manifest after `version`. Fails if another job has done so meanwhile."""
+        earlier, last = loads[:-LOADS_PER_MERGE], loads[-LOADS_PER_MERGE:]
+        if len(last) == LOADS_PER_MERGE and last[0].writes == last[-1].writes:
+            return self._commit(version, schema, [*earlier, self._merged(last, earlier, schema)])
+        listed = [load._asdict() for load in loads]
+        self._manifests.put(version + 1, {"schema": schema.jsonValue(), "loads": listed})
+        return self
 
 
 def _marked(rows: DataFrame, version: int, withdrawn: bool = False) -> DataFrame:
     return rows.selectExpr("*", f"{version}L AS _version", f"{withdrawn} AS _withdrawn")
 
 
-def _ends_in_full_tier(loads: list[_Load]) -> bool:
-    return [load.tier for load in loads[-LOADS_PER_MERGE:]] == [loads[-1].tier] * LOADS_PER_MERGE
-
-
-def _widened(schema: StructType, columns: StructType) -> StructType:
+def _widened(schema: StructType, columns: Sequence[StructField]) -> StructType:
     types = {column.name: column.dataType for column in schema}
     for column in columns:
         stored = types.setdefault(column.name, column.dataType)

@@ -2,68 +2,46 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from wardwatch.operators.ranking import greatest_per_key
-from wardwatch.runtime import materialize, run_together, small_frame
-from wardwatch.sources.inputs import across_all_cores
+from wardwatch.functions.times import Span
+from wardwatch.runtime import materialize, run_together
+from wardwatch.sources.inputs import Feed, across_all_cores
 from wardwatch.sources.messages import decode, rejections, valid_events
-from wardwatch.sources.table import Span, Table
-from wardwatch.streaming.progress import Progress
+from wardwatch.sources.table import Table
 
 
-class Decoder:
-    """Stores each message once, as an event or in quarantine, in whatever order it is delivered.
+def run(messages: Feed, output_dir: str, progress_dir: str) -> DataFrame:
+    """Store each new message once, as an event or in quarantine, and return the stored events.
 
-    Copies of a message share their arrival time. So a batch is compared only with the stored
-    batches that reach up to its earliest arrival, and no set of seen ids has to be kept.
+    Copies of a message share their arrival time. So a batch is compared only with the stored rows
+    that arrived in its own span of time, and no set of seen ids has to be kept.
     """
-
-    def __init__(self, spark: SparkSession, output_dir: str, progress_dir: str):
-        self.events = Table(spark, f"{output_dir}/sensor_events", ["event_id"])
-        self.quarantine = Table(spark, f"{output_dir}/rejected_messages", ["message_id"])
-        self._progress = Progress(spark, progress_dir)
-
-    def run(self, messages: DataFrame) -> None:
-        """Process all messages that the stream has now."""
-        nothing = decode(small_frame(messages.sparkSession, [], messages.schema))
-        self.events.add_columns(valid_events(nothing).schema)
-        self.quarantine.add_columns(rejections(nothing).schema)
-        self._progress.start(messages, self._process, interval=None).awaitTermination()
-
-    def _process(self, messages: DataFrame, batch_id: int) -> None:
-        last = self._progress.current()
-        if batch_id <= last.batch_id:
+    spark, stream = messages.spark, messages.stream()
+    events = Table(spark, f"{output_dir}/sensor_events", ["event_id"])
+    quarantine = Table(spark, f"{output_dir}/rejected_messages", ["message_id"])
+    layout = decode(stream)
+    events.add_columns(valid_events(layout).schema)
+    quarantine.add_columns(rejections(layout).schema)
+
+    def store(batch: DataFrame, _: int) -> None:
+        ends = (f"unix_micros({end}(received_at))" for end in ("min", "max"))
+        first, last = batch.selectExpr(*ends).first()
+        if first is None:
             return
-        arrivals = Observation()
-        once_each = greatest_per_key(decode(across_all_cores(messages)), ["event_id"], ["received_at"])
-        decoded = materialize(
-            once_each.observe(
-                arrivals,
-                F.expr(f"coalesce(min(unix_micros(received_at)), {last.clock}) AS first"),
-                F.expr(f"greatest(max(unix_micros(received_at)), {last.clock}) AS clock"),
-            )
-        )
-        first, clock = arrivals.get["first"], arrivals.get["clock"]
-        unrelated = self._progress.back_to(last, lambda step: step.clock < first)
-        span = Span(last.stream, batch_id, batch_id + 1)
-
-        def append_unseen(table: Table, rows: DataFrame) -> None:
-            if unrelated != last:
-                stored = table.read_before(span, since=unrelated.batch_id + 1)
-                overlap = stored.where(f"received_at >= timestamp_micros({first})")
-                rows = rows.join(overlap, table.key, "left_anti")
-            table.append(rows, span)
-
-        invalid = rejections(decoded).where("reason != 'late'")
-        run_together(
-            self.events.spark,
-            [
-                partial(append_unseen, self.events, valid_events(decoded)),
-                partial(append_unseen, self.quarantine, invalid),
-            ],
-        )
-        self._progress.record(
-            last._replace(number=last.number + 1, parent=last.number, batch_id=batch_id, clock=clock)
-        )
+        decoded = materialize(decode(across_all_cores(batch)))
+        outputs = {
+            events: valid_events(decoded).distinct(),
+            quarantine: rejections(decoded).where("reason != 'late'"),
+        }
+        span = Span(first, last + 1)
+        run_together(spark, (partial(_append_unseen, *output, span) for output in outputs.items()))
+
+    writer = stream.writeStream.foreachBatch(store).trigger(availableNow=True)
+    writer.option("checkpointLocation", f"{progress_dir}/checkpoint").start().awaitTermination()
+    return events.read()
+
+
+def _append_unseen(table: Table, rows: DataFrame, arrivals: Span) -> None:
+    seen = table.read(arrivals).where(arrivals.holds("received_at"))
+    table.append(rows.join(seen, table.key, "left_anti"), arrivals)
