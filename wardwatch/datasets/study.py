@@ -13,7 +13,7 @@ from wardwatch.operators.quantiles import column_quantiles
 from wardwatch.runtime import small_frame
 from wardwatch.schemas import INPUT_TABLES, ddl
 from wardwatch.sources import files
-from wardwatch.sources.inputs import read_table, table_location
+from wardwatch.sources.inputs import read_csv_table, read_table, table_location
 
 logger = logging.getLogger(__name__)
 
@@ -105,11 +105,12 @@ def unify(rows: DataFrame, source: str, keep: Sequence[str] = ("row_id",)) -> Da
 
 def with_status(unified: DataFrame) -> DataFrame:
     """Add vitals_status, and the grade and status that also count a fall, by the training bands."""
-    worst = F.col("_worst")
+    worst, grade = F.col("_worst"), F.col("grade")
+    statuses = {"vitals_status": grading.status_of(worst), "status": grading.status_of(grade)}
     return (
         unified.withColumn("_worst", grading.worst_band())
-        .withColumns({"vitals_status": grading.status_of(worst), "grade": grading.raised_by_fall(worst)})
-        .withColumn("status", grading.status_of(F.col("grade")))
+        .withColumn("grade", grading.raised_by_fall(worst))
+        .withColumns(statuses)
         .drop("_worst")
     )
 
@@ -120,7 +121,7 @@ def filled(rows: DataFrame, values: Mapping[str, float]) -> DataFrame:
 
 
 class Study:
-    """The study tables of one data folder. An absent or empty one gives a warning and no rows."""
+    """The study tables of a folder, as Parquet or CSV. An absent or empty one gives a warning."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -185,10 +186,11 @@ class Study:
         return self.table("ward_monitoring").select("row_id", *labels)
 
     def _read(self, name: str) -> DataFrame:
-        if files.exists(self.spark, table_location(self._data_dir, name)):
-            rows = read_table(self.spark, self._data_dir, name)
-            if not rows.isEmpty():
-                return rows
+        for kind, read in (("parquet", read_table), ("csv", read_csv_table)):
+            if files.exists(self.spark, table_location(self._data_dir, name, kind)):
+                rows = read(self.spark, self._data_dir, name)
+                if not rows.isEmpty():
+                    return rows
         logger.warning("Study table %s is absent or empty; going on without it.", name)
         self._skipped.add(name)
         return small_frame(self.spark, [], ddl(INPUT_TABLES[name]))

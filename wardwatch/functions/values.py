@@ -28,7 +28,9 @@ def finite(value: str) -> Column:
 
 def parse_number(text: str) -> Column:
     """Text as a finite number in ASCII decimal notation; null for junk like '98.6F' or '36,8'."""
-    return finite(f"try_cast(IF({text} RLIKE r'{_DECIMAL}', {text}, NULL) AS DOUBLE)")
+    number = f"try_cast(IF({text} RLIKE r'{_DECIMAL}', {text}, NULL) AS DOUBLE)"
+    # This remainder keeps a finite number and turns an overflow into NaN, parsing the text once.
+    return F.expr(f"nanvl({number} % double('Infinity'), NULL)")
 
 
 def is_number_text(text: Column) -> Column:

@@ -14,15 +14,22 @@ from pyspark.sql import functions as F
 
 from wardwatch.ml.features import zero_filled
 from wardwatch.ml.holdout import SEED
-from wardwatch.runtime import materialize, run_together, small_frame
+from wardwatch.runtime import materialize, materialize_measured, run_together, small_frame
 
 FOREST = "random_forest"
 BOOSTING = "gradient_boosting"
 LEARNING_RATE = 0.1
 
-# Spark's default of 32 bins is too coarse to find the clinical thresholds.
-_TREE_PARAMS = {"featuresCol": "_features", "labelCol": "_label", "maxBins": 128, "seed": SEED}
-_ROWS_PER_TASK = (8_000, 1_000_000)
+_TREE_PARAMS = {
+    "featuresCol": "_features",
+    "labelCol": "_label",
+    "weightCol": "_weight",
+    # Spark's default of 32 bins is too coarse to find the clinical thresholds.
+    "maxBins": 128,
+    "seed": SEED,
+}
+# Every task sends a histogram per tree node, so small tasks cost more than they gain.
+_ROWS_PER_TASK = (20_000, 1_000_000)
 _ROUNDS_PER_CHECKPOINT = 5
 _CURVE_SCHEMA = "round_no int, row_count bigint, baseline_rmse double, rmse double"
 
@@ -49,7 +56,8 @@ class TreeModel:
             )
             value = F.array_max(F.array(*margins))["name"]
         predicted = self.pipeline.transform(rows.withColumn("_features", array_to_vector(inputs)))
-        return predicted.withColumn(output, value).selectExpr(*dict.fromkeys([*rows.columns, output]))
+        columns = dict.fromkeys([*rows.columns, output])
+        return predicted.withColumn(output, value).selectExpr(*columns)
 
     def save(self, spark: SparkSession, folder: str) -> dict:
         """Write the trees to a new folder, and return what else `load` needs."""
@@ -64,15 +72,39 @@ class TreeModel:
 
 
 def labelled_vectors(
-    rows: DataFrame, row_count: int, key: Sequence[str], features: Sequence[str], label: Column
+    rows: DataFrame,
+    row_count: int,
+    key: Sequence[str],
+    features: Sequence[str],
+    label: Column,
+    weight: str = "1",
 ) -> DataFrame:
     """Training input in an order fixed by `key`, on which the seeded sampling of trees depends."""
     fewest, most = _ROWS_PER_TASK
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(math.ceil(row_count / fewest), cores), math.ceil(row_count / most), 1)
-    ordered = rows.repartition(tasks, *key).sortWithinPartitions(*key)
-    vectors = array_to_vector(zero_filled(features)).alias("_features")
-    return materialize(ordered.select(vectors, label.cast("double").alias("_label")))
+    return materialize(
+        rows.repartition(tasks, *key)
+        .sortWithinPartitions(*key)
+        .select(
+            array_to_vector(zero_filled(features)).alias("_features"),
+            label.cast("double").alias("_label"),
+            F.expr(f"double({weight}) AS _weight"),
+        )
+    )
+
+
+def pooled_vectors(rows: DataFrame, features: Sequence[str], target: str) -> DataFrame:
+    """Regression input in which rows whose features round to the same whole numbers are pooled.
+
+    For squared error, one row with their mean target and their number as weight counts exactly as
+    they do. Training then passes over a grid that stops growing with the data.
+    """
+    grid = rows.groupBy(*(F.rint(name).alias(name) for name in features))
+    cells, count = materialize_measured(
+        grid.agg(F.avg(target).alias(target), F.expr("count(*) AS size")), F.count("*")
+    )
+    return labelled_vectors(cells, count, features, features, F.col(target), "size")
 
 
 def fit_forest(
@@ -99,8 +131,8 @@ def fit_boosting(
 
     def fit_class(index: int):
         binary = vectors.withColumn("_label", F.expr(f"double(_label = {index})"))
-        fitted = GBTClassifier(**params).fit(binary)
-        return fitted.setRawPredictionCol(f"_margin_{index}").setProbabilityCol("").setPredictionCol("")
+        fitted = GBTClassifier(**params).fit(binary).setRawPredictionCol(f"_margin_{index}")
+        return fitted.setProbabilityCol("").setPredictionCol("")
 
     if classes:
         fits = (partial(fit_class, index) for index in range(len(classes)))
@@ -119,7 +151,7 @@ def boosting_curve(vectors: DataFrame, rounds: int, depth: int) -> DataFrame:
     mean = vectors.agg(F.avg("_label")).first()[0]
     if mean is None:
         return small_frame(vectors.sparkSession, [], _CURVE_SCHEMA)
-    rows = vectors.select("_features", (F.col("_label") - mean).alias("residual_0"))
+    rows = vectors.select("_features", "_weight", (F.col("_label") - mean).alias("residual_0"))
     for round_no in range(1, rounds + 1):
         residual = f"residual_{round_no - 1}"
         params = {**_TREE_PARAMS, "labelCol": residual, "maxDepth": depth}

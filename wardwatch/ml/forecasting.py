@@ -1,6 +1,6 @@
-"""Heart rate forecasts from a patient's real history."""
+"""Heart rate forecasts from a patient's real history. Without a model, they predict no change."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.functions.times import HOUR, block_start
@@ -13,7 +13,8 @@ from wardwatch.operators.sequences import with_lags
 
 def heart_rates(events: DataFrame) -> DataFrame:
     """The key and heart rate of each reading that has one."""
-    return vitals_readings(events).where("heart_rate IS NOT NULL").select(*READING_KEY, "heart_rate")
+    rates = vitals_readings(events).select(*READING_KEY, "heart_rate")
+    return rates.where("heart_rate IS NOT NULL")
 
 
 def newest_rates(rates: DataFrame, count: int) -> DataFrame:
@@ -24,7 +25,7 @@ def newest_rates(rates: DataFrame, count: int) -> DataFrame:
     )
 
 
-def forecast_each(rates: DataFrame, model: Model) -> DataFrame:
+def forecast_each(rates: DataFrame, model: Model | None) -> DataFrame:
     """For each heart rate with four before it: the five lags and the predicted next rate."""
     own, *earlier = LAG_FEATURES
     lagged = with_lags(
@@ -34,12 +35,12 @@ def forecast_each(rates: DataFrame, model: Model) -> DataFrame:
         block_start("reading_time", HOUR),
         {name: (own, back) for back, name in enumerate(earlier, start=1)},
     ).where(f"{earlier[-1]} IS NOT NULL")
-    return model.predict(lagged, zero_filled(LAG_FEATURES), "rate").selectExpr(
+    return _predict(model, lagged, zero_filled(LAG_FEATURES), "rate").selectExpr(
         *READING_KEY, *LAG_FEATURES, "round(rate, 1) AS predicted_next_heart_rate"
     )
 
 
-def forecast_ahead(rates: DataFrame, model: Model, steps: int) -> DataFrame:
+def forecast_ahead(rates: DataFrame, model: Model | None, steps: int) -> DataFrame:
     """Each patient's next `steps` heart rates, with every prediction fed back as the newest lag."""
     depth = len(LAG_FEATURES)
     rows = (
@@ -53,10 +54,14 @@ def forecast_ahead(rates: DataFrame, model: Model, steps: int) -> DataFrame:
     )
     outcomes = []
     for step in range(1, steps + 1):
-        rows = model.predict(rows, F.col(f"lags_{step}"), f"rate_{step}").selectExpr(
-            "*", f"array_prepend(slice(lags_{step}, 1, {depth - 1}), rate_{step}) AS lags_{step + 1}"
-        )
-        outcomes.append(f"struct({step} AS step, lags_{step} AS lags, rate_{step} AS predicted_rate)")
+        lags, rate = f"lags_{step}", f"rate_{step}"
+        shifted = f"array_prepend(slice({lags}, 1, {depth - 1}), {rate}) AS lags_{step + 1}"
+        rows = _predict(model, rows, F.col(lags), rate).selectExpr("*", shifted)
+        outcomes.append(f"struct({step} AS step, {lags} AS lags, {rate} AS predicted_rate)")
     return rows.selectExpr("*", f"inline(array({', '.join(outcomes)}))").selectExpr(
         "patient_id", "step", "last_reading_time", "lags_1 AS start_lags", "lags", "predicted_rate"
     )
+
+
+def _predict(model: Model | None, rows: DataFrame, lags: Column, output: str) -> DataFrame:
+    return model.predict(rows, lags, output) if model else rows.withColumn(output, lags[0])

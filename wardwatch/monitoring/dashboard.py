@@ -10,6 +10,7 @@ from wardwatch.functions.alerts import is_low_battery, is_serious
 from wardwatch.functions.times import utc_text
 from wardwatch.functions.values import is_present
 from wardwatch.monitoring.store import MonitorStore
+from wardwatch.monitoring.tables import LATEST_COLUMNS
 from wardwatch.operators.ranking import first_rows, top_per_key
 from wardwatch.runtime import run_together
 from wardwatch.sources.table import Table
@@ -35,6 +36,11 @@ def of_patient(rows: DataFrame, patient_id: str) -> DataFrame:
     return rows.where(F.col("patient_id") == patient_id)
 
 
+def of_severity(alerts: DataFrame, severity: str) -> DataFrame:
+    """The alerts of a severity, which may be given in any case."""
+    return alerts.where(F.col("alert_severity") == severity.upper())
+
+
 def newest(rows: DataFrame, time: str, limit: int = PAGE_SIZE) -> DataFrame:
     """The newest rows with their `position`; equal times go by patient."""
     return first_rows(rows, [F.desc(time), "patient_id"], limit)
@@ -47,7 +53,9 @@ def newest_per_listed_patient(
     return on_roster(top_per_key(rows, ["patient_id"], [time], limit), roster)
 
 
-def newest_listed(rows: DataFrame, roster: DataFrame, time: str, limit: int = PAGE_SIZE) -> DataFrame:
+def newest_listed(
+    rows: DataFrame, roster: DataFrame, time: str, limit: int = PAGE_SIZE
+) -> DataFrame:
     """The newest rows across all listed patients."""
     return newest(newest_per_listed_patient(rows, roster, time, limit), time, limit)
 
@@ -77,6 +85,11 @@ def patient_cards(latest: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
+def listed_latest(latest: DataFrame, roster: DataFrame) -> DataFrame:
+    """The whole latest status of each listed patient who has one."""
+    return on_roster(latest, roster).selectExpr(*LATEST_COLUMNS)
+
+
 def high_risk_patients(latest: DataFrame, roster: DataFrame) -> DataFrame:
     """The listed patients whose latest reading is of high risk or raised a serious alert."""
     return on_roster(latest.where(_is_high_risk()), roster).selectExpr(
@@ -160,8 +173,8 @@ def recent_notifications(log: DataFrame, limit: int = PAGE_SIZE) -> DataFrame:
 
 
 def statistics(store: MonitorStore, roster: DataFrame) -> DataFrame:
-    """The headline counts, in one row."""
-    listed = on_roster(store.latest_status.read(), roster)
+    """The headline counts, in one row. A notification log that is not there yet counts as empty."""
+    listed, log = on_roster(store.latest_status.read(), roster), store.notification_log
     counted = {
         "patients_configured": roster_patients(roster),
         "patients_with_latest_status": listed,
@@ -169,7 +182,7 @@ def statistics(store: MonitorStore, roster: DataFrame) -> DataFrame:
         "sensor_readings_count": store.readings.read(),
         "patient_alerts_count": store.alerts.read(),
         "sensor_metadata_count": store.registry.read(),
-        "email_alert_log_count": store.notification_log.read(),
+        "email_alert_log_count": log.read() if log.exists() else listed.limit(0),
     }
     tagged = (rows.selectExpr(f"{tag} AS tag") for tag, rows in enumerate(counted.values()))
     return reduce(DataFrame.union, tagged).selectExpr(
@@ -187,5 +200,5 @@ def publish(store: MonitorStore, roster: DataFrame, output_dir: str) -> DataFram
         "sensor_list": sensor_list(store.registry.read(), SENSORS_ON_DASHBOARD),
     }
     tables = {name: Table(store.spark, f"{output_dir}/{name}") for name in panels}
-    run_together(store.spark, (partial(tables[name].replace, rows) for name, rows in panels.items()))
+    run_together(store.spark, (partial(tables[name].replace, panels[name]) for name in panels))
     return tables["statistics"].read()

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardwatch.functions.times import SECOND
+from wardwatch.functions.times import SECOND, Span
 from wardwatch.functions.values import finite
 from wardwatch.operators.joins import broadcast_if_small
 from wardwatch.operators.proximity import Timeline, interval_join
@@ -155,13 +155,14 @@ def near(rows: DataFrame, time: str, keys: DataFrame, reach: int = REACH) -> Dat
     return interval_join(rows, ["patient_id"], time, reach, {"reading_time": keys}, "left_semi")
 
 
-def enrich_only(events: DataFrame, keys: DataFrame) -> DataFrame:
-    """The readings with the given keys. Only the events near them are sorted and matched."""
-    keys = broadcast_if_small(keys.select(*READING_KEY))
-    return enrich(near(events, "event_time", keys)).join(keys, list(READING_KEY), "left_semi")
+def enrich_during(events: DataFrame, span: Span) -> DataFrame:
+    """The readings of a span of time, from a scan of only the events that they can match."""
+    widened = Span(span.since - REACH, span.until + REACH)
+    return enrich(events.where(widened.holds("event_time"))).where(span.holds("reading_time"))
 
 
 def newest_readings(events: DataFrame) -> DataFrame:
-    """Each patient's newest reading, without matching the older ones."""
+    """Each patient's newest reading. Only the events near it are sorted and matched."""
     by_patient = reading_keys(events).groupBy("patient_id")
-    return enrich_only(events, by_patient.agg(F.expr("max(reading_time) AS reading_time")))
+    keys = broadcast_if_small(by_patient.agg(F.expr("max(reading_time) AS reading_time")))
+    return enrich(near(events, "event_time", keys)).join(keys, list(READING_KEY), "left_semi")

@@ -1,5 +1,6 @@
 """The stored outputs of monitoring, and the batch job that fills them."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,7 @@ class MonitorStore:
         self.delivery_log = self._table("delivery_log", ["mail_id"])
         self.quarantine = self._table("rejected_messages", ["message_id"])
         self.documents_folder = f"{location}/documents"
+        self.pickup_folder = f"{location}/pickup"
 
     def upsert_alerts(self, scored: DataFrame) -> Table:
         """Upsert the alerts of `scored`, withdrawing those whose reading is now harmless."""
@@ -60,5 +62,10 @@ class MonitorStore:
         ]
         run_together(self.spark, writes)
 
-    def _table(self, name: str, key, newest_by=()) -> Table:
+    def compact(self) -> None:
+        """Merge the loads of every table, which speeds up reading after many repairs."""
+        stored = (value for value in vars(self).values() if isinstance(value, Table))
+        run_together(self.spark, (table.compact for table in stored))
+
+    def _table(self, name: str, key: Sequence[str], newest_by: Sequence[str] = ()) -> Table:
         return Table(self.spark, f"{self.location}/{name}", key, newest_by)

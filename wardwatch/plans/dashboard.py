@@ -1,17 +1,27 @@
-"""The dashboard's panels and look-ups, answered from the event archive."""
+"""The dashboard's panels and look-ups, answered from the event archive.
+
+Those that want the newest rows first find how far back these reach, and match only the events
+from there on.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardwatch.functions.times import DISTANT_PAST, MINUTE, Span, block_start
 from wardwatch.monitoring import dashboard, tables
-from wardwatch.monitoring.readings import enrich, enrich_only, newest_readings, reading_keys
+from wardwatch.monitoring.readings import enrich, enrich_during, newest_readings, reading_keys
 from wardwatch.monitoring.scoring import score
 from wardwatch.notifications import outbox
 from wardwatch.plans import archive
-from wardwatch.runtime import work_folder
+from wardwatch.runtime import materialize_measured, work_folder
 from wardwatch.sources.inputs import read_table
 
 DEFAULT_PATIENT = "pt-0000001"
 SEVERITY_REQUESTS = ("critical", "High")
+# A page of all patients is looked for in this many of the newest minutes that hold readings.
+RECENT_MINUTES = 180
 
 
 def _roster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,8 +32,22 @@ def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(newest_readings(archive.events(spark, data_dir)))
 
 
-def _one_patient(spark: SparkSession, data_dir: str, patient_id: str) -> DataFrame:
-    return score(enrich(dashboard.of_patient(archive.events(spark, data_dir), patient_id)))
+def _newest_minutes(events: DataFrame, count: int) -> DataFrame:
+    """The scored readings of the newest `count` minutes that hold any."""
+    minutes = reading_keys(events).select(block_start("reading_time", MINUTE).alias("start"))
+    newest = minutes.distinct().orderBy(F.desc("start")).limit(count)
+    since = newest.selectExpr(f"coalesce(min(start), {DISTANT_PAST})").first()[0]
+    return score(enrich_during(events, Span(since)))
+
+
+def _newest_page(
+    spark: SparkSession, data_dir: str, page: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """A `page` of scored readings and the roster: from recent minutes if they fill it, else all."""
+    events, roster = archive.events(spark, data_dir), _roster(spark, data_dir)
+    recent = page(_newest_minutes(events, RECENT_MINUTES), roster)
+    rows, count = materialize_measured(recent, F.count("*"))
+    return rows if count == dashboard.PAGE_SIZE else page(score(enrich(events)), roster)
 
 
 def patient_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +55,11 @@ def patient_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.patient_cards(_latest(spark, data_dir), _roster(spark, data_dir))
 
 
+def roster_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole latest status of every listed patient who has a reading."""
+    return dashboard.listed_latest(_latest(spark, data_dir), _roster(spark, data_dir))
+
+
 def high_risk_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed patients whose latest reading is of high risk or raised a serious alert."""
     return dashboard.high_risk_patients(_latest(spark, data_dir), _roster(spark, data_dir))
@@ -38,19 +67,28 @@ def high_risk_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 newest readings across all listed patients."""
-    events, roster = archive.events(spark, data_dir), _roster(spark, data_dir)
-    keys = dashboard.newest_listed(reading_keys(events).distinct(), roster, "reading_time")
-    return dashboard.recent_readings(score(enrich_only(events, keys)), roster)
+    return _newest_page(spark, data_dir, dashboard.recent_readings)
 
 
 def recent_readings_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 newest readings of every listed patient."""
-    return dashboard.recent_readings_per_patient(archive.scored(spark, data_dir), _roster(spark, data_dir))
+    scored = archive.scored(spark, data_dir)
+    return dashboard.recent_readings_per_patient(scored, _roster(spark, data_dir))
+
+
+def recent_alerts(spark: SparkSession, data_dir: str, severity: str | None = None) -> DataFrame:
+    """The 20 newest serious alerts across all listed patients, or the 20 of one `severity`."""
+
+    def page(scored: DataFrame, roster: DataFrame) -> DataFrame:
+        wanted = dashboard.of_severity(scored, severity) if severity else scored
+        return dashboard.recent_alerts(tables.alerts(wanted), roster)
+
+    return _newest_page(spark, data_dir, page)
 
 
-def recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 newest serious alerts across all listed patients."""
-    return dashboard.recent_alerts(archive.alerts(spark, data_dir), _roster(spark, data_dir))
+def recent_critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 newest CRITICAL alerts, however many lesser ones have come since."""
+    return recent_alerts(spark, data_dir, "CRITICAL")
 
 
 def recent_alerts_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,14 +100,16 @@ def patient_history(
     spark: SparkSession, data_dir: str, patient_id: str = DEFAULT_PATIENT, limit: int = 50
 ) -> DataFrame:
     """One patient's newest readings with status, forecast and alert."""
-    return dashboard.patient_history(_one_patient(spark, data_dir, patient_id), patient_id, limit)
+    events = dashboard.of_patient(archive.events(spark, data_dir), patient_id)
+    return dashboard.patient_history(_newest_minutes(events, limit), patient_id, limit)
 
 
 def patient_recent_metrics(
     spark: SparkSession, data_dir: str, patient_id: str = DEFAULT_PATIENT, limit: int = 20
 ) -> DataFrame:
     """One patient's newest minute aggregates."""
-    minutes = tables.minute_metrics(_one_patient(spark, data_dir, patient_id))
+    events = dashboard.of_patient(archive.events(spark, data_dir), patient_id)
+    minutes = tables.minute_metrics(_newest_minutes(events, limit))
     return dashboard.patient_minutes(minutes, patient_id, limit)
 
 

@@ -59,7 +59,7 @@ def deliver_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mails each notification to its recipients through a pickup folder; returns the delivery log."""
     store, audience = archive.new_store(spark), archive.audience(spark, data_dir)
     notifications = outbox.select_notifications(archive.alerts(spark, data_dir), audience)
-    transport = delivery.PickupFolder(qualified(spark, f"{store.location}/pickup"))
+    transport = delivery.PickupFolder(qualified(spark, store.pickup_folder))
     return delivery.deliver(notifications, audience, transport, SENDER, store.delivery_log)
 
 
