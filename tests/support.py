@@ -1,6 +1,8 @@
 """Helpers that build small inputs and compare results."""
 
+import json
 import math
+import os
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -8,13 +10,15 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from wardwatch.plans.sql import statement
+from wardwatch.runtime import small_frame
 from wardwatch.schemas import INPUT_TABLES
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
 
+_ENVELOPE = ("event_id", "topic", "event_time", "received_at")
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -45,6 +49,39 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
+    """Rows of an input table as a DataFrame."""
+    return spark.createDataFrame(input_rows(name, rows))
+
+
+def land(folder: Path, name: str, rows: Iterable[Mapping]) -> None:
+    """Add a file to a streamed folder, dated after the files that are there."""
+    folder.mkdir(parents=True, exist_ok=True)
+    number = len(list(folder.iterdir()))
+    path = folder / f"{number}.parquet"
+    pq.write_table(input_rows(name, rows), path)
+    os.utime(path, (at(number).timestamp(),) * 2)
+
+
+def event(event_id: int, topic: str, seconds: float, **fields) -> dict:
+    """A punctual event of the patient 'p', on a topic given without its prefix."""
+    times = {"event_time": at(seconds), "received_at": at(seconds)}
+    return {"event_id": event_id, "topic": f"health.{topic}", "patient_id": "p", **times, **fields}
+
+
+def as_message(sent: Mapping) -> dict:
+    """The message that carries an event. Its time is cut to milliseconds."""
+    fields = {name: value for name, value in sent.items() if name not in _ENVELOPE}
+    if sent["event_time"]:
+        fields["timestamp"] = f"{sent['event_time']:%Y-%m-%dT%H:%M:%S.%f}"[:-3] + "Z"
+    return {
+        "message_id": sent["event_id"],
+        "topic": sent["topic"],
+        "payload": json.dumps(fields),
+        "received_at": sent["received_at"],
+    }
+
+
 def read_input(data_dir: str, name: str) -> list[dict]:
     """The rows of an input table."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
@@ -55,6 +92,11 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def evaluated(spark: SparkSession, value: Column, schema: str, rows: Iterable[tuple]) -> list:
+    """An expression's value for each of `rows`."""
+    return small_frame(spark, rows, schema).select(value).toArrow().column(0).to_pylist()
+
+
 def sql_database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with the input tables as views."""
     database = duckdb.connect()
@@ -100,7 +142,7 @@ def assert_same_rows(actual: Iterable[Mapping], expected: Iterable[Mapping]) ->
     assert len(actual) == len(expected)
 
 
-def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    """Compare column names, and rows in any order."""
-    assert actual.column_names == expected.column_names
-    assert_same_rows(actual.to_pylist(), expected.to_pylist())
+def assert_as_sql(rows: DataFrame, name: str, data_dir: str, events: str = "sensor_events") -> None:
+    """Compare `rows` with what the SQL of a query returns, in the columns that it has."""
+    expected = by_sql(name, data_dir, events)
+    assert_same_rows(records(rows.select(expected.column_names)), expected.to_pylist())

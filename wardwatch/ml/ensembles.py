@@ -117,7 +117,8 @@ def fit_forest(
         declared = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
         estimator, vectors = RandomForestClassifier, vectors.withMetadata("_label", declared)
     fitted = estimator(**_TREE_PARAMS, **params, cacheNodeIds=True).fit(vectors)
-    return TreeModel(FOREST, features, classes, PipelineModel([fitted]))
+    # The copy has no training summary, which for two classes cannot be sent to tasks.
+    return TreeModel(FOREST, features, classes, PipelineModel([fitted.copy()]))
 
 
 def fit_boosting(

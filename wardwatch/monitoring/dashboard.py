@@ -129,13 +129,11 @@ def recent_alerts(alerts: DataFrame, roster: DataFrame, limit: int = PAGE_SIZE)
 
 def by_severity(recent: DataFrame, requests: Sequence[str]) -> DataFrame:
     """For each `requested` severity, in any case, those of the `recent_alerts` that have it."""
-    return (
-        recent.withColumn("requested", F.explode(F.lit(list(requests))))
-        .where("alert_severity = upper(requested)")
-        .selectExpr(
-            "requested", "position", "patient_id", "alert_time", "alert_type", "alert_severity",
-            "alert_message",
-        )
+    severities = F.lit([request.upper() for request in requests])
+    wanted = F.inline(F.arrays_zip(F.lit(list(requests)), severities)).alias("requested", "wanted")
+    return recent.select("*", wanted).where("alert_severity = wanted").selectExpr(
+        "requested", "position", "patient_id", "alert_time", "alert_type", "alert_severity",
+        "alert_message",
     )
 
 

@@ -3,3 +3,24 @@
 A query that stores tables, documents or models puts them in a new folder under
 `spark.checkpoint.dir`. To choose those locations, use the command line or the jobs themselves.
 """
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+_SUBJECTS = (
+    "streams", "readings", "tables", "notifications", "dashboard", "datasets", "models", "reports",
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name."""
+    modules = (import_module(f"{__name__}.{subject}") for subject in _SUBJECTS)
+    return {
+        name: query
+        for module in modules
+        for name, query in getmembers(module, isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }
