@@ -72,7 +72,7 @@ def test_evaluation_measures_the_saved_models(spark, store, study_dir, tmp_path)
 
 
 def test_scores_are_consistent_and_follow_the_rules(spark, models, study_dir):
-    scored = score(archive.readings(spark, study_dir), models).drop("sources").toArrow().to_pandas()
+    scored = score(archive.readings(spark, study_dir), models).toArrow().to_pandas()
     assert (scored.predicted_status == scored.rule_status).mean() >= 0.75
     risk = scored.groupby("rule_status").risk_score.mean()
     assert risk["EMERGENCY"] > risk["NORMAL"]

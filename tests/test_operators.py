@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_as_sql, assert_same_rows, at, records
 from wardwatch.functions.times import SECOND, block_start
+from wardwatch.monitoring.readings import newest_readings
+from wardwatch.monitoring.scoring import score
 from wardwatch.operators import joins, proximity, quantiles, sequences
 from wardwatch.operators.ranking import number_rows
 from wardwatch.plans import archive
@@ -97,16 +99,23 @@ def test_rows_are_numbered_in_order_across_partitions(spark):
     assert numbered.where("number != value").isEmpty()
 
 
-@pytest.mark.parametrize(("limit", "join"), [(0, "SortMergeJoin"), (10_000, "BroadcastHashJoin")])
-def test_only_a_small_table_is_broadcast(spark, monkeypatch, capsys, rows, limit, join):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+@pytest.mark.parametrize(("size", "join"), [(2**40, "SortMergeJoin"), (99, "BroadcastHashJoin")])
+def test_only_a_small_table_is_broadcast(spark, capsys, rows, size, join):
     table = small_frame(spark, [("dense", 1), ("unused", 2)], "key string, found int")
-    joined = joins.look_up(rows, table, ["key"], spread_by=["time"])
+    joined = joins.look_up(rows, table, size, ["key"], spread_by=["time"])
     joined.explain()
     assert join in capsys.readouterr().out
     assert dict(joined.groupBy("found").count().collect()) == {1: 150, None: 13}
 
 
+def test_newest_readings_need_no_broadcast(spark, monkeypatch, capsys, awkward_dir):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10)
+    latest = score(newest_readings(archive.events(spark, awkward_dir)))
+    latest.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert_as_sql(latest, "latest_patient_status", awkward_dir)
+
+
 def test_crowded_blocks_give_the_same_readings(spark, monkeypatch, awkward_dir):
     monkeypatch.setattr(proximity, "CROWDED_BLOCK", 10)
     assert_as_sql(archive.readings(spark, awkward_dir), "enrich_vitals", awkward_dir)

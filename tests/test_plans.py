@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import event, frame
 from wardwatch.monitoring.readings import enrich
 from wardwatch.operators import proximity
-from wardwatch.plans import archive, dashboard, readings, reports
+from wardwatch.plans import archive, dashboard, datasets, readings, reports
 from wardwatch.runtime import shared_root
 
 
@@ -32,6 +32,15 @@ def test_readings_take_one_scan_one_shuffle_and_no_join(spark, sample_dir, plan_
     assert "chronic_condition" not in plan
 
 
+@pytest.mark.parametrize("query", [archive.scored, archive.alerts, datasets.risk_training_set])
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, sample_dir, capsys, query):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    query(session, sample_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_a_patient_look_up_is_pushed_into_the_scan(spark, sample_dir, plan_of):
     (pushed,) = re.findall("PushedFilters: .*", plan_of(dashboard.patient_history(spark, sample_dir)))
     assert "EqualTo(patient_id,pt-0000001)" in pushed

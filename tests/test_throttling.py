@@ -54,6 +54,7 @@ def test_cooldown_with_hourly_cap(alerts, monkeypatch, too_long_for_a_task, minu
         monkeypatch.setattr(throttle, "EVENTS_PER_TASK", 100)
         monkeypatch.setattr(throttle, "EVENTS_PER_PAGE", 20)
         monkeypatch.setattr(throttle, "PAGES_PER_READ", 24)
+        monkeypatch.setattr(throttle, "PAGES_PER_FOLDER", 16)
     decided = Policy(minutes, cap).throttle.decisions(alerts)
     assert_decided_as_by_hand(decided, records(alerts), wait=timedelta(minutes=minutes), cap=cap)
 

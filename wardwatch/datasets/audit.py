@@ -38,7 +38,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     Both are null if the file is not `readable`: if it has no content or header, ends inside
     quotes, or has a record longer than its header.
     """
-    delivered = across_all_cores(files.where("endswith(file_name, '.csv')"))
+    delivered = across_all_cores(files.where("endswith(file_name, '.csv')"), "file_id")
     lines = F.when(
         csv_text.closes_all_quotes("content"),
         F.transform(csv_text.split_records("content"), csv_text.split_cells),

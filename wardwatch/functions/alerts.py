@@ -1,12 +1,11 @@
 """The alert rules: which alert a scored row raises, how severe it is and what it says."""
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardwatch.functions.values import fill_template, shown, shown_decimal
+from wardwatch.functions.values import fill_template, once, shown, shown_decimal
 
 FALL = "FALL_DETECTED"
 ANOMALY = "ANOMALY_DETECTED"
@@ -66,21 +65,20 @@ def is_serious(level: str = "alert_severity") -> Column:
     return F.col(level).isin(*SERIOUS_LEVELS)
 
 
-def _of_first_rule(pick: Callable[[AlertRule], str]) -> Column:
-    branches = " ".join(f"WHEN {rule.condition} THEN '{pick(rule)}'" for rule in ALERT_RULES)
-    return F.expr(f"CASE {branches} END")
-
-
 def with_alert(rows: DataFrame) -> DataFrame:
     """Add low_battery, alert_type and alert_severity.
 
     The rules read fall_detected, predicted_status, risk_score, is_anomaly and battery_level.
     """
-    return rows.withColumn("low_battery", is_low_battery()).withColumns(
-        {
-            "alert_type": _of_first_rule(lambda rule: rule.alert_type),
-            "alert_severity": _of_first_rule(lambda rule: rule.severity),
-        }
+    types, severities, conditions = zip(*ALERT_RULES, strict=True)
+    cases = " ".join(f"WHEN {condition} THEN {no}" for no, condition in enumerate(conditions))
+    return (
+        rows.withColumn("low_battery", is_low_battery())
+        .withColumn("_rule", once(F.expr(f"CASE {cases} END")))
+        .selectExpr(
+            "*", f"array{types}[_rule] AS alert_type", f"array{severities}[_rule] AS alert_severity"
+        )
+        .drop("_rule")
     )
 
 

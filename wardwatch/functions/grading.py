@@ -11,8 +11,6 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardwatch.functions.values import clip
-
 STATUSES = ("NORMAL", "WARNING", "CRITICAL", "EMERGENCY")
 # The risk score and the display colour of each status.
 STATUS_RISKS = (20.0, 50.0, 75.0, 92.0)
@@ -143,4 +141,5 @@ def rule_forecast() -> Column:
         for vital, rules in FORECAST_ADJUSTMENTS.items()
     ]
     total = " + ".join(f"double({term})" for term in ("heart_rate", *terms))
-    return clip(F.expr(total), *FORECAST_RANGE)
+    low, high = FORECAST_RANGE
+    return F.expr(f"IF(heart_rate IS NULL, NULL, least(greatest({total}, {low}), {high}))")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.ml.features import ANOMALY_FEATURES
-from wardwatch.operators.joins import BROADCAST_BYTES, salted_join
+from wardwatch.operators.joins import look_up, total_bytes
 from wardwatch.operators.quantiles import column_quantiles
 from wardwatch.operators.ranking import number_rows
 
@@ -27,7 +27,6 @@ FEATURE_SCHEMA = {
 }
 
 UNKNOWN_CATEGORY = "Unknown"
-_BYTES_PER_ENTRY = 64
 
 
 class Scale(NamedTuple):
@@ -95,17 +94,13 @@ def encoded(
     Free-text features can have any number of values, so each feature's part of the vocabulary is
     measured before it is broadcast.
     """
-    entry_bytes = F.octet_length("value") + _BYTES_PER_ENTRY
-    parts = vocabulary.groupBy("feature").agg(F.count("*"), F.sum(entry_bytes)).collect()
-    large = {feature for feature, _, size in parts if size > BROADCAST_BYTES}
+    parts = vocabulary.groupBy("feature").agg(F.count("*"), total_bytes()).collect()
+    sizes = {feature: size for feature, _, size in parts}
     rows = rows.selectExpr(*key, *(f"{_category(name)} AS {name}" for name in features))
     for name in features:
         own = vocabulary.where(f"feature = '{name}'")
         slots = own.selectExpr(f"value AS {name}", f"slot AS {name}_slot")
-        if name in large:
-            rows = salted_join(rows, slots, [name], spread_by=key)
-        else:
-            rows = rows.join(F.broadcast(slots), name, "left")
+        rows = look_up(rows, slots, sizes.get(name, 0), [name], spread_by=key)
     return rows.selectExpr(
         *key,
         f"array_compact(array({', '.join(f'{name}_slot' for name in features)})) AS hot_slots",

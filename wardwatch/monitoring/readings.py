@@ -1,5 +1,7 @@
 """Readings: one row per patient and vitals time, enriched from the patient's other sensors."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,7 @@ DEFAULTS = {
 }
 
 READING_KEY = ("patient_id", "reading_time")
+SOURCE_FIELDS = ("event_id", "sensor_id", "sensor_type", "battery_level")
 SOURCE_COLUMNS = (
     *(f"{topic.prefix}_sensor_id" for topic in TOPICS),
     "source_sensor_ids",
@@ -49,8 +52,6 @@ READING_COLUMNS = (
 IS_VITALS = f"topic = '{VITALS.name}'"
 AROUND_VITALS = Timeline(["patient_id"], "event_time", anchor=IS_VITALS, reach=REACH)
 
-_SOURCE_FIELDS = ("event_id", "sensor_id", "sensor_type", "battery_level")
-
 
 def is_usable() -> Column:
     """Whether an event has a known topic, a patient and a time."""
@@ -59,8 +60,12 @@ def is_usable() -> Column:
 
 def usable_events(events: DataFrame) -> DataFrame:
     """The events that can take part in a reading, with non-finite numbers as null."""
+    return _finite(events.where(is_usable()))
+
+
+def _finite(events: DataFrame) -> DataFrame:
     doubles = [name for name, kind in EVENT_FIELDS.items() if kind == "double"]
-    return events.where(is_usable()).withColumns({name: finite(name) for name in doubles})
+    return events.withColumns({name: finite(name) for name in doubles})
 
 
 def reading_keys(events: DataFrame) -> DataFrame:
@@ -75,78 +80,62 @@ def vitals_readings(events: DataFrame) -> DataFrame:
     return greatest_per_key(vitals, ["reading_time", "patient_id"], ["event_id"])
 
 
-def _event_struct(topic: Topic) -> str:
-    fields = ", ".join(("event_time", *_SOURCE_FIELDS, *topic.fields))
-    return f"IF(topic = '{topic.name}', struct({fields}), NULL) AS {topic.prefix}"
-
-
 def match_sensors(events: DataFrame) -> DataFrame:
     """Each reading's vitals event, with the nearest event of every other topic as a struct.
 
     Ties go to the later event, then to the greater sensor id, then to the greater event id. Among
     vitals events of one instant, the event id alone decides.
     """
-    topic_numbers = " ".join(f"WHEN '{name}' THEN {no}" for no, name in enumerate(TOPIC_NAMES))
-    interleaved = usable_events(events).selectExpr(
-        "patient_id",
-        "event_time",
-        "topic",
-        "received_at",
-        f"CASE topic {topic_numbers} END AS topic_no",
-        f"IF({IS_VITALS}, NULL, sensor_id) AS sensor_rank",
-        "event_id AS event_rank",
-        *(f"IF({IS_VITALS}, {name}, NULL) AS {name}" for name in _SOURCE_FIELDS),
-        *VITALS.fields,
-        *PROFILE_FIELDS,
-        *map(_event_struct, COMPANIONS),
+    numbers = " ".join(f"WHEN '{name}' THEN {no}" for no, name in enumerate(TOPIC_NAMES))
+    ranked = events.where(is_usable()).selectExpr(
+        "*", f"CASE topic {numbers} END AS topic_no", f"IF({IS_VITALS}, NULL, sensor_id) AS rank"
     )
-    placed = AROUND_VITALS.place_greatest(interleaved, "topic_no", ["sensor_rank", "event_rank"])
-    nearest = {topic.prefix: AROUND_VITALS.nearest(topic.prefix) for topic in COMPANIONS}
-    return AROUND_VITALS.anchors(placed, nearest).withColumnRenamed("event_time", "reading_time")
+    timeline = replace(AROUND_VITALS, anchor="topic_no = 0")
+    placed = _finite(timeline.place_greatest(ranked, "topic_no", ["rank", "event_id"]))
+    nearest = {topic.prefix: timeline.nearest(topic.prefix) for topic in COMPANIONS}
+    matched = timeline.anchors(placed.selectExpr("*", *map(_packed, COMPANIONS)), nearest)
+    return matched.withColumnRenamed("event_time", "reading_time")
 
 
-def _field(topic: Topic, name: str) -> str:
-    return name if topic is VITALS else f"{topic.prefix}.{name}"
+def _packed(topic: Topic) -> str:
+    fields = ", ".join(("_at", *SOURCE_FIELDS, *topic.fields))
+    return f"IF(topic_no = {TOPICS.index(topic)}, struct({fields}), NULL) AS {topic.prefix}"
+
+
+def _of_each_topic(name: str) -> list[str]:
+    return [name, *(f"{topic.prefix}.{name}" for topic in COMPANIONS)]
 
 
 def measurements_with_defaults() -> list[str]:
     """SQL for all measurements and the worst battery, over a vitals row and its matched structs."""
-    batteries = (
-        f"coalesce({_field(topic, 'battery_level')}, {DEFAULTS['battery_level']})" for topic in TOPICS
+    full = DEFAULTS["battery_level"]
+    batteries = ", ".join(f"coalesce({level}, {full})" for level in _of_each_topic("battery_level"))
+    matched = (
+        f"coalesce({topic.prefix}.{name}, {DEFAULTS[name]}) AS {name}"
+        for topic in COMPANIONS
+        for name in topic.fields
     )
-    return [
-        *VITALS.fields,
-        *(
-            f"coalesce({_field(topic, name)}, {DEFAULTS[name]}) AS {name}"
-            for topic in COMPANIONS
-            for name in topic.fields
-        ),
-        f"least({', '.join(batteries)}) AS battery_level",
-    ]
-
-
-def _source_struct(topic: Topic) -> str:
-    fields = ", ".join(f"{_field(topic, name)} AS {name}" for name in _SOURCE_FIELDS)
-    return f"struct('{topic.name}' AS topic, {fields})"
+    return [*VITALS.fields, *matched, f"least({batteries}) AS battery_level"]
 
 
 def enrich(events: DataFrame) -> DataFrame:
     """The readings of `events`.
 
-    Beside `READING_COLUMNS`, each has `received_at` of its vitals event, and `sources`, which
-    describes the event taken from each topic.
+    Beside `READING_COLUMNS`, each has `received_at` of its vitals event, and the
+    `SOURCE_FIELDS` of the event taken from each topic, such as bp_event_id.
     """
-    sensor_ids = [_field(topic, "sensor_id") for topic in TOPICS]
-    sensor_types = [_field(topic, "sensor_type") for topic in TOPICS]
     return match_sensors(events).selectExpr(
         *READING_KEY,
-        *(f"{sensor_id} AS {name}" for sensor_id, name in zip(sensor_ids, SOURCE_COLUMNS)),
-        f"concat_ws(',', {', '.join(sensor_ids)}) AS source_sensor_ids",
-        f"concat_ws(',', {', '.join(sensor_types)}) AS source_sensor_types",
+        *(
+            f"{field} AS {topic.prefix}_{name}"
+            for name in SOURCE_FIELDS
+            for topic, field in zip(TOPICS, _of_each_topic(name), strict=True)
+        ),
+        f"concat_ws(',', {', '.join(_of_each_topic('sensor_id'))}) AS source_sensor_ids",
+        f"concat_ws(',', {', '.join(_of_each_topic('sensor_type'))}) AS source_sensor_types",
         *measurements_with_defaults(),
         *PROFILE_FIELDS,
         "received_at",
-        f"array({', '.join(map(_source_struct, TOPICS))}) AS sources",
     )
 
 

@@ -47,29 +47,23 @@ def match_coverage(events: DataFrame) -> DataFrame:
         events.where(is_usable())
         .groupBy("patient_id", "event_time", "topic")
         .agg(F.expr("IF(min(event_id) = max(event_id), 1, 2) AS events"))
-        .selectExpr(
-            "*",
-            *(f"IF(topic = '{t.name}', struct(event_time, events), NULL) AS {t.prefix}" for t in COMPANIONS),
-        )
-    )
-    findings = (
-        F.struct(
-            F.lit(topic.name).alias("topic"),
-            AROUND_VITALS.total_in_reach(F.col(f"{topic.prefix}.events")).alias("in_reach"),
-            AROUND_VITALS.nearest(topic.prefix)["event_time"].alias("nearest"),
-        )
-        for topic in COMPANIONS
     )
-    gap = "abs(unix_micros(nearest) - unix_micros(event_time))"
+    placed, findings, per_topic = AROUND_VITALS.place(instants), {}, []
+    for name, prefix, _ in COMPANIONS:
+        placed = placed.selectExpr("*", f"IF(topic = '{name}', struct(_at, events), NULL) {prefix}")
+        findings[f"{prefix}_count"] = AROUND_VITALS.total_in_reach(F.col(f"{prefix}.events"))
+        findings[f"{prefix}_gap"] = F.abs(AROUND_VITALS.nearest(prefix)["_at"] - F.col("_at"))
+        per_topic.append(f"'{name}', {prefix}_count, {prefix}_gap")
+    stacked = f"stack({len(per_topic)}, {', '.join(per_topic)}) AS (topic, in_reach, gap)"
     return (
-        AROUND_VITALS.anchors(AROUND_VITALS.place(instants), {"findings": F.array(*findings)})
-        .selectExpr("patient_id", "event_time", "inline(findings)")
+        AROUND_VITALS.anchors(placed, findings)
+        .selectExpr("patient_id", stacked)
         .groupBy("patient_id", "topic")
         .agg(
             F.expr("count(*) AS reading_count"),
             F.expr("count_if(in_reach > 0) AS matched_count"),
             F.expr("count_if(in_reach > 1) AS ambiguous_count"),
-            F.expr(f"avg({gap}) / {SECOND} AS mean_gap_seconds"),
+            F.expr(f"avg(gap) / {SECOND} AS mean_gap_seconds"),
         )
     )
 
@@ -83,7 +77,8 @@ def unreported_falls(events: DataFrame) -> DataFrame:
     # Each reading marks its own time, and the time of the fall that it took up.
     marks = match_sensors(relevant).selectExpr(
         "patient_id",
-        """stack(2, reading_time, 1, false, IF(fall.fall_detected, fall.event_time, NULL), 0, true)
+        """stack(2, reading_time, 1, false,
+                    IF(fall.fall_detected, timestamp_micros(fall._at), NULL), 0, true)
            AS (fall_time, readings, reported)""",
     )
     instants = (

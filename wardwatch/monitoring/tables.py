@@ -7,15 +7,20 @@ from wardwatch.functions.alerts import is_serious
 from wardwatch.functions.grading import GRADED_VITALS
 from wardwatch.functions.times import MINUTE, block_start
 from wardwatch.functions.values import is_present
-from wardwatch.monitoring.readings import READING_COLUMNS, READING_KEY
+from wardwatch.monitoring.readings import READING_COLUMNS, READING_KEY, SOURCE_FIELDS
 from wardwatch.monitoring.scoring import SCORE_COLUMNS
 from wardwatch.operators.ranking import greatest_per_key
+from wardwatch.schemas import TOPICS
 
 ALERT_COLUMNS = (
     "patient_id", "alert_time", "alert_type", "alert_severity", "alert_message", "predicted_status",
     "risk_score", "is_anomaly", "fall_detected", "heart_rate", "spo2", "temperature", "systolic_bp",
     "diastolic_bp", "respiratory_rate",
 )
+BACKGROUND_COLUMNS = (
+    "glucose_level", "anomaly_type", "predicted_next_heart_rate", "age", "gender",
+    "chronic_condition", "smoker", "medication",
+)
 LATEST_COLUMNS = (
     *READING_KEY, "source_sensor_ids", "source_sensor_types", *GRADED_VITALS, "battery_level",
     "predicted_status", "risk_score", "risk_level", "alert_type", "alert_severity", "alert_message",
@@ -35,8 +40,9 @@ def stored_readings(scored: DataFrame) -> DataFrame:
 
 
 def alerted_readings(scored: DataFrame) -> DataFrame:
-    """The readings of HIGH or CRITICAL severity, whole, with their time as alert_time."""
-    return scored.where(is_serious()).withColumnRenamed("reading_time", "alert_time")
+    """The alerts of HIGH or CRITICAL severity, with all that a notification shows."""
+    serious = scored.where(is_serious()).withColumnRenamed("reading_time", "alert_time")
+    return serious.selectExpr(*ALERT_COLUMNS, *BACKGROUND_COLUMNS)
 
 
 def alerts(scored: DataFrame) -> DataFrame:
@@ -52,11 +58,15 @@ def latest_status(scored: DataFrame) -> DataFrame:
 
 def sensor_registry(scored: DataFrame) -> DataFrame:
     """Each sensor's newest use in a reading, with the `event_id` that breaks ties."""
+    sources = ", ".join(
+        ", ".join([f"'{topic.name}'", *(f"{topic.prefix}_{name}" for name in SOURCE_FIELDS)])
+        for topic in TOPICS
+    )
     uses = scored.selectExpr(
         "patient_id",
         "reading_time AS last_reading_time",
         "predicted_status AS last_status",
-        "inline(sources)",
+        f"stack({len(TOPICS)}, {sources}) AS (topic, {', '.join(SOURCE_FIELDS)})",
     )
     named = uses.where(is_present("sensor_id")).selectExpr(*REGISTRY_COLUMNS, "event_id")
     return greatest_per_key(named, ["sensor_id"], REGISTRY_ORDER)

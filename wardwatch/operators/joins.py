@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.runtime import materialize_measured
@@ -11,31 +11,27 @@ BROADCAST_BYTES = 64 * 2**20
 SALTS = 32
 
 
-def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
-    stored, size = materialize_measured(rows, F.sum(F.octet_length(F.to_json(F.struct(*rows)))))
-    return stored, size <= BROADCAST_BYTES
+def total_bytes() -> Column:
+    """An aggregate for the size of rows, taken from their JSON form."""
+    return F.expr("sum(octet_length(to_json(struct(*))))")
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and mark them for broadcast if they are small, else for a shuffle join."""
-    stored, small = _measured(rows)
-    return F.broadcast(stored) if small else stored.hint("merge")
+    """Compute `rows` once, and mark them for broadcast if they are small, else for a shuffle."""
+    stored, size = materialize_measured(rows, total_bytes())
+    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored.hint("merge")
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+def look_up(
+    rows: DataFrame, table: DataFrame, size: int, keys: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
-    """Left join that spreads the `rows` of each key over several tasks by the hash of `spread_by`."""
+    """Left join for `rows` that crowd on few keys, with a `table` of `size` bytes.
+
+    A small table is broadcast. Otherwise the rows of each key are spread over several tasks by
+    the hash of `spread_by`.
+    """
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(keys), "left")
     salted_rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     salted_table = table.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
     return salted_rows.join(salted_table.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
-
-
-def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
-) -> DataFrame:
-    """Left join for `rows` that crowd on few keys: by broadcast if `table` is small, else salted."""
-    table, small = _measured(table)
-    if small:
-        return rows.join(F.broadcast(table), list(keys), "left")
-    return salted_join(rows, table, keys, spread_by)

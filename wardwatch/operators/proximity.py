@@ -21,10 +21,18 @@ REACHES_PER_BLOCK = 30
 CROWDED_BLOCK = 100_000
 
 
-def _blocks_in_reach(time: str, reach: int | str, width: int) -> Column:
-    ends = (f"unix_micros({time}) {sign} {reach}" for sign in "-+")
-    first, last = (f"{end} - pmod({end}, {width})" for end in ends)
-    return F.expr(f"explode(sequence({first}, {last}, {width}L))")
+def _in_blocks(
+    rows: DataFrame, time: str, width: int, reach: int, stays: str = "false"
+) -> DataFrame:
+    """Add `_block`, and a copy of each row that reaches into a neighbour, unless it `stays`."""
+    steps = f"""CASE WHEN {stays} THEN array(0) WHEN _offset < {reach} THEN array(0, -1)
+                     WHEN _offset >= {width - reach} THEN array(0, 1) ELSE array(0) END"""
+    return (
+        rows.selectExpr("*", f"pmod(unix_micros({time}), {width}) AS _offset")
+        .selectExpr("*", f"explode({steps}) AS _step")
+        .withColumn("_block", F.expr(f"unix_micros({time}) - _offset + _step * {width}L"))
+        .drop("_offset", "_step")
+    )
 
 
 def _in_reach(time: str, other_time: str, reach: int) -> str:
@@ -47,11 +55,9 @@ class Timeline:
     reach: int
 
     def place(self, rows: DataFrame) -> DataFrame:
-        """Put `rows` into their blocks, ready for `anchors`."""
-        reach = f"IF(_is_anchor, 0, {self.reach})"
-        return rows.selectExpr(
-            "*", f"unix_micros({self.time}) AS _at", f"{self.anchor} AS _is_anchor"
-        ).withColumn("_block", _blocks_in_reach(self.time, reach, self._width))
+        """Put `rows` into their blocks, ready for `anchors`. `_at` is the time in microseconds."""
+        placed = _in_blocks(rows, self.time, self._width, self.reach, stays=self.anchor)
+        return placed.selectExpr("*", f"unix_micros({self.time}) AS _at")
 
     def place_greatest(self, rows: DataFrame, kind: str, by: Sequence[str]) -> DataFrame:
         """Like `place`, keeping only the greatest row of each key, instant and `kind`.
@@ -70,18 +76,18 @@ class Timeline:
 
     def anchors(self, placed: DataFrame, columns: dict[str, Column]) -> DataFrame:
         """The anchor rows with further `columns` made by `nearest` and `total_in_reach`."""
-        return placed.withColumns(columns).where("_is_anchor").drop("_at", "_is_anchor", "_block")
+        return placed.withColumns(columns).where(self.anchor).drop("_at", "_block")
 
     def nearest(self, candidate: str) -> Column:
         """The nearest non-null value of a struct column in reach; the later one on a tie.
 
-        The struct repeats its row's time column, and occurs at most once per key and instant.
+        The struct holds its row's `_at`, and occurs at most once per key and instant.
         """
         window = f"PARTITION BY _block, {', '.join(self.keys)} ORDER BY _at"
         before, after = (
             f"({side}({candidate}) IGNORE NULLS OVER ({window}))" for side in ("lag", "lead")
         )
-        behind, ahead = (f"abs(unix_micros({row}.{self.time}) - _at)" for row in (before, after))
+        behind, ahead = f"_at - {before}._at", f"{after}._at - _at"
         return F.expr(
             f"""CASE WHEN {ahead} <= least({behind}, {self.reach}) THEN {after}
                      WHEN {behind} <= {self.reach} THEN {before} END"""
@@ -129,7 +135,7 @@ def interval_join(
     condition = F.expr(f"{same_block} AND {_in_reach(time, '_other_time', reach)}")
     joined = rows.withColumn("_block", block_start(time, width))
     for other_time, other in others.items():
-        other = other.withColumn("_block", _blocks_in_reach(other_time, reach, width))
+        other = _in_blocks(other, other_time, width, reach)
         other = other.withColumnsRenamed({**renamed, other_time: "_other_time"})
         joined = joined.join(other, condition, how).drop("_other_time", *renamed.values())
     return joined.drop("_block")

@@ -35,9 +35,10 @@ def column_quantiles(
     rows: DataFrame, columns: Sequence[str], fraction: float = 0.5
 ) -> dict[str, float]:
     """The exact quantile, by default the median, of each numeric column that has a value."""
-    values = rows.selectExpr(*(f"double({name}) AS {name}" for name in columns))
-    melted = values.unpivot([], list(columns), "name", "value")
-    return dict(grouped_quantiles(melted, ["name"], fraction).collect())
+    values = ", ".join(f"double({name})" for name in columns)
+    melted = rows.selectExpr(f"posexplode(array({values})) AS (place, value)")
+    found = grouped_quantiles(melted, ["place"], fraction).collect()
+    return {columns[place]: quantile for place, quantile in found}
 
 
 def _narrowed(counts: DataFrame, groups: Sequence[str], fraction: float, ranges: int) -> DataFrame:

@@ -11,6 +11,7 @@ events through one task:
 """
 
 import copy
+import math
 import sys
 from bisect import bisect_right
 from collections import defaultdict
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.functions.times import DAY, DISTANT_PAST, HOUR, block_start
-from wardwatch.operators.joins import look_up
+from wardwatch.operators.joins import look_up, total_bytes
 from wardwatch.operators.ranking import number_rows
 from wardwatch.operators.sequences import runs
 from wardwatch.runtime import materialize_measured, small_frame, work_folder
@@ -35,6 +36,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 EVENTS_PER_TASK = 250_000
 EVENTS_PER_PAGE = 2_000
 PAGES_PER_READ = 256
+PAGES_PER_FOLDER = 1_024
 MAX_PAGES = 4_000_000
 
 
@@ -123,8 +125,10 @@ class Throttle:
             *self.keys,
             block_start(self.time, HOUR).alias("hour"),
         )
-        stretches, longest = materialize_measured(self._stretches(sequence), F.max("size"))
-        sequence = look_up(sequence, stretches, ["hour"], spread_by=["at", *self.keys])
+        stretches, size, longest = materialize_measured(
+            self._stretches(sequence), total_bytes(), F.max("size")
+        )
+        sequence = look_up(sequence, stretches, size, ["hour"], spread_by=["at", *self.keys])
         is_long = F.col("size") > EVENTS_PER_TASK
         passed = self._walked(sequence.where(~is_long).repartition("stretch"), counter)
         if longest > EVENTS_PER_TASK:
@@ -136,33 +140,31 @@ class Throttle:
         )
 
     def decisions(self, events: DataFrame) -> DataFrame:
-        """Every event with its `outcome`, 'sent', 'cooldown' or 'capped', and `counter_started_at`.
+        """Every event with `counter_started_at` and its `outcome`: 'sent', 'cooldown' or 'capped'.
 
         Both follow from the passes shortly before the event. The cap keeps those few, so they are
-        looked up as one short list per clock hour.
+        looked up as short lists per clock hour.
         """
-        keys = ", ".join(self.keys)
-        place = f"struct(unix_micros({self.time}) AS at, struct({keys}) AS key)"
-        hour = block_start(self.time, HOUR)
-        hours_affected = F.sequence(hour, F.unix_micros(self.time) + HOUR + self.wait, F.lit(HOUR))
-        passes_by_hour = (
-            self.passing(events)
-            .withColumn("hour", F.explode(hours_affected))
-            .groupBy("hour")
-            .agg(F.expr(f"collect_list(struct({place} AS place, counter_started_at)) AS passes"))
-        )
-        located = events.withColumns({"hour": hour, "place": F.expr(place)})
-        own_last_pass = "array_max(filter(passes, p -> p.place.key = place.key).place.at)"
-        return (
-            look_up(located, passes_by_hour, ["hour"], spread_by=[self.time, *self.keys])
-            .withColumn("passes", F.expr("filter(passes, p -> p.place <= place)"))
-            .withColumn("waited", F.expr(f"place.at - {own_last_pass}"))
-            .selectExpr(
-                *events.columns,
-                f"""CASE WHEN waited = 0 THEN 'sent' WHEN waited < {self.wait} THEN 'cooldown'
-                         ELSE 'capped' END AS outcome""",
-                "array_max(passes.counter_started_at) AS counter_started_at",
-            )
+        passed, size = materialize_measured(self.passing(events), total_bytes())
+        hours = math.ceil(self.wait / HOUR) + 2
+        hour, at = block_start(self.time, HOUR), f"unix_micros({self.time})"
+        place = f"struct({self.time}, {', '.join(self.keys)})"
+        affected = F.explode(F.sequence(hour, hour + (hours - 1) * HOUR, F.lit(HOUR)))
+        by_hour = passed.withColumn("hour", affected)
+        lists = {
+            "passes": (by_hour, ["hour", *self.keys], at),
+            "starts": (by_hour.where(f"{self.time} = counter_started_at"), ["hour"], place),
+        }
+        located = events.withColumn("hour", hour)
+        for name, (rows, keys, item) in lists.items():
+            table = rows.groupBy(keys).agg(F.expr(f"collect_list({item}) AS {name}"))
+            located = look_up(located, table, size * hours, keys, [self.time, *self.keys])
+        waited = f"{at} - array_max(filter(passes, pass -> pass <= {at}))"
+        return located.withColumn("waited", F.expr(waited)).selectExpr(
+            *events.columns,
+            f"""CASE WHEN waited = 0 THEN 'sent' WHEN waited < {self.wait} THEN 'cooldown'
+                     ELSE 'capped' END AS outcome""",
+            f"array_max(filter(starts, s -> s <= {place})).{self.time} AS counter_started_at",
         )
 
     def _stretches(self, sequence: DataFrame) -> DataFrame:
@@ -194,11 +196,9 @@ class Throttle:
         counter, passes, page = copy.deepcopy(counter), [], 0
         while page < len(last_times):
             guessed = _likely_pages(page, last_times)
-            walked = self._walked(
-                pages.where(f"page IN ({', '.join(map(str, guessed))})").repartition(1),
-                counter,
-                "page",
-            )
+            folders = {number // PAGES_PER_FOLDER for number in guessed}
+            wanted = pages.where(f"folder IN ({_listed(folders)}) AND page IN ({_listed(guessed)})")
+            walked = self._walked(wanted.repartition(1), counter, "page")
             found = defaultdict(list)
             for page_number, *row in walked.collect():
                 found[page_number].append(row)
@@ -214,13 +214,21 @@ class Throttle:
         spark, order = sequence.sparkSession, ["at", *self.keys]
         numbered, count = number_rows(sequence.select(*order), order, "page")
         page_size = max(EVENTS_PER_PAGE, count // MAX_PAGES + 1)
-        folder = work_folder(spark, "throttle")
-        numbered.withColumn("page", F.expr(f"page div {page_size}")).write.parquet(folder)
-        pages = spark.read.parquet(folder)
+        location = work_folder(spark, "throttle")
+        (
+            numbered.withColumn("page", F.expr(f"page div {page_size}"))
+            .withColumn("folder", F.expr(f"page div {PAGES_PER_FOLDER}"))
+            .write.parquet(location, partitionBy="folder")
+        )
+        pages = spark.read.parquet(location)
         last_times = pages.groupBy("page").agg(F.max("at").alias("at")).select("at").toArrow()
         return pages, np.sort(last_times["at"].to_numpy())
 
 
+def _listed(numbers: set[int]) -> str:
+    return ", ".join(map(str, numbers))
+
+
 def _likely_pages(page: int, last_times: np.ndarray) -> set[int]:
     """The pages from `page` on, and those where a full counter would reopen hour after hour."""
     guessed = set(range(page, page + PAGES_PER_READ // 2))

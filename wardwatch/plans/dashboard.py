@@ -4,6 +4,7 @@ Those that want the newest rows first find how far back these reach, and match o
 from there on.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,9 @@ from wardwatch.sources.inputs import read_table
 
 DEFAULT_PATIENT = "pt-0000001"
 SEVERITY_REQUESTS = ("critical", "High")
-# A page of all patients is looked for in this many of the newest minutes that hold readings.
-RECENT_MINUTES = 180
+# A page of all patients is first looked for among this many of the newest minutes or vitals events.
+RECENT_MINUTES = 1_000
+RECENT_VITALS = 5_000
 
 
 def _roster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,11 +34,13 @@ def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(newest_readings(archive.events(spark, data_dir)))
 
 
-def _newest_minutes(events: DataFrame, count: int) -> DataFrame:
-    """The scored readings of the newest `count` minutes that hold any."""
-    minutes = reading_keys(events).select(block_start("reading_time", MINUTE).alias("start"))
-    newest = minutes.distinct().orderBy(F.desc("start")).limit(count)
-    since = newest.selectExpr(f"coalesce(min(start), {DISTANT_PAST})").first()[0]
+def _newest_minutes(events: DataFrame, count: int, enough_vitals: float = math.inf) -> DataFrame:
+    """The scored readings of the newest `count` minutes with any, or of fewer that are enough."""
+    minutes = reading_keys(events).groupBy(block_start("reading_time", MINUTE).alias("start"))
+    since, vitals = DISTANT_PAST, 0
+    for start, size in minutes.count().orderBy(F.desc("start")).take(count):
+        if vitals < enough_vitals:
+            since, vitals = start, vitals + size
     return score(enrich_during(events, Span(since)))
 
 
@@ -45,7 +49,7 @@ def _newest_page(
 ) -> DataFrame:
     """A `page` of scored readings and the roster: from recent minutes if they fill it, else all."""
     events, roster = archive.events(spark, data_dir), _roster(spark, data_dir)
-    recent = page(_newest_minutes(events, RECENT_MINUTES), roster)
+    recent = page(_newest_minutes(events, RECENT_MINUTES, RECENT_VITALS), roster)
     rows, count = materialize_measured(recent, F.count("*"))
     return rows if count == dashboard.PAGE_SIZE else page(score(enrich(events)), roster)
 

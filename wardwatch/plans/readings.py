@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardwatch.functions.grading import rule_forecast
+from wardwatch.functions.grading import risk_level, rule_forecast
 from wardwatch.monitoring import matches
 from wardwatch.monitoring.readings import READING_COLUMNS, READING_KEY, vitals_readings
+from wardwatch.monitoring.scoring import with_rule_status
 from wardwatch.plans import archive
 
 
@@ -26,7 +27,8 @@ def enrich_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's status by the serving thresholds, with its risk score and level."""
-    return archive.scored(spark, data_dir).select(*READING_KEY, "rule_status", "risk_score", "risk_level")
+    graded = with_rule_status(archive.readings(spark, data_dir))
+    return graded.select(*READING_KEY, "rule_status", "risk_score", risk_level().alias("risk_level"))
 
 
 def reading_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

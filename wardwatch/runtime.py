@@ -54,11 +54,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
-    """Like `materialize`, also taking a size aggregate of the rows in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("size")))
-    return stored, observation.get["size"] or 0
+def materialize_measured(rows: DataFrame, *sizes: Column) -> tuple:
+    """The result of `materialize`, followed by aggregates that are taken in the same pass.
+
+    An aggregate that is null, as over no rows, is given as 0.
+    """
+    observation, names = Observation(), [f"size_{number}" for number in range(len(sizes))]
+    stored = materialize(rows.observe(observation, *map(Column.alias, sizes, names)))
+    return stored, *(observation.get[name] or 0 for name in names)
 
 
 def run_together(spark: SparkSession, tasks: Iterable[Callable]) -> list:

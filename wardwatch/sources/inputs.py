@@ -85,7 +85,7 @@ def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def across_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer partitions than there are cores, ahead of heavy parsing."""
+def across_all_cores(rows: DataFrame, id_column: str) -> DataFrame:
+    """Spread a scan that would leave half of the cores idle, ahead of heavy parsing."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, id_column)

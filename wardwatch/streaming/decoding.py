@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from wardwatch.functions.times import Span
 from wardwatch.runtime import materialize, run_together
-from wardwatch.sources.inputs import Feed, across_all_cores
+from wardwatch.sources.inputs import Feed
 from wardwatch.sources.messages import decode, rejections, valid_events
 from wardwatch.sources.table import Table
 
@@ -29,9 +29,9 @@ def run(messages: Feed, output_dir: str, progress_dir: str) -> DataFrame:
         first, last = batch.selectExpr(*ends).first()
         if first is None:
             return
-        decoded = materialize(decode(across_all_cores(batch)))
+        decoded = materialize(decode(batch.distinct()))
         outputs = {
-            events: valid_events(decoded).distinct(),
+            events: valid_events(decoded),
             quarantine: rejections(decoded).where("reason != 'late'"),
         }
         span = Span(first, last + 1)
