@@ -48,7 +48,9 @@ VALUES = {
     "sleep_quality": ("Good", "Poor"),
     "predicted_disease_simulated": ("None", "Asthma"),
 }
-JUNK_CELLS = (None, "", " ", "n/a", "ERR", "inf", "NaN", "36,8", "98.6F", "７２", "1e999", "7d", "\t7")
+JUNK_CELLS = (
+    None, "", " ", "n/a", "ERR", "inf", "NaN", "36,8", "98.6F", "７２", "1e999", "7d", "\t7",
+)
 LABELS = {
     "fall_detection": ("No", "Yes", "yes", " Yes"),
     "risk_category": ("Low Risk", "Medium Risk", "High Risk", "Critical Risk", "low risk"),
@@ -111,12 +113,12 @@ def _event(random: Random, event_id: int, patient: str, start: datetime) -> dict
     jitter = random.choice((0, 0, 0, 0, 1, -1, 1000))
     time = start + timedelta(seconds=5 * random.randrange(170), microseconds=jitter)
     fields = (*topic.fields, "battery_level", *PROFILE_FIELDS, random.choice(list(VALUES)))
-    own_sensor = f"{topic.prefix}-{patient}"
+    own = f"{topic.prefix}-{patient}"
     return {
         "event_id": event_id,
         "topic": _mostly(random, topic.name, "health.room", "Health.Vitals", odds=0.03),
         "patient_id": _mostly(random, patient, None, odds=0.03),
-        "sensor_id": _mostly(random, own_sensor, f"{own_sensor}b", "lent", f"s{event_id}", " ", None),
+        "sensor_id": _mostly(random, own, f"{own}b", "lent", f"s{event_id}", " ", None),
         "sensor_type": _mostly(random, topic.prefix.upper(), None, ""),
         "event_time": _mostly(random, time, None, odds=0.03),
         "received_at": time + timedelta(seconds=random.choice(DELAYS)),
@@ -177,8 +179,8 @@ def _file(random: Random, file_id: int) -> dict:
     texts = ("Yes", "High Risk", "Healthy", "NULL", "two\nlines", "a\r\n\r\nb", '5" tall', '"')
 
     def written(cell: str) -> str:
-        needs_quotes = cell.startswith('"') or any(mark in cell for mark in ",\n")
-        return '"' + cell.replace('"', '""') + '"' if needs_quotes or random.random() < 0.1 else cell
+        quoted = cell.startswith('"') or "," in cell or "\n" in cell or random.random() < 0.1
+        return '"' + cell.replace('"', '""') + '"' if quoted else cell
 
     def record() -> list[str]:
         width = _mostly(random, len(header), 0, 1, 1, len(header) + 1, odds=0.1)

@@ -24,13 +24,15 @@ def data_dir(request):
 @pytest.fixture(scope="module")
 def delivered(data_dir) -> list[dict]:
     """The CSV files, each with its `columns` as (header, *cells), or None if it is unreadable."""
-    found = [row for row in read_input(data_dir, "dataset_files") if row["file_name"][-4:] == ".csv"]
-    parsed = [by_hand.csv_lines(row["content"]) for row in found]
-    return [row | {"columns": rows and list(zip_longest(*rows))} for row, rows in zip(found, parsed)]
+    return [
+        file | {"columns": list(zip_longest(*by_hand.csv_lines(file["content"]) or [])) or None}
+        for file in read_input(data_dir, "dataset_files")
+        if file["file_name"].endswith(".csv")
+    ]
 
 
 def parsed_by_spark(spark, contents) -> list:
-    rows = ({"file_id": n, "file_name": "x.csv", "content": text} for n, text in enumerate(contents))
+    rows = ({"file_id": n, "file_name": "x.csv", "content": c} for n, c in enumerate(contents))
     parsed = records(audit.parse_files(frame(spark, "dataset_files", rows)).orderBy("file_id"))
     return [[row["header"], *row["records"]] if row["readable"] else None for row in parsed]
 

@@ -74,7 +74,9 @@ def test_a_topic_keeps_only_its_own_fields(spark):
 def test_kafka_records_get_distinct_ids_that_rise_with_the_offset(spark):
     places = [("health.vitals", 0, 1), ("health.glucose", 0, 1), ("health.vitals", 1, 1)]
     rows = [(*place, b"p", VALID.encode(), at(1)) for place in [*places, ("health.vitals", 0, 2)]]
-    schema = "topic string, partition int, offset long, key binary, value binary, timestamp timestamp"
+    schema = (
+        "topic string, partition int, offset long, key binary, value binary, timestamp timestamp"
+    )
     events = records(decode(kafka.as_messages(small_frame(spark, rows, schema))))
     ids = [row["event_id"] for row in events]
     assert ids == sorted(set(ids))

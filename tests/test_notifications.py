@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pathlib import Path
 from unittest.mock import MagicMock
 
-import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 
@@ -35,7 +34,8 @@ def alerts(spark):
         event(3, "vitals", 120),
         event(4, "fall_safety", 121, fall_detected=True),
     ]
-    return materialize(tables.alerted_readings(score(enrich(frame(spark, "sensor_events", events)))))
+    readings = enrich(frame(spark, "sensor_events", events))
+    return materialize(tables.alerted_readings(score(readings)))
 
 
 @pytest.fixture(scope="module")
@@ -93,7 +93,7 @@ def test_every_document_lands_inside_its_folder(spark, awkward_dir):
     folders = Path(spark.conf.get("spark.checkpoint.dir")).glob("wardwatch/documents-*")
     folder = max(folders, key=lambda path: path.stat().st_mtime)
     assert len(rows) == by_sql("cooldown_outbox", awkward_dir).num_rows
-    assert {path.name: path.read_text("utf-8") for path in folder.iterdir()} == {
+    assert {path.name: path.read_text("utf-8") for path in folder.glob("*/*")} == {
         safe_name(row["file_name"]): row["body"] for row in rows
     }
 
@@ -121,7 +121,7 @@ def test_log_holds_what_the_throttle_sends(spark, awkward_dir):
 def test_a_rerun_adds_nothing(store, alerts):
     counts = [outbox.notify(store, alerts, AUDIENCE).count() for _ in range(2)]
     assert counts == [2, 2]
-    assert len(list(Path(store.documents_folder).iterdir())) == 2
+    assert len(list(Path(store.documents_folder).glob("2025-03-01/*"))) == 2
 
 
 def test_mail_is_delivered_once_across_runs(store, notified, tmp_path):
@@ -161,18 +161,20 @@ class Recorder:
         yield send
 
 
-def mails(**claimed_before: bool) -> pd.DataFrame:
-    columns = {"mail_id": list(claimed_before), "recipient_email": list(claimed_before)}
+def mails(**claimed_before: bool) -> list[dict]:
     text = {"subject": "Alert — p\nBcc: x", "body": "<p>é</p>"}
-    return pd.DataFrame({**columns, **text, "claimed_before": list(claimed_before.values())})
+    return [
+        {"mail_id": name, "recipient_email": name, "claimed_before": claimed, **text}
+        for name, claimed in claimed_before.items()
+    ]
 
 
-def test_refused_and_doubtful_mail_is_logged_as_failed():
+def test_refused_and_doubtful_mail_counts_as_failed():
     transport, batch = Recorder([]), mails(refused=False, doubtful=True, fine=False)
-    outcome = delivery.send_batch(batch, transport, SENDER, is_retry=False)
-    assert list(outcome.status) == ["failed", "failed", "sent"]
-    retried = delivery.send_batch(batch, transport, SENDER, is_retry=True)
-    assert set(retried.error_message) == {delivery.UNKNOWN_OUTCOME}
+    errors = delivery.send_all(batch, transport, SENDER, is_retry=False)
+    assert errors == ["SMTPRecipientsRefused({})", delivery.UNKNOWN_OUTCOME, ""]
+    retried = delivery.send_all(batch, transport, SENDER, is_retry=True)
+    assert set(retried) == {delivery.UNKNOWN_OUTCOME}
     assert transport.accepted == ["fine"]
 
 
@@ -180,7 +182,7 @@ def test_smtp_secures_the_line_before_logging_in(monkeypatch):
     connection = MagicMock()
     monkeypatch.setattr(smtplib, "SMTP", connection)
     transport = delivery.Smtp("mail.example", user="monitor", password="made-up")
-    delivery.send_batch(mails(fine=False), transport, SENDER, is_retry=False)
+    delivery.send_all(mails(fine=False), transport, SENDER, is_retry=False)
     calls = [call[0] for call in connection.return_value.__enter__.return_value.method_calls]
     assert calls == ["starttls", "login", "send_message"]
     assert "made-up" not in repr(transport)
@@ -188,5 +190,5 @@ def test_smtp_secures_the_line_before_logging_in(monkeypatch):
 
 def test_an_unreachable_server_fails_every_mail(monkeypatch):
     monkeypatch.setattr(smtplib, "SMTP", MagicMock(side_effect=ConnectionRefusedError))
-    outcome = delivery.send_batch(mails(a=False, b=False), delivery.Smtp("x"), SENDER, False)
-    assert list(outcome.status) == ["failed", "failed"]
+    errors = delivery.send_all(mails(a=False, b=False), delivery.Smtp("x"), SENDER, False)
+    assert errors == ["ConnectionRefusedError()"] * 2

@@ -33,7 +33,7 @@ def test_readings_take_one_scan_one_shuffle_and_no_join(spark, sample_dir, plan_
 
 
 @pytest.mark.parametrize("query", [archive.scored, archive.alerts, datasets.risk_training_set])
-def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, sample_dir, capsys, query):
+def test_generated_methods_are_small_enough_to_be_compiled(spark, sample_dir, capsys, query):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     query(session, sample_dir).explain("codegen")
@@ -42,7 +42,8 @@ def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, sample
 
 
 def test_a_patient_look_up_is_pushed_into_the_scan(spark, sample_dir, plan_of):
-    (pushed,) = re.findall("PushedFilters: .*", plan_of(dashboard.patient_history(spark, sample_dir)))
+    plan = plan_of(dashboard.patient_history(spark, sample_dir))
+    (pushed,) = re.findall("PushedFilters: .*", plan)
     assert "EqualTo(patient_id,pt-0000001)" in pushed
     assert "GreaterThanOrEqual(event_time" in pushed
 

@@ -21,7 +21,7 @@ def test_csv_files_stand_in_for_tables_and_absent_ones_are_skipped(spark, tmp_pa
         'No.,Fall Detection,Heart Rate (bpm),Body Temperature (°C)\n1,Yes,72,"36,8"\n2,No,ERR,37\n',
         encoding="utf-8",
     )
-    (tmp_path / "heart_rate_series.csv").write_text("T1,T2\n" + "".join(f"{n},\n" for n in range(6)))
+    (tmp_path / "heart_rate_series.csv").write_text("T1,T2\n0,\n1,\n2,\n3,\n4,\n5,\n")
     study = Study(spark, str(tmp_path))
     found = study.unified().select("heart_rate", "temperature", "fall_detected").orderBy("row_id")
     assert [tuple(row) for row in found.collect()] == [(72.0, None, 1), (None, 37.0, 0)]

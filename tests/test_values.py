@@ -8,7 +8,9 @@ from wardwatch.functions import times, values
 
 def test_only_finite_ascii_decimals_are_numbers(spark):
     numbers = {" 72 ": 72.0, "+.5": 0.5, "-7.": -7.0, "1E2": 100.0, "007": 7.0, "1e308": 1e308}
-    junk = ["", ".", "98.6F", "7d", "36,8", "inf", "NaN", "1e999", "0x1p3", "７２", "\t7", "7\n", None]
+    junk = [
+        "", ".", "98.6F", "7d", "36,8", "inf", "NaN", "1e999", "0x1p3", "７２", "\t7", "7\n", None,
+    ]
     found = evaluated(spark, values.parse_number("cell"), "cell string", zip([*numbers, *junk]))
     assert found == [*numbers.values(), *[None] * len(junk)]
 

@@ -102,7 +102,7 @@ def column_profile(parsed: DataFrame) -> DataFrame:
 
 
 def status_totals(report: DataFrame) -> DataFrame:
-    """Files, records and missing cells of a `file_report` per status, with 0 where there are none."""
+    """Files, records and missing cells of a `file_report` for each of the three statuses."""
     statuses = small_frame(report.sparkSession, [(USED,), (EXCLUDED,), (UNKNOWN,)], "status string")
     return (
         report.unionByName(statuses, allowMissingColumns=True)

@@ -20,7 +20,8 @@ RECORD_KEY = ("file_id", "record_no")
 LAYOUTS = ("ward_monitoring", "vital_surveys", "wearable_health", "device_targets")
 IMPORTED_COLUMNS = (
     *RECORD_KEY, "source", "heart_rate", "spo2", "temperature", "systolic_bp", "diastolic_bp",
-    "respiratory_rate", "skin_temperature", "battery_level", "fall_detected", "risk_score", "status",
+    "respiratory_rate", "skin_temperature", "battery_level", "fall_detected", "risk_score",
+    "status",
 )
 
 # The headers under which spot-check files give each column, in order of preference.
@@ -32,11 +33,13 @@ SPOT_CHECK_HEADERS = {
 }
 
 # 'Heart Rate (bpm)' becomes heart_rate_bpm.
-_HEADERS_AS_NAMES = "transform(header, h -> btrim(regexp_replace(lower(h), '[^a-z0-9]+', '_'), '_'))"
+_HEADERS_AS_NAMES = (
+    "transform(header, h -> btrim(regexp_replace(lower(h), '[^a-z0-9]+', '_'), '_'))"
+)
 
 
 def _named_cells(parsed: DataFrame, headers: Mapping[str, Sequence[str]]) -> DataFrame:
-    """One row per record, with each column taken from under the first of its `headers` in the file."""
+    """One row per record, each column taken from the first of its `headers` in the file."""
 
     def place(spellings: Sequence[str]) -> str:
         found = ", ".join(f"nullif(array_position(header, '{text}'), 0)" for text in spellings)
@@ -60,7 +63,8 @@ def study_records(parsed: DataFrame) -> DataFrame:
 
     def records(source: str) -> DataFrame:
         headers = {name: [name] for name in INPUT_TABLES[source] if name != "row_id"}
-        return unify(_named_cells(named.where(f"dataset = '{source}'"), headers), source, RECORD_KEY)
+        cells = _named_cells(named.where(f"dataset = '{source}'"), headers)
+        return unify(cells, source, RECORD_KEY)
 
     return with_status(reduce(DataFrame.union, map(records, LAYOUTS))).selectExpr(*IMPORTED_COLUMNS)
 

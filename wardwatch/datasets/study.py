@@ -1,7 +1,7 @@
 """The study data sets, each mapped from its own columns and labels to one numeric schema."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -115,11 +115,6 @@ def with_status(unified: DataFrame) -> DataFrame:
     )
 
 
-def filled(rows: DataFrame, values: Mapping[str, float]) -> DataFrame:
-    """Replace the nulls of each named column by its value."""
-    return rows.fillna(dict(values)) if values else rows
-
-
 class Study:
     """The study tables of a folder, as Parquet or CSV. An absent or empty one gives a warning."""
 
@@ -153,7 +148,8 @@ class Study:
         rows = self.table("oxygen_therapy").withColumns({n: finite(n) for n in OXYGEN_COLUMNS})
         medians = column_quantiles(rows, OXYGEN_COLUMNS)
         gaps = " + ".join(["0", *(f"int({name} IS NULL)" for name in medians)])
-        return filled(rows.withColumn("filled_count", F.expr(gaps)), medians)
+        counted = rows.withColumn("filled_count", F.expr(gaps))
+        return counted.fillna(medians) if medians else counted
 
     def demographics(self) -> DataFrame:
         """The profiles of the two sources that have them, with heights in metres."""

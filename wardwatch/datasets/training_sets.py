@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.datasets.study import ROW_KEY, Study, filled, with_status
+from wardwatch.datasets.study import ROW_KEY, Study, with_status
 from wardwatch.functions import grading
 from wardwatch.functions.values import clip, finite
 from wardwatch.ml.features import ANOMALY_FEATURES, LAG_FEATURES, RISK_FEATURES, STATUS_FEATURES
@@ -21,16 +21,17 @@ ANOMALY_SOURCES = ("wearable_health", "device_targets", "oxygen_therapy")
 TRACKS = ("t1", "t2", "t3", "t4")
 
 
-def _median_filled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Fill each feature with its median over `rows`, or with 0 if it has no value at all."""
+def _median_filled(rows: DataFrame, features: Sequence[str], target: str) -> DataFrame:
+    """Key, features and target. A feature is filled with its median, or with 0 if it has none."""
     with_gaps = [name for name in features if name != "fall_detected"]
-    return filled(rows, dict.fromkeys(with_gaps, 0.0) | column_quantiles(rows, with_gaps))
+    values = dict.fromkeys(with_gaps, 0.0) | column_quantiles(rows, with_gaps)
+    return rows.fillna(values).selectExpr(*ROW_KEY, *features, target)
 
 
 def status_set(study: Study) -> DataFrame:
     """Eight features and the status that the training bands give a row before it is filled."""
     labelled = with_status(study.unified(STATUS_SOURCES))
-    return _median_filled(labelled, STATUS_FEATURES).selectExpr(*ROW_KEY, *STATUS_FEATURES, "status")
+    return _median_filled(labelled, STATUS_FEATURES, "status")
 
 
 def risk_set(study: Study) -> DataFrame:
@@ -38,7 +39,7 @@ def risk_set(study: Study) -> DataFrame:
     own = clip(F.col("risk_score"), 0.0, 100.0)
     score = F.coalesce(own, grading.risk_of(grading.training_grade()))
     labelled = study.unified(RISK_SOURCES).withColumn("risk_score", score)
-    return _median_filled(labelled, RISK_FEATURES).selectExpr(*ROW_KEY, *RISK_FEATURES, "risk_score")
+    return _median_filled(labelled, RISK_FEATURES, "risk_score")
 
 
 def with_anomaly_label(unified: DataFrame) -> DataFrame:
@@ -48,8 +49,8 @@ def with_anomaly_label(unified: DataFrame) -> DataFrame:
 
 def anomaly_set(study: Study) -> DataFrame:
     """Nine features, and the anomaly labels that are known."""
-    rows = _median_filled(with_anomaly_label(study.unified(ANOMALY_SOURCES)), ANOMALY_FEATURES)
-    return rows.selectExpr(*ROW_KEY, *ANOMALY_FEATURES, "anomaly_label")
+    labelled = with_anomaly_label(study.unified(ANOMALY_SOURCES))
+    return _median_filled(labelled, ANOMALY_FEATURES, "anomaly_label")
 
 
 def forecast_set(study: Study) -> DataFrame:

@@ -39,7 +39,7 @@ def rule_set_matrix(readings: DataFrame) -> DataFrame:
 
 
 def forecast_errors(vitals: DataFrame) -> DataFrame:
-    """Errors of the rule forecast, and of predicting no change, against the real next heart rate."""
+    """Errors of the rule forecast, and of predicting no change, against the next heart rate."""
     rates = vitals.where("heart_rate IS NOT NULL").select(
         "patient_id", "reading_time", "heart_rate", grading.rule_forecast().alias("forecast")
     )

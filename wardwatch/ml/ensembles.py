@@ -36,7 +36,7 @@ _CURVE_SCHEMA = "round_no int, row_count bigint, baseline_rmse double, rmse doub
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted ensemble. A boosted classifier has one stage per class, any other model one stage."""
+    """A fitted ensemble. A boosted classifier has one stage per class, any other has one."""
 
     algorithm: str
     features: Sequence[str]

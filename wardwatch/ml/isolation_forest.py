@@ -137,7 +137,8 @@ def _grown(candidates: pd.DataFrame) -> pd.DataFrame:
         right = rows[:, chosen] > cut[node]
         open_nodes += [(2 * node, depth + 1, rows[~right]), (2 * node + 1, depth + 1, rows[right])]
     relative = length / (_expected_length(len(sample)) or 1.0)
-    return pd.DataFrame([{"tree": tree, "feature": feature, "cut": cut, "relative_length": relative}])
+    grown = {"tree": tree, "feature": feature, "cut": cut, "relative_length": relative}
+    return pd.DataFrame([grown])
 
 
 def _isolation(trees: pd.DataFrame, values: np.ndarray, width: int) -> np.ndarray:

@@ -33,7 +33,7 @@ def confusion(rows: DataFrame, truth: str, prediction: str) -> DataFrame:
 
 
 def class_report(pairs: DataFrame) -> DataFrame:
-    """From a `confusion`: scores per class, their 'macro' and 'weighted' means, and the accuracy."""
+    """From a `confusion`: scores per class, their 'macro' and 'weighted' means, and accuracy."""
     as_truth = "struct(truth AS label, count AS support, 0L AS predicted, 0L AS hits)"
     as_prediction = """struct(prediction AS label, 0L AS support, count AS predicted,
                               IF(truth = prediction, count, 0) AS hits)"""

@@ -76,9 +76,10 @@ def _category(feature: str) -> str:
 
 
 def fit_vocabulary(rows: DataFrame, features: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
-    """A `slot` for each `feature` and `value`, numbered from 0 by feature order and then by value."""
+    """A `slot` for each `feature` and `value`, numbered from 0 by feature order, then by value."""
     categories = f"posexplode(array({', '.join(map(_category, features))})) AS (feature_no, value)"
-    numbered, _ = number_rows(rows.selectExpr(categories).distinct(), ["feature_no", "value"], "slot")
+    known = rows.selectExpr(categories).distinct()
+    numbered, _ = number_rows(known, ["feature_no", "value"], "slot")
     feature = F.get(F.lit(list(features)), "feature_no").alias("feature")
     return numbered.select(feature, "value", F.col("slot").cast("int"))
 

@@ -54,7 +54,7 @@ class ModelStore:
         return self._ledger(name).latest()
 
     def save(self, name: str, model: Model, findings: Mapping) -> None:
-        """Save a model with a card of its algorithm, its features and the `findings` of training."""
+        """Save a model with a card of its algorithm, features and the `findings` of training."""
         folder = f"model-{uuid.uuid4().hex}"
         settings = model.save(self.spark, f"{self.location}/{name}/{folder}")
         card = {"folder": folder, "algorithm": model.algorithm, "features": list(model.features)}

@@ -113,8 +113,8 @@ def recent_readings_per_patient(
 ) -> DataFrame:
     """The newest readings of each listed patient."""
     return newest_per_listed_patient(scored, roster, "reading_time", limit).selectExpr(
-        "patient_id", "position", "reading_time", "heart_rate", "spo2", "temperature", "systolic_bp",
-        "diastolic_bp", "respiratory_rate", "glucose_level", "rule_status",
+        "patient_id", "position", "reading_time", "heart_rate", "spo2", "temperature",
+        "systolic_bp", "diastolic_bp", "respiratory_rate", "glucose_level", "rule_status",
     )
 
 
@@ -140,9 +140,10 @@ def by_severity(recent: DataFrame, requests: Sequence[str]) -> DataFrame:
 def patient_history(scored: DataFrame, patient_id: str, limit: int = 50) -> DataFrame:
     """One patient's newest readings with status, forecast and alert."""
     return newest(of_patient(scored, patient_id), "reading_time", limit).selectExpr(
-        "position", "patient_id", "reading_time", "heart_rate", "spo2", "temperature", "systolic_bp",
-        "diastolic_bp", "respiratory_rate", "glucose_level", "steps", "fall_detected", "battery_level",
-        "rule_status", "risk_score", "alert_type", "predicted_next_heart_rate",
+        "position", "patient_id", "reading_time", "heart_rate", "spo2", "temperature",
+        "systolic_bp", "diastolic_bp", "respiratory_rate", "glucose_level", "steps",
+        "fall_detected", "battery_level", "rule_status", "risk_score", "alert_type",
+        "predicted_next_heart_rate",
     )
 
 
@@ -156,8 +157,8 @@ def sensor_list(registry: DataFrame, limit: int = 100) -> DataFrame:
     """The first sensors by id."""
     shown = first_rows(registry, ["sensor_id"], limit)
     return shown.withColumn("last_reading_text", utc_text("last_reading_time")).selectExpr(
-        "position", "sensor_id", "patient_id", "sensor_type", "topic", "battery_level", "last_status",
-        "last_reading_text",
+        "position", "sensor_id", "patient_id", "sensor_type", "topic", "battery_level",
+        "last_status", "last_reading_text",
     )
 
 

@@ -126,13 +126,13 @@ def fleet_overview(events: DataFrame) -> DataFrame:
         .groupBy(utc_date("event_time").alias("reading_date"))
         .agg(
             F.expr("count(*) AS row_count"),
-            F.expr("hll_sketch_estimate(hll_sketch_agg(xxhash64(patient_id), 14)) AS patient_estimate"),
+            F.expr("hll_sketch_agg(xxhash64(patient_id), 14) AS patients"),
             F.expr("approx_percentile(heart_rate, array(0.05, 0.5, 0.95), 1000) AS rates"),
         )
         .selectExpr(
             "reading_date",
             "row_count",
-            "patient_estimate",
+            "hll_sketch_estimate(patients) AS patient_estimate",
             "rates[0] AS heart_rate_p05",
             "rates[1] AS heart_rate_p50",
             "rates[2] AS heart_rate_p95",

@@ -19,11 +19,8 @@ SCORE_COLUMNS = (
 def with_rule_status(readings: DataFrame) -> DataFrame:
     """Add rule_status by the serving thresholds, and the risk_score that stands for it."""
     grade = F.col("_grade")
-    return (
-        readings.withColumn("_grade", grading.serving_grade())
-        .withColumns({"rule_status": grading.status_of(grade), "risk_score": grading.risk_of(grade)})
-        .drop("_grade")
-    )
+    named = {"rule_status": grading.status_of(grade), "risk_score": grading.risk_of(grade)}
+    return readings.withColumn("_grade", grading.serving_grade()).withColumns(named).drop("_grade")
 
 
 def score(readings: DataFrame, models: Models = NO_MODELS) -> DataFrame:
@@ -60,10 +57,11 @@ def _with_predictions(rows: DataFrame, models: Models) -> DataFrame:
         rows = model.predict(rows, features.zero_filled(model.features), "anomaly_score")
     if model := models.heart_rate_forecaster:
         present_rate_as_lags = features.zero_filled(["heart_rate"] * len(model.features))
+        has_rate = F.col("heart_rate").isNotNull()
         rows = model.predict(rows, present_rate_as_lags, "_rate").withColumns(
             {
-                "predicted_next_heart_rate": F.expr("IF(heart_rate IS NULL, NULL, round(_rate, 1))"),
-                "forecast_method": F.expr("IF(heart_rate IS NULL, 'fallback', 'model')"),
+                "predicted_next_heart_rate": F.when(has_rate, F.round("_rate", 1)),
+                "forecast_method": F.when(has_rate, "model").otherwise("fallback"),
             }
         )
     return rows.drop("_rate")

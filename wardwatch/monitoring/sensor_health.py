@@ -1,4 +1,4 @@
-"""Reports on the sensors themselves: delays, missing matches, lost falls, silences and batteries."""
+"""Reports on the sensors: delays, missing matches, lost falls, silences and batteries."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,8 @@ def lateness(events: DataFrame) -> DataFrame:
     """
     timed = events.where("event_time IS NOT NULL")
     distinct = timed.select("event_id", "topic", "event_time", "received_at").distinct()
-    block = block_start("received_at", 10 * MINUTE)
+    # A block holds all patients' events of a topic, so it has to be short.
+    block = block_start("received_at", 10 * SECOND)
     return (
         with_earlier_max(distinct, ["topic"], "received_at", block, "event_time", "newest")
         .groupBy("topic", utc_date("received_at").alias("received_date"))
@@ -119,7 +120,8 @@ def silences(events: DataFrame) -> DataFrame:
     return (
         with_lags(slots, ["sensor_id"], "slot", day, {"silent_from": ("last_time", 1)})
         .where(f"{pause} > {LONGEST_PAUSE}")
-        .selectExpr("sensor_id", "silent_from", "silent_until", f"{pause} / {SECOND} AS silent_seconds")
+        .select("sensor_id", "silent_from", "silent_until")
+        .withColumn("silent_seconds", F.expr(f"{pause} / {SECOND}"))
     )
 
 

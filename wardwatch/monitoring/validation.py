@@ -34,7 +34,7 @@ def validate(store: MonitorStore) -> DataFrame:
 
 
 def patient_totals(store: MonitorStore) -> DataFrame:
-    """Per patient with a reading, the rows in each stored table, to see that none is lost or doubled."""
+    """Each patient's rows in every stored table, to see that none is lost or doubled."""
     counted = {
         "reading_count": store.readings,
         "alert_count": store.alerts,
@@ -43,7 +43,7 @@ def patient_totals(store: MonitorStore) -> DataFrame:
         "notification_count": store.notification_log,
     }
     parts = [
-        *(table.read().selectExpr("patient_id", f"true AS {name}") for name, table in counted.items()),
+        *(counted[name].read().selectExpr("patient_id", f"true AS {name}") for name in counted),
         store.minutes.read().selectExpr("patient_id", "reading_count AS in_minute"),
         store.latest_status.read().select("patient_id", "reading_time", "predicted_status"),
     ]
@@ -67,7 +67,7 @@ def _check(table: Table, columns: Sequence[str], if_empty: str = FAIL) -> list[t
         return [(name, column, 0, 0, FAIL) for column in columns]
     rows = table.read()
     present = [column for column in columns if column in rows.columns]
-    row_count, *filled = rows.selectExpr(*(f"count({column})" for column in ("*", *present))).first()
+    row_count, *filled = rows.selectExpr(*(f"count({field})" for field in ("*", *present))).first()
     outcome = PASS if row_count else if_empty
     report = [(name, column, row_count, count, outcome) for column, count in zip(present, filled)]
     for column in columns:

@@ -17,7 +17,7 @@ from email.mime.text import MIMEText
 from email.utils import formatdate
 from typing import ClassVar, Protocol
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +32,13 @@ from wardwatch.sources.table import Table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DELIVERY_COLUMNS = (
-    "mail_id", "patient_id", "sent_at", "alert_type", "alert_severity", "recipient_email", "subject",
-    "status", "error_message",
+    "mail_id", "patient_id", "sent_at", "alert_type", "alert_severity", "recipient_email",
+    "subject", "status", "error_message",
 )
 UNKNOWN_OUTCOME = "Interrupted while sending; not sent again, because it may have arrived."
 
+_IDENTITY = "to_json(struct(patient_id, unix_micros(sent_at), recipient_email))"
+
 Send = Callable[[str, Message], None]
 
 
@@ -46,7 +48,7 @@ class Transport(Protocol):
     discards_repeats: bool
 
     def connect(self) -> AbstractContextManager[Send]:
-        """Open a connection, giving a function of a mail's id and message that raises on failure."""
+        """Connect, giving a function of a mail's id and message that raises on failure."""
 
 
 @dataclass(frozen=True)
@@ -94,7 +96,7 @@ def deliver(
         .withColumn("recipient_email", F.explode(addresses))
         .selectExpr(
             "*",
-            "sha2(to_json(struct(patient_id, unix_micros(sent_at), recipient_email)), 256) AS mail_id",
+            f"sha2({_IDENTITY}, 256) AS mail_id",
             "'sending' AS status",
             "'' AS error_message",
         )
@@ -111,42 +113,46 @@ def deliver(
     claims = mails.selectExpr(*DELIVERY_COLUMNS)
     log.upsert(claims)
 
-    def send_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_retry = TaskContext.get().attemptNumber() > 0
         for batch in batches:
-            yield send_batch(batch, transport, sender, is_retry)[list(DELIVERY_COLUMNS)]
-
-    return log.upsert(mails.mapInPandas(send_partition, claims.schema)).read()
-
-
-def send_batch(mails: pd.DataFrame, transport: Transport, sender: str, is_retry: bool) -> pd.DataFrame:
-    """Send a batch over one connection, setting each mail's status and error_message."""
-    errors: dict[str, str] = {}
-    if not transport.discards_repeats:
-        errors = dict.fromkeys(mails.mail_id[mails.claimed_before | is_retry], UNKNOWN_OUTCOME)
-    due = [mail for mail in mails.itertuples() if mail.mail_id not in errors]
+            errors = send_all(batch.to_pylist(), transport, sender, is_retry)
+            outcomes = pa.array(errors, pa.string())
+            yield batch.select(["mail_id"]).append_column("error_message", outcomes)
+
+    outgoing = mails.select("mail_id", "recipient_email", "subject", "body", "claimed_before")
+    sent = materialize(outgoing.mapInArrow(send_partition, "mail_id string, error_message string"))
+    finished = claims.drop("error_message").join(sent, "mail_id")
+    status = F.expr("IF(error_message = '', 'sent', 'failed')")
+    return log.upsert(finished.withColumn("status", status)).read()
+
+
+def send_all(mails: list[dict], transport: Transport, sender: str, is_retry: bool) -> list[str]:
+    """Send mails over one connection. The result says what went wrong with each, or ''."""
+    errors = {
+        mail["mail_id"]: UNKNOWN_OUTCOME
+        for mail in mails
+        if (is_retry or mail["claimed_before"]) and not transport.discards_repeats
+    }
+    due = {mail["mail_id"]: mail for mail in mails if mail["mail_id"] not in errors}
     try:
         with transport.connect() as send:
-            for mail in due:
-                errors[mail.mail_id] = _attempt(send, mail, sender)
+            for mail_id, mail in due.items():
+                errors[mail_id] = _attempt(send, mail, sender)
     except OSError as error:
-        errors = {mail.mail_id: repr(error) for mail in due} | errors
-    messages = mails.mail_id.map(errors)
-    return mails.assign(
-        status=["failed" if message else "sent" for message in messages], error_message=messages
-    )
+        errors = dict.fromkeys(due, repr(error)) | errors
+    return [errors[mail["mail_id"]] for mail in mails]
 
 
-def _attempt(send: Send, mail, sender: str) -> str:
-    """Send one mail; the result is what went wrong, or ''."""
+def _attempt(send: Send, mail: dict, sender: str) -> str:
     try:
-        message = MIMEText(mail.body, "html", "utf-8")
-        message["Message-ID"] = f"<{mail.mail_id}@{sender.rpartition('@')[2]}>"
+        message = MIMEText(mail["body"], "html", "utf-8")
+        message["Message-ID"] = f"<{mail['mail_id']}@{sender.rpartition('@')[2]}>"
         message["Date"] = formatdate()
         message["From"] = sender
-        message["To"] = mail.recipient_email
-        message["Subject"] = Header(" ".join(mail.subject.splitlines()), "utf-8")
-        send(mail.mail_id, message)
+        message["To"] = mail["recipient_email"]
+        message["Subject"] = Header(" ".join(mail["subject"].splitlines()), "utf-8")
+        send(mail["mail_id"], message)
     except Exception as error:
         return repr(error)
     return ""

@@ -41,6 +41,5 @@ def backtest(unified: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
             "risk_level": risk_level(),
         }
     )
-    return with_alert(scored).select(
-        *ROW_KEY, "risk_level", "alert_type", "alert_severity", policy.admits().alias("would_notify")
-    )
+    decided = with_alert(scored).withColumn("would_notify", policy.admits())
+    return decided.select(*ROW_KEY, "risk_level", "alert_type", "alert_severity", "would_notify")

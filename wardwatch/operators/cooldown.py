@@ -57,7 +57,7 @@ def decided_blocks(events: DataFrame, keys: Sequence[str], time: str, wait: Colu
             (kept, at) -> IF(at - element_at(kept, -1) >= wait, array_append(kept, at), kept),
             kept -> slice(kept, 2, size(kept)))
     """
-    started = blocks.join(carried.hint("shuffle_hash"), [*keys, "block"])
+    started = blocks.join(carried.hint("merge"), [*keys, "block"])
     return started.withColumn("passed", F.expr(passed))
 
 

@@ -46,7 +46,7 @@ def _narrowed(counts: DataFrame, groups: Sequence[str], fraction: float, ranges:
     bounds = (
         counts.repartitionByRange(ranges, *groups, "value")
         .groupBy(*groups, F.spark_partition_id())
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.sum("count").alias("size"))
+        .agg(*map(F.expr, ("min(value) AS low", "max(value) AS high", "sum(count) AS size")))
         .withColumn("through", F.sum("size").over(group.orderBy("low")))
         .withColumn("rank", (F.sum("size").over(group) - 1) * fraction)
         .where("through > floor(rank) AND through - size <= ceil(rank)")

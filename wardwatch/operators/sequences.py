@@ -14,7 +14,7 @@ ID_RANGES_PER_CORE = 4
 
 
 def with_id_range(rows: DataFrame, unique_id: str, name: str) -> DataFrame:
-    """Add a block number that rises with `unique_id`; blocks are even however the ids are spread."""
+    """Add a block number that rises with `unique_id`; blocks are even however ids are spread."""
     ranges = ID_RANGES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
     cuts = rows.approxQuantile(unique_id, [i / ranges for i in range(ranges)], 0.25 / ranges)
     splits = [float("-inf"), *sorted(set(cuts or [0.0])), float("inf")]

@@ -133,7 +133,7 @@ def recent_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stores the monitoring tables, writes the panels from them, and returns the headline counts."""
+    """Stores the monitoring tables, writes the panels from them, and returns the statistics."""
     store = archive.new_store(spark)
     store.upsert_all(archive.scored(spark, data_dir))
     alerts = tables.alerted_readings(store.readings.read())

@@ -56,7 +56,7 @@ def notification_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deliver_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mails each notification to its recipients through a pickup folder; returns the delivery log."""
+    """Mails each notification to its recipients through a pickup folder; returns the log."""
     store, audience = archive.new_store(spark), archive.audience(spark, data_dir)
     notifications = outbox.select_notifications(archive.alerts(spark, data_dir), audience)
     transport = delivery.PickupFolder(qualified(spark, store.pickup_folder))

@@ -28,7 +28,8 @@ def enrich_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
 def reading_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's status by the serving thresholds, with its risk score and level."""
     graded = with_rule_status(archive.readings(spark, data_dir))
-    return graded.select(*READING_KEY, "rule_status", "risk_score", risk_level().alias("risk_level"))
+    level = risk_level().alias("risk_level")
+    return graded.select(*READING_KEY, "rule_status", "risk_score", level)
 
 
 def reading_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,13 +67,14 @@ def status_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rule forecast against the heart rate that really came next, beside predicting no change."""
+    """The rule forecast against the heart rate that came next, beside predicting no change."""
     return baselines.forecast_errors(vitals_readings(archive.events(spark, data_dir)))
 
 
 def rule_anomaly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the status thresholds alone find the labelled anomalies."""
-    return baselines.status_as_detector(Study(spark, data_dir).unified(training_sets.ANOMALY_SOURCES))
+    rows = Study(spark, data_dir).unified(training_sets.ANOMALY_SOURCES)
+    return baselines.status_as_detector(rows)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def latest_patient_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored sensor registry: each sensor's patient, type, battery and status at its last use."""
+    """The stored registry: each sensor's patient, type, battery and status at its last use."""
     registry = tables.sensor_registry(archive.scored(spark, data_dir))
     table = upsert_changes(archive.new_store(spark).registry, registry)
     return table.read().selectExpr(*tables.REGISTRY_COLUMNS)
@@ -54,7 +54,8 @@ def merge_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = with_rule_status(archive.readings(spark, data_dir))
     marked = readings.select(*columns, is_late("reading_time").alias("delayed"))
     newest = materialize(greatest_per_key(marked, ["patient_id", "delayed"], ["reading_time"]))
-    table = archive.new_store(spark).latest_status.upsert(newest.where("NOT delayed").drop("delayed"))
+    table = archive.new_store(spark).latest_status
+    table.upsert(newest.where("NOT delayed").drop("delayed"))
     return repair.merge_latest(table, newest.where("delayed").drop("delayed"))
 
 
@@ -68,7 +69,7 @@ def backfill_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upgrade_readings_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stores old readings without their source sensors, adds those columns, and appends the rest."""
+    """Stores old readings without their source sensors, then adds those and the other rows."""
     readings = materialize(
         archive.readings(spark, data_dir).selectExpr(
             *READING_KEY, *SOURCE_COLUMNS, *GRADED_VITALS, "battery_level"

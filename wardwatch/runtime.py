@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -20,6 +21,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. No result depends on them."""
@@ -64,6 +68,19 @@ def materialize_measured(rows: DataFrame, *sizes: Column) -> tuple:
     return stored, *(observation.get[name] or 0 for name in names)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start in this block keep their state in RocksDB, unless a store is set."""
+    is_unset = spark.conf.get(_STATE_STORE, None) is None
+    if is_unset:
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_STATE_STORE)
+
+
 def run_together(spark: SparkSession, tasks: Iterable[Callable]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -11,7 +11,9 @@ from wardwatch.schemas import EVENT_FIELDS, PROFILE_FIELDS, TOPIC_NAMES, TOPICS,
 MAX_DELAY = 30 * SECOND
 
 _ENVELOPE_FIELDS = ("event_id", "topic", "event_time", "received_at")
-_PAYLOAD_FIELDS = {name: kind for name, kind in EVENT_FIELDS.items() if name not in _ENVELOPE_FIELDS}
+_PAYLOAD_FIELDS = {
+    name: kind for name, kind in EVENT_FIELDS.items() if name not in _ENVELOPE_FIELDS
+}
 _OWNING_TOPIC = {
     **{name: topic.name for topic in TOPICS for name in topic.fields},
     **dict.fromkeys(PROFILE_FIELDS, VITALS.name),

@@ -21,6 +21,7 @@ from wardwatch.sources.files import Ledger
 LOADS_PER_MERGE = 32
 
 _BOOKKEEPING = [StructField("_version", LongType()), StructField("_withdrawn", BooleanType())]
+_NOTHING_STORED = {"schema": {"fields": []}, "loads": []}
 
 
 class _Load(NamedTuple):
@@ -69,7 +70,8 @@ class Table:
     def replace(self, rows: DataFrame, span: Span = ALL_TIME) -> "Table":
         """Make `rows` the whole content."""
         version = self._manifests.latest_number()
-        return self._commit(version, rows.schema, [_Load(self._write(_marked(rows, version)), span)])
+        load = _Load(self._write(_marked(rows, version)), span)
+        return self._commit(version, rows.schema, [load])
 
     def replace_from(self, time: str, rows: DataFrame, span: Span) -> "Table":
         """Rewrite the table with `rows` in place of all rows whose `time` is not before `span`."""
@@ -144,7 +146,7 @@ class Table:
 
     def _manifest(self, more_columns: Sequence[StructField] = ()) -> _Manifest:
         version = self._manifests.latest_number()
-        stored = self._manifests.get(version) if version else {"schema": {"fields": []}, "loads": []}
+        stored = self._manifests.get(version) if version else _NOTHING_STORED
         schema = _widened(StructType.fromJson(stored["schema"]), more_columns)
         loads = [_Load(**load | {"span": Span(*load["span"])}) for load in stored["loads"]]
         return _Manifest(version, schema, loads)
