@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, by_sql, records, write_inputs
+from tests.support import assert_same_rows, by_sql, event, frame, records, write_inputs
 from wardwatch.datasets.study import Study
 from wardwatch.ml import features, forecasting, metrics, training
 from wardwatch.ml.isolation_forest import IsolationForest
@@ -56,9 +56,9 @@ def test_training_saves_what_describes_the_models(store):
     assert card["classes"] == ["CRITICAL", "EMERGENCY", "NORMAL", "WARNING"]
     tested = sum(cell["count"] for cell in card["confusion_matrix"])
     assert tested == pytest.approx(card["n_samples"] / 5, abs=4)
-    scaled = [scale["feature"] for scale in store.document("scales")["features"]]
+    scaled = [scale.feature for scale in store.scales()]
     assert scaled == store.document("feature_schema")["numeric"]
-    assert training.vocabulary_table(store).exists()
+    assert store.vocabulary.exists()
 
 
 def test_evaluation_measures_the_saved_models(spark, store, study_dir, tmp_path):
@@ -83,6 +83,22 @@ def test_scores_are_consistent_and_follow_the_rules(spark, models, study_dir):
     assert (scored.heart_rate.isna() == (scored.forecast_method == "fallback")).all()
 
 
+def test_a_missing_vital_can_be_filled_with_its_median_instead_of_zero(spark, store):
+    no_oxygen = event(1, "vitals", 0, heart_rate=72, temperature=36.8, respiratory_rate=16)
+    reading = enrich(frame(spark, "sensor_events", [no_oxygen]))
+    filling = store.load_all(median_fill=True)
+    assert score(reading, filling).first().predicted_status == "NORMAL"
+    assert score(reading, filling._replace(fill_values=None)).first().predicted_status != "NORMAL"
+
+
+def test_forecasts_from_history_beat_the_mean(spark, models, study_dir):
+    rates = forecasting.heart_rates(archive.events(spark, study_dir))
+    rows = forecasting.forecast_each(rates, models.heart_rate_forecaster).toArrow().to_pandas()
+    truth = rows.sort_values("reading_time").groupby("patient_id").hr_lag_1.shift(-1)
+    error = (rows.predicted_next_heart_rate - truth).abs().mean()
+    assert error < 0.7 * (truth.mean() - truth).abs().mean()
+
+
 def test_the_stream_scores_as_the_batch_does(spark, models, sample_dir, tmp_path):
     feed = Feed(spark, table_location(sample_dir, "sensor_messages"), "sensor_messages")
     monitor = Monitor(archive.new_store(spark), archive.audience(spark, sample_dir), models)

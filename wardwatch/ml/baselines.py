@@ -10,7 +10,7 @@ from wardwatch.datasets.training_sets import with_anomaly_label
 from wardwatch.functions import grading
 from wardwatch.functions.times import HOUR, SECOND, block_start
 from wardwatch.ml import metrics
-from wardwatch.ml.features import RISK_FEATURES, zero_filled
+from wardwatch.ml.features import RISK_FEATURES, input_array
 from wardwatch.operators.sequences import with_lags
 from wardwatch.runtime import small_frame
 
@@ -61,7 +61,7 @@ def status_as_detector(unified: DataFrame) -> DataFrame:
 
 def risk_feature_drift(risk_set: DataFrame, readings: DataFrame) -> DataFrame:
     """Per risk feature: its training range, and how the values fed at serving lie to it."""
-    values = F.posexplode(zero_filled(RISK_FEATURES)).alias("feature_no", "value")
+    values = F.posexplode(input_array(RISK_FEATURES)).alias("feature_no", "value")
     one_row_per_feature = (
         risk_set.select(values)
         .groupBy("feature_no")

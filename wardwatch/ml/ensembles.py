@@ -12,7 +12,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomFor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.ml.features import zero_filled
+from wardwatch.ml.features import input_array
 from wardwatch.ml.holdout import SEED
 from wardwatch.runtime import materialize, materialize_measured, run_together, small_frame
 
@@ -87,7 +87,7 @@ def labelled_vectors(
         rows.repartition(tasks, *key)
         .sortWithinPartitions(*key)
         .select(
-            array_to_vector(zero_filled(features)).alias("_features"),
+            array_to_vector(input_array(features)).alias("_features"),
             label.cast("double").alias("_label"),
             F.expr(f"double({weight}) AS _weight"),
         )

@@ -1,6 +1,6 @@
 """What each model takes as input, in order."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,19 +13,21 @@ RISK_FEATURES = (*ANOMALY_FEATURES, "fall_detected")
 LAG_FEATURES = ("hr_lag_1", "hr_lag_2", "hr_lag_3", "hr_lag_4", "hr_lag_5")
 
 
-def zero_filled(features: Sequence[str]) -> Column:
-    """The columns as one array of doubles, with 1 for true and 0 for false or null."""
-    return F.expr(f"array({', '.join(f'coalesce(double({name}), 0D)' for name in features)})")
+def input_array(features: Sequence[str], fill_values: Mapping[str, float] | None = None) -> Column:
+    """The columns as one array of doubles. True is 1; null is its fill value, or else 0."""
+    fills = fill_values or {}
+    values = (f"coalesce(double({name}), {fills.get(name, 0)}D)" for name in features)
+    return F.expr(f"array({', '.join(values)})")
 
 
 def serving_inputs(readings: DataFrame) -> DataFrame:
     """Each model's input per reading. The present heart rate stands in for all five lags."""
-    lags = zero_filled(["heart_rate"] * len(LAG_FEATURES))
+    lags = input_array(["heart_rate"] * len(LAG_FEATURES))
     return readings.select(
         "patient_id",
         "reading_time",
-        zero_filled(STATUS_FEATURES).alias("status_features"),
-        zero_filled(ANOMALY_FEATURES).alias("anomaly_features"),
-        zero_filled(RISK_FEATURES).alias("risk_features"),
+        input_array(STATUS_FEATURES).alias("status_features"),
+        input_array(ANOMALY_FEATURES).alias("anomaly_features"),
+        input_array(RISK_FEATURES).alias("risk_features"),
         F.when(F.col("heart_rate").isNotNull(), lags).alias("forecast_features"),
     )

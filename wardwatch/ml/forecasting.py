@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.functions.times import HOUR, block_start
-from wardwatch.ml.features import LAG_FEATURES, zero_filled
+from wardwatch.ml.features import LAG_FEATURES, input_array
 from wardwatch.ml.registry import Model
 from wardwatch.monitoring.readings import READING_KEY, vitals_readings
 from wardwatch.operators.ranking import top_per_key
@@ -35,7 +35,7 @@ def forecast_each(rates: DataFrame, model: Model | None) -> DataFrame:
         block_start("reading_time", HOUR),
         {name: (own, back) for back, name in enumerate(earlier, start=1)},
     ).where(f"{earlier[-1]} IS NOT NULL")
-    return _predict(model, lagged, zero_filled(LAG_FEATURES), "rate").selectExpr(
+    return _predict(model, lagged, input_array(LAG_FEATURES), "rate").selectExpr(
         *READING_KEY, *LAG_FEATURES, "round(rate, 1) AS predicted_next_heart_rate"
     )
 

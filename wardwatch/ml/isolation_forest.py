@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.ml.features import zero_filled
+from wardwatch.ml.features import input_array
 from wardwatch.ml.holdout import SEED
 from wardwatch.operators.quantiles import column_quantiles
 from wardwatch.runtime import materialize
@@ -50,7 +50,7 @@ class IsolationForest:
         cls, rows: DataFrame, row_count: int, key: Sequence[str], features: Sequence[str]
     ) -> tuple["IsolationForest", DataFrame]:
         """The forest that flags the most unusual tenth of `rows`, and `rows` with anomaly_score."""
-        inputs = zero_filled(features)
+        inputs = input_array(features)
         trees = (
             _candidates(rows.select(*key, inputs.alias("inputs")), row_count, key)
             .groupBy("tree")

@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -10,8 +10,10 @@ from pyspark.sql import SparkSession
 
 from wardwatch.ml.ensembles import TreeModel
 from wardwatch.ml.isolation_forest import IsolationForest
+from wardwatch.ml.preprocessing import Scale
 from wardwatch.runtime import run_together
 from wardwatch.sources.files import Ledger
+from wardwatch.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
@@ -29,17 +31,19 @@ class Models(NamedTuple):
     anomaly_detector: Model | None = None
     heart_rate_forecaster: Model | None = None
     version: str = MODEL_VERSION
+    fill_values: Mapping[str, float] | None = None
 
 
 NO_MODELS = Models()
 
 
 class ModelStore:
-    """The models, and the JSON documents that describe them, under one location."""
+    """The models, the fitted preprocessing and the JSON documents about them, in one location."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
+        self.vocabulary = Table(spark, f"{location}/vocabulary", ["feature", "value"])
 
     def is_empty(self) -> bool:
         """Whether no model has been saved here."""
@@ -53,6 +57,14 @@ class ModelStore:
         """The present document of a name, such as a model's card or 'metadata'."""
         return self._ledger(name).latest()
 
+    def save_scales(self, scales: Sequence[Scale]) -> None:
+        """Save fitted medians, means and deviations in feature order."""
+        self.save_document("scales", {"features": [scale._asdict() for scale in scales]})
+
+    def scales(self) -> list[Scale]:
+        """The saved scales, if any."""
+        return [Scale(**scale) for scale in (self.document("scales") or {}).get("features", [])]
+
     def save(self, name: str, model: Model, findings: Mapping) -> None:
         """Save a model with a card of its algorithm, features and the `findings` of training."""
         folder = f"model-{uuid.uuid4().hex}"
@@ -73,10 +85,14 @@ class ModelStore:
             logger.warning("Model %s in %s is unreadable: %.300s", name, self.location, error)
             return None
 
-    def load_all(self) -> Models:
-        """Every model that can be loaded, each on its own, with the saved version."""
+    def load_all(self, median_fill: bool = False) -> Models:
+        """Every model that can be loaded, each on its own, with the saved version.
+
+        With `median_fill`, the models get the study data's medians for missing values, not 0.
+        """
         loaded = run_together(self.spark, (partial(self.load, name) for name in MODEL_NAMES))
-        return Models(**dict(zip(MODEL_NAMES, loaded)), version=self._version())
+        medians = {scale.feature: scale.median for scale in self.scales()} if median_fill else None
+        return Models(*loaded, version=self._version(), fill_values=medians)
 
     def _version(self) -> str:
         try:

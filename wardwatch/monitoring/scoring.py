@@ -1,5 +1,7 @@
 """Scoring readings: status, risk, anomaly and forecast by model or by rule, and then the alert."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,15 +50,16 @@ def score(readings: DataFrame, models: Models = NO_MODELS) -> DataFrame:
 
 
 def _with_predictions(rows: DataFrame, models: Models) -> DataFrame:
+    inputs = partial(features.input_array, fill_values=models.fill_values)
     if model := models.status_classifier:
-        rows = model.predict(rows, features.zero_filled(model.features), "predicted_status")
+        rows = model.predict(rows, inputs(model.features), "predicted_status")
     if model := models.risk_regressor:
-        rows = model.predict(rows, features.zero_filled(model.features), "risk_score")
+        rows = model.predict(rows, inputs(model.features), "risk_score")
         rows = rows.withColumn("risk_score", clip(F.col("risk_score"), 0.0, 100.0))
     if model := models.anomaly_detector:
-        rows = model.predict(rows, features.zero_filled(model.features), "anomaly_score")
+        rows = model.predict(rows, inputs(model.features), "anomaly_score")
     if model := models.heart_rate_forecaster:
-        present_rate_as_lags = features.zero_filled(["heart_rate"] * len(model.features))
+        present_rate_as_lags = inputs(["heart_rate"] * len(model.features))
         has_rate = F.col("heart_rate").isNotNull()
         rows = model.predict(rows, present_rate_as_lags, "_rate").withColumns(
             {

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardwatch.functions.alerts import is_serious
 from wardwatch.monitoring import tables
 from wardwatch.monitoring.readings import READING_KEY
-from wardwatch.runtime import materialize, run_together
+from wardwatch.runtime import run_together
 from wardwatch.sources.table import Table
 
 
@@ -51,8 +51,7 @@ class MonitorStore:
         return upsert_changes(self.alerts, tables.alerts(scored), withdrawn)
 
     def upsert_all(self, scored: DataFrame) -> None:
-        """Upsert scored readings, which cover whole minutes, into the five monitoring tables."""
-        scored = materialize(scored)
+        """Upsert scored readings of whole minutes into the five tables, reading them for each."""
         writes = [
             partial(upsert_changes, self.readings, tables.stored_readings(scored)),
             partial(self.upsert_alerts, scored),

@@ -17,12 +17,14 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardwatch.functions.times import DAY, DISTANT_PAST, HOUR, block_start
 from wardwatch.operators.joins import look_up, total_bytes
@@ -132,7 +134,7 @@ class Throttle:
         is_long = F.col("size") > EVENTS_PER_TASK
         passed = self._walked(sequence.where(~is_long).repartition("stretch"), counter)
         if longest > EVENTS_PER_TASK:
-            passed = passed.unionByName(self._paged(sequence.where(is_long), counter))
+            passed = passed.union(self._paged(sequence.where(is_long), counter, passed.schema))
         return passed.selectExpr(
             *self.keys,
             f"timestamp_micros(at) AS {self.time}",
@@ -186,28 +188,38 @@ class Throttle:
         passed = ordered.mapInPandas(counter.walk, ordered.selectExpr("*", "at AS started").schema)
         return passed.select(*carried, "at", "started", *self.keys)
 
-    def _paged(self, sequence: DataFrame, counter: _Counter) -> DataFrame:
-        """Decide long stretches by reading a bounded number of pages at a time.
+    def _paged(self, sequence: DataFrame, counter: _Counter, schema: StructType) -> DataFrame:
+        """The passes of long stretches, stored in portions as they are found."""
+        spark = sequence.sparkSession
+        location = work_folder(spark, "passes")
+        passes = self._turn_pages(*self._write_pages(sequence), copy.deepcopy(counter))
+        while True:
+            portion = list(islice(passes, EVENTS_PER_TASK))
+            small_frame(spark, portion, schema).write.parquet(location, mode="append")
+            if len(portion) < EVENTS_PER_TASK:
+                return spark.read.schema(schema).parquet(location)
+
+    def _turn_pages(
+        self, pages: DataFrame, last_times: np.ndarray, counter: _Counter
+    ) -> Iterator[list]:
+        """Find the passes by reading a bounded number of pages at a time.
 
         Each read guesses which pages will be needed. Its result holds up to the first needed
         page that the guess left out, and the next read starts there.
         """
-        pages, last_times = self._write_pages(sequence)
-        counter, passes, page = copy.deepcopy(counter), [], 0
+        page = 0
         while page < len(last_times):
             guessed = _likely_pages(page, last_times)
             folders = {number // PAGES_PER_FOLDER for number in guessed}
             wanted = pages.where(f"folder IN ({_listed(folders)}) AND page IN ({_listed(guessed)})")
-            walked = self._walked(wanted.repartition(1), counter, "page")
             found = defaultdict(list)
-            for page_number, *row in walked.collect():
+            for page_number, *row in self._walked(wanted.repartition(1), counter, "page").collect():
                 found[page_number].append(row)
             while page in guessed:
                 for row in found[page]:
                     counter.record(*row)
-                passes += found[page]
+                    yield row
                 page = bisect_right(last_times, counter.closed_until, page + 1)
-        return small_frame(sequence.sparkSession, passes, walked.drop("page").schema)
 
     def _write_pages(self, sequence: DataFrame) -> tuple[DataFrame, np.ndarray]:
         """The events stored in order with their `page`, and the last time on each page."""

@@ -6,6 +6,7 @@ from there on.
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from wardwatch.monitoring.readings import enrich, enrich_during, newest_readings
 from wardwatch.monitoring.scoring import score
 from wardwatch.notifications import outbox
 from wardwatch.plans import archive
-from wardwatch.runtime import materialize_measured, work_folder
+from wardwatch.runtime import materialize, materialize_measured, run_together, work_folder
 from wardwatch.sources.inputs import read_table
 
 DEFAULT_PATIENT = "pt-0000001"
@@ -134,8 +135,8 @@ def recent_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the monitoring tables, writes the panels from them, and returns the statistics."""
-    store = archive.new_store(spark)
-    store.upsert_all(archive.scored(spark, data_dir))
-    alerts = tables.alerted_readings(store.readings.read())
-    outbox.notify(store, alerts, archive.audience(spark, data_dir))
+    store, audience = archive.new_store(spark), archive.audience(spark, data_dir)
+    scored = materialize(archive.scored(spark, data_dir))
+    notify = partial(outbox.notify, store, tables.alerted_readings(scored), audience)
+    run_together(spark, [notify, partial(store.upsert_all, scored)])
     return dashboard.publish(store, _roster(spark, data_dir), work_folder(spark, "dashboard"))

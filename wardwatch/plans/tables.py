@@ -85,5 +85,5 @@ def upgrade_readings_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_monitor_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the five monitoring tables and checks that they hold rows and the enriched columns."""
     store = archive.new_store(spark)
-    store.upsert_all(archive.scored(spark, data_dir))
+    store.upsert_all(materialize(archive.scored(spark, data_dir)))
     return validate(store)
