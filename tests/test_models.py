@@ -8,7 +8,7 @@ from tests.support import assert_same_rows, by_sql, event, frame, records, write
 from wardwatch.datasets.study import Study
 from wardwatch.ml import features, forecasting, metrics, training
 from wardwatch.ml.isolation_forest import IsolationForest
-from wardwatch.ml.registry import ModelStore
+from wardwatch.ml.registry import NO_MODELS, ModelStore
 from wardwatch.ml.tasks import ANOMALY, RISK, STATUS
 from wardwatch.monitoring import tables
 from wardwatch.monitoring.readings import enrich
@@ -127,7 +127,7 @@ def test_absent_and_unreadable_models_are_reported_and_left_out(spark, tmp_path,
     (tmp_path / ANOMALY.name).mkdir()
     # Deliberately damaged content, made up for this test.
     (tmp_path / ANOMALY.name / "000000000001.json").write_bytes(b"\x80not a card")
-    assert ModelStore(spark, str(tmp_path)).load_all() == (None, None, None, None, "1.0.0")
+    assert ModelStore(spark, str(tmp_path)).load_all() == NO_MODELS
     assert (caplog.text.count("is absent"), caplog.text.count("is unreadable")) == (3, 1)
 
 

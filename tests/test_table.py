@@ -44,7 +44,7 @@ def test_upsert_replaces_withdraws_and_brings_back(table, rows):
 def test_an_older_row_never_replaces_a_newer_one(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), ["key"], newest_by=["value"])
     table.upsert(rows(a=5, b=5), Span(0, 1)).upsert(rows(a=4, b=6), Span(1, 2))
-    assert content(table) == [("a", 5), ("b", 6)]
+    assert content(table) == content(Table(spark, str(tmp_path))) == [("a", 5), ("b", 6)]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(table, rows):

@@ -24,13 +24,13 @@ class Span(NamedTuple):
     until: int = DISTANT_FUTURE
 
     def holds(self, time: str) -> Column:
-        """Whether `time` lies in the span. A distant end sets no limit."""
-        limits = [
-            f"{time} {relation} timestamp_micros({end})"
-            for relation, end in ((">=", self.since), ("<", self.until))
-            if abs(end) < DISTANT_FUTURE // 2
-        ]
-        return F.expr(" AND ".join(limits) or "true")
+        """Whether `time` lies in the span, as a filter that Parquet can use."""
+        limits = ["true"]
+        if self.since > DISTANT_PAST:
+            limits.append(f"{time} >= timestamp_micros({self.since})")
+        if self.until < DISTANT_FUTURE:
+            limits.append(f"{time} < timestamp_micros({self.until})")
+        return F.expr(" AND ".join(limits))
 
     def overlaps(self, other: "Span") -> bool:
         """Whether the two spans share an instant."""

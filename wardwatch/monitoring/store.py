@@ -37,6 +37,9 @@ class MonitorStore:
         self.registry = self._table("sensor_metadata", ["sensor_id"], tables.REGISTRY_ORDER)
         self.minutes = self._table("patient_minute_metrics", ["patient_id", "window_start"])
         self.notification_log = self._table("email_alert_log", ["patient_id", "sent_at"])
+        self.outbox = self._table("outbox", ["patient_id", "sent_at"])
+        self.forecasts = self._table("heart_rate_forecasts", READING_KEY)
+        self.recent_rates = self._table("recent_heart_rates", ["patient_id"], ["reading_time"])
         self.delivery_log = self._table("delivery_log", ["mail_id"])
         self.quarantine = self._table("rejected_messages", ["message_id"])
         self.documents_folder = f"{location}/documents"

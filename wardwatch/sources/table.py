@@ -43,7 +43,8 @@ class Table:
 
     An upserted row replaces the stored one, unless the table has `newest_by` columns and the
     stored row is greater in those. Where each key belongs to a fixed time, a write can name the
-    `span` that its keys lie in; loads whose spans do not overlap are never compared.
+    `span` that its keys lie in; loads whose spans do not overlap are never compared. A table that
+    exists can be opened by its path alone.
     """
 
     def __init__(
@@ -51,9 +52,10 @@ class Table:
     ):
         self.spark = spark
         self.path = path
-        self.key = list(key)
-        self.newest_by = list(newest_by)
         self._manifests = Ledger(spark, f"{path}/_manifests")
+        stored = {} if key else self._manifests.latest() or {}
+        self.key = list(stored.get("key", key))
+        self.newest_by = list(stored.get("newest_by", newest_by))
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -156,8 +158,8 @@ class Table:
         earlier, last = loads[:-LOADS_PER_MERGE], loads[-LOADS_PER_MERGE:]
         if len(last) == LOADS_PER_MERGE and last[0].writes == last[-1].writes:
             return self._commit(version, schema, [*earlier, self._merged(last, earlier, schema)])
-        listed = [load._asdict() for load in loads]
-        self._manifests.put(version + 1, {"schema": schema.jsonValue(), "loads": listed})
+        layout = {"key": self.key, "newest_by": self.newest_by, "schema": schema.jsonValue()}
+        self._manifests.put(version + 1, {**layout, "loads": [load._asdict() for load in loads]})
         return self
 
 
