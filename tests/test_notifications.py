@@ -118,9 +118,9 @@ def test_log_holds_what_the_throttle_sends(spark, awkward_dir):
     ]
 
 
-def test_a_rerun_adds_nothing(store, alerts):
-    counts = [outbox.notify(store, alerts, AUDIENCE).count() for _ in range(2)]
-    assert counts == [2, 2]
+def test_later_runs_continue_the_log_and_a_rerun_adds_nothing(store, alerts):
+    loads = (alerts.where(alerts.alert_time < at(30)), alerts, alerts)
+    assert [outbox.notify(store, load, AUDIENCE).count() for load in loads] == [1, 2, 2]
     assert len(list(Path(store.documents_folder).glob("2025-03-01/*"))) == 2
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardwatch.functions.alerts import is_serious
 from wardwatch.monitoring import tables
 from wardwatch.monitoring.readings import READING_KEY
+from wardwatch.operators.joins import broadcast_if_small
 from wardwatch.runtime import run_together
 from wardwatch.sources.table import Table
 
@@ -21,10 +22,16 @@ def stamped(rows: DataFrame) -> DataFrame:
 def upsert_changes(table: Table, rows: DataFrame, withdrawn: DataFrame | None = None) -> Table:
     """Upsert the rows that are new or differ. The others keep their processing time."""
     if table.exists():
-        rows = rows.subtract(table.add_columns(rows.schema).read().selectExpr(*rows.columns))
+        stored = _stored_for(table.add_columns(rows.schema), rows)
+        rows = rows.subtract(stored.selectExpr(*rows.columns))
     return table.upsert(stamped(rows), withdrawn=withdrawn)
 
 
+def _stored_for(table: Table, rows: DataFrame) -> DataFrame:
+    """The stored rows with the keys of `rows`. For few keys, the table is not shuffled."""
+    return table.read().join(broadcast_if_small(rows.select(table.key)), table.key, "left_semi")
+
+
 class MonitorStore:
     """The monitoring tables and the folder of notification documents under one location."""
 
@@ -50,7 +57,7 @@ class MonitorStore:
         withdrawn = None
         if self.alerts.exists():
             harmless = scored.where(~is_serious()).withColumnRenamed("reading_time", "alert_time")
-            withdrawn = self.alerts.read().join(harmless, self.alerts.key, "left_semi")
+            withdrawn = _stored_for(self.alerts, harmless)
         return upsert_changes(self.alerts, tables.alerts(scored), withdrawn)
 
     def upsert_all(self, scored: DataFrame) -> None:
