@@ -34,7 +34,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def study_dir():
-    """A sample that is large enough to judge models by."""
+    """A sample that is large enough to train good models on."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

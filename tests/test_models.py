@@ -1,4 +1,4 @@
-"""Training, saving, evaluating and applying the models, judged on held-out rows."""
+"""Training, saving, evaluating and applying the models, measured on held-out rows."""
 
 import numpy as np
 import pytest

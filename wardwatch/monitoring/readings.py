@@ -1,7 +1,5 @@
 """Readings: one row per patient and vitals time, enriched from the patient's other sensors."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +48,8 @@ READING_COLUMNS = (
 )
 
 IS_VITALS = f"topic = '{VITALS.name}'"
-AROUND_VITALS = Timeline(["patient_id"], "event_time", anchor=IS_VITALS, reach=REACH)
+# Each patient's `numbered_events` in time order.
+AROUND_VITALS = Timeline(["patient_id"], "event_time", anchor="topic_no = 0", reach=REACH)
 
 
 def is_usable() -> Column:
@@ -68,6 +67,12 @@ def _finite(events: DataFrame) -> DataFrame:
     return events.withColumns({name: finite(name) for name in doubles})
 
 
+def numbered_events(events: DataFrame) -> DataFrame:
+    """The usable events with topic_no, their place in `TOPICS`, which is cheap to sort by."""
+    numbers = " ".join(f"WHEN '{name}' THEN {no}" for no, name in enumerate(TOPIC_NAMES))
+    return events.where(is_usable()).selectExpr("*", f"CASE topic {numbers} END AS topic_no")
+
+
 def reading_keys(events: DataFrame) -> DataFrame:
     """The patient and time of every vitals event; a reading's key may occur several times."""
     vitals = events.where(is_usable()).where(IS_VITALS)
@@ -86,14 +91,10 @@ def match_sensors(events: DataFrame) -> DataFrame:
     Ties go to the later event, then to the greater sensor id, then to the greater event id. Among
     vitals events of one instant, the event id alone decides.
     """
-    numbers = " ".join(f"WHEN '{name}' THEN {no}" for no, name in enumerate(TOPIC_NAMES))
-    ranked = events.where(is_usable()).selectExpr(
-        "*", f"CASE topic {numbers} END AS topic_no", f"IF({IS_VITALS}, NULL, sensor_id) AS rank"
-    )
-    timeline = replace(AROUND_VITALS, anchor="topic_no = 0")
-    placed = _finite(timeline.place_greatest(ranked, "topic_no", ["rank", "event_id"]))
-    nearest = {topic.prefix: timeline.nearest(topic.prefix) for topic in COMPANIONS}
-    matched = timeline.anchors(placed.selectExpr("*", *map(_packed, COMPANIONS)), nearest)
+    ranked = numbered_events(events).selectExpr("*", f"IF({IS_VITALS}, NULL, sensor_id) AS rank")
+    placed = _finite(AROUND_VITALS.place_greatest(ranked, "topic_no", ["rank", "event_id"]))
+    nearest = {topic.prefix: AROUND_VITALS.nearest(topic.prefix) for topic in COMPANIONS}
+    matched = AROUND_VITALS.anchors(placed.selectExpr("*", *map(_packed, COMPANIONS)), nearest)
     return matched.withColumnRenamed("event_time", "reading_time")
 
 
@@ -119,7 +120,7 @@ def measurements_with_defaults() -> list[str]:
 
 
 def enrich(events: DataFrame) -> DataFrame:
-    """The readings of `events`.
+    """The readings of `events`, which are counted once beforehand to find crowded blocks.
 
     Beside `READING_COLUMNS`, each has `received_at` of its vitals event, and the
     `SOURCE_FIELDS` of the event taken from each topic, such as bp_event_id.

@@ -6,10 +6,16 @@ from pyspark.sql import functions as F
 from wardwatch.functions.alerts import is_low_battery
 from wardwatch.functions.times import DAY, HOUR, MINUTE, SECOND, block_start, utc_date
 from wardwatch.functions.values import finite, is_present
-from wardwatch.monitoring.readings import AROUND_VITALS, REACH, is_usable, match_sensors
+from wardwatch.monitoring.readings import (
+    AROUND_VITALS,
+    REACH,
+    is_usable,
+    match_sensors,
+    numbered_events,
+)
 from wardwatch.operators.proximity import Timeline
 from wardwatch.operators.sequences import runs, with_earlier_max, with_lags
-from wardwatch.schemas import COMPANIONS, FALL_SAFETY, VITALS
+from wardwatch.schemas import COMPANIONS, FALL_SAFETY, TOPICS, VITALS
 from wardwatch.sources.messages import MAX_DELAY, is_late
 
 # A sensor is silent if it sends nothing for longer than this.
@@ -45,16 +51,17 @@ def match_coverage(events: DataFrame) -> DataFrame:
     """Per patient and topic: how many readings had one or several events in reach, and how near."""
     # Counting stops at two events per instant, which is enough to tell one from several.
     instants = (
-        events.where(is_usable())
-        .groupBy("patient_id", "event_time", "topic")
+        numbered_events(events)
+        .groupBy("patient_id", "event_time", "topic_no")
         .agg(F.expr("IF(min(event_id) = max(event_id), 1, 2) AS events"))
     )
     placed, findings, per_topic = AROUND_VITALS.place(instants), {}, []
-    for name, prefix, _ in COMPANIONS:
-        placed = placed.selectExpr("*", f"IF(topic = '{name}', struct(_at, events), NULL) {prefix}")
-        findings[f"{prefix}_count"] = AROUND_VITALS.total_in_reach(F.col(f"{prefix}.events"))
-        findings[f"{prefix}_gap"] = F.abs(AROUND_VITALS.nearest(prefix)["_at"] - F.col("_at"))
-        per_topic.append(f"'{name}', {prefix}_count, {prefix}_gap")
+    for topic in COMPANIONS:
+        own, number = topic.prefix, TOPICS.index(topic)
+        placed = placed.selectExpr("*", f"IF(topic_no = {number}, struct(_at, events), NULL) {own}")
+        findings[f"{own}_count"] = AROUND_VITALS.total_in_reach(F.col(f"{own}.events"))
+        findings[f"{own}_gap"] = F.abs(AROUND_VITALS.nearest(own)["_at"] - F.col("_at"))
+        per_topic.append(f"'{topic.name}', {own}_count, {own}_gap")
     stacked = f"stack({len(per_topic)}, {', '.join(per_topic)}) AS (topic, in_reach, gap)"
     return (
         AROUND_VITALS.anchors(placed, findings)

@@ -84,7 +84,11 @@ def passing(events: DataFrame, keys: Sequence[str], time: str, wait: int) -> Dat
 
 
 def _summary(times: np.ndarray, start: int, wait: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each last pass that a block can have, after the latest first pass that leads to it."""
+    """The `exits`, each last pass that a block can have, and the latest `entries` leading there.
+
+    A cooldown that is carried in ends within the block's first `wait`, so only the events up to
+    the first one after that can be the block's first pass. All of them are followed at once.
+    """
     candidates = min(np.searchsorted(times, start + wait) + 1, len(times))
     last = times[:candidates].copy()
     while (can_go_on := last + wait <= times[-1]).any():

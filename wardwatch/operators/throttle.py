@@ -35,11 +35,13 @@ from wardwatch.runtime import materialize_measured, small_frame, work_folder
 # Tasks carry this module's code, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A stretch with more events than this is decided page by page.
 EVENTS_PER_TASK = 250_000
+# Pages grow beyond their usual size only to keep their index, one time per page, below 32 MB.
 EVENTS_PER_PAGE = 2_000
+MAX_PAGES = 4_000_000
 PAGES_PER_READ = 256
 PAGES_PER_FOLDER = 1_024
-MAX_PAGES = 4_000_000
 
 
 @dataclass
@@ -242,7 +244,10 @@ def _listed(numbers: set[int]) -> str:
 
 
 def _likely_pages(page: int, last_times: np.ndarray) -> set[int]:
-    """The pages from `page` on, and those where a full counter would reopen hour after hour."""
+    """The pages from `page` on, and those where a full counter would reopen hour after hour.
+
+    Half of a read goes to the former, and half to three pages for each of the next hours.
+    """
     guessed = set(range(page, page + PAGES_PER_READ // 2))
     earliest, latest = last_times[max(page - 1, 0)], last_times[page]
     for hours in range(1, PAGES_PER_READ // 6 + 1):
