@@ -13,7 +13,7 @@ from wardwatch.monitoring.readings import newest_readings
 from wardwatch.monitoring.scoring import score
 from wardwatch.operators import joins, proximity, quantiles, sequences
 from wardwatch.operators.ranking import number_rows
-from wardwatch.plans import archive
+from wardwatch.plans import all_queries, archive
 from wardwatch.runtime import small_frame
 
 BLOCK_SECONDS = [1, 7, 1000]
@@ -116,6 +116,7 @@ def test_newest_readings_need_no_broadcast(spark, monkeypatch, capsys, awkward_d
     assert_as_sql(latest, "latest_patient_status", awkward_dir)
 
 
-def test_crowded_blocks_give_the_same_readings(spark, monkeypatch, awkward_dir):
-    monkeypatch.setattr(proximity, "CROWDED_BLOCK", 10)
-    assert_as_sql(archive.readings(spark, awkward_dir), "enrich_vitals", awkward_dir)
+@pytest.mark.parametrize("name", ["enrich_vitals", "interval_matches", "interval_join_all_sensors"])
+def test_crowded_blocks_give_the_same_rows(spark, monkeypatch, awkward_dir, name):
+    monkeypatch.setattr(proximity, "CROWDED_BLOCK", 2)
+    assert_as_sql(all_queries()[name](spark, awkward_dir), name, awkward_dir)

@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardwatch.functions.times import block_start
+from wardwatch.operators.joins import broadcast_if_small
 from wardwatch.operators.ranking import greatest_per_key
 
 # With blocks of 30 reaches, one row in 15 is copied.
 REACHES_PER_BLOCK = 30
-# A block with more rows than this is thinned out before it is sent to one task.
+# A block with more rows than this is thinned out or split before it is shuffled.
 CROWDED_BLOCK = 100_000
 
 
@@ -54,6 +55,11 @@ class Timeline:
     anchor: str
     reach: int
 
+    def is_crowded(self, rows: DataFrame) -> bool:
+        """Whether any block has too many rows for one task. Reads only the keys and times."""
+        sizes = rows.groupBy(F.xxhash64(*self.keys, block_start(self.time, self._width))).count()
+        return not sizes.where(f"count > {CROWDED_BLOCK}").isEmpty()
+
     def place(self, rows: DataFrame) -> DataFrame:
         """Put `rows` into their blocks, ready for `anchors`. `_at` is the time in microseconds."""
         placed = _in_blocks(rows, self.time, self._width, self.reach, stays=self.anchor)
@@ -65,7 +71,7 @@ class Timeline:
         The sort that finds the neighbours usually finds these rows too. If copies crowd a block,
         they are dropped beforehand in every input partition, at the price of a second shuffle.
         """
-        if self._is_crowded(rows):
+        if self.is_crowded(rows):
             return self.place(greatest_per_key(rows, [self.time, *self.keys, kind], by))
         greatest_first = self._in_time_order(kind, *map(F.desc, by))
         same_time, same_kind = (
@@ -110,10 +116,6 @@ class Timeline:
         # The block leads because Spark sorts fastest on a number that varies a lot.
         return Window.partitionBy("_block", *self.keys).orderBy("_at", *ties)
 
-    def _is_crowded(self, rows: DataFrame) -> bool:
-        sizes = rows.groupBy(F.xxhash64(*self.keys, block_start(self.time, self._width))).count()
-        return not sizes.where(f"count > {CROWDED_BLOCK}").isEmpty()
-
 
 def interval_join(
     rows: DataFrame,
@@ -122,20 +124,35 @@ def interval_join(
     reach: int,
     others: Mapping[str, DataFrame],
     how: str = "left",
+    crowded: bool = False,
 ) -> DataFrame:
     """Join `rows` with each of `others` on `keys` and a time at most `reach` away.
 
     `others` maps the name of each frame's time column to the frame; that column is not kept.
     Blocks are only two reaches wide, so about half of the compared pairs are matches, and all
     joins share one partitioning of `rows`. Streams need a watermark on their time columns.
+
+    If `rows` may be `crowded`, each block that is too large for a task is cut into parts, and
+    the other rows of only those blocks are copied to every part.
     """
-    width = 2 * reach
-    renamed = {name: f"_other_{name}" for name in ("_block", *keys)}
+    width, block = 2 * reach, ["_block", *keys]
+    joined = rows.withColumn("_block", block_start(time, width))
+    if crowded:
+        sizes = joined.groupBy(block).agg(F.expr(f"ceil(count(*) / {CROWDED_BLOCK}) AS _parts"))
+        large = broadcast_if_small(sizes.where("_parts > 1"))
+        joined = _with_part(joined, large, "pmod(xxhash64(*), _parts)")
+    renamed = {name: f"_other_{name}" for name in ([*block, "_part"] if crowded else block)}
     same_block = " AND ".join(f"{name} = {other_name}" for name, other_name in renamed.items())
     condition = F.expr(f"{same_block} AND {_in_reach(time, '_other_time', reach)}")
-    joined = rows.withColumn("_block", block_start(time, width))
     for other_time, other in others.items():
         other = _in_blocks(other, other_time, width, reach)
+        if crowded:
+            other = _with_part(other, large, "explode(sequence(0, _parts - 1))")
         other = other.withColumnsRenamed({**renamed, other_time: "_other_time"})
         joined = joined.join(other, condition, how).drop("_other_time", *renamed.values())
-    return joined.drop("_block")
+    return joined.drop("_block", "_part")
+
+
+def _with_part(rows: DataFrame, large_blocks: DataFrame, part: str) -> DataFrame:
+    sized = rows.join(large_blocks, large_blocks.drop("_parts").columns, "left")
+    return sized.fillna({"_parts": 1}).withColumn("_part", F.expr(part)).drop("_parts")
