@@ -37,6 +37,16 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
+def write_new(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a file; fails if there is one at `location`."""
+    file_system, path = _located(spark, location)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 class Ledger:
     """A folder of JSON documents numbered from 1. Each appears whole and is never changed.
 
@@ -80,12 +90,9 @@ class Ledger:
     def put(self, number: int, document: dict) -> None:
         """Add a document; fails if its number is taken."""
         file_system, path = _located(self._spark, self._location(number))
-        _, draft = _located(self._spark, f"{self._folder}/draft-{uuid.uuid4().hex}")
-        stream = file_system.create(draft, False)
-        try:
-            stream.write(json.dumps(document, indent=1).encode())
-        finally:
-            stream.close()
+        location = f"{self._folder}/draft-{uuid.uuid4().hex}"
+        write_new(self._spark, location, json.dumps(document, indent=1).encode())
+        _, draft = _located(self._spark, location)
         if file_system.exists(path) or not file_system.rename(draft, path):
             raise FileExistsError(f"Another writer has committed {self._location(number)}")
 
