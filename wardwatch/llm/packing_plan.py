@@ -64,7 +64,7 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray, weights: np.ndarray
     norms = sum(weights[slot] * (slots == slot).sum(axis=0) for slot in slots)
     wanted = (weights * histogram)[slots].sum(axis=0)
     used, repeats, inverse = [], np.empty(0), np.zeros((size, size))
-    while True:
+    while len(patterns):
         made = np.bincount(patterns[used].ravel(), np.repeat(repeats, len(slots)), size)
         shortfalls = (weights * (histogram - made)).take(slots).sum(axis=0) / norms
         best, count = shortfalls.argmax(), len(used)
