@@ -115,4 +115,5 @@ def similarities(sets: WeightedSets, left: np.ndarray, right: np.ndarray) -> np.
         present[owners[part], places] = 1
         overlaps += present[left] @ present[right].T
     totals = sets.totals()
+    overlaps = np.where(left[:, None] == right, totals[right], overlaps)
     return overlaps / np.maximum(totals[left, None] + totals[right] - overlaps, 1)
