@@ -1,32 +1,47 @@
 """Training, saving, evaluating and applying the models, measured on held-out rows."""
 
+import math
+from dataclasses import replace
+from functools import partial
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, by_sql, event, frame, records, write_inputs
+from tests.support import (
+    assert_same_rows,
+    by_sql,
+    event,
+    frame,
+    land,
+    read_input,
+    records,
+    write_inputs,
+)
 from wardwatch.datasets.study import Study
-from wardwatch.ml import features, forecasting, metrics, training
+from wardwatch.ml import ensembles, features, forecasting, metrics, training
 from wardwatch.ml.isolation_forest import IsolationForest
 from wardwatch.ml.registry import NO_MODELS, ModelStore
-from wardwatch.ml.tasks import ANOMALY, RISK, STATUS
-from wardwatch.monitoring import tables
+from wardwatch.ml.tasks import ANOMALY, FORECAST, RISK, STATUS
 from wardwatch.monitoring.readings import enrich
 from wardwatch.monitoring.scoring import score
-from wardwatch.plans import archive
+from wardwatch.plans import archive, streams, trained
 from wardwatch.plans import models as queries
 from wardwatch.runtime import small_frame
 from wardwatch.sources.files import Ledger
-from wardwatch.sources.inputs import Feed, table_location
+from wardwatch.sources.inputs import Feed, read_table
 from wardwatch.sources.messages import decode
-from wardwatch.streaming.monitor import Monitor
+from wardwatch.streaming import writers
 
 
 @pytest.fixture(scope="module")
 def store(spark, study_dir, tmp_path_factory):
-    location = str(tmp_path_factory.mktemp("models"))
-    training.train_all(spark, study_dir, location)
-    return ModelStore(spark, location)
+    saved = ModelStore(spark, str(tmp_path_factory.mktemp("models")))
+    with patch.object(trained, "new_store", return_value=saved):
+        reported = queries.train_all_models(spark, study_dir)
+    assert records(reported) == records(training.saved_metrics(saved))
+    return saved
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +49,13 @@ def models(store):
     return store.load_all()
 
 
+@pytest.fixture
+def pretrained(monkeypatch, models):
+    """Gives the saved models to the queries that would train their own."""
+    monkeypatch.setattr(trained, "all_models", lambda *_: models)
+    monkeypatch.setattr(trained, "model", lambda _, __, task: getattr(models, task.name))
+
+
 def assert_good_enough(rows) -> None:
     found = {(row["model"], row["metric"]): row["metric_value"] for row in rows}
     assert len(found) == 15
@@ -62,7 +84,8 @@ def test_training_saves_what_describes_the_models(store):
 
 
 def test_evaluation_measures_the_saved_models(spark, store, study_dir, tmp_path):
-    rows = records(training.evaluate_all(spark, study_dir, store.location, str(tmp_path)))
+    with patch.object(queries, "work_folder", return_value=str(tmp_path)):
+        rows = records(queries.evaluate_saved_models(spark, study_dir, store.location))
     assert_good_enough(rows)
     detector = [row for row in rows if row["model"] == ANOMALY.name]
     assert all(row["saved_value"] == row["metric_value"] for row in detector)
@@ -71,8 +94,8 @@ def test_evaluation_measures_the_saved_models(spark, store, study_dir, tmp_path)
     assert len(report["class_scores"]) == 6
 
 
-def test_scores_are_consistent_and_follow_the_rules(spark, models, study_dir):
-    scored = score(archive.readings(spark, study_dir), models).toArrow().to_pandas()
+def test_scores_are_consistent_and_follow_the_rules(spark, pretrained, study_dir):
+    scored = queries.score_readings(spark, study_dir).toArrow().to_pandas()
     assert (scored.predicted_status == scored.rule_status).mean() >= 0.75
     risk = scored.groupby("rule_status").risk_score.mean()
     assert risk["EMERGENCY"] > risk["NORMAL"]
@@ -99,18 +122,28 @@ def test_forecasts_from_history_beat_the_mean(spark, models, study_dir):
     assert error < 0.7 * (truth.mean() - truth).abs().mean()
 
 
-def test_the_stream_scores_as_the_batch_does(spark, models, sample_dir, tmp_path):
-    feed = Feed(spark, table_location(sample_dir, "sensor_messages"), "sensor_messages")
-    monitor = Monitor(archive.new_store(spark), archive.audience(spark, sample_dir), models)
-    monitor.run(feed, str(tmp_path))
-    in_batch = score(enrich(decode(feed.table()).where("reason IS NULL")), models)
-    stored = monitor.store.readings.read().drop("processed_at")
-    assert_same_rows(records(stored), records(tables.stored_readings(in_batch)))
+def test_the_stream_scores_as_the_batch_does(spark, models, pretrained, sample_dir):
+    stored = streams.monitor_stream_with_models(spark, sample_dir)
+    events = decode(read_table(spark, sample_dir, "sensor_messages")).where("reason IS NULL")
+    assert_same_rows(records(stored), records(score(enrich(events), models).select(stored.columns)))
 
 
-def test_each_prediction_is_fed_back_as_the_newest_lag(spark, models, study_dir):
-    rates = forecasting.heart_rates(archive.events(spark, study_dir))
-    ahead = forecasting.forecast_ahead(rates, models.heart_rate_forecaster, steps=6)
+def test_a_saved_forecaster_carries_on_after_a_restart(
+    spark, store, pretrained, sample_dir, tmp_path
+):
+    events = sorted(read_input(sample_dir, "sensor_events"), key=lambda row: row["received_at"])
+    tables, feed = archive.new_store(spark), Feed(spark, f"{tmp_path}/events", "sensor_events")
+    for rows, final in ((events[:1200], False), (events[1200:], True)):
+        land(tmp_path / "events", "sensor_events", rows)
+        write = partial(writers.write_forecasts, model=store.load(FORECAST.name))
+        writers.follow(feed, write, tables, f"{tmp_path}/progress", final)
+    unbroken = records(streams.forecast_from_history_stream(spark, sample_dir))
+    assert any(row["predicted_next_heart_rate"] != row["hr_lag_1"] for row in unbroken)
+    assert_same_rows(records(tables.forecasts.read()), unbroken)
+
+
+def test_each_prediction_is_fed_back_as_the_newest_lag(spark, pretrained, study_dir):
+    ahead = queries.forecast_minute_ahead(spark, study_dir)
     steps = {(row["patient_id"], row["step"]): row for row in records(ahead)}
     history = by_sql("heart_rate_history", study_dir).sort_by("reading_time").to_pylist()
     newest = {row["patient_id"]: [row[name] for name in features.LAG_FEATURES] for row in history}
@@ -131,14 +164,68 @@ def test_absent_and_unreadable_models_are_reported_and_left_out(spark, tmp_path,
     assert (caplog.text.count("is absent"), caplog.text.count("is unreadable")) == (3, 1)
 
 
-def test_the_regressor_with_the_lower_test_error_is_kept(spark, sample_dir):
-    rows = queries.train_risk_regressor(spark, sample_dir).toPandas()
+def assert_better_is_kept(rows, unit: str, merit, floor: float) -> None:
     test = rows[rows.is_test]
-    assert abs(len(test) - len(rows) / 5) < 1
-    candidates = {"random_forest": "forest_score", "gradient_boosting": "boosted_score"}
-    best = min(candidates, key=lambda name: ((test[candidates[name]] - test.risk_score) ** 2).sum())
+    candidates = {"random_forest": f"forest_{unit}", "gradient_boosting": f"boosted_{unit}"}
+    merits = {name: merit(test.iloc[:, 2], test[column]) for name, column in candidates.items()}
+    best = max(merits, key=merits.get)
+    assert min(merits.values()) >= floor
     assert set(rows.algorithm) == {best}
-    assert rows.predicted_score.equals(rows[candidates[best]])
+    assert rows[f"predicted_{unit}"].equals(rows[candidates[best]])
+
+
+def r2(truth, predicted) -> float:
+    return 1 - ((predicted - truth) ** 2).mean() / truth.var(ddof=0)
+
+
+def macro_f1(truth, predicted) -> float:
+    sides = [(truth == label, predicted == label) for label in {*truth, *predicted}]
+    return np.mean([2 * (real & said).sum() / (real.sum() + said.sum()) for real, said in sides])
+
+
+def test_the_regressor_with_the_lower_test_error_is_kept(spark, sample_dir):
+    rows = queries.train_risk_regressor(spark, sample_dir).toPandas()
+    assert abs(rows.is_test.sum() - len(rows) / 5) < 1
+    assert_better_is_kept(rows, "score", r2, floor=0.2)
+
+
+def test_the_classifier_with_the_higher_macro_f1_is_kept(spark, study_dir):
+    rows = queries.train_status_classifier(spark, study_dir).toPandas()
+    assert_better_is_kept(rows, "status", macro_f1, floor=0.8)
+
+
+def test_the_forecasters_learn_changes_of_less_than_a_beat(spark, tmp_path, monkeypatch):
+    small = replace(FORECAST, forest={"numTrees": 5}, boosting={"maxIter": 10, "maxDepth": 3})
+    monkeypatch.setattr(queries, "FORECAST", small)
+    track = [{"row_id": n, "recording_id": 1, "t1": 70 + 0.4 * math.sin(n / 9)} for n in range(600)]
+    folder = write_inputs(tmp_path, heart_rate_series=track)
+    rows = queries.train_heart_rate_forecaster(spark, folder).toPandas()
+    assert_better_is_kept(rows, "rate", r2, floor=0.9)
+
+
+def test_a_forest_is_the_same_on_any_number_of_cores(spark):
+    def forest(cores: int) -> list[str]:
+        rows = spark.range(60_000, numPartitions=cores).selectExpr("id", "sin(id) AS x")
+        with patch.object(type(spark.sparkContext), "defaultParallelism", cores):
+            vectors = ensembles.labelled_vectors(rows, 60_000, ["id"], ["x"], F.expr("id % 7"))
+            model = ensembles.fit_forest(vectors, ["x"], [], {"numTrees": 3, "maxDepth": 2})
+        return model.pipeline.stages[0].toDebugString.splitlines()[1:]
+
+    assert forest(cores=2) == forest(cores=4)
+
+
+def test_the_detector_flags_a_tenth_of_its_training_set(spark, sample_dir):
+    rows = queries.train_anomaly_detector(spark, sample_dir).toPandas()
+    assert len(rows) == by_sql("anomaly_training_set", sample_dir).num_rows
+    assert 0.09 <= rows.is_anomaly.mean() <= 0.11
+    assert rows[rows.anomaly_label == 1].is_anomaly.mean() >= 0.6
+
+
+def test_a_detector_fitted_on_readings_leaves_ordinary_ones_alone(spark, study_dir):
+    rows = queries.refit_anomaly_detector(spark, study_dir).toPandas()
+    by_origin, by_status = (rows.groupby(by).is_anomaly.mean() for by in ("origin", "rule_status"))
+    assert 0.09 <= by_origin["archive"] <= 0.11 and 0.03 <= by_origin["messages"] <= 0.2
+    assert by_status["EMERGENCY"] >= 0.4 and by_status["NORMAL"] <= 0.07
 
 
 def test_a_single_row_is_trained_on_with_a_warning(spark, tmp_path, caplog):

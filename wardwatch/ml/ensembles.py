@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardwatch.ml.features import input_array
 from wardwatch.ml.holdout import SEED
-from wardwatch.runtime import materialize, materialize_measured, run_together, small_frame
+from wardwatch.runtime import materialize, run_together, small_frame
 
 FOREST = "random_forest"
 BOOSTING = "gradient_boosting"
@@ -23,30 +23,34 @@ LEARNING_RATE = 0.1
 _TREE_PARAMS = {
     "featuresCol": "_features",
     "labelCol": "_label",
-    "weightCol": "_weight",
     # Spark's default of 32 bins is too coarse to find the clinical thresholds.
     "maxBins": 128,
     "seed": SEED,
 }
 # Every task sends a histogram per tree node, so small tasks cost more than they gain.
 _ROWS_PER_TASK = (20_000, 1_000_000)
+_MOST_SMALL_TASKS = 16
 _ROUNDS_PER_CHECKPOINT = 5
 _CURVE_SCHEMA = "round_no int, row_count bigint, baseline_rmse double, rmse double"
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted ensemble. A boosted classifier has one stage per class, any other has one."""
+    """A fitted ensemble. A boosted classifier has one stage per class, any other has one.
+
+    A regressor's trees predict the difference from `offset`.
+    """
 
     algorithm: str
     features: Sequence[str]
     classes: Sequence[str]
     pipeline: PipelineModel
+    offset: float = 0.0
 
     def predict(self, rows: DataFrame, inputs: Column, output: str) -> DataFrame:
         """Set the column `output` to the prediction for `inputs`, an array of doubles."""
         if not self.classes:
-            value = F.col("prediction")
+            value = F.col("prediction") + self.offset
         elif self.algorithm == FOREST:
             value = F.get(F.lit(list(self.classes)), F.col("prediction").cast("int"))
         else:
@@ -62,63 +66,50 @@ class TreeModel:
     def save(self, spark: SparkSession, folder: str) -> dict:
         """Write the trees to a new folder, and return what else `load` needs."""
         self.pipeline.write().session(spark).save(folder)
-        return {"classes": list(self.classes)}
+        return {"classes": list(self.classes), "offset": self.offset}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, card: Mapping) -> "TreeModel":
         """Read a saved model."""
         pipeline = PipelineModel.read().session(spark).load(folder)
-        return cls(card["algorithm"], card["features"], card["classes"], pipeline)
+        offset = card.get("offset", 0.0)
+        return cls(card["algorithm"], card["features"], card["classes"], pipeline, offset)
 
 
 def labelled_vectors(
-    rows: DataFrame,
-    row_count: int,
-    key: Sequence[str],
-    features: Sequence[str],
-    label: Column,
-    weight: str = "1",
+    rows: DataFrame, row_count: int, key: Sequence[str], features: Sequence[str], label: Column
 ) -> DataFrame:
-    """Training input in an order fixed by `key`, on which the seeded sampling of trees depends."""
-    fewest, most = _ROWS_PER_TASK
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(math.ceil(row_count / fewest), cores), math.ceil(row_count / most), 1)
+    """Training input whose partitions and order follow from the rows alone.
+
+    Spark seeds the resampling of trees per partition, so a model is then the same on any cluster.
+    """
+    small_tasks, large_tasks = (math.ceil(row_count / size) for size in _ROWS_PER_TASK)
     return materialize(
-        rows.repartition(tasks, *key)
+        rows.repartition(max(min(small_tasks, _MOST_SMALL_TASKS), large_tasks, 1), *key)
         .sortWithinPartitions(*key)
         .select(
             array_to_vector(input_array(features)).alias("_features"),
             label.cast("double").alias("_label"),
-            F.expr(f"double({weight}) AS _weight"),
         )
     )
 
 
-def pooled_vectors(rows: DataFrame, features: Sequence[str], target: str) -> DataFrame:
-    """Regression input in which rows whose features round to the same whole numbers are pooled.
-
-    For squared error, one row with their mean target and their number as weight counts exactly as
-    they do. Training then passes over a grid that stops growing with the data.
-    """
-    grid = rows.groupBy(*(F.rint(name).alias(name) for name in features))
-    cells, count = materialize_measured(
-        grid.agg(F.avg(target).alias(target), F.expr("count(*) AS size")), F.count("*")
-    )
-    return labelled_vectors(cells, count, features, features, F.col(target), "size")
-
-
 def fit_forest(
     vectors: DataFrame, features: Sequence[str], classes: Sequence[str], params: Mapping
 ) -> TreeModel:
     """A random forest; with `classes`, a classifier whose labels are indexes into them."""
-    estimator = RandomForestRegressor
     if classes:
         # Declaring the classes saves a pass over the rows, and Spark insists on at least two.
         declared = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
-        estimator, vectors = RandomForestClassifier, vectors.withMetadata("_label", declared)
+        estimator, offset = RandomForestClassifier, 0.0
+        vectors = vectors.withMetadata("_label", declared)
+    else:
+        # A tree whose resample happens to be empty predicts 0, which should be a typical value.
+        estimator, offset = RandomForestRegressor, vectors.agg(F.rint(F.avg("_label"))).first()[0]
+        vectors = vectors.withColumn("_label", F.col("_label") - offset)
     fitted = estimator(**_TREE_PARAMS, **params, cacheNodeIds=True).fit(vectors)
     # The copy has no training summary, which for two classes cannot be sent to tasks.
-    return TreeModel(FOREST, features, classes, PipelineModel([fitted.copy()]))
+    return TreeModel(FOREST, features, classes, PipelineModel([fitted.copy()]), offset)
 
 
 def fit_boosting(
@@ -152,7 +143,7 @@ def boosting_curve(vectors: DataFrame, rounds: int, depth: int) -> DataFrame:
     mean = vectors.agg(F.avg("_label")).first()[0]
     if mean is None:
         return small_frame(vectors.sparkSession, [], _CURVE_SCHEMA)
-    rows = vectors.select("_features", "_weight", (F.col("_label") - mean).alias("residual_0"))
+    rows = vectors.select("_features", (F.col("_label") - mean).alias("residual_0"))
     for round_no in range(1, rounds + 1):
         residual = f"residual_{round_no - 1}"
         params = {**_TREE_PARAMS, "labelCol": residual, "maxDepth": depth}
