@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_as_sql, assert_same_rows, at, records
+from tests.support import assert_as_sql, assert_same_rows, at, event, frame, records
 from wardwatch.functions.times import SECOND, block_start
+from wardwatch.monitoring.matches import combinations
 from wardwatch.monitoring.readings import newest_readings
 from wardwatch.monitoring.scoring import score
 from wardwatch.operators import joins, proximity, quantiles, sequences
@@ -120,3 +121,14 @@ def test_newest_readings_need_no_broadcast(spark, monkeypatch, capsys, awkward_d
 def test_crowded_blocks_give_the_same_rows(spark, monkeypatch, awkward_dir, name):
     monkeypatch.setattr(proximity, "CROWDED_BLOCK", 2)
     assert_as_sql(all_queries()[name](spark, awkward_dir), name, awkward_dir)
+
+
+def test_a_block_crowded_by_other_topics_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(proximity, "CROWDED_BLOCK", 50)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    resent = [event(n, "glucose" if n % 2 else "fall_safety", 5) for n in range(1, 81)]
+    joined = combinations(frame(session, "sensor_events", [event(0, "vitals", 0), *resent]))
+    per_task = dict(joined.groupBy(F.spark_partition_id()).count().collect())
+    assert joined.distinct().count() == sum(per_task.values()) == 40 * 40
+    assert max(per_task.values()) < 40 * 40 / 2

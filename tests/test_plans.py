@@ -32,6 +32,20 @@ def test_readings_take_one_scan_one_shuffle_and_no_join(spark, sample_dir, plan_
     assert "chronic_condition" not in plan
 
 
+@pytest.mark.parametrize(("thin_first", "counts"), [(False, 1), (True, 0)])
+def test_events_are_counted_at_most_once_before_they_are_matched(
+    spark, sample_dir, thin_first, counts
+):
+    session, context = spark.newSession(), spark.sparkContext
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    events = archive.events(session, sample_dir)
+    context.setLocalProperty("spark.jobGroup.id", f"enrich-{thin_first}")
+    enrich(events, thin_first)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup(f"enrich-{thin_first}")) == counts
+
+
 @pytest.mark.parametrize("query", [archive.scored, archive.alerts, datasets.risk_training_set])
 def test_generated_methods_are_small_enough_to_be_compiled(spark, sample_dir, capsys, query):
     session = spark.newSession()

@@ -85,14 +85,15 @@ def vitals_readings(events: DataFrame) -> DataFrame:
     return greatest_per_key(vitals, ["reading_time", "patient_id"], ["event_id"])
 
 
-def match_sensors(events: DataFrame) -> DataFrame:
+def match_sensors(events: DataFrame, thin_first: bool = False) -> DataFrame:
     """Each reading's vitals event, with the nearest event of every other topic as a struct.
 
     Ties go to the later event, then to the greater sensor id, then to the greater event id. Among
     vitals events of one instant, the event id alone decides.
     """
     ranked = numbered_events(events).selectExpr("*", f"IF({IS_VITALS}, NULL, sensor_id) AS rank")
-    placed = _finite(AROUND_VITALS.place_greatest(ranked, "topic_no", ["rank", "event_id"]))
+    greatest = AROUND_VITALS.place_greatest(ranked, "topic_no", ["rank", "event_id"], thin_first)
+    placed = _finite(greatest)
     nearest = {topic.prefix: AROUND_VITALS.nearest(topic.prefix) for topic in COMPANIONS}
     matched = AROUND_VITALS.anchors(placed.selectExpr("*", *map(_packed, COMPANIONS)), nearest)
     return matched.withColumnRenamed("event_time", "reading_time")
@@ -119,13 +120,15 @@ def measurements_with_defaults() -> list[str]:
     return [*VITALS.fields, *matched, f"least({batteries}) AS battery_level"]
 
 
-def enrich(events: DataFrame) -> DataFrame:
+def enrich(events: DataFrame, thin_first: bool = False) -> DataFrame:
     """The readings of `events`, which are counted once beforehand to find crowded blocks.
 
     Beside `READING_COLUMNS`, each has `received_at` of its vitals event, and the
     `SOURCE_FIELDS` of the event taken from each topic, such as bp_event_id.
+
+    With `thin_first`, copies are dropped in any case, and `events` is computed only once.
     """
-    return match_sensors(events).selectExpr(
+    return match_sensors(events, thin_first).selectExpr(
         *READING_KEY,
         *(
             f"{field} AS {topic.prefix}_{name}"
@@ -155,4 +158,5 @@ def newest_readings(events: DataFrame) -> DataFrame:
     """Each patient's newest reading. Only the events near it are sorted and matched."""
     by_patient = reading_keys(events).groupBy("patient_id")
     keys = broadcast_if_small(by_patient.agg(F.expr("max(reading_time) AS reading_time")))
-    return enrich(near(events, "event_time", keys)).join(keys, list(READING_KEY), "left_semi")
+    around = enrich(near(events, "event_time", keys), thin_first=True)
+    return around.join(keys, list(READING_KEY), "left_semi")

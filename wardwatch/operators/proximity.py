@@ -6,6 +6,7 @@ is also copied into a neighbouring block that it can reach. A reach is in micros
 both ends.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 from wardwatch.functions.times import block_start
 from wardwatch.operators.joins import broadcast_if_small
 from wardwatch.operators.ranking import greatest_per_key
+from wardwatch.runtime import materialize
 
 # With blocks of 30 reaches, one row in 15 is copied.
 REACHES_PER_BLOCK = 30
-# A block with more rows than this is thinned out or split before it is shuffled.
+# A block with more rows or pairs than this is thinned out or split before it is shuffled.
 CROWDED_BLOCK = 100_000
 
 
@@ -65,13 +67,16 @@ class Timeline:
         placed = _in_blocks(rows, self.time, self._width, self.reach, stays=self.anchor)
         return placed.selectExpr("*", f"unix_micros({self.time}) AS _at")
 
-    def place_greatest(self, rows: DataFrame, kind: str, by: Sequence[str]) -> DataFrame:
+    def place_greatest(
+        self, rows: DataFrame, kind: str, by: Sequence[str], thin_first: bool = False
+    ) -> DataFrame:
         """Like `place`, keeping only the greatest row of each key, instant and `kind`.
 
         The sort that finds the neighbours usually finds these rows too. If copies crowd a block,
         they are dropped beforehand in every input partition, at the price of a second shuffle.
+        `thin_first` does so without counting the rows, for when they are costly to compute twice.
         """
-        if self.is_crowded(rows):
+        if thin_first or self.is_crowded(rows):
             return self.place(greatest_per_key(rows, [self.time, *self.keys, kind], by))
         greatest_first = self._in_time_order(kind, *map(F.desc, by))
         same_time, same_kind = (
@@ -124,35 +129,100 @@ def interval_join(
     reach: int,
     others: Mapping[str, DataFrame],
     how: str = "left",
-    crowded: bool = False,
 ) -> DataFrame:
     """Join `rows` with each of `others` on `keys` and a time at most `reach` away.
 
     `others` maps the name of each frame's time column to the frame; that column is not kept.
     Blocks are only two reaches wide, so about half of the compared pairs are matches, and all
     joins share one partitioning of `rows`. Streams need a watermark on their time columns.
+    """
+    joined = rows.withColumn("_block", block_start(time, _join_width(reach)))
+    for other_time, other in others.items():
+        other = _offered(other, other_time, reach)
+        joined = _join_in_reach(joined, other, ["_block", *keys], time, reach, how)
+    return joined.drop("_block")
+
+
+def has_crowded_joins(
+    rows: DataFrame, keys: Sequence[str], time: str, reach: int, sides: Sequence[str]
+) -> bool:
+    """Whether a block is too much for a task when the first of `sides` is joined with the rest.
 
-    If `rows` may be `crowded`, each block that is too large for a task is cut into parts, and
-    the other rows of only those blocks are copied to every part.
+    Each side is an SQL condition on `rows`. A block's work is the product of their counts.
     """
-    width, block = 2 * reach, ["_block", *keys]
-    joined = rows.withColumn("_block", block_start(time, width))
-    if crowded:
-        sizes = joined.groupBy(block).agg(F.expr(f"ceil(count(*) / {CROWDED_BLOCK}) AS _parts"))
-        large = broadcast_if_small(sizes.where("_parts > 1"))
-        joined = _with_part(joined, large, "pmod(xxhash64(*), _parts)")
-    renamed = {name: f"_other_{name}" for name in ([*block, "_part"] if crowded else block)}
-    same_block = " AND ".join(f"{name} = {other_name}" for name, other_name in renamed.items())
-    condition = F.expr(f"{same_block} AND {_in_reach(time, '_other_time', reach)}")
+    placed = _in_blocks(rows, time, _join_width(reach), reach, stays=sides[0])
+    product = " * ".join(f"double(greatest(count_if({side}), 1))" for side in sides)
+    sizes = placed.groupBy(F.xxhash64("_block", *keys)).agg(F.expr(f"{product} AS pairs"))
+    return not sizes.where(f"pairs > {CROWDED_BLOCK}").isEmpty()
+
+
+def crowded_interval_join(
+    rows: DataFrame, keys: Sequence[str], time: str, reach: int, others: Mapping[str, DataFrame]
+) -> DataFrame:
+    """The left `interval_join` of tables, with each crowded block cut into tiles on both sides.
+
+    Blocks are measured before every join, so rows that earlier joins have multiplied spread too.
+    """
+    block = ["_block", *keys]
+    joined = rows.withColumn("_block", block_start(time, _join_width(reach)))
     for other_time, other in others.items():
-        other = _in_blocks(other, other_time, width, reach)
-        if crowded:
-            other = _with_part(other, large, "explode(sequence(0, _parts - 1))")
-        other = other.withColumnsRenamed({**renamed, other_time: "_other_time"})
-        joined = joined.join(other, condition, how).drop("_other_time", *renamed.values())
-    return joined.drop("_block", "_part")
+        joined, other = materialize(joined), materialize(_offered(other, other_time, reach))
+        grid = broadcast_if_small(_grid(joined, other, block))
+        left = _tiled(joined, grid, _row=_one_of("_rows"))
+        times = _tiled(other.select(*block, "_other_time").distinct(), grid, _row=_all_of("_rows"))
+        times = times.drop("_rows", "_columns")
+        alone = _join_in_reach(left, times, [*block, "_row"], time, reach, "left_anti")
+        right = _tiled(other, grid, _row=_all_of("_rows"), _column=_one_of("_columns"))
+        right = right.drop("_rows", "_columns").hint("merge")
+        sides = left.withColumn("_column", _all_of("_columns")), right
+        matched = _join_in_reach(*sides, [*block, "_row", "_column"], time, reach, "inner")
+        joined = matched.unionByName(alone, allowMissingColumns=True)
+        joined = joined.drop("_rows", "_columns", "_row", "_column")
+    return joined.drop("_block")
+
+
+def _join_width(reach: int) -> int:
+    return max(2 * reach, 1)
+
+
+def _offered(other: DataFrame, time: str, reach: int) -> DataFrame:
+    return _in_blocks(other, time, _join_width(reach), reach).withColumnRenamed(time, "_other_time")
+
+
+def _join_in_reach(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], time: str, reach: int, how: str
+) -> DataFrame:
+    renamed = {name: f"_other_{name}" for name in keys}
+    same_keys = " AND ".join(f"{name} = {other_name}" for name, other_name in renamed.items())
+    condition = F.expr(f"{same_keys} AND {_in_reach(time, '_other_time', reach)}")
+    joined = rows.join(other.withColumnsRenamed(renamed), condition, how)
+    return joined.drop("_other_time", *renamed.values())
+
+
+def _grid(left: DataFrame, right: DataFrame, block: list[str]) -> DataFrame:
+    """Into how many `_rows` and `_columns` of tiles each crowded block is cut."""
+
+    def parts(own: str, other: str) -> str:
+        return f"ceil({own} / greatest({math.isqrt(CROWDED_BLOCK)}, {CROWDED_BLOCK} / {other}))"
+
+    sides = left.selectExpr(*block, "true AS is_left").union(right.selectExpr(*block, "false"))
+    sizes = sides.groupBy(block).agg(
+        F.expr("double(greatest(count_if(is_left), 1)) AS lefts"),
+        F.expr("double(greatest(count_if(NOT is_left), 1)) AS rights"),
+    )
+    return sizes.where(f"lefts * rights > {CROWDED_BLOCK}").selectExpr(
+        *block, f"{parts('lefts', 'rights')} AS _rows", f"{parts('rights', 'lefts')} AS _columns"
+    )
+
+
+def _tiled(rows: DataFrame, grid: DataFrame, **places: Column) -> DataFrame:
+    sized = rows.join(grid, grid.drop("_rows", "_columns").columns, "left")
+    return sized.fillna(1, ["_rows", "_columns"]).withColumns(places)
+
+
+def _one_of(parts: str) -> Column:
+    return F.expr(f"pmod(xxhash64(*), {parts})")
 
 
-def _with_part(rows: DataFrame, large_blocks: DataFrame, part: str) -> DataFrame:
-    sized = rows.join(large_blocks, large_blocks.drop("_parts").columns, "left")
-    return sized.fillna({"_parts": 1}).withColumn("_part", F.expr(part)).drop("_parts")
+def _all_of(parts: str) -> Column:
+    return F.expr(f"explode(sequence(0, {parts} - 1))")
