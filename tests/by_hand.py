@@ -31,6 +31,20 @@ def sent_keys(alerts: Iterable[Mapping], **limits) -> set[tuple]:
     return {(row["patient_id"], row["alert_time"]) for row in decided if row["outcome"] == "sent"}
 
 
+def sent_over_runs(*runs: Iterable[Mapping], cap: float = 20) -> dict[tuple, int]:
+    """The patient and time of each sent alert, with its run, when later runs bring older alerts."""
+    sent, counts, wait = {}, {}, timedelta(minutes=5)
+    for run, alerts in enumerate(runs, start=1):
+        for alert in sorted(alerts, key=lambda row: (row["alert_time"], row["patient_id"])):
+            time = alert["alert_time"]
+            own = sent.setdefault((alert["patient_id"], alert["alert_type"]), {})
+            if all(abs(time - other) >= wait for other in own):
+                start = max((at for at in counts if at <= time <= at + HOUR), default=time)
+                if counts.setdefault(start, 0) < cap:
+                    counts[start], own[time] = counts[start] + 1, run
+    return {(patient, time): own[time] for (patient, _), own in sent.items() for time in own}
+
+
 def csv_lines(content: str | None) -> list[list[str]] | None:
     """The header and the records of CSV text, read by character; None if it is unreadable."""
     text = (content or "").removeprefix("\ufeff")

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.support import assert_same_rows, at, by_sql, records
+from wardwatch.functions.times import HOUR
 from wardwatch.notifications.policy import COOLDOWN_KEY, Policy, after_throttle
 from wardwatch.operators import cooldown, throttle
 from wardwatch.plans import notifications
-from wardwatch.runtime import small_frame
+from wardwatch.runtime import materialize, small_frame
 
 
 @pytest.fixture(scope="module")
@@ -47,14 +48,12 @@ def test_cooldown(alerts, minutes):
     )
 
 
-@pytest.mark.parametrize(("minutes", "cap"), [(5, 20), (0, 1), (90, 3)])
+@pytest.mark.parametrize(("minutes", "cap"), [(5, 20), (0, 1), (90, 3), (5, 13)])
 @pytest.mark.parametrize("too_long_for_a_task", [False, True])
 def test_cooldown_with_hourly_cap(alerts, monkeypatch, too_long_for_a_task, minutes, cap):
     if too_long_for_a_task:
         monkeypatch.setattr(throttle, "EVENTS_PER_TASK", 100)
-        monkeypatch.setattr(throttle, "EVENTS_PER_PAGE", 20)
-        monkeypatch.setattr(throttle, "PAGES_PER_READ", 24)
-        monkeypatch.setattr(throttle, "PAGES_PER_FOLDER", 16)
+        monkeypatch.setattr(throttle, "SUMMARIZED_TOGETHER", 3 * HOUR)
     decided = Policy(minutes, cap).throttle.decisions(alerts)
     assert_decided_as_by_hand(decided, records(alerts), wait=timedelta(minutes=minutes), cap=cap)
 
@@ -69,6 +68,16 @@ def test_a_second_run_continues_the_first(alerts, cap):
     assert sorted(sent) == sorted(by_hand.sent_keys(records(alerts), cap=cap or math.inf))
 
 
+@pytest.mark.parametrize("cap", [20, None])
+def test_a_second_run_fits_older_alerts_between_those_of_the_first(alerts, cap):
+    policy, is_prompt = Policy(hourly_cap=cap), F.expr("pmod(hash(patient_id, alert_time), 6) = 0")
+    first = materialize(after_throttle(alerts.where(is_prompt), policy))
+    second = after_throttle(alerts, policy, first)
+    sent = [(row["patient_id"], row["sent_at"]) for row in records(first.union(second))]
+    runs = records(alerts.where(is_prompt)), records(alerts.where(~is_prompt))
+    assert sorted(sent) == sorted(by_hand.sent_over_runs(*runs, cap=cap or math.inf))
+
+
 def test_throttle_query(spark, awkward_dir):
     decided = notifications.notify_throttle(spark, awkward_dir)
     assert {row["outcome"] for row in records(decided)} == {"sent", "cooldown", "capped"}

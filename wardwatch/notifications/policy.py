@@ -89,12 +89,12 @@ def after_cooldown(
 ) -> DataFrame:
     """The alerts that the cooldown alone lets through. `alerts` is read twice.
 
-    `earlier` holds the notifications of the last cooldown before these alerts. They pass again,
-    and so hold back the same alerts as they would have in one run.
+    `earlier` holds notifications of former runs. Each holds back alerts before and after it.
     """
     timeline = alerts.select(*ALERT_KEY)
     if earlier is not None:
-        timeline = timeline.union(earlier.select(*COOLDOWN_KEY, "sent_at"))
+        passes = earlier.withColumnRenamed("sent_at", "alert_time")
+        timeline = cooldown.clear_of(timeline, passes, COOLDOWN_KEY, "alert_time", policy.wait)
     return matching(alerts, cooldown.passing(timeline, COOLDOWN_KEY, "alert_time", policy.wait))
 
 
@@ -103,7 +103,7 @@ def after_throttle(
 ) -> DataFrame:
     """The alerts that both the cooldown and the cap let through. `alerts` is read several times.
 
-    `earlier` holds the notifications that the throttle still remembers.
+    `earlier` holds the notifications of former runs, at least those within `policy.memory`.
     """
     if policy.hourly_cap is None:
         sent = after_cooldown(alerts, policy, earlier)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.functions.times import DISTANT_PAST
+from wardwatch.operators.proximity import interval_join
 from wardwatch.runtime import materialize
 
 # Tasks carry this module's code, so executors need not have the package installed.
@@ -83,7 +84,15 @@ def passing(events: DataFrame, keys: Sequence[str], time: str, wait: int) -> Dat
     )
 
 
-def _summary(times: np.ndarray, start: int, wait: int) -> tuple[np.ndarray, np.ndarray]:
+def clear_of(
+    events: DataFrame, passes: DataFrame, keys: Sequence[str], time: str, wait: int
+) -> DataFrame:
+    """The events that are at least `wait` away, either way, from all `passes` of their key."""
+    others = {time: passes.select(*keys, time)}
+    return interval_join(events, keys, time, max(wait - 1, 0), others, "left_anti")
+
+
+def block_summary(times: np.ndarray, start: int, wait: int) -> tuple[np.ndarray, np.ndarray]:
     """The `exits`, each last pass that a block can have, and the latest `entries` leading there.
 
     A cooldown that is carried in ends within the block's first `wait`, so only the events up to
@@ -98,7 +107,7 @@ def _summary(times: np.ndarray, start: int, wait: int) -> tuple[np.ndarray, np.n
 
 
 def _summaries(times: pd.Series, starts: pd.Series, waits: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame(map(_summary, times, starts, waits), columns=["entries", "exits"])
+    return pd.DataFrame(map(block_summary, times, starts, waits), columns=["entries", "exits"])
 
 
 def _chained(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:

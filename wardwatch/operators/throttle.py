@@ -6,87 +6,84 @@ events through one task:
 
 * After a quiet gap longer than the hour and the cooldown, nothing is remembered. The stretches
   between such gaps are decided independently, in parallel.
-* A stretch that is too long for one task is dense, so its counter is full nearly all the time.
-  Its events are sorted into small pages, and only the pages on which the counter is open are read.
+* In a busy hour, so many keys have events that the counter is certain to fill early, and all
+  cooldowns are over when it next starts. Where that is follows from the event times alone, so each
+  busy day is boiled down, in parallel, to which first start leads to which last one. Chaining those
+  summaries gives an instant in every day at which nothing is remembered either.
 """
 
-import copy
 import math
 import sys
-from bisect import bisect_right
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import islice
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wardwatch.functions.times import DAY, DISTANT_PAST, HOUR, block_start
+from wardwatch.operators.cooldown import block_summary, clear_of
 from wardwatch.operators.joins import look_up, total_bytes
-from wardwatch.operators.ranking import number_rows
 from wardwatch.operators.sequences import runs
-from wardwatch.runtime import materialize_measured, small_frame, work_folder
+from wardwatch.runtime import materialize, materialize_measured
 
 # Tasks carry this module's code, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A stretch with more events than this is decided page by page.
+# A stretch with more events than this is cut up further.
 EVENTS_PER_TASK = 250_000
-# Pages grow beyond their usual size only to keep their index, one time per page, below 32 MB.
-EVENTS_PER_PAGE = 2_000
-MAX_PAGES = 4_000_000
-PAGES_PER_READ = 256
-PAGES_PER_FOLDER = 1_024
+SUMMARIZED_TOGETHER = DAY
 
 
 @dataclass
 class _Counter:
     """All that the rule remembers. Times are in microseconds."""
 
-    keys: list[str]
     wait: int
     cap: int
     started: int = DISTANT_PAST
     used: int = 0
     last_pass: dict[tuple, int] = field(default_factory=dict)
 
-    @property
-    def closed_until(self) -> int:
-        """No event passes up to and including this time."""
-        return self.started + HOUR if self.used >= self.cap else DISTANT_PAST
-
-    def record(self, at: int, started: int, *key) -> None:
-        """Count a pass at `at` towards the hour that began at `started`."""
-        if started != self.started:
-            self.started, self.used = started, 0
-            self.last_pass = {k: t for k, t in self.last_pass.items() if at - t < self.wait}
+    def admits(self, at: int, known_start: int, known_used: int, leap: int, *key) -> bool:
+        """Decide the next event, which may fall into an hour known from a former result.
+
+        If it starts the counter and has a `leap`, the state jumps to a full counter of that start.
+        """
+        if at - self.last_pass.get(key, DISTANT_PAST) < self.wait:
+            return False
+        if known_start > self.started:
+            self._start(known_start, known_used)
+        elif at - self.started > HOUR:
+            if leap > DISTANT_PAST:
+                self._start(leap, self.cap)
+                return True
+            self._start(at, 0)
+        if self.used >= self.cap:
+            return False
         self.used += 1
         self.last_pass[key] = at
+        return True
+
+    def _start(self, at: int, used: int) -> None:
+        self.started, self.used = at, used
+        self.last_pass = {key: t for key, t in self.last_pass.items() if at - t < self.wait}
+
+
+def _walk(batches: Iterator[pd.DataFrame], counter: _Counter) -> Iterator[pd.DataFrame]:
+    """Stream events in order, keeping those that pass, each with the start of its counter."""
+    for batch in batches:
+        events = enumerate(zip(*(batch[name].tolist() for name in batch)))
+        starts = {index: counter.started for index, event in events if counter.admits(*event)}
+        yield batch.iloc[list(starts)].assign(started=np.fromiter(starts.values(), np.int64))
 
-    def walk(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Stream events in order from the present state, keeping those that pass."""
-        counter = copy.deepcopy(self)
-        for batch in batches:
-            passes = dict(counter._passes(batch))
-            yield batch.iloc[list(passes)].assign(started=np.fromiter(passes.values(), np.int64))
-
-    def _passes(self, batch: pd.DataFrame) -> Iterator[tuple[int, int]]:
-        times = batch["at"].tolist()
-        key_columns = [batch[name].tolist() for name in self.keys]
-        index = bisect_right(times, self.closed_until)
-        while index < len(times):
-            at, key = times[index], tuple(column[index] for column in key_columns)
-            if at - self.last_pass.get(key, DISTANT_PAST) < self.wait:
-                index += 1
-                continue
-            self.record(at, at if at - self.started > HOUR else self.started, *key)
-            yield index, self.started
-            index = bisect_right(times, self.closed_until, index + 1)
+
+def _leaps(busy: pd.DataFrame) -> pd.DataFrame:
+    times = np.unique(busy["at"])
+    entries, exits = block_summary(times, times[0], HOUR + 1)
+    return pd.DataFrame({"stretch": busy["stretch"].iloc[0], "at": entries, "leap": exits})
 
 
 @dataclass(frozen=True)
@@ -115,29 +112,26 @@ class Throttle:
     def passing(self, events: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
         """The keys, time and `counter_started_at` of the events that pass.
 
-        `events` is read several times. `earlier` continues a former result: it holds that
-        result's rows from the last `memory` before these events, which the cap keeps few.
+        `events` is read several times. `earlier` holds former results, which may lie before or
+        after these events and all stand. An event within a cooldown of one of them is held back,
+        and an event within one of their hours counts towards the latest such hour.
         """
-        counter = _Counter(list(self.keys), self.wait, self.cap)
-        if earlier is not None:
-            times = map(F.unix_micros, (self.time, "counter_started_at"))
-            for row in sorted(earlier.select(*times, *self.keys).collect()):
-                counter.record(*row)
-
-        sequence = events.select(
-            F.unix_micros(self.time).alias("at"),
-            *self.keys,
-            block_start(self.time, HOUR).alias("hour"),
-        )
+        sequence = self._sequence(events, earlier)
         stretches, size, longest = materialize_measured(
             self._stretches(sequence), total_bytes(), F.max("size")
         )
-        sequence = look_up(sequence, stretches, size, ["hour"], spread_by=["at", *self.keys])
-        is_long = F.col("size") > EVENTS_PER_TASK
-        passed = self._walked(sequence.where(~is_long).repartition("stretch"), counter)
-        if longest > EVENTS_PER_TASK:
-            passed = passed.union(self._paged(sequence.where(is_long), counter, passed.schema))
-        return passed.selectExpr(
+        parts, spread_by = [F.col("stretch")], ["at", *self.keys]
+        if longest > EVENTS_PER_TASK and self._slot > 0:
+            placed = look_up(sequence, stretches, size, ["hour"], spread_by)
+            cuts = self._cuts(placed.where(F.col("size") > EVENTS_PER_TASK))
+            before = Window.partitionBy("stretch").orderBy("hour")
+            last_cut = F.max("cut").over(before.rowsBetween(Window.unboundedPreceding, -1))
+            stretches, size = materialize_measured(
+                stretches.join(cuts, "hour", "left").withColumn("last_cut", last_cut), total_bytes()
+            )
+            parts.append(F.expr("IF(at > cut, cut, last_cut)"))
+        placed = look_up(sequence, stretches, size, ["hour"], spread_by).repartition(*parts)
+        return self._walked(placed.withColumn("leap", F.lit(DISTANT_PAST))).selectExpr(
             *self.keys,
             f"timestamp_micros(at) AS {self.time}",
             "timestamp_micros(started) AS counter_started_at",
@@ -171,6 +165,36 @@ class Throttle:
             f"array_max(filter(starts, s -> s <= {place})).{self.time} AS counter_started_at",
         )
 
+    @property
+    def _slot(self) -> int:
+        """Any hour, less a cooldown at either end, holds a whole slot of this length."""
+        return (HOUR - 2 * self.wait) // 2
+
+    def _sequence(self, events: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        """The events that can still pass, with the start and count of a known hour around them."""
+        timed = F.unix_micros(self.time).alias("at"), block_start(self.time, HOUR).alias("hour")
+        events = events.select(*self.keys, self.time, *timed)
+        if earlier is None:
+            return events.withColumns({"known_start": F.lit(DISTANT_PAST), "known_used": F.lit(0)})
+        first = block_start("counter_started_at", HOUR)
+        known = "struct(unix_micros(counter_started_at) AS known_start, count AS known_used)"
+        by_hour, size = materialize_measured(
+            earlier.groupBy("counter_started_at")
+            .count()
+            .withColumn("hour", F.explode(F.array(first, first + HOUR)))
+            .groupBy("hour")
+            .agg(F.expr(f"collect_list({known}) AS known")),
+            total_bytes(),
+        )
+        events = clear_of(events, earlier, self.keys, self.time, self.wait)
+        latest = f"array_max(filter(known, one -> at - one.known_start BETWEEN 0 AND {HOUR}))"
+        return materialize(
+            look_up(events, by_hour, size, ["hour"], ["at", *self.keys])
+            .withColumn("known", F.expr(latest))
+            .where(f"known IS NULL OR known.known_used < {self.cap}")
+            .select(*self.keys, "at", "hour", "known.*")
+        )
+
     def _stretches(self, sequence: DataFrame) -> DataFrame:
         """For each clock hour, the `stretch` between quiet gaps that it is in, and its `size`."""
         ends_of_hours = (
@@ -182,75 +206,50 @@ class Throttle:
         month = block_start("time", 30 * DAY)
         found = runs(ends_of_hours, [], "time", month, {"size": F.sum}, max_gap=self.memory)
         hours = F.sequence(block_start("started_at", HOUR), F.unix_micros("ended_at"), F.lit(HOUR))
-        return found.select(F.explode(hours).alias("hour"), F.expr("started_at AS stretch"), "size")
-
-    def _walked(self, partitioned: DataFrame, counter: _Counter, *carried: str) -> DataFrame:
-        order = ["at", *self.keys]
-        ordered = partitioned.select(*order, *carried).sortWithinPartitions(*order)
-        passed = ordered.mapInPandas(counter.walk, ordered.selectExpr("*", "at AS started").schema)
-        return passed.select(*carried, "at", "started", *self.keys)
-
-    def _paged(self, sequence: DataFrame, counter: _Counter, schema: StructType) -> DataFrame:
-        """The passes of long stretches, stored in portions as they are found."""
-        spark = sequence.sparkSession
-        location = work_folder(spark, "passes")
-        passes = self._turn_pages(*self._write_pages(sequence), copy.deepcopy(counter))
-        while True:
-            portion = list(islice(passes, EVENTS_PER_TASK))
-            small_frame(spark, portion, schema).write.parquet(location, mode="append")
-            if len(portion) < EVENTS_PER_TASK:
-                return spark.read.schema(schema).parquet(location)
-
-    def _turn_pages(
-        self, pages: DataFrame, last_times: np.ndarray, counter: _Counter
-    ) -> Iterator[list]:
-        """Find the passes by reading a bounded number of pages at a time.
-
-        Each read guesses which pages will be needed. Its result holds up to the first needed
-        page that the guess left out, and the next read starts there.
-        """
-        page = 0
-        while page < len(last_times):
-            guessed = _likely_pages(page, last_times)
-            folders = {number // PAGES_PER_FOLDER for number in guessed}
-            wanted = pages.where(f"folder IN ({_listed(folders)}) AND page IN ({_listed(guessed)})")
-            found = defaultdict(list)
-            for page_number, *row in self._walked(wanted.repartition(1), counter, "page").collect():
-                found[page_number].append(row)
-            while page in guessed:
-                for row in found[page]:
-                    counter.record(*row)
-                    yield row
-                page = bisect_right(last_times, counter.closed_until, page + 1)
-
-    def _write_pages(self, sequence: DataFrame) -> tuple[DataFrame, np.ndarray]:
-        """The events stored in order with their `page`, and the last time on each page."""
-        spark, order = sequence.sparkSession, ["at", *self.keys]
-        numbered, count = number_rows(sequence.select(*order), order, "page")
-        page_size = max(EVENTS_PER_PAGE, count // MAX_PAGES + 1)
-        location = work_folder(spark, "throttle")
-        (
-            numbered.withColumn("page", F.expr(f"page div {page_size}"))
-            .withColumn("folder", F.expr(f"page div {PAGES_PER_FOLDER}"))
-            .write.parquet(location, partitionBy="folder")
-        )
-        pages = spark.read.parquet(location)
-        last_times = pages.groupBy("page").agg(F.max("at").alias("at")).select("at").toArrow()
-        return pages, np.sort(last_times["at"].to_numpy())
-
-
-def _listed(numbers: set[int]) -> str:
-    return ", ".join(map(str, numbers))
+        stretch = F.unix_micros("started_at").alias("stretch")
+        return found.select(F.explode(hours).alias("hour"), stretch, "size")
 
+    def _cuts(self, sequence: DataFrame) -> DataFrame:
+        """Instants (`cut`, with its clock `hour`) in long stretches after which nothing is kept.
 
-def _likely_pages(page: int, last_times: np.ndarray) -> set[int]:
-    """The pages from `page` on, and those where a full counter would reopen hour after hour.
+        One task per stretch reads the summaries of its busy times and the events of its calm ones.
+        """
+        sequence = sequence.withColumn("slot", block_start("timestamp_micros(at)", self._slot))
+        slots, size = materialize_measured(self._slots(sequence), total_bytes())
+        sequence = look_up(sequence, slots, size, ["slot"], ["at", *self.keys])
+        calm = sequence.where("block IS NULL").withColumn("leap", F.expr("IF(fills, at, NULL)"))
+        busy = sequence.where("block IS NOT NULL").select("stretch", "block", "at")
+        schema = "stretch bigint, at bigint, leap bigint"
+        leaps = busy.groupBy("stretch", "block").applyInPandas(_leaps, schema)
+        chain = calm.unionByName(leaps, allowMissingColumns=True).repartition("stretch")
+        cuts = self._walked(chain).where("started = leap").selectExpr(f"leap + {HOUR} AS cut")
+        return cuts.withColumn("hour", block_start("timestamp_micros(cut)", HOUR))
+
+    def _slots(self, sequence: DataFrame) -> DataFrame:
+        """Per slot: whether a counter that starts in it surely `fills` early, and its busy `block`.
+
+        The block is null while an hour that may not have filled, or its cooldowns, can still run.
+        """
+        shifted = block_start(f"timestamp_micros(at - {self.wait + self._slot})", self._slot)
+        ahead = sequence.groupBy(shifted.alias("slot")).agg(F.count_distinct(*self.keys).alias("n"))
+        in_order = Window.partitionBy("stretch").orderBy("slot")
+        period = block_start("timestamp_micros(slot)", SUMMARIZED_TOGETHER)
+        is_busy = F.expr(f"slot - last_calm > {self._slot + HOUR + self.wait}")
+        return (
+            sequence.select("stretch", "slot")
+            .distinct()
+            .join(ahead, "slot", "left")
+            .withColumn("fills", F.expr(f"coalesce(n, 0) >= {self.cap}"))
+            .withColumn("last_calm", F.expr(f"max(IF(fills, {DISTANT_PAST}, slot))").over(in_order))
+            .withColumn("block", F.when(is_busy, F.greatest(period, "last_calm")))
+            .select("slot", "fills", "block")
+        )
 
-    Half of a read goes to the former, and half to three pages for each of the next hours.
-    """
-    guessed = set(range(page, page + PAGES_PER_READ // 2))
-    earliest, latest = last_times[max(page - 1, 0)], last_times[page]
-    for hours in range(1, PAGES_PER_READ // 6 + 1):
-        first, last = np.searchsorted(last_times, [earliest + hours * HOUR, latest + hours * HOUR])
-        guessed.update(range(first, min(last + 2, first + 3)))
-    return {number for number in guessed if number < len(last_times)}
+    def _walked(self, partitioned: DataFrame) -> DataFrame:
+        wait, cap = self.wait, self.cap
+        events = partitioned.select("at", "known_start", "known_used", "leap", *self.keys)
+        events = events.fillna({"known_start": DISTANT_PAST, "known_used": 0, "leap": DISTANT_PAST})
+        return events.sortWithinPartitions("at", *self.keys).mapInPandas(
+            lambda batches: _walk(batches, _Counter(wait, cap)),
+            events.selectExpr("*", "at AS started").schema,
+        )
