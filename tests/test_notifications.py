@@ -13,6 +13,7 @@ from pyspark.errors import PySparkException
 from tests import by_hand
 from tests.support import at, by_sql, event, frame, records
 from wardwatch.monitoring import tables
+from wardwatch.monitoring.dashboard import delivery_outcomes
 from wardwatch.monitoring.readings import enrich
 from wardwatch.monitoring.scoring import score
 from wardwatch.monitoring.store import MonitorStore
@@ -124,6 +125,44 @@ def test_later_runs_continue_the_log_and_a_rerun_adds_nothing(store, alerts):
     assert len(list(Path(store.documents_folder).glob("2025-03-01/*"))) == 2
 
 
+def test_alerts_older_than_the_last_notification_are_still_sent(spark, store):
+    emergencies = [
+        event(number, "vitals", second, patient_id=patient, heart_rate=160)
+        for number, (patient, second) in enumerate({"a": 100, "b": 95, "c": 100}.items())
+    ]
+    scored = score(enrich(frame(spark, "sensor_events", emergencies)))
+    alerts = materialize(tables.alerted_readings(scored))
+    loads = (alerts.where("patient_id = 'a'"), alerts, alerts)
+    assert [outbox.notify(store, load, AUDIENCE).count() for load in loads] == [1, 3, 3]
+
+
+def test_mail_without_a_connection_is_sent_once_by_the_next_run(store, notified, tmp_path):
+    (tmp_path / "blocked").touch()
+    outcomes = []
+    for run in ("blocked/pickup", "second", "third"):
+        transport = delivery.PickupFolder((tmp_path / run).as_uri())
+        log = delivery.deliver(notified, AUDIENCE, transport, SENDER, store.delivery_log)
+        shown = records(delivery_outcomes(log))
+        outcomes.append([(row["status"], bool(row["error_message"])) for row in shown])
+    assert outcomes == [[("failed", True)] * 2, [("sent", False)] * 2, [("sent", False)] * 2]
+    assert [len(list(tmp_path.glob(f"{run}/*.eml"))) for run in ("second", "third")] == [4, 0]
+
+
+def test_every_notification_is_delivered_and_the_newest_are_shown(spark, awkward_dir):
+    sent = by_hand.sent_keys(by_sql("patient_alerts", awkward_dir).to_pylist())
+    addresses = ("Night@ward.example", "day@ward.example")
+    mails = notifications.deliver_notifications(spark, awkward_dir)
+    mails = records(mails.select("patient_id", "sent_at", "recipient_email", "status"))
+    expected = [(*key, address, "sent") for key in sent for address in addresses]
+    assert sorted(tuple(mail.values()) for mail in mails) == sorted(expected)
+
+    newest = sorted(sent, key=lambda key: (-key[1].timestamp(), key[0]))[:20]
+    shown = records(notifications.recent_delivery_outcomes(spark, awkward_dir).orderBy("position"))
+    assert [(row["patient_id"], row["sent_at_text"], row["recipient_email"]) for row in shown] == [
+        (patient, f"{time:%Y-%m-%d %H:%M:%S}", ", ".join(addresses)) for patient, time in newest
+    ]
+
+
 def test_mail_is_delivered_once_across_runs(store, notified, tmp_path):
     for run in ("first", "second"):
         transport = delivery.PickupFolder((tmp_path / run).as_uri())
@@ -191,4 +230,4 @@ def test_smtp_secures_the_line_before_logging_in(monkeypatch):
 def test_an_unreachable_server_fails_every_mail(monkeypatch):
     monkeypatch.setattr(smtplib, "SMTP", MagicMock(side_effect=ConnectionRefusedError))
     errors = delivery.send_all(mails(a=False, b=False), delivery.Smtp("x"), SENDER, False)
-    assert errors == ["ConnectionRefusedError()"] * 2
+    assert errors == [f"{delivery.NOT_CONNECTED}ConnectionRefusedError()"] * 2

@@ -90,6 +90,13 @@ def listed_latest(latest: DataFrame, roster: DataFrame) -> DataFrame:
     return on_roster(latest, roster).selectExpr(*LATEST_COLUMNS)
 
 
+def patient_latest(store: MonitorStore, *patient_ids: str) -> DataFrame:
+    """The stored latest status of the given patients, listed or not. An unknown one has no row."""
+    found = store.latest_status.read().where(F.col("patient_id").isin(*patient_ids))
+    shown = utc_text("reading_time").alias("reading_time_text")
+    return found.select(*LATEST_COLUMNS, "is_anomaly", "anomaly_score", shown)
+
+
 def high_risk_patients(latest: DataFrame, roster: DataFrame) -> DataFrame:
     """The listed patients whose latest reading is of high risk or raised a serious alert."""
     return on_roster(latest.where(_is_high_risk()), roster).selectExpr(
@@ -171,6 +178,22 @@ def recent_notifications(log: DataFrame, limit: int = PAGE_SIZE) -> DataFrame:
     )
 
 
+def delivery_outcomes(mails: DataFrame, limit: int = PAGE_SIZE) -> DataFrame:
+    """The newest notifications of the delivery log. One has failed if any of its mails has."""
+    notification = ("patient_id", "sent_at", "alert_type", "alert_severity", "subject")
+    outcomes = mails.where("status != 'sending'").groupBy(*notification)
+    outcomes = outcomes.agg(
+        F.expr("concat_ws(', ', sort_array(collect_set(recipient_email))) AS recipient_email"),
+        F.expr("IF(every(status = 'sent'), 'sent', 'failed') AS status"),
+        F.expr("max(error_message) AS error_message"),
+    )
+    shown = newest(outcomes, "sent_at", limit).withColumn("sent_at_text", utc_text("sent_at"))
+    return shown.selectExpr(
+        "position", "patient_id", "sent_at_text", "alert_type", "alert_severity", "recipient_email",
+        "subject", "status", "error_message",
+    )
+
+
 def statistics(store: MonitorStore, roster: DataFrame) -> DataFrame:
     """The headline counts, in one row. A notification log that is not there yet counts as empty."""
     listed, log = on_roster(store.latest_status.read(), roster), store.notification_log

@@ -3,6 +3,7 @@
 A mail is claimed in the delivery log before it is sent, and its outcome is logged afterwards. If
 a run or a task dies in between, nobody knows whether the mail went out. It is then sent again only
 through a transport that discards repeats; otherwise it is logged as failed, for staff to follow up.
+A mail for which no connection could be made has certainly not left, and the next run sends it.
 """
 
 import smtplib
@@ -36,6 +37,7 @@ DELIVERY_COLUMNS = (
     "subject", "status", "error_message",
 )
 UNKNOWN_OUTCOME = "Interrupted while sending; not sent again, because it may have arrived."
+NOT_CONNECTED = "No connection; the next run tries again: "
 
 _IDENTITY = "to_json(struct(patient_id, unix_micros(sent_at), recipient_email))"
 
@@ -103,11 +105,11 @@ def deliver(
         .selectExpr(*DELIVERY_COLUMNS, "body", "false AS claimed_before")
     )
     if log.exists():
-        logged = log.read().selectExpr("mail_id", "status AS logged")
+        logged = log.read().selectExpr("mail_id", "status AS logged", "error_message AS cause")
         mails = (
             mails.join(logged, "mail_id", "left")
-            .where("logged IS NULL OR logged = 'sending'")
-            .withColumn("claimed_before", F.expr("logged IS NOT NULL"))
+            .where(f"logged IS NULL OR logged = 'sending' OR startswith(cause, '{NOT_CONNECTED}')")
+            .withColumn("claimed_before", F.expr("logged <=> 'sending'"))
         )
     mails = materialize(mails)
     claims = mails.selectExpr(*DELIVERY_COLUMNS)
@@ -140,7 +142,7 @@ def send_all(mails: list[dict], transport: Transport, sender: str, is_retry: boo
             for mail_id, mail in due.items():
                 errors[mail_id] = _attempt(send, mail, sender)
     except OSError as error:
-        errors = dict.fromkeys(due, repr(error)) | errors
+        errors = dict.fromkeys(due, f"{NOT_CONNECTED}{error!r}") | errors
     return [errors[mail["mail_id"]] for mail in mails]
 
 

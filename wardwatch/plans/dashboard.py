@@ -65,6 +65,13 @@ def roster_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.listed_latest(_latest(spark, data_dir), _roster(spark, data_dir))
 
 
+def patient_latest_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores every patient's latest status, and looks up a known and an unknown patient there."""
+    store = archive.new_store(spark)
+    store.latest_status.upsert(tables.latest_status(_latest(spark, data_dir)))
+    return dashboard.patient_latest(store, DEFAULT_PATIENT, "pt-unknown")
+
+
 def high_risk_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed patients whose latest reading is of high risk or raised a serious alert."""
     return dashboard.high_risk_patients(_latest(spark, data_dir), _roster(spark, data_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardwatch.datasets.study import Study
+from wardwatch.monitoring import dashboard
 from wardwatch.notifications import delivery, outbox, tuning
 from wardwatch.notifications.policy import ALERT_KEY, COOLDOWN_KEY, DEFAULT_POLICY, after_cooldown
 from wardwatch.operators import cooldown
@@ -63,6 +64,11 @@ def deliver_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.deliver(notifications, audience, transport, SENDER, store.delivery_log)
 
 
+def recent_delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivers the notifications, and reads from the stored log how the 20 newest have fared."""
+    return dashboard.delivery_outcomes(deliver_notifications(spark, data_dir))
+
+
 def cooldown_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many notifications other cooldowns would have sent, to tune against alert fatigue."""
     return tuning.compare_cooldowns(archive.alerts(spark, data_dir), COMPARED_COOLDOWN_MINUTES)
