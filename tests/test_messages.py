@@ -57,6 +57,11 @@ def test_an_unfit_value_empties_only_its_own_field(spark):
     assert dict(zip(values, found)) == dict.fromkeys(values, (None, None, 97.0))
 
 
+def test_a_number_beyond_a_double_is_null(spark):
+    (row,) = decoded(spark, [f'{{{HEAD}, "spo2": 1e999, "battery_level": -1e999, "bmi": 1e99}}'])
+    assert (row["spo2"], row["battery_level"], row["bmi"]) == (None, None, 1e99)
+
+
 def test_text_fits_no_double_and_any_value_fits_a_text(spark):
     fields = '"spo2": "97", "bmi": "NaN", "sensor_id": 12, "gender": {"a":[1,true]}'
     (row,) = decoded(spark, [f"{{{HEAD}, {fields}}}"])

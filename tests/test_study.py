@@ -31,6 +31,16 @@ def test_csv_files_stand_in_for_tables_and_absent_ones_are_skipped(spark, tmp_pa
     assert "spot_checks is absent or empty" in caplog.text
 
 
+def test_each_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path, caplog):
+    contents = ('Pulse,Note,SpO2\n60,"two\nlines",97\n', "spo2,Heart Rate\n98,61\n", 'Pulse\n"open')
+    (tmp_path / "spot_checks").mkdir()
+    for number, content in enumerate(contents):
+        (tmp_path / "spot_checks" / f"{number}.csv").write_text(content)
+    found = Study(spark, str(tmp_path)).unified(["spot_checks"]).select("heart_rate", "spo2")
+    assert sorted(map(tuple, found.collect())) == [(60, 97), (61, 98)]
+    assert "unreadable, such as 2.csv" in caplog.text
+
+
 @pytest.mark.parametrize(("tallest", "heights"), [("3", [1.7, 3.0]), ("180", [0.017, 1.8])])
 def test_the_unit_of_height_is_decided_for_the_whole_table(spark, tmp_path, tallest, heights):
     people = [{"row_id": 1, "height": "1.7"}, {"row_id": 2, "height": tallest}]

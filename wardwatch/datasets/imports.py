@@ -1,17 +1,16 @@
 """Loading delivered CSV files into the training schema, by what each file's own header says."""
 
 import logging
-from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.datasets.audit import parse_files
+from wardwatch.datasets.csv_tables import table_cells
 from wardwatch.datasets.study import unify, with_status
 from wardwatch.functions.csv_text import is_missing
 from wardwatch.runtime import materialize_measured
-from wardwatch.schemas import INPUT_TABLES
 from wardwatch.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -24,46 +23,12 @@ IMPORTED_COLUMNS = (
     "status",
 )
 
-# The headers under which spot-check files give each column, in order of preference.
-SPOT_CHECK_HEADERS = {
-    "pulse": ("Pulse", "pulse", "Heart Rate", "heart_rate"),
-    "body_temperature": ("Body Temperature", "body_temperature", "Temperature", "temperature"),
-    "spo2": ("SpO2", "spo2", "Oxygen Saturation"),
-    "status": ("Status", "status"),
-}
-
-# 'Heart Rate (bpm)' becomes heart_rate_bpm.
-_HEADERS_AS_NAMES = (
-    "transform(header, h -> btrim(regexp_replace(lower(h), '[^a-z0-9]+', '_'), '_'))"
-)
-
-
-def _named_cells(parsed: DataFrame, headers: Mapping[str, Sequence[str]]) -> DataFrame:
-    """One row per record, each column taken from the first of its `headers` in the file."""
-
-    def place(spellings: Sequence[str]) -> str:
-        found = ", ".join(f"nullif(array_position(header, '{text}'), 0)" for text in spellings)
-        return f"int(coalesce({found})) - 1"
-
-    places = f"array({', '.join(map(place, headers.values()))}) AS places"
-    return (
-        parsed.selectExpr("file_id", "records", places)
-        .selectExpr("file_id", "places", "posexplode(records) AS (index, cells)")
-        .selectExpr(
-            "file_id",
-            "index + 1 AS record_no",
-            *(f"get(cells, places[{number}]) AS {name}" for number, name in enumerate(headers)),
-        )
-    )
-
 
 def study_records(parsed: DataFrame) -> DataFrame:
     """The labelled records of the parsed files that have one of the four `LAYOUTS`."""
-    named = parsed.withColumn("header", F.expr(_HEADERS_AS_NAMES))
 
     def records(source: str) -> DataFrame:
-        headers = {name: [name] for name in INPUT_TABLES[source] if name != "row_id"}
-        cells = _named_cells(named.where(f"dataset = '{source}'"), headers)
+        cells = table_cells(parsed.where(f"dataset = '{source}'"), source)
         return unify(cells, source, RECORD_KEY)
 
     return with_status(reduce(DataFrame.union, map(records, LAYOUTS))).selectExpr(*IMPORTED_COLUMNS)
@@ -71,7 +36,7 @@ def study_records(parsed: DataFrame) -> DataFrame:
 
 def spot_check_records(files: DataFrame) -> DataFrame:
     """The labelled records of the spot-check files, with the sender's own status code."""
-    cells = _named_cells(parse_files(files.where("dataset = 'spot_checks'")), SPOT_CHECK_HEADERS)
+    cells = table_cells(parse_files(files.where("dataset = 'spot_checks'")), "spot_checks")
     cells = cells.withColumn("original_status", F.when(~is_missing(cells.status), cells.status))
     return with_status(unify(cells, "spot_checks", [*RECORD_KEY, "original_status"])).selectExpr(
         *RECORD_KEY, "heart_rate", "temperature", "spo2", "original_status", "status"

@@ -1,19 +1,21 @@
 """The study data sets, each mapped from its own columns and labels to one numeric schema."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property, reduce
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardwatch.datasets.csv_tables import read_csv_table
 from wardwatch.functions import grading
 from wardwatch.functions.values import finite, normalized_label, parse_number, translate
 from wardwatch.operators.quantiles import column_quantiles
 from wardwatch.runtime import small_frame
 from wardwatch.schemas import INPUT_TABLES, ddl
 from wardwatch.sources import files
-from wardwatch.sources.inputs import read_csv_table, read_table, table_location
+from wardwatch.sources.inputs import read_table, table_location
 
 logger = logging.getLogger(__name__)
 
@@ -116,20 +118,34 @@ def with_status(unified: DataFrame) -> DataFrame:
 
 
 class Study:
-    """The study tables of a folder, as Parquet or CSV. An absent or empty one gives a warning."""
+    """The study tables of a folder: `<name>.parquet`, `<name>.csv`, or CSV files in `<name>/`.
+
+    An absent or empty one gives a warning.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self._data_dir = data_dir
         self._tables: dict[str, DataFrame] = {}
         self._skipped: set[str] = set()
+        self._locks = {name: Lock() for name in INPUT_TABLES}
 
     def table(self, name: str) -> DataFrame:
-        """One source as delivered."""
-        if name not in self._tables:
-            self._tables[name] = self._read(name)
+        """One source as delivered. It is read once, so all jobs see the same row ids."""
+        with self._locks[name]:
+            if name not in self._tables:
+                self._tables[name] = self._read(name)
         return self._tables[name]
 
+    def origins(self) -> DataFrame | None:
+        """The file_name and record_no behind each `ROW_KEY` of the tables read from CSV, if any."""
+        parts = [
+            rows.selectExpr(f"'{name}' AS source", "row_id", "file_name", "record_no")
+            for name, rows in self._tables.items()
+            if "file_name" in rows.columns
+        ]
+        return reduce(DataFrame.union, parts) if parts else None
+
     def sources_used(self) -> list[str]:
         """The tables read so far that had rows."""
         return sorted(self._tables.keys() - self._skipped)
@@ -182,11 +198,16 @@ class Study:
         return self.table("ward_monitoring").select("row_id", *labels)
 
     def _read(self, name: str) -> DataFrame:
-        for kind, read in (("parquet", read_table), ("csv", read_csv_table)):
-            if files.exists(self.spark, table_location(self._data_dir, name, kind)):
-                rows = read(self.spark, self._data_dir, name)
-                if not rows.isEmpty():
-                    return rows
+        for rows in self._deliveries(name):
+            if not rows.isEmpty():
+                return rows
         logger.warning("Study table %s is absent or empty; going on without it.", name)
         self._skipped.add(name)
         return small_frame(self.spark, [], ddl(INPUT_TABLES[name]))
+
+    def _deliveries(self, name: str) -> Iterator[DataFrame]:
+        if files.exists(self.spark, table_location(self._data_dir, name)):
+            yield read_table(self.spark, self._data_dir, name)
+        for location in (table_location(self._data_dir, name, "csv"), f"{self._data_dir}/{name}"):
+            if files.exists(self.spark, location):
+                yield read_csv_table(self.spark, location, name)

@@ -78,7 +78,10 @@ _SETS = {
 
 
 def prepare(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
-    """Store the four sets in place of earlier ones, and report each stored set's labels."""
+    """Store the four sets in place of earlier ones, and report each stored set's labels.
+
+    For sources that came as CSV files, the table `origins` leads from a row back to its record.
+    """
     study = Study(spark, source_dir)
 
     def store(name: str) -> DataFrame:
@@ -89,6 +92,8 @@ def prepare(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
         )
 
     stored_sets = run_together(spark, (partial(store, name) for name in _SETS))
+    if origins := study.origins():
+        Table(spark, f"{output_dir}/origins").replace(origins)
     return (
         reduce(DataFrame.union, stored_sets)
         .groupBy("training_set", "label")

@@ -1,12 +1,10 @@
 """The input tables: `<name>.parquet` in a data folder, each one file or a folder of files."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.runtime import materialize
 from wardwatch.schemas import INPUT_TABLES, ddl
 from wardwatch.sources import files
 
@@ -24,24 +22,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_location(data_dir, name))
 
 
-def read_csv_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A study table from `<name>.csv`, with headers like 'Heart Rate (bpm)' for heart_rate_bpm.
-
-    Columns without a header are null. Lines get rising ids, and each file is one recording.
-    """
-    lines = spark.read.csv(table_location(data_dir, name, "csv"), header=True, escape='"')
-    cells = {"recording_id": F.xxhash64("_metadata.file_name")}
-    for header in reversed(lines.columns):
-        column = re.sub("[^a-z0-9]+", "_", header.lower()).strip("_")
-        cells[column] = F.col(f"`{header.replace('`', '``')}`")
-    cells["row_id"] = F.monotonically_increasing_id()
-    typed = (
-        cells.get(column, F.lit(None)).try_cast(kind).alias(column)
-        for column, kind in INPUT_TABLES[name].items()
-    )
-    return materialize(lines.select(*typed))
-
-
 @dataclass(frozen=True)
 class Feed:
     """The growing Parquet files at `location`, in the layout of the input table `name`."""

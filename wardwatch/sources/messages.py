@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.functions.times import SECOND, parse_wire_time
-from wardwatch.functions.values import once
+from wardwatch.functions.values import finite, once
 from wardwatch.schemas import EVENT_FIELDS, PROFILE_FIELDS, TOPIC_NAMES, TOPICS, VITALS, ddl
 
 # An event that arrives longer than this after it was measured is late.
@@ -18,6 +18,7 @@ _OWNING_TOPIC = {
     **{name: topic.name for topic in TOPICS for name in topic.fields},
     **dict.fromkeys(PROFILE_FIELDS, VITALS.name),
 }
+_DOUBLES = [name for name, kind in EVENT_FIELDS.items() if kind == "double"]
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -57,6 +58,7 @@ def decode(messages: DataFrame) -> DataFrame:
             "reason",
             "IF(reason IS NULL, NULL, payload) AS payload",
         )
+        .withColumns({name: finite(name) for name in _DOUBLES})
     )
 
 
