@@ -1,13 +1,15 @@
 """Loading, repairing and checking the monitoring tables."""
 
+from collections import Counter
+
 import pytest
 
-from tests.support import assert_as_sql, assert_same_rows, event, frame, records
-from wardwatch.monitoring import repair, validation
+from tests.support import assert_as_sql, assert_same_rows, at, by_sql, event, frame, records
+from wardwatch.monitoring import repair, retention, validation
 from wardwatch.monitoring.readings import enrich
 from wardwatch.monitoring.scoring import score
 from wardwatch.monitoring.store import MonitorStore
-from wardwatch.plans import archive
+from wardwatch.plans import archive, dashboard, tables
 from wardwatch.sources.messages import is_late
 
 ALARMING = event(1, "vitals", 0, heart_rate=160, sensor_id="v")
@@ -65,3 +67,32 @@ def test_validation_reports_each_fault_and_goes_on(spark, store, caplog):
     }
     assert "lacks the column is_anomaly" in caplog.text
     assert "sensor_metadata is missing" in caplog.text
+
+
+def test_retention_keeps_rows_from_the_limit_on(spark, store):
+    day = 86_400
+    alarms = [event(n, "vitals", second, heart_rate=160) for n, second in enumerate((-1, 0, day))]
+    store.upsert_all(scored(spark, *alarms))
+    for before in ((3, 3), (1, 2)):
+        report = retention.expire(store, at(3 * day), reading_days=2, alert_days=3)
+        found = {row["table_name"]: tuple(row.values())[2:] for row in records(report)}
+        assert found["sensor_readings"] == (before[0], 1, at(day))
+        assert found["patient_alerts"] == (before[1], 2, at(0))
+        assert found["patient_minute_metrics"] == (3, 3, at(-60))
+    assert spark.read.parquet(*store.readings.folders()).count() == 1
+
+
+def test_the_retention_query_counts_what_each_patient_keeps(spark, sample_dir):
+    report = tables.expire_stored_rows(spark, sample_dir).where("table_name = 'sensor_readings'")
+    readings = by_sql("enrich_vitals", sample_dir).to_pylist()
+    young = (row for row in readings if (tables.RETENTION_AS_OF - row["reading_time"]).days < 30)
+    kept = Counter(dict(report.select("patient_id", "rows_kept").collect()))
+    assert kept == Counter(row["patient_id"] for row in young)
+
+
+def test_a_look_up_finds_the_known_patient_only(spark, sample_dir):
+    latest = by_sql("latest_patient_status", sample_dir)
+    found = dashboard.patient_latest_lookup(spark, sample_dir).select(latest.column_names)
+    expected = [row for row in latest.to_pylist() if row["patient_id"] == dashboard.DEFAULT_PATIENT]
+    assert_same_rows(records(found), expected)
+    assert all("patient_latest_status" in path for path in found.inputFiles())

@@ -1,11 +1,13 @@
 """Stored tables."""
 
+import re
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from tests.support import at
-from wardwatch.functions.times import SECOND, Span
+from wardwatch.functions.times import Span, microseconds
 from wardwatch.runtime import small_frame
 from wardwatch.sources import table as table_module
 from wardwatch.sources.files import Ledger
@@ -64,19 +66,25 @@ def test_separate_spans_are_read_without_a_join(table, rows, capsys):
 def test_many_small_writes_leave_few_loads(table, rows, monkeypatch):
     monkeypatch.setattr(table_module, "LOADS_PER_MERGE", 2)
     for number, key in enumerate("abcabd"):
-        table.upsert(rows(**{key: number}), withdrawn=rows(c=0) if key == "d" else None)
+        table.upsert(rows(**{key: number}), withdrawn=rows(c=0) if key == "d" else None).tidy()
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
     assert content(table) == [("a", 3), ("b", 4), ("d", 5)]
 
 
-def test_replacing_from_a_time_keeps_what_is_older(spark, table):
-    def timed(**seconds):
-        values = [(key, at(second)) for key, second in seconds.items()]
+def test_a_dated_table_opens_only_the_months_of_a_span(spark, tmp_path, capsys):
+    def timed(**days):
+        values = [(key, at(86_400 * day)) for key, day in days.items()]
         return small_frame(spark, values, "key string, time timestamp")
 
-    since = Span(int(at(5).timestamp()) * SECOND)
-    table.upsert(timed(a=4, b=5, c=9)).replace_from("time", timed(d=6), since)
-    assert [key for key, _ in content(table)] == ["a", "d"]
+    table = Table(spark, str(tmp_path), ["key", "time"], dated_by="time")
+    table.upsert(timed()).upsert(timed(a=-1, b=0, c=2, d=40), withdrawn=timed(e=3))
+    assert [key for key, _ in content(table)] == ["a", "b", "c", "d"]
+    for path in tmp_path.glob("*/_month=2025-02-01/*.parquet"):
+        path.write_bytes(b"made-up damage, which a pruned read never sees")
+    recent = Table(spark, str(tmp_path)).read(Span(microseconds(at(1))))
+    assert sorted(row.key for row in recent.collect()) == ["c", "d"]
+    recent.explain("formatted")
+    assert re.search(r"PartitionFilters: .*_month#\d+ >= 2025-03-01", capsys.readouterr().out)
 
 
 def test_columns_can_be_added_but_not_retyped(table, rows):

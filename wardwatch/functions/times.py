@@ -1,5 +1,6 @@
 """Time arithmetic in microseconds, and UTC calendar values whatever the session's time zone."""
 
+from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -40,6 +41,12 @@ class Span(NamedTuple):
 ALL_TIME = Span()
 
 
+def microseconds(moment: datetime) -> int:
+    """An instant as microseconds since the epoch. Without a time zone it is taken as UTC."""
+    since_epoch = moment.replace(tzinfo=moment.tzinfo or UTC) - datetime.fromtimestamp(0, UTC)
+    return since_epoch // timedelta(microseconds=1)
+
+
 def minute_start(instant: int) -> int:
     """The start of the clock minute that holds an instant."""
     return instant - instant % MINUTE

@@ -38,8 +38,8 @@ class MonitorStore:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
-        self.readings = self._table("sensor_readings", READING_KEY)
-        self.alerts = self._table("patient_alerts", ["patient_id", "alert_time"])
+        self.readings = self._dated_table("sensor_readings", "reading_time")
+        self.alerts = self._dated_table("patient_alerts", "alert_time")
         self.latest_status = self._table("patient_latest_status", ["patient_id"], ["reading_time"])
         self.registry = self._table("sensor_metadata", ["sensor_id"], tables.REGISTRY_ORDER)
         self.minutes = self._table("patient_minute_metrics", ["patient_id", "window_start"])
@@ -49,6 +49,7 @@ class MonitorStore:
         self.recent_rates = self._table("recent_heart_rates", ["patient_id"], ["reading_time"])
         self.delivery_log = self._table("delivery_log", ["mail_id"])
         self.quarantine = self._table("rejected_messages", ["message_id"])
+        self.journal_folder = f"{location}/events"
         self.documents_folder = f"{location}/documents"
         self.pickup_folder = f"{location}/pickup"
 
@@ -73,8 +74,14 @@ class MonitorStore:
 
     def compact(self) -> None:
         """Merge the loads of every table, which speeds up reading after many repairs."""
-        stored = (value for value in vars(self).values() if isinstance(value, Table))
-        run_together(self.spark, (table.compact for table in stored))
+        run_together(self.spark, (table.compact for table in self.all_tables()))
+
+    def all_tables(self) -> list[Table]:
+        """Every table of the store, whether it exists or not."""
+        return [value for value in vars(self).values() if isinstance(value, Table)]
+
+    def _dated_table(self, name: str, time: str) -> Table:
+        return Table(self.spark, f"{self.location}/{name}", ["patient_id", time], dated_by=time)
 
     def _table(self, name: str, key: Sequence[str], newest_by: Sequence[str] = ()) -> Table:
         return Table(self.spark, f"{self.location}/{name}", key, newest_by)

@@ -1,9 +1,11 @@
 """Queries that build, repair, upgrade and check the stored monitoring tables."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardwatch.functions.grading import GRADED_VITALS
-from wardwatch.monitoring import repair, tables
+from wardwatch.monitoring import repair, retention, tables
 from wardwatch.monitoring.readings import READING_KEY, SOURCE_COLUMNS, enrich, newest_readings
 from wardwatch.monitoring.scoring import score, with_rule_status
 from wardwatch.monitoring.store import upsert_changes
@@ -15,6 +17,7 @@ from wardwatch.sources.messages import is_late
 
 # The readings table has recorded its source sensors since this time.
 SOURCES_RECORDED_SINCE = "TIMESTAMP '2025-01-01 00:00:00Z'"
+RETENTION_AS_OF = datetime(2026, 1, 1, tzinfo=UTC)
 
 BACKFILLED_COLUMNS = (
     *READING_KEY, "source_sensor_ids", *GRADED_VITALS, "steps", "fall_detected", "skin_temperature",
@@ -87,3 +90,10 @@ def validate_monitor_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     store = archive.new_store(spark)
     store.upsert_all(materialize(archive.scored(spark, data_dir)))
     return validate(store)
+
+
+def expire_stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the five tables, expires old readings and alerts, and reports what is kept."""
+    store = archive.new_store(spark)
+    store.upsert_all(materialize(archive.scored(spark, data_dir)))
+    return retention.expire(store, RETENTION_AS_OF)

@@ -9,15 +9,15 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, LongType, StructField, StructType
 
-from wardwatch.functions.times import ALL_TIME, Span
+from wardwatch.functions.times import ALL_TIME, Span, utc_date
 from wardwatch.operators.ranking import greatest_per_key
 from wardwatch.sources.files import Ledger
 
-# This many loads of equally many writes are merged into one, so a stream leaves few small files.
+# `tidy` merges this many loads of equally many writes into one.
 LOADS_PER_MERGE = 32
 
 _BOOKKEEPING = [StructField("_version", LongType()), StructField("_withdrawn", BooleanType())]
@@ -43,30 +43,37 @@ class Table:
 
     An upserted row replaces the stored one, unless the table has `newest_by` columns and the
     stored row is greater in those. Where each key belongs to a fixed time, a write can name the
-    `span` that its keys lie in; loads whose spans do not overlap are never compared. A table that
-    exists can be opened by its path alone.
+    `span` that its keys lie in; loads whose spans do not overlap are never compared. If the table
+    is `dated_by` a time in its key, each load is partitioned by that time's month in UTC. A table
+    that exists can be opened by its path alone.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), newest_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        newest_by: Sequence[str] = (),
+        dated_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self._manifests = Ledger(spark, f"{path}/_manifests")
-        stored = {} if key else self._manifests.latest() or {}
+        stored = {} if key and not dated_by else self._manifests.latest() or {}
         self.key = list(stored.get("key", key))
         self.newest_by = list(stored.get("newest_by", newest_by))
+        self.dated_by = stored.get("dated_by") if stored else dated_by
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
         return self._manifests.latest_number() > 0
 
     def read(self, span: Span = ALL_TIME) -> DataFrame:
-        """The present rows, without the loads that lie outside `span`."""
+        """The present rows, without the loads outside `span`; of a dated table, those within it."""
         version, schema, loads = self._manifest()
         if not version:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        rows = self._resolved([load for load in loads if load.span.overlaps(span)], schema)
+        rows = self._resolved([load for load in loads if load.span.overlaps(span)], schema, span)
         return rows.where("NOT _withdrawn").drop("_version", "_withdrawn")
 
     def replace(self, rows: DataFrame, span: Span = ALL_TIME) -> "Table":
@@ -75,15 +82,6 @@ class Table:
         load = _Load(self._write(_marked(rows, version)), span)
         return self._commit(version, rows.schema, [load])
 
-    def replace_from(self, time: str, rows: DataFrame, span: Span) -> "Table":
-        """Rewrite the table with `rows` in place of all rows whose `time` is not before `span`."""
-        if self.exists():
-            older = self.read().where(Span(until=span.since).holds(time))
-            rows = older.unionByName(rows, allowMissingColumns=True)
-        if self.newest_by:
-            rows = greatest_per_key(rows, self.key, self.newest_by)
-        return self.replace(rows, Span(until=span.until))
-
     def append(self, rows: DataFrame, span: Span = ALL_TIME) -> "Table":
         """Add rows whose keys are known to be new."""
         version, schema, loads = self._manifest(rows.schema)
@@ -114,6 +112,18 @@ class Table:
             self._commit(version, schema, [self._merged(loads, [], schema)])
         return self
 
+    def tidy(self) -> "Table":
+        """Merge the newest loads if there are many of one size, as an endless job leaves them."""
+        version, schema, loads = self._manifest()
+        earlier, last = loads[:-LOADS_PER_MERGE], loads[-LOADS_PER_MERGE:]
+        if len(last) == LOADS_PER_MERGE and last[0].writes == last[-1].writes:
+            self._commit(version, schema, [*earlier, self._merged(last, earlier, schema)]).tidy()
+        return self
+
+    def folders(self) -> list[str]:
+        """The load folders that are in use. Any other under the table's path may be purged."""
+        return [f"{self.path}/{load.folder}" for load in self._manifest().loads]
+
     def _can_share_keys(self, loads: list[_Load], span: Span) -> bool:
         return any(self.newest_by or load.span.overlaps(span) for load in loads)
 
@@ -123,27 +133,38 @@ class Table:
         revises = any(revisions) and self._can_share_keys(earlier, span)
         return _Load(self._write(self._resolved(loads, schema)), span, revises, sum(writes))
 
-    def _resolved(self, loads: list[_Load], schema: StructType) -> DataFrame:
-        rows = self._scan(loads, schema)
+    def _resolved(self, loads: list[_Load], schema: StructType, span: Span = ALL_TIME) -> DataFrame:
+        rows = self._scan(loads, schema, span)
         revisions = [load for load in loads if load.revises]
         if not revisions:
             return rows
         if self.newest_by:
             return greatest_per_key(rows, self.key, [*self.newest_by, "_version"])
-        last = self._scan(revisions, schema).groupBy(self.key).agg(F.max("_version").alias("no"))
+        revised = self._scan(revisions, schema, span)
+        last = revised.groupBy(self.key).agg(F.max("_version").alias("no"))
         same_key = " AND ".join(f"stored.{name} = last.{name}" for name in self.key)
         replaced = F.expr(f"{same_key} AND stored._version < last.no")
         return rows.alias("stored").join(last.alias("last"), replaced, "left_anti")
 
-    def _scan(self, loads: list[_Load], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(StructType(schema.fields + _BOOKKEEPING))
-        return reader.parquet(*(f"{self.path}/{load.folder}" for load in loads))
+    def _scan(self, loads: list[_Load], schema: StructType, span: Span) -> DataFrame:
+        folders = [f"{self.path}/{load.folder}" for load in loads]
+        schema = StructType(schema.fields + _BOOKKEEPING)
+        if not self.dated_by:
+            return self.spark.read.schema(schema).parquet(*folders)
+        reader = self.spark.read.schema(schema.add("_month", DateType()))
+        first, last = (_month(f"timestamp_micros({end})") for end in (span.since, span.until - 1))
+        wanted = F.col("_month").between(first, last) & span.holds(self.dated_by)
+        rows = reader.option("basePath", self.path).parquet(*folders)
+        return rows.where(wanted).drop("_load", "_month")
 
     def _write(self, rows: DataFrame) -> str:
-        folder = f"load-{uuid.uuid4().hex}"
+        folder, parts = f"load-{uuid.uuid4().hex}", []
+        if self.dated_by:
+            folder, parts = f"_load={folder}", ["_month"]
+            rows = rows.withColumn("_month", _month(self.dated_by)).hint("rebalance", "_month")
         # Files in key order let a look-up by key skip most row groups.
-        ordered = rows.sortWithinPartitions(self.key) if self.key else rows
-        ordered.write.parquet(f"{self.path}/{folder}")
+        ordered = rows.sortWithinPartitions(*parts, *self.key) if self.key else rows
+        ordered.write.parquet(f"{self.path}/{folder}", partitionBy=parts)
         return folder
 
     def _manifest(self, more_columns: Sequence[StructField] = ()) -> _Manifest:
@@ -155,14 +176,16 @@ class Table:
 
     def _commit(self, version: int, schema: StructType, loads: list[_Load]) -> "Table":
         """Write the manifest after `version`. Fails if another job has done so meanwhile."""
-        earlier, last = loads[:-LOADS_PER_MERGE], loads[-LOADS_PER_MERGE:]
-        if len(last) == LOADS_PER_MERGE and last[0].writes == last[-1].writes:
-            return self._commit(version, schema, [*earlier, self._merged(last, earlier, schema)])
-        layout = {"key": self.key, "newest_by": self.newest_by, "schema": schema.jsonValue()}
-        self._manifests.put(version + 1, {**layout, "loads": [load._asdict() for load in loads]})
+        layout = {"key": self.key, "newest_by": self.newest_by, "dated_by": self.dated_by}
+        content = {"schema": schema.jsonValue(), "loads": [load._asdict() for load in loads]}
+        self._manifests.put(version + 1, layout | content)
         return self
 
 
+def _month(time: str) -> Column:
+    return F.trunc(utc_date(time), "month")
+
+
 def _marked(rows: DataFrame, version: int, withdrawn: bool = False) -> DataFrame:
     return rows.selectExpr("*", f"{version}L AS _version", f"{withdrawn} AS _withdrawn")
 
