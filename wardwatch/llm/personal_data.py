@@ -96,9 +96,9 @@ def _spans(docs: DataFrame, settings: Bootstrap) -> DataFrame:
     discovered = mentions.where("kind IS NULL").join(trusted, "value", "left_semi")
     found = mentions.where("kind IS NOT NULL").unionByName(discovered).fillna(KINDS[-1], "kind")
     rank = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank")
-    ordered = F.sort_array(F.collect_set(F.struct("start", rank, "kind", "end")))
-    spans = F.transform(ordered, lambda span: span.dropFields("rank"))
-    return found.groupBy(ROW_KEY).agg(spans.alias("spans"))
+    span = F.struct("kind", "start", "end").alias("span")
+    ordered = F.sort_array(F.collect_set(F.struct("start", rank, span)))
+    return found.groupBy(ROW_KEY).agg(ordered["span"].alias("spans"))
 
 
 def _list_mentions(batches: Batches) -> Batches:
