@@ -88,15 +88,24 @@ def apply_quality_rules(
 
 
 def propose_cutoffs(labelled: DataFrame, limit: RiskLimit) -> dict[str, float]:
-    """For each signal that helps, the middle one of the cutoffs that best part bad from good."""
+    """Cutoffs that part bad from good, added one by one for as long as another one helps.
+
+    Of equally good cutoffs, the middle of the widest stretch of them is taken.
+    """
     steps = F.array(*(F.ceil(_signal(name) * _STEPS) for name in SIGNALS))
-    binned = labelled.select(F.posexplode(steps), "good").groupBy("pos", "col", "good").count()
-    gains = np.zeros((len(SIGNALS), _STEPS + 1))
-    for signal, step, good, count in binned.collect():
-        gains[signal, :step] += -limit.caution * count if good else count
-    best = {name: np.flatnonzero(row == row.max()) for name, row in zip(SIGNALS, gains)}
-    helpful = (name for name, row in zip(SIGNALS, gains) if row.max() > 0)
-    return {name: int(best[name][len(best[name]) // 2]) / _STEPS for name in helpful}
+    cutoffs = {}
+    for _ in SIGNALS:
+        binned = labelled.select(F.posexplode(steps), "good").groupBy("pos", "col", "good").count()
+        gains = np.zeros((len(SIGNALS), _STEPS + 1))
+        for signal, step, good, count in binned.collect():
+            gains[signal, :step] += -limit.caution * count if good else count
+        if gains.max() <= 0:
+            break
+        best = {name: np.flatnonzero(row == gains.max()) for name, row in zip(SIGNALS, gains)}
+        name = max(best, key=lambda signal: len(best[signal]))
+        cutoffs[name] = int(best[name][len(best[name]) // 2]) / _STEPS
+        labelled = labelled.where(_signal(name) <= cutoffs[name])
+    return cutoffs
 
 
 def certify_slacks(holdout: DataFrame, cutoffs: dict[str, float], limit: RiskLimit) -> DataFrame:
