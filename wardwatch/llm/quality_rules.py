@@ -73,7 +73,7 @@ def apply_quality_rules(
     labelled = stored(labelled, "labelled-counts")
 
     proposing = F.pmod("text_hash", F.lit(1000)) < 1000 * _PROPOSING_SHARE
-    cutoffs = propose_cutoffs(labelled.where(proposing), limit)
+    cutoffs = propose_cutoffs(labelled.where(proposing))
     slacks = certify_slacks(labelled.where(~proposing), cutoffs, limit)
     slacks, size = materialize_measured(slacks, total_bytes())
     failed = _failed_rules(cutoffs)
@@ -87,7 +87,7 @@ def apply_quality_rules(
     )
 
 
-def propose_cutoffs(labelled: DataFrame, limit: RiskLimit) -> dict[str, float]:
+def propose_cutoffs(labelled: DataFrame) -> dict[str, float]:
     """Cutoffs that part bad from good, added one by one for as long as another one helps.
 
     Of equally good cutoffs, the middle of the widest stretch of them is taken.
@@ -98,7 +98,7 @@ def propose_cutoffs(labelled: DataFrame, limit: RiskLimit) -> dict[str, float]:
         binned = labelled.select(F.posexplode(steps), "good").groupBy("pos", "col", "good").count()
         gains = np.zeros((len(SIGNALS), _STEPS + 1))
         for signal, step, good, count in binned.collect():
-            gains[signal, :step] += -limit.caution * count if good else count
+            gains[signal, :step] += -count if good else count
         if gains.max() <= 0:
             break
         best = {name: np.flatnonzero(row == gains.max()) for name, row in zip(SIGNALS, gains)}
