@@ -28,14 +28,21 @@ def plan_sequences(histogram: np.ndarray) -> Plan:
     weights = np.where(np.arange(len(histogram)) > PADDING_LENGTHS, 1, _PADDING_WEIGHT)
     weights[0] = 0
     repeats = fit_repeats(patterns, histogram, weights)
+    whole, halves = np.floor(repeats), np.rint(repeats % 1)
+    # Rounding to the nearest count can take pieces that a small remainder would need more.
+    plans = [_rounded_plan(patterns, histogram, steps) for steps in ([whole, halves], [whole])]
+    return min(plans, key=lambda plan: sum(count for _, count in plan))
 
+
+def _rounded_plan(patterns: np.ndarray, histogram: np.ndarray, steps: list[np.ndarray]) -> Plan:
+    """Make each step's repeats as far as the pieces last, and fit in those that remain."""
     plan, left = [], histogram.copy()
-    for rounded in (np.floor(repeats), np.rint(repeats % 1)):
-        for number in np.flatnonzero(rounded):
+    for repeats in steps:
+        for number in np.flatnonzero(repeats):
             lengths, uses = np.unique(patterns[number], return_counts=True)
-            real = (lengths > PADDING_LENGTHS) | (left[lengths] >= uses * rounded[number])
+            real = (lengths > PADDING_LENGTHS) | (left[lengths] >= uses * repeats[number])
             lengths, uses = lengths[real], uses[real]
-            count = int(min(rounded[number], *(left[lengths] // uses))) if real.any() else 0
+            count = int(min(repeats[number], *(left[lengths] // uses))) if real.any() else 0
             if count:
                 plan.append((tuple(np.repeat(lengths, uses).tolist()), count))
                 left[lengths] -= uses * count
