@@ -111,7 +111,8 @@ def _log_ratios(texts: DataFrame, settings: Resampling) -> np.ndarray:
 
 def _best_cut(holdout: DataFrame, caution: float) -> float:
     """The log weight below which dropping the held-out documents does the most good."""
-    table = holdout.select("log_weight", "good").dropna().toArrow()
+    per_label = holdout.groupBy("order_id", "good").agg(F.min("log_weight").alias("log_weight"))
+    table = per_label.dropna().toArrow()
     weights, kinds = np.unique(table["log_weight"].to_numpy(), return_inverse=True)
     good = table["good"].to_numpy()
     gains = np.cumsum(np.bincount(kinds, np.where(good, -caution, 1.0)))[:-1]
