@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardwatch.llm.steps import Batches, map_batches, stored_counting
+from wardwatch.llm.steps import Batches, map_batches, stored, stored_counting
 
 LINKS = "node long, root long"
 LINKS_PER_TASK = 500_000
@@ -35,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links are dealt out by their larger end, which spreads the leaves of a huge star.
     """
     links, count = stored_counting(links, "links")
-    while count:
+    while count > LINKS_PER_TASK:
         dealt = links.repartition(math.ceil(count / LINKS_PER_TASK), "node")
         stars = map_batches(dealt, _shrink, LINKS)
         stars = stars.groupBy("node").agg(F.collect_set("root").alias("roots"))
@@ -45,8 +45,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         skipped, count, moved = stored_counting(skipped, "links", F.col("above").isNotNull())
         links = skipped.select("node", F.coalesce("above", "root").alias("root"))
         if not torn and not moved:
-            break
-    return links
+            return links
+    # Links that are no more than one task's share need no further pass once they are shrunk.
+    return stored(map_batches(links.coalesce(1), _shrink, LINKS), "links")
 
 
 def _shrink(batches: Batches) -> Batches:
