@@ -111,8 +111,8 @@ def _confirm(roots: DataFrame, nodes: DataFrame, texts: DataFrame, likeness: Lik
     members = roots.select(F.col("root").alias("group"), both_ends).distinct()
     size = F.greatest("size", F.lit(WORDS_PER_BLOCK // TEXTS_PER_BLOCK)).alias("size")
     members = members.join(nodes, "node").select("group", "node", size, "first.*")
-    members = members.join(texts, ROW_KEY).select("group", "node", "size", "text")
-    members = stored(members.dropDuplicates(["node"]), "candidate-texts")
+    members = members.join(texts.dropDuplicates(ROW_KEY), ROW_KEY)
+    members = stored(members.select("group", "node", "size", "text"), "candidate-texts")
     items = members.select("node", F.col("text").alias("item"))
     return link_within_groups(members.drop("text"), items, likeness.confirmed, WORDS_PER_BLOCK)
 
