@@ -68,9 +68,11 @@ def test_a_second_run_continues_the_first(alerts, cap):
     assert sorted(sent) == sorted(by_hand.sent_keys(records(alerts), cap=cap or math.inf))
 
 
-@pytest.mark.parametrize("cap", [20, None])
-def test_a_second_run_fits_older_alerts_between_those_of_the_first(alerts, cap):
-    policy, is_prompt = Policy(hourly_cap=cap), F.expr("pmod(hash(patient_id, alert_time), 6) = 0")
+@pytest.mark.parametrize(("cap", "one_in"), [(20, 6), (None, 6), (5, 300)])
+def test_a_second_run_fits_older_alerts_in_between(alerts, monkeypatch, cap, one_in):
+    monkeypatch.setattr(throttle, "EVENTS_PER_TASK", 100)
+    policy = Policy(hourly_cap=cap)
+    is_prompt = F.expr(f"pmod(hash(patient_id, alert_time), {one_in}) = 0")
     first = materialize(after_throttle(alerts.where(is_prompt), policy))
     second = after_throttle(alerts, policy, first)
     sent = [(row["patient_id"], row["sent_at"]) for row in records(first.union(second))]

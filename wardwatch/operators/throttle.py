@@ -23,7 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardwatch.functions.times import DAY, DISTANT_PAST, HOUR, block_start
+from wardwatch.functions.times import DAY, DISTANT_FUTURE, DISTANT_PAST, HOUR, block_start
 from wardwatch.operators.cooldown import block_summary, clear_of
 from wardwatch.operators.joins import look_up, total_bytes
 from wardwatch.operators.sequences import runs
@@ -229,17 +229,22 @@ class Throttle:
         """Per slot: whether a counter that starts in it surely `fills` early, and its busy `block`.
 
         The block is null while an hour that may not have filled, or its cooldowns, can still run.
+        Nothing is sure shortly before an event that belongs to a known hour.
         """
         shifted = block_start(f"timestamp_micros(at - {self.wait + self._slot})", self._slot)
         ahead = sequence.groupBy(shifted.alias("slot")).agg(F.count_distinct(*self.keys).alias("n"))
         in_order = Window.partitionBy("stretch").orderBy("slot")
         period = block_start("timestamp_micros(slot)", SUMMARIZED_TOGETHER)
-        is_busy = F.expr(f"slot - last_calm > {self._slot + HOUR + self.wait}")
+        reach = self._slot + HOUR + self.wait
+        backwards = Window.partitionBy("stretch").orderBy(F.desc("slot"))
+        next_known = F.expr(f"min(IF(is_known, slot, {DISTANT_FUTURE}))").over(backwards)
+        fills = F.expr(f"coalesce(n, 0) >= {self.cap}") & (next_known - F.col("slot") > reach)
+        is_busy = F.expr(f"slot - last_calm > {reach}")
         return (
-            sequence.select("stretch", "slot")
-            .distinct()
+            sequence.groupBy("stretch", "slot")
+            .agg(F.expr(f"max(known_start) > {DISTANT_PAST} AS is_known"))
             .join(ahead, "slot", "left")
-            .withColumn("fills", F.expr(f"coalesce(n, 0) >= {self.cap}"))
+            .withColumn("fills", fills)
             .withColumn("last_calm", F.expr(f"max(IF(fills, {DISTANT_PAST}, slot))").over(in_order))
             .withColumn("block", F.when(is_busy, F.greatest(period, "last_calm")))
             .select("slot", "fills", "block")
