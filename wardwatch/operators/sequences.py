@@ -10,6 +10,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wardwatch.functions.times import DAY, block_start
+
 ID_RANGES_PER_CORE = 4
 
 
@@ -110,15 +112,23 @@ def runs(
 def with_earlier_max(
     rows: DataFrame, keys: Sequence[str], time: str, block: Column, value: str, name: str
 ) -> DataFrame:
-    """Add the greatest `value` among the key's rows with a strictly earlier `time`."""
+    """Add the greatest `value` among the key's rows with a strictly earlier `time`.
+
+    `block` is a start in microseconds. Maxima are carried from block to block within a day, and
+    from day to day, so no task sees more of a key than one day's blocks or one row per day.
+    """
+
+    def max_before(order: str, *within: str) -> Column:
+        earlier = Window.partitionBy(*keys, *within).orderBy(order)
+        return F.max(value).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+
     located = rows.withColumn("_block", block)
-    earlier_blocks = (
-        Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = (
-        located.groupBy(*keys, "_block")
-        .agg(F.max(value).alias(value))
-        .select(*keys, "_block", F.max(value).over(earlier_blocks).alias("_carried"))
+    blocks = located.groupBy(*keys, "_block").agg(F.max(value).alias(value))
+    blocks = blocks.withColumn("_day", block_start("timestamp_micros(_block)", DAY))
+    days = blocks.groupBy(*keys, "_day").agg(F.max(value).alias(value))
+    days = days.select(*keys, "_day", max_before("_day").alias("_carried"))
+    carried = blocks.join(days.hint("shuffle_hash"), [*keys, "_day"]).select(
+        *keys, "_block", F.greatest("_carried", max_before("_block", "_day")).alias("_carried")
     )
     earlier_rows = (
         Window.partitionBy(*keys, "_block")
