@@ -7,6 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 # The constants of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -115,12 +116,11 @@ class Texts:
         return np.diff(np.searchsorted(np.flatnonzero(marked), self.offsets))
 
     def cut(self, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
-        """The bytes from each start to its end. The stretches may overlap."""
+        """The bytes from each start to its end, for short stretches that may overlap."""
         sizes = ends - starts
-        bounds = offsets_of(sizes)
-        positions = np.repeat(starts - bounds[:-1], sizes)
-        positions += np.arange(len(positions))
-        return slices(self.data[positions], bounds)
+        width = sizes.max(initial=1)
+        rows = sliding_window_view(np.pad(self.data, (0, width)), width)[starts]
+        return slices(rows[np.arange(width) < sizes[:, None]], offsets_of(sizes))
 
     def words(self) -> Words:
         """The runs of bytes between ASCII white space."""

@@ -4,14 +4,17 @@ A suffix array of a whole corpus fits no task. Suffixes that share a long prefix
 anchor (see `fragments`), so the array is built in independent parts, one per bucket of anchors:
 
 1. Fingerprints of all anchors meet in their buckets. One that occurs once belongs to no repeat.
-2. The fragments around all other anchors meet there, and `bwt` sorts their suffixes. Each run of
-   suffixes with a long common prefix is one repeated string, which its earliest document keeps.
+2. The fragments around all other anchors meet there, and equal ones become one entry with their
+   smallest id. `bwt` sorts the suffixes of all entries that share an anchor. Each run of suffixes
+   with a long common prefix is one repeated string, which its earliest document keeps.
 3. The covered spans go back to their documents and are cut out.
 
 Fingerprints only route; matches are decided on bytes. Copies are combined before each shuffle, and
 an anchor that occurs in too many different surroundings is spread by its single windows.
 """
 
+from collections.abc import Callable, Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
@@ -34,10 +37,19 @@ CROWDED_SURROUNDINGS = 2**16
 MOST_CROWDED_ANCHORS = 2**20
 
 _CHUNK_BYTES = 4 * 2**20
-_BUNDLE = "bucket int, order_id array<long>, text_hash array<long>, fingerprint array<int>"
-_ANCHORS = f"{_BUNDLE}, position array<int>, surroundings array<int>, repeated array<boolean>"
-_MARKS = f"{ROW_KEY_SCHEMA}, found array<int>, crowded long"
-_FRAGMENTS = f"{_BUNDLE}, start array<int>, size array<int>, covered array<boolean>, content binary"
+# Records travel in bundles: a row per bucket with a packed column per field, which Spark moves far
+# faster than a row per record.
+_FIELD_TYPES = {
+    **dict.fromkeys((*ROW_KEY, "crowded"), np.int64),
+    **dict.fromkeys(("fingerprint", "surroundings", "start", "size"), np.int32),
+    **dict.fromkeys(("repeated", "covered"), np.bool_),
+    "content": np.uint8,
+}
+_ANCHORS = (*ROW_KEY, "start", "fingerprint", "surroundings", "repeated")
+_MARKS = (*ROW_KEY, "start", "crowded")
+_FRAGMENTS = (*ROW_KEY, "start", "size", "fingerprint", "covered", "content")
+_SPANS = (*ROW_KEY, "start", "size")
+_FINDINGS = f"{ROW_KEY_SCHEMA}, found binary, crowded long"
 _RESULT = (
     "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>,"
     " kept_bytes binary"
@@ -60,24 +72,24 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     buckets = tasks_for(texts, F.length("text"), TEXT_BYTES_PER_BUCKET)
     crowd = max(CROWDED_SURROUNDINGS, buckets * TEXT_BYTES_PER_BUCKET // MOST_CROWDED_ANCHORS)
 
-    anchors = map_batches(texts, _list_anchors, _ANCHORS, length, buckets)
-    anchors = anchors.repartitionById(buckets, "bucket")
-    marks = stored(map_batches(anchors, _mark_repeated, _MARKS, crowd), "repeated-anchors")
+    def send(rows: DataFrame, task: Callable, fields: Sequence[str], *settings) -> DataFrame:
+        schema = ", ".join(["bucket int", *(f"{name} binary" for name in fields)])
+        bundles = map_batches(rows, task, schema, buckets, *settings)
+        return bundles.repartitionById(buckets, "bucket")
+
+    # Sorted rows form the same chunks when a lost task runs again, and so send the same records.
+    anchors = send(texts.sortWithinPartitions(ROW_KEY), _list_anchors, _ANCHORS, length)
+    marks = send(anchors, _mark_repeated, _MARKS, crowd)
+    marks = stored(map_batches(marks, _by_document, _FINDINGS, ["start"]), "repeated-anchors")
     crowded = marks.select("crowded").dropna().toArrow()["crowded"].to_numpy()
 
-    settings = (length, buckets, spark.sparkContext.broadcast(crowded))
-    fragments = map_batches(_with_found(texts, marks), _list_fragments, _FRAGMENTS, *settings)
-    fragments = fragments.repartitionById(buckets, "bucket")
+    settings = length, spark.sparkContext.broadcast(crowded)
+    marked = texts.join(marks, ROW_KEY).sortWithinPartitions(ROW_KEY)
+    fragments = send(marked, _list_fragments, _FRAGMENTS, *settings)
     folder = files.qualified(spark, work_folder(spark, "suffix-arrays"))
-    schema = f"{ROW_KEY_SCHEMA}, found array<int>"
-    spans = map_batches(fragments, _find_spans, schema, length, folder)
-    return map_batches(_with_found(texts, stored(spans, "repeated-spans")), _cut_spans, _RESULT)
-
-
-def _with_found(texts: DataFrame, findings: DataFrame) -> DataFrame:
-    """Each text with the numbers that all buckets have `found` for it."""
-    gathered = findings.groupBy(ROW_KEY).agg(F.flatten(F.collect_set("found")).alias("found"))
-    return texts.join(gathered, ROW_KEY, "left")
+    spans = send(fragments, _find_spans, _SPANS, length, folder)
+    spans = stored(map_batches(spans, _by_document, _FINDINGS, ["start", "size"]), "repeated-spans")
+    return map_batches(texts.join(spans, ROW_KEY, "left"), _cut_spans, _RESULT)
 
 
 def _route(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,38 +101,67 @@ def _anchor_ids(bucket: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
     return (bucket.astype(np.int64) << 32) + fingerprints
 
 
-def _bundles(batch: pa.RecordBatch, owners: np.ndarray, bucket: np.ndarray, **fields) -> dict:
-    """Records in order of `bucket` as one row of arrays per bucket, which shuffles far faster."""
-    bounds = run_bounds(bucket)
-    fields = {name: batch[name].take(owners) for name in ROW_KEY} | fields
-    arrays = {name: lists(bounds, values) for name, values in fields.items()}
-    return {"bucket": bucket[bounds[:-1]], **arrays}
+def _document_hashes(ids: np.ndarray, text_hashes: np.ndarray) -> np.ndarray:
+    return mix((ids + text_hashes).view(np.uint64))
+
 
+def _bundled(bucket: np.ndarray, names: Sequence[str], *fields) -> pa.RecordBatch:
+    """One row per bucket. A field has a number, or a string of bytes, for each record."""
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
+    bounds = run_bounds(bucket[order])
 
-def _records(bundles: list[pa.RecordBatch], *names: str) -> list[np.ndarray]:
-    return [
-        pa.chunked_array(bundle[name].flatten() for bundle in bundles).to_numpy() for name in names
-    ]
+    def packed(field: np.ndarray | pa.Array, name: str) -> pa.BinaryArray:
+        if isinstance(field, np.ndarray):
+            return slices(field.astype(_FIELD_TYPES[name], copy=False)[order], bounds)
+        strings = Texts(field.take(order))
+        return slices(strings.data, strings.offsets[bounds])
 
+    columns = [bucket[order[bounds[:-1]]], *map(packed, fields, names)]
+    return pa.record_batch(columns, ["bucket", *names])
 
-def _per_document(ids: np.ndarray, text_hashes: np.ndarray, *numbers: np.ndarray) -> dict:
-    """One row per document, whose array `found` holds the `numbers` of each of its records."""
+
+def _unbundled(bundles: list[pa.RecordBatch], names: Sequence[str]) -> list[np.ndarray]:
+    def field(name: str) -> np.ndarray:
+        packed = pa.chunked_array([bundle[name] for bundle in bundles], pa.binary())
+        return Texts(packed.combine_chunks()).data.view(_FIELD_TYPES[name])
+
+    return list(map(field, names))
+
+
+def _by_document(batches: Batches, names: Sequence[str]) -> Batches:
+    """A row per document, in which `found` packs its records, and a row per crowded anchor."""
+    bundles = list(batches)
+    ids, text_hashes, *fields = _unbundled(bundles, [*ROW_KEY, *names])
     order = np.lexsort((text_hashes, ids))
-    ids, text_hashes = ids[order], text_hashes[order]
-    bounds = run_bounds(ids, text_hashes)
-    found = lists(bounds * len(numbers), np.column_stack(numbers)[order].astype(np.int32).ravel())
-    return {"order_id": ids[bounds[:-1]], "text_hash": text_hashes[bounds[:-1]], "found": found}
+    bounds = run_bounds(ids[order], text_hashes[order])
+    found = slices(np.column_stack(fields)[order].ravel(), bounds * len(names))
+    keys = ids[order[bounds[:-1]]], text_hashes[order[bounds[:-1]]]
+    columns = [*keys, found, pa.nulls(len(found), pa.int64())]
+    findings = pa.record_batch(columns, [*ROW_KEY, "found", "crowded"])
+    yield findings
+    marks = [bundle for bundle in bundles if "crowded" in bundle.schema.names]
+    (crowded,) = _unbundled(marks, ["crowded"])
+    yield pa.RecordBatch.from_pylist([{"crowded": anchor} for anchor in crowded], findings.schema)
+
 
+def _found(batch: pa.RecordBatch, texts: Texts, fields: int) -> list[np.ndarray]:
+    """The fields of the records in `found`, with their starts as positions in `texts.data`."""
+    packed = Texts(batch["found"].fill_null(b""))
+    starts, *others = packed.data.view(np.int32).reshape(-1, fields).T
+    counts = np.diff(packed.offsets) // (4 * fields)
+    return [starts + np.repeat(texts.offsets[:-1], counts), *others]
 
-def _found_positions(batch: pa.RecordBatch, texts: Texts) -> np.ndarray:
-    """The offsets in the column `found` as positions in `texts.data`."""
-    owners = np.repeat(np.arange(len(texts)), batch["found"].value_lengths().fill_null(0))
-    return texts.offsets[owners] + batch["found"].flatten().to_numpy()
 
+def _distinct_rows(batches: Batches, limit: int) -> Batches:
+    for batch in chunks(batches, limit):
+        keys = np.column_stack([batch[name].to_numpy() for name in ROW_KEY])
+        firsts = np.unique(keys, axis=0, return_index=True)[1]
+        yield batch if len(firsts) == len(batch) else batch.take(firsts)
 
-def _list_anchors(batches: Batches, length: int, buckets: int) -> Batches:
+
+def _list_anchors(batches: Batches, buckets: int, length: int) -> Batches:
     """Send each distinct anchor of a chunk to its bucket. Its copies need no answer from there."""
-    for batch in chunks(batches, _CHUNK_BYTES):
+    for batch in _distinct_rows(batches, _CHUNK_BYTES):
         texts = Texts(batch["text"])
         found = cut_fragments(texts, length)
         encoded = pa.array(found.hashes).dictionary_encode()
@@ -134,36 +175,28 @@ def _list_anchors(batches: Batches, length: int, buckets: int) -> Batches:
         surroundings = np.zeros(len(kinds), np.int32)
         surroundings[leading] = 1 + np.bincount(variants, minlength=len(encoded.dictionary))
 
-        ids, text_hashes = (batch[name].to_numpy().view(np.uint64) for name in ROW_KEY)
-        by_document = mix(ids + text_hashes)[found.owners]
-        bucket, fingerprints = _route(np.where(leading, found.hashes, by_document), buckets)
-        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-        positions = (found.anchors - texts.offsets[found.owners]).astype(np.int32)
-        bundles = _bundles(
-            batch,
-            found.owners[order],
-            bucket[order],
-            fingerprint=fingerprints[order],
-            position=positions[order],
-            surroundings=surroundings[order],
-            repeated=repeated[order],
-        )
-        yield pa.record_batch(bundles)
+        keys = [batch[name].to_numpy()[found.owners] for name in ROW_KEY]
+        hashes = np.where(leading, found.hashes, _document_hashes(*keys))
+        bucket, fingerprints = _route(hashes, buckets)
+        starts = found.anchors - texts.offsets[found.owners]
+        yield _bundled(bucket, _ANCHORS, *keys, starts, fingerprints, surroundings, repeated)
 
 
-def _mark_repeated(batches: Batches, crowd: int) -> Batches:
-    """The positions of a bucket's repeated anchors by document, then its crowded anchors."""
+def _mark_repeated(batches: Batches, buckets: int, crowd: int) -> Batches:
+    """Send a bucket's repeated anchors to their documents, and report its crowded ones."""
     if not (bundles := list(batches)):
         return
-    fingerprints, counts, repeated = _records(bundles, "fingerprint", "surroundings", "repeated")
+    *places, fingerprints, surroundings, repeated = _unbundled(bundles, _ANCHORS)
     distinct, kinds, copies = np.unique(fingerprints, return_inverse=True, return_counts=True)
     repeated = repeated | (copies[kinds] > 1)
-    marks = _per_document(*(field[repeated] for field in _records(bundles, *ROW_KEY, "position")))
-    marks = pa.record_batch({**marks, "crowded": pa.nulls(len(marks["found"]), pa.int64())})
-    yield marks
-    bucket = bundles[0]["bucket"].to_numpy()[:1]
-    crowded = _anchor_ids(bucket, distinct[np.bincount(kinds, counts) > crowd])
-    yield pa.RecordBatch.from_pylist([{"crowded": anchor} for anchor in crowded], marks.schema)
+    *keys, starts = (field[repeated] for field in places)
+    bucket, _ = _route(_document_hashes(*keys), buckets)
+    yield _bundled(bucket, _MARKS, *keys, starts, pa.repeat(b"", len(starts)))
+
+    own = bundles[0]["bucket"].to_numpy()[:1]
+    crowded = _anchor_ids(own, distinct[np.bincount(kinds, surroundings) > crowd])
+    report = dict.fromkeys(_MARKS, [b""]) | {"crowded": [crowded.tobytes()]}
+    yield pa.record_batch({"bucket": own, **report})
 
 
 def _earliest(content: pa.Array, ids: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -183,61 +216,48 @@ def _merged(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndar
     return owners[bounds[:-1]], starts[bounds[:-1]], ends[bounds[1:] - 1]
 
 
-def _list_fragments(batches: Batches, length: int, buckets: int, crowded: Broadcast) -> Batches:
+def _list_fragments(batches: Batches, buckets: int, length: int, crowded: Broadcast) -> Batches:
     """Send the marked fragments to their buckets; later copies within a chunk go as bare spans."""
-    for batch in chunks(batches):
+    for batch in _distinct_rows(batches, _CHUNK_BYTES // 4):
         texts = Texts(batch["text"])
         marked = np.zeros(len(texts.data), bool)
-        marked[_found_positions(batch, texts)] = True
+        marked[_found(batch, texts, fields=1)[0]] = True
         found = cut_fragments(texts, length)
         found = found.take(marked[found.anchors])
         split = np.isin(_anchor_ids(*_route(found.hashes, buckets)), crowded.value)
         found = split_into_windows(texts, found, split, length)
 
-        ids = batch["order_id"].to_numpy()
-        distinct, kinds, first_ids = _earliest(
-            texts.cut(found.starts, found.ends), ids[found.owners]
-        )
-        later = ids[found.owners] > first_ids[kinds]
-        settled = _merged(texts, found.starts[later], found.ends[later])
-        found, kinds = found.take(~later), kinds[~later]
-        owners, starts, ends = map(np.concatenate, zip(found[:3], settled))
-        by_document = mix((ids + batch["text_hash"].to_numpy()).view(np.uint64))
-        bucket, fingerprints = _route(np.append(found.hashes, by_document[settled[0]]), buckets)
-
-        order = np.argsort(bucket, kind="stable")
-        covered, sizes = order >= len(kinds), (ends - starts)[order].astype(np.int32)
-        bundles = _bundles(
-            batch,
-            owners[order],
-            bucket[order],
-            fingerprint=fingerprints[order],
-            start=(starts - texts.offsets[owners])[order].astype(np.int32),
-            size=sizes,
-            covered=covered,
-        )
-        content = Texts(distinct.take(kinds[order[~covered]])).data
-        bounds = offsets_of(sizes * ~covered)[run_bounds(bucket[order])]
-        yield pa.record_batch({**bundles, "content": slices(content, bounds)})
-
-
-def _find_spans(batches: Batches, length: int, folder_uri: str) -> Batches:
-    """The start and end of each span that a bucket's fragments lose, by document."""
-    if not (bundles := list(batches)):
-        return
-    ids, text_hashes, fingerprints, starts, sizes, covered = _records(
-        bundles, *ROW_KEY, "fingerprint", "start", "size", "covered"
-    )
+        ids = batch["order_id"].to_numpy()[found.owners]
+        distinct, kinds, first_ids = _earliest(texts.cut(found.starts, found.ends), ids)
+        later = ids > first_ids[kinds]
+        sent, settled = found.take(~later), _merged(texts, found.starts[later], found.ends[later])
+        owners, starts, ends = map(np.concatenate, zip(sent, settled))
+        covered = np.arange(len(owners)) >= len(sent.owners)
+        content = pa.concat_arrays([distinct.take(kinds[~later]), pa.repeat(b"", covered.sum())])
+
+        keys = [batch[name].to_numpy()[owners] for name in ROW_KEY]
+        hashes = np.append(sent.hashes, _document_hashes(*keys)[covered])
+        bucket, fingerprints = _route(hashes, buckets)
+        stretches = starts - texts.offsets[owners], ends - starts
+        yield _bundled(bucket, _FRAGMENTS, *keys, *stretches, fingerprints, covered, content)
+
+
+def _find_spans(batches: Batches, buckets: int, length: int, folder_uri: str) -> Batches:
+    """Send the span that each of a bucket's fragments loses to its document."""
+    records = _unbundled(list(batches), _FRAGMENTS)
+    ids, text_hashes, starts, sizes, fingerprints, covered, content = records
     sent = np.flatnonzero(~covered)
-    content = np.concatenate([Texts(bundle["content"]).data for bundle in bundles])
     distinct, kinds, first_ids = _earliest(slices(content, offsets_of(sizes[sent])), ids[sent])
 
-    parts = np.empty(len(distinct), np.int32)
-    parts[kinds] = fingerprints[sent] % (len(distinct) // FRAGMENTS_PER_ARRAY + 1)
-    lost = np.empty((2, len(distinct)), np.int32)
+    anchors = np.empty(len(distinct), np.int32)
+    anchors[kinds] = fingerprints[sent]
+    _, anchors, sharers = np.unique(anchors, return_inverse=True, return_counts=True)
+    compared = np.flatnonzero(sharers[anchors] > 1)
+    parts = anchors[compared] % (len(compared) // FRAGMENTS_PER_ARRAY + 1)
+    lost = np.zeros((2, len(distinct)), np.int32)
     folder = task_folder(folder_uri)
     for part in np.unique(parts):
-        chosen = np.flatnonzero(parts == part)
+        chosen = compared[parts == part]
         strings = Texts(distinct.take(chosen))
         lost[:, chosen] = _lost_stretches(strings, first_ids[chosen], length, folder)
 
@@ -245,8 +265,9 @@ def _find_spans(batches: Batches, length: int, folder_uri: str) -> Batches:
     begins, ends = np.zeros_like(sizes), sizes.copy()
     earliest = ids[sent] == first_ids[kinds]
     begins[sent[earliest]], ends[sent[earliest]] = lost[:, kinds[earliest]]
-    fields = (ids, text_hashes, starts + begins, starts + ends)
-    yield pa.record_batch(_per_document(*(field[begins < ends] for field in fields)))
+    spans = [field[begins < ends] for field in (ids, text_hashes, starts + begins, ends - begins)]
+    bucket, _ = _route(_document_hashes(*spans[:2]), buckets)
+    yield _bundled(bucket, _SPANS, *spans)
 
 
 def _lost_stretches(
@@ -273,7 +294,8 @@ def _lost_stretches(
 def _cut_spans(batches: Batches) -> Batches:
     for batch in chunks(batches, _CHUNK_BYTES):
         texts = Texts(batch["text"])
-        owners, starts, ends = _merged(texts, *_found_positions(batch, texts).reshape(-1, 2).T)
+        starts, sizes = _found(batch, texts, fields=2)
+        owners, starts, ends = _merged(texts, starts, starts + sizes)
         edges = np.concatenate(([0], np.column_stack((starts, ends)).ravel(), [len(texts.data)]))
         kept = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
         bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
