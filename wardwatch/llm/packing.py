@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardwatch.llm import bpe
-from wardwatch.llm.arrays import Texts, chunks, expand, offsets_of, slices
+from wardwatch.llm.arrays import chunks, expand, offsets_of, slices
 from wardwatch.llm.corpus import doc_id, valid_text
 from wardwatch.llm.packing_plan import Plan, plan_sequences
 from wardwatch.llm.steps import Batches, map_batches, shuffle_width, stored
