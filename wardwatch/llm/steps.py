@@ -104,14 +104,16 @@ def join_groups(
 
     The largest groups are salted: their rows are spread over tasks by the hash of `spread_by`.
     """
-    salts = F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(4 * shuffle_width(rows)))
-    largest = groups.where(F.col(size) > ROWS_PER_SALT).orderBy(F.desc(size), *keys)
-    largest = F.broadcast(largest.limit(SALTED_GROUPS).select(*keys, salts.alias("_salts")))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(largest, list(keys), "left").withColumn("_salt", salt).drop("_salts")
-
-    count = F.coalesce("_salts", F.lit(1))
-    spread = salted(rows, F.pmod(F.xxhash64(*spread_by), count))
-    repeated = salted(groups, F.explode(F.sequence(F.lit(0), count - 1)))
+    group = f"xxhash64({', '.join(keys)})"
+    large = groups.where(F.col(size) > ROWS_PER_SALT).selectExpr(size, group)
+    most = 4 * shuffle_width(rows)
+    salts = {
+        f"{hashed}L": min(math.ceil(count / ROWS_PER_SALT), most)
+        for count, hashed in large.orderBy(F.desc(size)).take(SALTED_GROUPS)
+    } or {"0L": 1}
+    table = ", ".join(f"{hashed}, {count}L" for hashed, count in salts.items())
+    count = F.expr(f"IF({group} IN ({', '.join(salts)}), map({table})[{group}], 1L)")
+    spread = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), count))
+    repeated = groups.withColumn("_salt", F.sequence(F.lit(0), count - 1))
+    repeated = repeated.withColumn("_salt", F.explode("_salt"))
     return spread.join(repeated, [*keys, "_salt"]).drop("_salt")
