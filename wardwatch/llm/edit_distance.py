@@ -11,6 +11,21 @@ MAX_EDITS = 30
 _COLUMNS_PER_CHECK = 32
 
 
+def widened(text: Column | str) -> Column:
+    """Text as UTF-32 bytes, in which any character can be reached in constant time."""
+    return F.encode(text, "UTF-32")
+
+
+def wide_length(wide: Column) -> Column:
+    """The number of characters of `widened` text."""
+    return F.shiftright(F.length(wide), 2)
+
+
+def wide_part(wide: Column, start: Column, count: Column | int) -> Column:
+    """`count` characters of `widened` text, from `start` counted from 0."""
+    return F.substring(wide, 4 * start + 1, 4 * count)
+
+
 def letter_parities(text: Column) -> Column:
     """64 bits that say which characters occur an odd number of times. An edit flips at most two."""
 
@@ -31,13 +46,11 @@ def within_edits(left: Column, right: Column, edits: int) -> Column:
         raise ValueError(f"The band holds 0 to {MAX_EDITS} edits.")
 
     def compare(pair: Column) -> Column:
-        gap = _length(pair["rows"]) - _length(pair["columns"])
+        gap = wide_length(pair["rows"]) - wide_length(pair["columns"])
         distance = _let(_common_prefix(pair), lambda start: _distance(pair, gap, start, edits))
         return (F.abs(gap) <= edits) & (distance <= edits)
 
-    # In UTF-32, any character can be reached in constant time.
-    rows, columns = F.encode(left, "UTF-32"), F.encode(right, "UTF-32")
-    return _let(F.struct(rows.alias("rows"), columns.alias("columns")), compare)
+    return _let(F.struct(widened(left).alias("rows"), widened(right).alias("columns")), compare)
 
 
 def _long(value: int) -> Column:
@@ -49,20 +62,12 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _length(wide: Column) -> Column:
-    return F.shiftright(F.length(wide), 2)
-
-
-def _part(wide: Column, start: Column, count: Column | int) -> Column:
-    return F.substring(wide, 4 * start + 1, 4 * count)
-
-
 def _common_prefix(pair: Column) -> Column:
     rows, columns = pair["rows"], pair["columns"]
-    shorter = F.least(_length(rows), _length(columns))
+    shorter = F.least(wide_length(rows), wide_length(columns))
 
     def extend(known: Column, stride: Column) -> Column:
-        same = _part(rows, known, stride) == _part(columns, known, stride)
+        same = wide_part(rows, known, stride) == wide_part(columns, known, stride)
         return F.when((known + stride <= shorter) & same, known + stride).otherwise(known)
 
     powers = F.sequence(F.log2(shorter + 1).cast("int"), F.lit(0))
@@ -82,7 +87,7 @@ def _distance(pair: Column, gap: Column, start: Column, edits: int) -> Column:
 
     def matches(column: Column) -> Column:
         def bit(shift: int) -> Column:
-            same = _part(rows, column + shift, 1) == _part(columns, column, 1)
+            same = wide_part(rows, column + shift, 1) == wide_part(columns, column, 1)
             return F.when((column + shift >= start) & same, 2 ** (edits + shift)).otherwise(0)
 
         return reduce(Column.bitwiseOR, map(bit, range(-edits, edits + 1)), _long(0))
@@ -105,10 +110,10 @@ def _distance(pair: Column, gap: Column, start: Column, edits: int) -> Column:
         return F.when(state["distance"] <= edits, advanced).otherwise(state)
 
     def next_block(state: Column, first: Column) -> Column:
-        last = F.least(first + _COLUMNS_PER_CHECK, _length(columns)) - 1
+        last = F.least(first + _COLUMNS_PER_CHECK, wide_length(columns)) - 1
         advanced = F.aggregate(F.sequence(first, last), state, next_column)
         return F.when((state["distance"] <= edits) & (first <= last), advanced).otherwise(state)
 
-    firsts = F.sequence(start, _length(columns), F.lit(_COLUMNS_PER_CHECK))
+    firsts = F.sequence(start, wide_length(columns), F.lit(_COLUMNS_PER_CHECK))
     initial = _state(band.bitwiseXOR(above), above, F.abs(gap))
     return F.aggregate(firsts, initial, next_block)["distance"]

@@ -10,12 +10,21 @@ joins ask whether an earlier line exists, so they stop at the first one and neve
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardwatch.functions.values import once
 from wardwatch.llm.corpus import ROW_KEY, rewritten, row_key, whole_text
-from wardwatch.llm.edit_distance import letter_parities, within_edits
+from wardwatch.llm.edit_distance import (
+    letter_parities,
+    wide_length,
+    wide_part,
+    widened,
+    within_edits,
+)
 from wardwatch.llm.steps import join_groups, stored
 
 LINES_PER_BLOCK = 128
@@ -36,7 +45,7 @@ class LineMatch:
             raise ValueError("Lines this short cannot be cut into enough segments.")
 
     def segment_keys(self) -> Column:
-        """Hashes of the substrings that `line` probes. The first `edits + 1` are its segments."""
+        """Hashes of the substrings that `wide` probes. The first `edits + 1` are its segments."""
         own, lower, upper = (
             F.expr(f"int((length + {step}) div {self.min_length})")
             for step in (0, -self.edits, self.edits)
@@ -51,7 +60,7 @@ class LineMatch:
         def key(segment: int, shift: int) -> Column:
             from_end = F.col("length") - (self.edits + 1 - segment) * size
             start = segment * size if 2 * segment <= self.edits else from_end
-            part = F.substring("line", start + shift + 1, size)
+            part = wide_part(F.col("wide"), start + shift, size)
             return F.xxhash64(length_class, F.lit(segment), part)
 
         # Some unharmed segment has no more edits on either side than it has segments there.
@@ -108,12 +117,19 @@ def _stripped(docs: DataFrame, match: LineMatch) -> DataFrame:
     )
 
 
+def _trimmed(line: Column) -> Column:
+    """Trimming goes over the whole line, so it is done only where there is something to trim."""
+    padded = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in _BLANKS))
+    return F.when(padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
+
+
 def _lines(split: DataFrame) -> DataFrame:
     """The lines (`pos`, `col`) that are not blank, with their place, length and fingerprint."""
-    line = F.btrim("col", F.lit(_BLANKS)).alias("line")
+    line = _trimmed(F.col("col")).alias("line")
     lines = split.select(F.struct(*ROW_KEY, "pos").alias("place"), line).where("line != ''")
     hashes = {name: F.xxhash64(F.lit(name), "line") for name in _FINGERPRINT}
-    return lines.withColumns({**hashes, "length": F.length("line")})
+    lines = lines.withColumns({**hashes, "wide": widened("line")})
+    return lines.withColumn("length", wide_length(F.col("wide")))
 
 
 def _entries(lines: DataFrame, match: LineMatch) -> DataFrame:
@@ -132,10 +148,10 @@ def _suspects(distinct: DataFrame, texts: DataFrame, match: LineMatch) -> DataFr
     wanted = wanted.select("place.*", "entries").groupBy(ROW_KEY)
     wanted = wanted.agg(F.collect_list(F.struct("pos", "entries")).alias("wanted"))
 
-    fetched = texts.join(wanted, ROW_KEY).withColumn("lines", F.split("text", "\n"))
+    fetched = texts.join(wanted, ROW_KEY).withColumn("lines", once(F.split("text", "\n")))
     picks = "transform(wanted, one -> struct(one.pos, one.entries, lines[one.pos] AS col))"
     fetched = fetched.select(*ROW_KEY, F.inline(F.expr(picks)))
-    line = F.btrim("col", F.lit(_BLANKS))
+    line = _trimmed(F.col("col"))
     fetched = fetched.dropDuplicates([*ROW_KEY, "pos"]).select(
         F.struct(*ROW_KEY, "pos").alias("place"),
         line.alias("line"),
