@@ -19,6 +19,14 @@ def test_unseen_junk_goes_and_unseen_clean_documents_stay(spark, study_dir):
     assert statistics.mean(row.kept for row in unseen if not row.quality) <= 0.15
 
 
+def test_a_long_text_cannot_hide_words_that_the_target_never_uses(spark):
+    # Every fifth text ends in a made-up insult, and the last fifty have no label.
+    texts = (prose(n, 100 if n < 550 else 5000) + " zork" * 2 * (n % 5 == 0) for n in range(600))
+    known = labels(spark, [(n, 1, int(n % 5 == 0)) for n in range(550)])
+    unseen = importance_sample(corpus(spark, enumerate(texts)), known).where("doc_id >= 550")
+    assert {row.doc_id for row in unseen.collect() if not row.kept} == set(range(550, 600, 5))
+
+
 def test_the_sample_is_the_k_largest_weights_plus_gumbel_noise(spark):
     docs = corpus(spark, [(n, prose(n, 30)) for n in range(3000)])
     known = labels(spark, [(n, 1, 0) for n in range(500)])

@@ -4,6 +4,10 @@ Two bag-of-n-gram models over hashed words and word pairs are counted, one on th
 and one on the whole corpus (Xie et al., 2023). A document's weight is the ratio of its likelihoods.
 The k largest log weights, each perturbed by Gumbel noise, are a sample without replacement in
 proportion to the weights.
+
+The ratio is that of an average passage, so that length alone neither helps nor harms. Words that
+are common in the corpus but all but impossible in the target, such as abuse, are foreign. Their
+part of the ratio is not averaged, so a long text cannot hide them.
 """
 
 from dataclasses import dataclass
@@ -29,6 +33,8 @@ from wardwatch.operators.quantiles import column_quantiles
 
 _BUCKETS_PER_ROW = 1024
 _HELD_OUT_SHARE = 0.25
+# A bucket is foreign if the target has at most this share of its expected count, less a margin.
+_FOREIGN_SHARE, _FOREIGN_MARGIN = 0.15, 8
 
 
 @dataclass(frozen=True)
@@ -37,23 +43,25 @@ class Resampling:
 
     `keep` is the k of the sample. If it is None, k is the number of documents above the weight that
     best parts held-out good from bad ones, where losing a good one counts as `caution` mistakes.
-    At most `max_labels` labelled ids are used, picked by hash; they are broadcast. A weight is that
-    of an average passage of `passage_features` n-grams, so length alone neither helps nor harms.
+    At most `max_labels` labelled ids are used, picked by hash; they are broadcast. A passage has
+    `passage_features` n-grams. Each foreign word lowers the log weight by `foreign_penalty`, beyond
+    as many of them as held-out good documents may have.
     """
 
     keep: int | None = None
     caution: float = 10.0
     max_labels: int = 500_000
     bucket_bits: int = 20
-    pseudo_count: float = 8.0
+    pseudo_count: float = 16.0
     passage_features: int = 512
+    foreign_penalty: float = 100.0
     seed: int = 0
 
 
 def importance_sample(
     docs: DataFrame, labels: DataFrame, settings: Resampling = Resampling()
 ) -> DataFrame:
-    """A row per input row: `doc_id`, `log_weight`, `sampling_key` and whether it is `kept`.
+    """A row per input row: `doc_id`, `n_foreign`, `log_weight`, `sampling_key` and `kept`.
 
     A document is good if `labels` gives it `quality` 1 and does not mark it `toxic`; a null quality
     is no label. A null or blank text has null weights and is never kept. Repeated rows share a key
@@ -75,27 +83,35 @@ def _sample(docs: DataFrame, labels: DataFrame, settings: Resampling) -> DataFra
     known = verdicts(labels, good).orderBy(F.xxhash64("order_id")).limit(settings.max_labels)
     known = F.broadcast(stored(known, "label-sample"))
     texts = docs.select(*row_key(), doc_id(), whole_text())
-    held_out = F.pmod("text_hash", F.lit(1000)) < 1000 * _HELD_OUT_SHARE
+    # Holding out all copies of a common good text would make it look foreign to the target.
+    held_out = F.pmod(F.hash("order_id"), F.lit(1000)) < 1000 * _HELD_OUT_SHARE
 
     target = F.coalesce(F.col("good") & ~held_out, F.lit(False)).alias("target")
-    ratios = _log_ratios(texts.join(known, "order_id", "left").select("text", target), settings)
-    shared = docs.sparkSession.sparkContext.broadcast(ratios)
-    schema = f"{ROW_KEY_SCHEMA}, doc_id long, log_weight double"
-    draw = (F.shiftrightunsigned(F.xxhash64(*ROW_KEY, F.lit(settings.seed)), 12) + 0.5) / 2.0**52
+    models = _fit_models(texts.join(known, "order_id", "left").select("text", target), settings)
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+    schema = f"{ROW_KEY_SCHEMA}, doc_id long, n_foreign long, log_weight double"
     weighed = map_batches(texts, _weigh, schema, shared, settings)
-    weighed = weighed.withColumn("sampling_key", F.col("log_weight") - F.log(-F.log(draw)))
     weighed, _, count = stored_counting(weighed, "weights", F.col("log_weight").isNotNull())
 
+    def best_cut(merit: Column) -> float:
+        holdout = weighed.where(held_out & F.col("log_weight").isNotNull()).join(known, "order_id")
+        return _best_cut(holdout, merit, settings.caution)
+
+    tolerated = float(np.floor(-best_cut(-F.col("n_foreign"))))
+    excess = F.greatest(F.col("n_foreign") - tolerated, F.lit(0.0))
+    log_weight = F.col("log_weight") - settings.foreign_penalty * excess
     keep = settings.keep
     if keep is None:
-        cut = _best_cut(weighed.where(held_out).join(known, "order_id"), settings.caution)
-        keep = weighed.where(F.col("log_weight") >= cut).count()
-    kept = F.coalesce(_among_largest(weighed, keep, count), F.lit(False))
-    return weighed.withColumn("kept", kept)
+        keep = weighed.where(log_weight >= best_cut(log_weight)).count()
 
+    draw = (F.shiftrightunsigned(F.xxhash64(*ROW_KEY, F.lit(settings.seed)), 12) + 0.5) / 2.0**52
+    keys = {"log_weight": log_weight, "sampling_key": log_weight - F.log(-F.log(draw))}
+    drawn = weighed.withColumns(keys)
+    return drawn.withColumn("kept", F.coalesce(_among_largest(drawn, keep, count), F.lit(False)))
 
-def _log_ratios(texts: DataFrame, settings: Resampling) -> np.ndarray:
-    """Per bucket, the log of its chance in the `target` texts over its chance in all texts."""
+
+def _fit_models(texts: DataFrame, settings: Resampling) -> tuple[np.ndarray, np.ndarray]:
+    """Per bucket: the log ratio of its chances in `target` and all texts, and if it is foreign."""
     schema = "first long, counts binary"
     partial = map_batches(texts, _count_features, schema, settings.bucket_bits)
     counts = np.zeros(2 << settings.bucket_bits, np.int64)
@@ -106,19 +122,24 @@ def _log_ratios(texts: DataFrame, settings: Resampling) -> np.ndarray:
     # Scaling the corpus down to the target's size smooths both models equally.
     expected = (others + target) * (target.sum() / max(counts.sum(), 1))
     ratios = (target + settings.pseudo_count) / (expected + settings.pseudo_count)
-    return np.log(ratios).astype(np.float32)
+    foreign = target < _FOREIGN_SHARE * (expected - _FOREIGN_MARGIN)
+    return np.log(ratios).astype(np.float32), foreign
 
 
-def _best_cut(holdout: DataFrame, caution: float) -> float:
-    """The log weight below which dropping the held-out documents does the most good."""
-    per_label = holdout.groupBy("order_id", "good").agg(F.min("log_weight").alias("log_weight"))
-    table = per_label.dropna().toArrow()
-    weights, kinds = np.unique(table["log_weight"].to_numpy(), return_inverse=True)
+def _best_cut(holdout: DataFrame, merit: Column, caution: float) -> float:
+    """The `merit` below which dropping held-out texts does the most good. Copies count once."""
+    per_label = holdout.groupBy("order_id", "good").agg(
+        F.min(merit).alias("merit"), F.min("text_hash").alias("text")
+    )
+    table = per_label.dropna().toArrow().group_by(["text", "merit", "good"]).aggregate([])
+    merits, kinds = np.unique(table["merit"].to_numpy(), return_inverse=True)
     good = table["good"].to_numpy()
     gains = np.cumsum(np.bincount(kinds, np.where(good, -caution, 1.0)))[:-1]
     if not good.any() or gains.max(initial=0) <= 0:
         return -np.inf
-    return float(weights[gains.argmax() :][:2].mean())
+    # The gap between the two sides is shared out in proportion to their spreads.
+    below, above = np.split(merits, [gains.argmax() + 1])
+    return float(np.average([below[-1], above[0]], weights=[above.std() + 1, below.std() + 1]))
 
 
 def _among_largest(weighed: DataFrame, keep: int, count: int) -> Column:
@@ -130,19 +151,23 @@ def _among_largest(weighed: DataFrame, keep: int, count: int) -> Column:
     return key >= column_quantiles(weighed, ["sampling_key"], between)["sampling_key"]
 
 
-def _features(texts: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of every word and word pair, and the number of its text."""
+def _features(texts: pa.Array, bucket_bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Buckets with the numbers of their texts: of words, of word pairs, and of words again.
+
+    A word has two buckets so that it is not taken for a foreign one that it shares one with.
+    """
     words = Texts(texts).words()
     pairs, firsts = words.grams(2)
-    buckets = np.append(words.hashes, mix(pairs)) >> (64 - bucket_bits)
-    return buckets.view(np.int64), np.append(words.owners, words.owners[firsts])
+    hashes = words.hashes, mix(pairs), mix(words.hashes)
+    buckets = ((kind >> (64 - bucket_bits)).view(np.int64) for kind in hashes)
+    return list(zip(buckets, (words.owners, words.owners[firsts], words.owners)))
 
 
 def _count_features(batches: Batches, bucket_bits: int) -> Batches:
     counts = np.zeros(2 << bucket_bits, np.int64)
     for batch in chunks(batches):
-        buckets, owners = _features(batch["text"], bucket_bits)
-        np.add.at(counts, 2 * buckets + np.asarray(batch["target"])[owners], 1)
+        for buckets, owners in _features(batch["text"], bucket_bits):
+            np.add.at(counts, 2 * buckets + np.asarray(batch["target"])[owners], 1)
     if counts.any():
         bounds = np.append(np.arange(0, len(counts), 2 * _BUCKETS_PER_ROW), len(counts))
         yield pa.record_batch({"first": bounds[:-1], "counts": slices(counts, bounds)})
@@ -158,10 +183,15 @@ def _add_counts(batches: Batches) -> Batches:
         yield pa.record_batch({"first": list(sums), "counts": packed})
 
 
-def _weigh(batches: Batches, ratios: Broadcast, settings: Resampling) -> Batches:
+def _weigh(batches: Batches, models: Broadcast, settings: Resampling) -> Batches:
+    log_ratios, foreign = models.value
     for batch in chunks(batches):
-        buckets, owners = _features(batch["text"], settings.bucket_bits)
+        words, pairs, (second_buckets, _) = _features(batch["text"], settings.bucket_bits)
+        buckets, owners = map(np.concatenate, zip(words, pairs))
         counts = np.bincount(owners, minlength=len(batch))
-        means = np.bincount(owners, ratios.value[buckets], len(batch)) / np.maximum(counts, 1)
+        means = np.bincount(owners, log_ratios[buckets], len(batch)) / np.maximum(counts, 1)
         weights = pa.array(settings.passage_features * means, mask=counts == 0)
+        buckets, owners = words
+        strangers = owners[foreign[buckets] & foreign[second_buckets]]
+        batch = batch.append_column("n_foreign", np.bincount(strangers, minlength=len(batch)))
         yield batch.drop_columns("text").append_column("log_weight", weights)
