@@ -9,6 +9,7 @@ import pytest
 from tests import by_hand
 from tests.support import assert_same_rows, by_sql, frame, read_input, records, write_inputs
 from wardwatch.datasets import audit, imports
+from wardwatch.datasets.csv_tables import SPOT_CHECK_HEADERS
 from wardwatch.plans import datasets
 from wardwatch.sources.inputs import read_table
 
@@ -104,7 +105,7 @@ def named_columns(dataset: str, columns: list[tuple]) -> dict[str, list]:
     if dataset != "spot_checks":
         names = ((re.sub("[^a-z0-9]+", "_", h.lower()).strip("_"), h) for h, *_ in columns)
     else:
-        names = ((name, h) for name, known in imports.SPOT_CHECK_HEADERS.items() for h in known)
+        names = ((name, h) for name, known in SPOT_CHECK_HEADERS.items() for h in known)
     return {name: leftmost[header] for name, header in reversed([*names]) if header in leftmost}
 
 

@@ -59,10 +59,9 @@ class Table:
         self.spark = spark
         self.path = path
         self._manifests = Ledger(spark, f"{path}/_manifests")
-        stored = {} if key and not dated_by else self._manifests.latest() or {}
-        self.key = list(stored.get("key", key))
-        self.newest_by = list(stored.get("newest_by", newest_by))
-        self.dated_by = stored.get("dated_by") if stored else dated_by
+        self.key, self.newest_by, self.dated_by = list(key), list(newest_by), dated_by
+        if not key:
+            self._manifest()
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -78,7 +77,7 @@ class Table:
 
     def replace(self, rows: DataFrame, span: Span = ALL_TIME) -> "Table":
         """Make `rows` the whole content."""
-        version = self._manifests.latest_number()
+        version = self._manifest().version
         load = _Load(self._write(_marked(rows, version)), span)
         return self._commit(version, rows.schema, [load])
 
@@ -170,6 +169,10 @@ class Table:
     def _manifest(self, more_columns: Sequence[StructField] = ()) -> _Manifest:
         version = self._manifests.latest_number()
         stored = self._manifests.get(version) if version else _NOTHING_STORED
+        if version:
+            # The stored layout counts, even if another job made the table after it was opened here.
+            self.key, self.newest_by = stored["key"], stored["newest_by"]
+            self.dated_by = stored.get("dated_by")
         schema = _widened(StructType.fromJson(stored["schema"]), more_columns)
         loads = [_Load(**load | {"span": Span(*load["span"])}) for load in stored["loads"]]
         return _Manifest(version, schema, loads)
