@@ -35,6 +35,8 @@ _BUCKETS_PER_ROW = 1024
 _HELD_OUT_SHARE = 0.25
 # A bucket is foreign if the target has at most this share of its expected count, less a margin.
 _FOREIGN_SHARE, _FOREIGN_MARGIN = 0.15, 8
+# A text may have this many times the foreign words that good texts of its length have on average.
+_CHANCE_FACTOR = 4
 
 
 @dataclass(frozen=True)
@@ -44,8 +46,8 @@ class Resampling:
     `keep` is the k of the sample. If it is None, k is the number of documents above the weight that
     best parts held-out good from bad ones, where losing a good one counts as `caution` mistakes.
     At most `max_labels` labelled ids are used, picked by hash; they are broadcast. A passage has
-    `passage_features` n-grams. Each foreign word lowers the log weight by `foreign_penalty`, beyond
-    as many of them as held-out good documents may have.
+    `passage_features` n-grams. Each different foreign word lowers the log weight by
+    `foreign_penalty`, beyond as many of them as held-out good documents of that length may have.
     """
 
     keep: int | None = None
@@ -61,7 +63,7 @@ class Resampling:
 def importance_sample(
     docs: DataFrame, labels: DataFrame, settings: Resampling = Resampling()
 ) -> DataFrame:
-    """A row per input row: `doc_id`, `n_foreign`, `log_weight`, `sampling_key` and `kept`.
+    """A row per input row: `doc_id`, word counts, `log_weight`, `sampling_key` and `kept`.
 
     A document is good if `labels` gives it `quality` 1 and does not mark it `toxic`; a null quality
     is no label. A null or blank text has null weights and is never kept. Repeated rows share a key
@@ -89,20 +91,16 @@ def _sample(docs: DataFrame, labels: DataFrame, settings: Resampling) -> DataFra
     target = F.coalesce(F.col("good") & ~held_out, F.lit(False)).alias("target")
     models = _fit_models(texts.join(known, "order_id", "left").select("text", target), settings)
     shared = docs.sparkSession.sparkContext.broadcast(models)
-    schema = f"{ROW_KEY_SCHEMA}, doc_id long, n_foreign long, log_weight double"
+    schema = f"{ROW_KEY_SCHEMA}, doc_id long, n_words long, n_foreign long, log_weight double"
     weighed = map_batches(texts, _weigh, schema, shared, settings)
     weighed, _, count = stored_counting(weighed, "weights", F.col("log_weight").isNotNull())
 
-    def best_cut(merit: Column) -> float:
-        holdout = weighed.where(held_out & F.col("log_weight").isNotNull()).join(known, "order_id")
-        return _best_cut(holdout, merit, settings.caution)
-
-    tolerated = float(np.floor(-best_cut(-F.col("n_foreign"))))
-    excess = F.greatest(F.col("n_foreign") - tolerated, F.lit(0.0))
+    holdout = weighed.where(held_out & F.col("log_weight").isNotNull()).join(known, "order_id")
+    excess = F.greatest(F.col("n_foreign") - _tolerated(holdout, settings.caution), F.lit(0.0))
     log_weight = F.col("log_weight") - settings.foreign_penalty * excess
     keep = settings.keep
     if keep is None:
-        keep = weighed.where(log_weight >= best_cut(log_weight)).count()
+        keep = weighed.where(log_weight >= _best_cut(holdout, log_weight, settings.caution)).count()
 
     draw = (F.shiftrightunsigned(F.xxhash64(*ROW_KEY, F.lit(settings.seed)), 12) + 0.5) / 2.0**52
     keys = {"log_weight": log_weight, "sampling_key": log_weight - F.log(-F.log(draw))}
@@ -126,6 +124,14 @@ def _fit_models(texts: DataFrame, settings: Resampling) -> tuple[np.ndarray, np.
     return np.log(ratios).astype(np.float32), foreign
 
 
+def _tolerated(holdout: DataFrame, caution: float) -> Column:
+    """How many foreign words a good text may have by chance; the longer it is, the more."""
+    rate = holdout.where("good").selectExpr("sum(n_foreign) / sum(n_words)").first()[0] or 0.0
+    by_length = F.floor(_CHANCE_FACTOR * rate * F.col("n_words"))
+    beyond = -_best_cut(holdout, by_length - F.col("n_foreign"), caution)
+    return by_length + float(np.floor(beyond))
+
+
 def _best_cut(holdout: DataFrame, merit: Column, caution: float) -> float:
     """The `merit` below which dropping held-out texts does the most good. Copies count once."""
     per_label = holdout.groupBy("order_id", "good").agg(
@@ -192,6 +198,8 @@ def _weigh(batches: Batches, models: Broadcast, settings: Resampling) -> Batches
         means = np.bincount(owners, log_ratios[buckets], len(batch)) / np.maximum(counts, 1)
         weights = pa.array(settings.passage_features * means, mask=counts == 0)
         buckets, owners = words
-        strangers = owners[foreign[buckets] & foreign[second_buckets]]
-        batch = batch.append_column("n_foreign", np.bincount(strangers, minlength=len(batch)))
+        marked = foreign[buckets] & foreign[second_buckets]
+        strangers = np.unique(owners[marked] * len(foreign) + buckets[marked]) // len(foreign)
+        for name, counted in (("n_words", owners), ("n_foreign", strangers)):
+            batch = batch.append_column(name, np.bincount(counted, minlength=len(batch)))
         yield batch.drop_columns("text").append_column("log_weight", weights)
