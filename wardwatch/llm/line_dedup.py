@@ -25,7 +25,7 @@ from wardwatch.llm.edit_distance import (
     widened,
     within_edits,
 )
-from wardwatch.llm.steps import join_groups, stored
+from wardwatch.llm.steps import join_groups, join_salted, stored
 
 LINES_PER_BLOCK = 128
 
@@ -143,10 +143,12 @@ def _suspects(distinct: DataFrame, texts: DataFrame, match: LineMatch) -> DataFr
     entries = _entries(distinct.select(F.col("first").alias("place"), "keys"), match)
     shared = entries.groupBy("key").agg(F.count("*").alias("uses"), F.max("indexed").alias("known"))
     shared = stored(shared.where("uses > 1 AND known"), "shared-segments")
-    wanted = join_groups(entries, shared, ["key"], "uses", ["place"]).groupBy("place")
+    wanted = join_groups(entries, shared, ["key"], "uses", ["place"])
+    # One shuffle by document serves both groupings and the join with the texts.
+    wanted = wanted.select("place.*", "key", "indexed").repartition(*ROW_KEY)
+    wanted = wanted.groupBy(*ROW_KEY, "pos")
     wanted = wanted.agg(F.collect_list(F.struct("key", "indexed")).alias("entries"))
-    wanted = wanted.select("place.*", "entries").groupBy(ROW_KEY)
-    wanted = wanted.agg(F.collect_list(F.struct("pos", "entries")).alias("wanted"))
+    wanted = wanted.groupBy(ROW_KEY).agg(F.collect_list(F.struct("pos", "entries")).alias("wanted"))
 
     fetched = texts.join(wanted, ROW_KEY).withColumn("lines", once(F.split("text", "\n")))
     picks = "transform(wanted, one -> struct(one.pos, one.entries, lines[one.pos] AS col))"
@@ -172,7 +174,7 @@ def _near_lines(entries: DataFrame, match: LineMatch) -> DataFrame:
     segments = entries.groupBy("key").agg(
         F.count("*").alias("uses"), F.min(F.when(F.col("indexed"), line)).alias("earlier")
     )
-    met = join_groups(entries, stored(segments, "segments"), ["key"], "uses", ["place"])
+    met = join_salted(entries, stored(segments, "segments"), ["key"], "uses", ["place"])
     met = met.where("earlier.place < place").withColumn("settled", _matches_earlier(match))
     met = stored(met.drop("earlier", "uses"), "probed-lines")
     settled = met.where("settled").select("place")

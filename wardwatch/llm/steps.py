@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, NumericType, StructType
 
 import wardwatch
 from wardwatch.runtime import work_folder
@@ -24,6 +25,7 @@ Batches = Iterator[pa.RecordBatch]
 # Any group beyond the largest thousand holds under a thousandth of the rows.
 SALTED_GROUPS = 1000
 ROWS_PER_SALT = 128
+BROADCAST_GROUP_BYTES = 32 * 2**20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -102,6 +104,30 @@ def join_groups(
 ) -> DataFrame:
     """Inner join with the stored table `groups`, which has one row per key and its `size` in rows.
 
+    The groups are measured first. Up to `BROADCAST_GROUP_BYTES` of them are broadcast, so that
+    `rows` stay where they are; more go through `join_salted`.
+    """
+    measured = groups.agg(F.sum(_bytes_of(F.struct("*"), groups.schema))).first()[0] or 0
+    if measured <= BROADCAST_GROUP_BYTES:
+        return rows.join(F.broadcast(groups), list(keys))
+    return join_salted(rows, groups, keys, size, spread_by)
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """The uncompressed size of a number, flag, text or byte string, or of a struct of them."""
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, NumericType | BooleanType):
+        return slot
+    return slot + F.coalesce(F.octet_length(value), F.lit(0))
+
+
+def join_salted(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """The rows of `join_groups` by a shuffle, for tables of groups as large as the corpus.
+
     The largest groups are salted: their rows are spread over tasks by the hash of `spread_by`.
     """
     group = f"xxhash64({', '.join(keys)})"
