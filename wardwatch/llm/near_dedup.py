@@ -21,7 +21,7 @@ from wardwatch.llm import darts
 from wardwatch.llm.arrays import Texts, chunks, combine, lists, slices
 from wardwatch.llm.corpus import ROW_KEY, ROW_KEY_SCHEMA, doc_id, only, row_key, valid_text
 from wardwatch.llm.linking import link_within_groups
-from wardwatch.llm.steps import Batches, join_groups, map_batches, stored
+from wardwatch.llm.steps import Batches, join_salted, map_batches, stored
 
 SIGNATURES_PER_BLOCK = 256
 TEXTS_PER_BLOCK = 128
@@ -68,15 +68,28 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     compared in lower case. Texts shorter than a shingle match only the same words, and all null or
     blank texts form one class. Repeated rows each count towards the size and share one verdict.
     """
-    return _classes(docs, likeness).drop(*ROW_KEY)
+    signed, rooted = _rooted(docs, likeness)
+    rooted = stored(rooted, "rooted-texts")
+    classes = rooted.groupBy("root").agg(
+        F.min("first").alias("leader"), F.sum("copies").alias("class_size")
+    )
+    classed = join_salted(rooted, stored(classes, "classes"), ["root"], "class_size", ["node"])
+    classed = stored(classed.select("digest", "copies", "leader", "class_size"), "classed-texts")
+    rows = join_salted(signed, classed, ["digest"], "copies", ROW_KEY)
+    kept = F.expr("order_id = leader.order_id AND text_hash = leader.text_hash")
+    class_id = F.col("leader.doc_id").alias("class_id")
+    return rows.select("doc_id", class_id, "class_size", kept.alias("kept"))
 
 
 def remove_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Exactly one row of `docs` for each class of `near_duplicate_classes`."""
-    return only(docs, _classes(docs, likeness).where("kept"), once=True)
+    _, rooted = _rooted(docs, likeness)
+    leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"))
+    return only(docs, leaders.select("leader.*"), once=True)
 
 
-def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
+def _rooted(docs: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
+    """Each row's `digest`; and each digest's `first` row, `copies` and the `root` of its class."""
     texts = docs.select(*row_key(), doc_id(), valid_text())
     signed = stored(map_batches(texts, _sign, _SIGNED, likeness), "signatures")
     nodes = signed.groupBy("digest").agg(
@@ -88,16 +101,7 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     roots = _confirm(_neighbourhoods(nodes, likeness), nodes, texts, likeness)
 
     rooted = nodes.select("digest", "node", "first", "copies").join(roots, "node", "left")
-    rooted = stored(rooted.withColumn("root", F.coalesce("root", "node")), "rooted-texts")
-    classes = rooted.groupBy("root").agg(
-        F.min("first").alias("leader"), F.sum("copies").alias("class_size")
-    )
-    classed = join_groups(rooted, stored(classes, "classes"), ["root"], "class_size", ["node"])
-    classed = stored(classed.select("digest", "copies", "leader", "class_size"), "classed-texts")
-    rows = join_groups(signed, classed, ["digest"], "copies", ROW_KEY)
-    kept = F.expr("order_id = leader.order_id AND text_hash = leader.text_hash")
-    class_id = F.col("leader.doc_id").alias("class_id")
-    return rows.select(*ROW_KEY, "doc_id", class_id, "class_size", kept.alias("kept"))
+    return signed, rooted.withColumn("root", F.coalesce("root", "node"))
 
 
 def _neighbourhoods(nodes: DataFrame, likeness: Likeness) -> DataFrame:
@@ -108,7 +112,7 @@ def _neighbourhoods(nodes: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _confirm(roots: DataFrame, nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     both_ends = F.explode(F.array("node", "root")).alias("node")
-    members = roots.select(F.col("root").alias("group"), both_ends).distinct()
+    members = roots.select(F.col("root").alias("group"), both_ends).dropDuplicates(["node"])
     size = F.greatest("size", F.lit(WORDS_PER_BLOCK // TEXTS_PER_BLOCK)).alias("size")
     members = members.join(nodes, "node").select("group", "node", size, "first.*")
     members = members.join(texts.dropDuplicates(ROW_KEY), ROW_KEY)
