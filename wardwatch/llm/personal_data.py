@@ -73,7 +73,10 @@ def bootstrap(edges: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
         scored = edges.join(trusted, "value").groupBy("pattern", "n_values")
         # Rounding makes the threshold independent of the order of summation.
         scored = scored.agg(F.round(confidence, 9).alias("confidence"))
-        reliable = stored(scored.where(F.col("confidence") >= settings.min_confidence), "patterns")
+        reliable = scored.where(F.col("confidence") >= settings.min_confidence)
+        reliable, n_reliable = stored_counting(reliable, "patterns")
+        if not n_reliable:
+            break
         unknown = edges.where("NOT seed").select("pattern", "value")
         held = join_groups(unknown, reliable, ["pattern"], "n_values", ["value"])
         trusted = seeds.union(held.select("value", "confidence")).groupBy("value")
