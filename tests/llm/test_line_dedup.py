@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.samples import corpus, odd_docs, prose, rank, tally
 from wardwatch.llm import line_dedup, steps
 from wardwatch.llm.edit_distance import within_edits
-from wardwatch.llm.line_dedup import LineMatch, repeated_lines
+from wardwatch.llm.line_dedup import LineMatch, remove_repeated_lines, repeated_lines
 from wardwatch.runtime import small_frame
 
 
@@ -58,8 +58,12 @@ def test_the_band_agrees_with_the_full_distance(spark, edits):
     assert set(tally(pairs.select(*verdicts))) == {(True, True), (False, False)}
 
 
-@pytest.mark.parametrize("match", [LineMatch(), LineMatch(edits=3, min_length=16)])
-def test_crowds_of_variants_and_odd_documents(spark, monkeypatch, match):
+@pytest.mark.parametrize(
+    "match, broadcast_bytes",
+    [(LineMatch(), steps.BROADCAST_GROUP_BYTES), (LineMatch(edits=3, min_length=16), 0)],
+)
+def test_crowds_of_variants_and_odd_documents(spark, monkeypatch, match, broadcast_bytes):
+    monkeypatch.setattr(steps, "BROADCAST_GROUP_BYTES", broadcast_bytes)
     monkeypatch.setattr(line_dedup, "LINES_PER_BLOCK", 8)
     draw = random.Random(1)
     originals = [prose(size, 40)[:size] for size in (10, 31, 33, 48, 63, 64, 96, 150)] + ["ab" * 33]
@@ -74,6 +78,16 @@ def test_crowds_of_variants_and_odd_documents(spark, monkeypatch, match):
     assert tally(repeated_lines(corpus(spark, docs), match)) == expected
 
 
+def test_emptied_documents_go_and_a_long_one_is_split_only_once(spark):
+    long = "\n".join(map(str, range(5000)))
+    docs = [(1, "7"), (2, long), (3, " 7\n\n8"), (4, None), (5, " ")]
+    remaining = remove_repeated_lines(corpus(spark, docs))
+    plan = remaining._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambdafunction(split(" not in plan
+    expected = [(1, "7"), (2, long.replace("\n7\n", "\n")), (4, None), (5, " ")]
+    assert tally(remaining, "doc_id", "text") == Counter(expected)
+
+
 def test_no_documents_and_no_python_in_any_step(spark, monkeypatch):
     plans = []
 

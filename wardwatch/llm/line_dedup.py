@@ -88,7 +88,9 @@ def repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame
 def remove_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     """`docs` with the texts of `repeated_lines`, less the rows that this leaves blank."""
     has_words = F.btrim("text", F.lit(f"{_BLANKS}\n")) != ""
-    return rewritten(_stripped(docs, match).where(F.expr("n_exact + n_near = 0") | has_words))
+    # Moved below the rewriting, the filter would split a text again for each of its lines.
+    stripped = _stripped(docs, match).withColumn("text", once(F.col("text")))
+    return rewritten(stripped.where(F.expr("n_exact + n_near = 0") | has_words))
 
 
 def _stripped(docs: DataFrame, match: LineMatch) -> DataFrame:
