@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.samples import corpus, prose, rank, sample_docs, tally
-from wardwatch.llm import components, darts, near_dedup
+from wardwatch.llm import components, darts, near_dedup, steps
 from wardwatch.runtime import small_frame
 
 
@@ -74,7 +74,18 @@ def test_sample_and_odd_documents(spark, sample_dir):
     assert_as_all_pairs(spark, sample_docs(sample_dir) + at_threshold)
 
 
-def test_crowds_beyond_a_block_lose_no_link(spark, monkeypatch):
+def test_one_row_of_each_class_stays(spark, sample_dir):
+    docs = sample_docs(sample_dir)
+    # An id that is repeated with different texts can name several classes.
+    members = Counter((class_id, size) for _, class_id, size in by_all_pairs(docs))
+    leaders = [(name,) for (name, size), count in members.items() for _ in range(count // size)]
+    remaining = near_dedup.remove_near_duplicates(corpus(spark, docs))
+    assert tally(remaining, "doc_id") == Counter(leaders)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [steps.BROADCAST_GROUP_BYTES, 0])
+def test_crowds_beyond_a_block_lose_no_link(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(steps, "BROADCAST_GROUP_BYTES", broadcast_bytes)
     monkeypatch.setattr(near_dedup, "SIGNATURES_PER_BLOCK", 16)
     monkeypatch.setattr(near_dedup, "TEXTS_PER_BLOCK", 8)
     original, passage = prose(1, 150), prose(2, 100)

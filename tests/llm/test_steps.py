@@ -17,7 +17,8 @@ def rows(spark):
 @pytest.fixture(scope="module")
 def groups(rows):
     counted = rows.where("key % 2 = 0").groupBy("key").count()
-    return steps.stored(counted.selectExpr("*", "struct(repeat('é', 500) AS line) AS first"), "test")
+    wide = counted.selectExpr("*", "struct(repeat('é', 500) AS line) AS first")
+    return steps.stored(wide, "groups")
 
 
 @pytest.mark.parametrize("bound, is_broadcast", [(1_100_000, True), (1_000_000, False)])
