@@ -1,5 +1,6 @@
 """Resampling against labels that it has not seen, and its Gumbel top-k."""
 
+import os
 import statistics
 
 import pytest
@@ -11,6 +12,12 @@ from wardwatch.llm.importance import Resampling, importance_sample
 SMALL = {"bucket_bits": 14}
 
 
+@pytest.fixture(scope="module")
+def larger_dir():
+    """A sample with enough toxic documents to learn their rarer words."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 def test_unseen_junk_goes_and_unseen_clean_documents_stay(spark, study_dir):
     known = read_labels(spark, study_dir)
     found = importance_sample(read_documents(spark, study_dir), known.where("doc_id % 4 > 0"))
@@ -27,6 +34,14 @@ def test_a_long_text_cannot_hide_words_that_the_target_never_uses(spark):
     assert {row.doc_id for row in unseen.collect() if not row.kept} == set(range(550, 600, 5))
 
 
+def test_unseen_toxic_documents_go(spark, larger_dir):
+    known = read_labels(spark, larger_dir)
+    found = importance_sample(read_documents(spark, larger_dir), known.where("doc_id % 4 > 0"))
+    unseen = found.join(known.where("doc_id % 4 = 0 AND quality = 1"), "doc_id").collect()
+    assert statistics.mean(row.kept for row in unseen if not row.toxic) >= 0.99
+    assert statistics.mean(row.kept for row in unseen if row.toxic) <= 0.1
+
+
 def test_the_sample_is_the_k_largest_weights_plus_gumbel_noise(spark):
     docs = corpus(spark, [(n, prose(n, 30)) for n in range(3000)])
     known = labels(spark, [(n, 1, 0) for n in range(500)])

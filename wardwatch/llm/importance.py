@@ -6,8 +6,8 @@ The k largest log weights, each perturbed by Gumbel noise, are a sample without
 proportion to the weights.
 
 The ratio is that of an average passage, so that length alone neither helps nor harms. Words that
-are common in the corpus but all but impossible in the target, such as abuse, are foreign. Their
-part of the ratio is not averaged, so a long text cannot hide them.
+are all but impossible in the target (see `foreign_words`) lower it further. Their part is not
+averaged, so a long text cannot hide them.
 """
 
 from dataclasses import dataclass
@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardwatch.llm.arrays import Texts, chunks, mix, slices
+from wardwatch.llm.arrays import Texts, Words, chunks, mix
 from wardwatch.llm.corpus import (
     ROW_KEY,
     ROW_KEY_SCHEMA,
@@ -28,15 +28,14 @@ from wardwatch.llm.corpus import (
     verdicts,
     whole_text,
 )
+from wardwatch.llm.foreign_words import ForeignWords, surprise, witnesses, word_cells
 from wardwatch.llm.steps import Batches, map_batches, stored, stored_counting
 from wardwatch.operators.quantiles import column_quantiles
 
-_BUCKETS_PER_ROW = 1024
 _HELD_OUT_SHARE = 0.25
-# A bucket is foreign if the target has at most this share of its expected count, less a margin.
-_FOREIGN_SHARE, _FOREIGN_MARGIN = 0.15, 8
-# A text may have this many times the foreign words that good texts of its length have on average.
-_CHANCE_FACTOR = 4
+# Counts travel in rows of at most this many, each row in the narrowest type that holds it.
+_COUNTS_PER_ROW = 4096
+_COUNT_ROWS = "first long, width long, counts binary"
 
 
 @dataclass(frozen=True)
@@ -46,8 +45,8 @@ class Resampling:
     `keep` is the k of the sample. If it is None, k is the number of documents above the weight that
     best parts held-out good from bad ones, where losing a good one counts as `caution` mistakes.
     At most `max_labels` labelled ids are used, picked by hash; they are broadcast. A passage has
-    `passage_features` n-grams. Each different foreign word lowers the log weight by
-    `foreign_penalty`, beyond as many of them as held-out good documents of that length may have.
+    `passage_features` n-grams. The log weight falls by `foreign_penalty` if a text's foreign words
+    are more surprising than those of held-out good documents.
     """
 
     keep: int | None = None
@@ -88,16 +87,15 @@ def _sample(docs: DataFrame, labels: DataFrame, settings: Resampling) -> DataFra
     # Holding out all copies of a common good text would make it look foreign to the target.
     held_out = F.pmod(F.hash("order_id"), F.lit(1000)) < 1000 * _HELD_OUT_SHARE
 
-    target = F.coalesce(F.col("good") & ~held_out, F.lit(False)).alias("target")
-    models = _fit_models(texts.join(known, "order_id", "left").select("text", target), settings)
+    models = _fit_models(_with_roles(texts, known.where(~held_out)), settings)
     shared = docs.sparkSession.sparkContext.broadcast(models)
     schema = f"{ROW_KEY_SCHEMA}, doc_id long, n_words long, n_foreign long, log_weight double"
     weighed = map_batches(texts, _weigh, schema, shared, settings)
     weighed, _, count = stored_counting(weighed, "weights", F.col("log_weight").isNotNull())
 
     holdout = weighed.where(held_out & F.col("log_weight").isNotNull()).join(known, "order_id")
-    excess = F.greatest(F.col("n_foreign") - _tolerated(holdout, settings.caution), F.lit(0.0))
-    log_weight = F.col("log_weight") - settings.foreign_penalty * excess
+    penalty = settings.foreign_penalty * _too_foreign(holdout, settings.caution).cast("int")
+    log_weight = F.col("log_weight") - penalty
     keep = settings.keep
     if keep is None:
         keep = weighed.where(log_weight >= _best_cut(holdout, log_weight, settings.caution)).count()
@@ -108,28 +106,36 @@ def _sample(docs: DataFrame, labels: DataFrame, settings: Resampling) -> DataFra
     return drawn.withColumn("kept", F.coalesce(_among_largest(drawn, keep, count), F.lit(False)))
 
 
-def _fit_models(texts: DataFrame, settings: Resampling) -> tuple[np.ndarray, np.ndarray]:
-    """Per bucket: the log ratio of its chances in `target` and all texts, and if it is foreign."""
-    schema = "first long, counts binary"
-    partial = map_batches(texts, _count_features, schema, settings.bucket_bits)
-    counts = np.zeros(2 << settings.bucket_bits, np.int64)
-    for first, packed in map_batches(partial.repartition("first"), _add_counts, schema).collect():
-        part = np.frombuffer(packed, np.int64)
+def _with_roles(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """Every `text`, with `good` true in the target, false for a rejected witness, and else null."""
+    rejected = witnesses(texts.join(known.where("NOT good"), "order_id")).distinct()
+    roles = known.where("good").union(rejected.withColumn("good", F.lit(False)))
+    roles = F.broadcast(stored(roles, "label-roles"))
+    return texts.join(roles, "order_id", "left").select("text", "good")
+
+
+def _fit_models(texts: DataFrame, settings: Resampling) -> tuple[np.ndarray, ForeignWords]:
+    """Each bucket's log ratio of its chances in the target and in all texts; and foreign words."""
+    buckets = 1 << settings.bucket_bits
+    partial = map_batches(texts, _count_features, _COUNT_ROWS, settings.bucket_bits)
+    summed = map_batches(partial.repartition("first"), _add_counts, _COUNT_ROWS)
+    counts = _no_counts(buckets)
+    for first, width, packed in summed.collect():
+        part = np.frombuffer(packed, f"<u{width}")
         counts[first : first + len(part)] = part
-    others, target = counts.reshape(-1, 2).T
+    grams, sketch = np.split(counts.reshape(-1, 2), [buckets])
+    others, target = grams.T
     # Scaling the corpus down to the target's size smooths both models equally.
-    expected = (others + target) * (target.sum() / max(counts.sum(), 1))
+    expected = (others + target) * (target.sum() / max(grams.sum(), 1))
     ratios = (target + settings.pseudo_count) / (expected + settings.pseudo_count)
-    foreign = target < _FOREIGN_SHARE * (expected - _FOREIGN_MARGIN)
-    return np.log(ratios).astype(np.float32), foreign
+    return np.log(ratios).astype(np.float32), ForeignWords.from_counts(sketch)
 
 
-def _tolerated(holdout: DataFrame, caution: float) -> Column:
-    """How many foreign words a good text may have by chance; the longer it is, the more."""
-    rate = holdout.where("good").selectExpr("sum(n_foreign) / sum(n_words)").first()[0] or 0.0
-    by_length = F.floor(_CHANCE_FACTOR * rate * F.col("n_words"))
-    beyond = -_best_cut(holdout, by_length - F.col("n_foreign"), caution)
-    return by_length + float(np.floor(beyond))
+def _too_foreign(holdout: DataFrame, caution: float) -> Column:
+    """Whether a text has more foreign words than a good text of its length has by chance."""
+    good = holdout.where("good").select("text_hash", "n_foreign", "n_words").distinct()
+    unlikely = surprise(good.selectExpr("sum(n_foreign) / sum(n_words)").first()[0] or 0.0)
+    return -unlikely < _best_cut(holdout, -unlikely, caution)
 
 
 def _best_cut(holdout: DataFrame, merit: Column, caution: float) -> float:
@@ -157,49 +163,61 @@ def _among_largest(weighed: DataFrame, keep: int, count: int) -> Column:
     return key >= column_quantiles(weighed, ["sampling_key"], between)["sampling_key"]
 
 
-def _features(texts: pa.Array, bucket_bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Buckets with the numbers of their texts: of words, of word pairs, and of words again.
-
-    A word has two buckets so that it is not taken for a foreign one that it shares one with.
-    """
-    words = Texts(texts).words()
+def _features(words: Words, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of words and word pairs, and the numbers of their texts."""
     pairs, firsts = words.grams(2)
-    hashes = words.hashes, mix(pairs), mix(words.hashes)
-    buckets = ((kind >> (64 - bucket_bits)).view(np.int64) for kind in hashes)
-    return list(zip(buckets, (words.owners, words.owners[firsts], words.owners)))
+    buckets = np.append(words.hashes, mix(pairs)) >> (64 - bucket_bits)
+    return buckets.view(np.int64), np.append(words.owners, words.owners[firsts])
+
+
+def _no_counts(buckets: int) -> np.ndarray:
+    """Pairs of counts, the target's second: per n-gram bucket, then twice as many word cells."""
+    return np.zeros(2 * 3 * buckets, np.uint64)
 
 
 def _count_features(batches: Batches, bucket_bits: int) -> Batches:
-    counts = np.zeros(2 << bucket_bits, np.int64)
+    size, one = 1 << bucket_bits, np.uint64(1)
+    counts = _no_counts(size)
     for batch in chunks(batches):
-        for buckets, owners in _features(batch["text"], bucket_bits):
-            np.add.at(counts, 2 * buckets + np.asarray(batch["target"])[owners], 1)
-    if counts.any():
-        bounds = np.append(np.arange(0, len(counts), 2 * _BUCKETS_PER_ROW), len(counts))
-        yield pa.record_batch({"first": bounds[:-1], "counts": slices(counts, bounds)})
+        buckets, owners = _features(Texts(batch["text"]).words(), bucket_bits)
+        np.add.at(counts, 2 * buckets + np.asarray(batch["good"].fill_null(False))[owners], one)
+        texts, good = batch.drop_null().columns
+        cells, owners = word_cells(texts, Texts(texts).words(), 2 * size)
+        np.add.at(counts, (2 * (size + cells) + np.asarray(good)[owners]).ravel(), one)
+    firsts = range(0, len(counts), _COUNTS_PER_ROW)
+    yield from _count_rows({first: counts[first : first + _COUNTS_PER_ROW] for first in firsts})
 
 
 def _add_counts(batches: Batches) -> Batches:
     sums = {}
     for batch in chunks(batches, column="counts"):
-        for first, packed in zip(*batch.to_pydict().values()):
-            sums[first] = sums.get(first, 0) + np.frombuffer(packed, np.int64)
-    if sums:
-        packed = [counts.tobytes() for counts in sums.values()]
-        yield pa.record_batch({"first": list(sums), "counts": packed})
+        for first, width, packed in zip(*batch.to_pydict().values()):
+            sums[first] = sums.get(first, np.uint64(0)) + np.frombuffer(packed, f"<u{width}")
+    yield from _count_rows(sums)
+
+
+def _count_rows(parts: dict[int, np.ndarray]) -> Batches:
+    rows = []
+    for first, counts in parts.items():
+        if most := counts.max():
+            narrow = counts.astype(np.min_scalar_type(most))
+            rows.append({"first": first, "width": narrow.itemsize, "counts": narrow.tobytes()})
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
 
 
 def _weigh(batches: Batches, models: Broadcast, settings: Resampling) -> Batches:
     log_ratios, foreign = models.value
     for batch in chunks(batches):
-        words, pairs, (second_buckets, _) = _features(batch["text"], settings.bucket_bits)
-        buckets, owners = map(np.concatenate, zip(words, pairs))
+        words = Texts(batch["text"]).words()
+        buckets, owners = _features(words, settings.bucket_bits)
         counts = np.bincount(owners, minlength=len(batch))
         means = np.bincount(owners, log_ratios[buckets], len(batch)) / np.maximum(counts, 1)
-        weights = pa.array(settings.passage_features * means, mask=counts == 0)
-        buckets, owners = words
-        marked = foreign[buckets] & foreign[second_buckets]
-        strangers = np.unique(owners[marked] * len(foreign) + buckets[marked]) // len(foreign)
-        for name, counted in (("n_words", owners), ("n_foreign", strangers)):
-            batch = batch.append_column(name, np.bincount(counted, minlength=len(batch)))
-        yield batch.drop_columns("text").append_column("log_weight", weights)
+        yield pa.record_batch(
+            {
+                **{name: batch[name] for name in (*ROW_KEY, "doc_id")},
+                "n_words": words.counts,
+                "n_foreign": foreign.count_in(batch["text"], words),
+                "log_weight": pa.array(settings.passage_features * means, mask=counts == 0),
+            }
+        )
