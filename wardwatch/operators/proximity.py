@@ -151,11 +151,44 @@ def has_crowded_joins(
     Each side is an SQL condition on `rows`. A block's work is the product of their counts.
     """
     placed = _in_blocks(rows, time, _join_width(reach), reach, stays=sides[0])
-    product = " * ".join(f"double(greatest(count_if({side}), 1))" for side in sides)
-    sizes = placed.groupBy(F.xxhash64("_block", *keys)).agg(F.expr(f"{product} AS pairs"))
+    sizes = placed.groupBy(F.xxhash64("_block", *keys)).agg(_work(sides).alias("pairs"))
     return not sizes.where(f"pairs > {CROWDED_BLOCK}").isEmpty()
 
 
+def crowded_lanes(
+    rows: DataFrame, keys: Sequence[str], time: str, reach: int, sides: Sequence[str], most: int
+) -> DataFrame:
+    """The blocks that `has_crowded_joins` finds, each with its number of lanes, up to `most`."""
+    placed = _in_blocks(rows, time, _join_width(reach), reach, stays=sides[0])
+    needed = F.least(_work(sides) / CROWDED_BLOCK, F.count_if(F.expr(sides[0])), F.lit(most))
+    return placed.groupBy("_block", *keys).agg(F.ceil(needed).alias("_lanes")).where("_lanes > 1")
+
+
+def laned_interval_join(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    reach: int,
+    others: Mapping[str, DataFrame],
+    lanes: DataFrame,
+) -> DataFrame:
+    """The left `interval_join` of streams whose crowded blocks are known from `crowded_lanes`.
+
+    In such a block, each of `rows` takes one lane, and the others are offered in all of them.
+    """
+
+    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
+        sized = side.join(lanes, ["_block", *keys], "left").fillna(1, "_lanes")
+        return sized.withColumn("_lane", lane).drop("_lanes")
+
+    joined = rows.withColumn("_block", block_start(time, _join_width(reach)))
+    joined = in_lanes(joined, _one_of("_lanes"))
+    for other_time, other in others.items():
+        other = in_lanes(_offered(other, other_time, reach), _all_of("_lanes"))
+        joined = _join_in_reach(joined, other, ["_block", "_lane", *keys], time, reach, "left")
+    return joined.drop("_block", "_lane")
+
+
 def crowded_interval_join(
     rows: DataFrame, keys: Sequence[str], time: str, reach: int, others: Mapping[str, DataFrame]
 ) -> DataFrame:
@@ -185,6 +218,10 @@ def _join_width(reach: int) -> int:
     return max(2 * reach, 1)
 
 
+def _work(sides: Sequence[str]) -> Column:
+    return F.expr(" * ".join(f"double(greatest(count_if({side}), 1))" for side in sides))
+
+
 def _offered(other: DataFrame, time: str, reach: int) -> DataFrame:
     return _in_blocks(other, time, _join_width(reach), reach).withColumnRenamed(time, "_other_time")
 
