@@ -14,14 +14,21 @@ from wardwatch.llm.line_dedup import LineMatch, remove_repeated_lines, repeated_
 from wardwatch.runtime import small_frame
 
 
-def close(one, other, edits):
+def close(one, other, match):
+    edits = max(match.edits, max(len(one), len(other)) * match.percent // 100)
     if edits < abs(len(one) - len(other)):
         return False
-    start = next((n for n, (a, b) in enumerate(zip(one, other)) if a != b), None)
-    if start is None:
-        return True
-    skips = ((1, 1), (0, 1), (1, 0))
-    return any(close(one[start + a :], other[start + b :], edits - 1) for a, b in skips)
+    reached, skips = {(0, 0)}, ((1, 1), (0, 1), (1, 0))
+    for left in range(edits, -1, -1):
+        furthest = {}
+        for i, j in reached:
+            while i < len(one) and j < len(other) and one[i] == other[j]:
+                i, j = i + 1, j + 1
+            if max(len(one) - i, len(other) - j) <= left:
+                return True
+            furthest[i - j] = max((i, j), furthest.get(i - j, (0, 0)))
+        reached = {(i + a, j + b) for i, j in furthest.values() for a, b in skips}
+    return False
 
 
 def mutated(text, edits, draw, alphabet="abé😀"):
@@ -40,7 +47,7 @@ def by_all_pairs(docs, match):
             long = (other for other in seen if min(len(other), len(core)) >= match.min_length)
             if core and core in seen:
                 exact += 1
-            elif not any(close(core, other, match.edits) for other in long):
+            elif not any(close(core, other, match) for other in long):
                 staying.append(line)
             seen.add(core)
         near = len(lines) - len(staying) - exact
@@ -78,6 +85,40 @@ def test_crowds_of_variants_and_odd_documents(spark, monkeypatch, match, broadca
     assert tally(repeated_lines(corpus(spark, docs), match)) == expected
 
 
+def test_paragraphs_with_a_few_changed_words_go(spark):
+    # The paragraphs and their corruptions are made up for the test.
+    draw, texts = random.Random(2), []
+    for size in (40, 90, 300):
+        words = prose(size, size).split()
+        texts.append(" ".join(words))
+        for place in draw.sample(range(len(words)), size // 40):
+            words[place] = "other"
+        texts.append(" ".join(words))
+    found = repeated_lines(corpus(spark, enumerate(texts)))
+    assert tally(found, "doc_id", "n_near") == Counter((n, n % 2) for n in range(6))
+
+
+def test_the_budget_is_exact_at_any_length(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "CHARS_PER_PASS", 40_000)
+    # Made-up lines, corrupted at even distances so that as few segments as possible stay whole.
+    draw, texts = random.Random(3), []
+    for length in (32, 57, 60, 63, 64, 76, 125, 128, 133, 250, 256, 266, 505, 512, 1020, 2050):
+        for skipped, added in ((1, "#"), (0, "#"), (1, "")):
+            most = max(2, length // (20 if skipped else 19))
+            for edits in (most, most + 1):
+                letters = draw.choices("abcdefghé😀", k=length)
+                texts.append("".join(letters))
+                for nth in range(edits, 0, -1):
+                    place = nth * length // (edits + 1) - 4
+                    letters[place : place + skipped] = added
+                texts.append("".join(letters))
+    docs = list(enumerate(texts))
+    expected = by_all_pairs(docs, LineMatch())
+    # Every second pair matches, but for the one that deletions take below the least length.
+    assert sum(near for _, _, _, near, _ in expected) == len(docs) // 4 - 1
+    assert tally(repeated_lines(corpus(spark, docs))) == expected
+
+
 def test_emptied_documents_go_and_a_long_one_is_split_only_once(spark):
     long = "\n".join(map(str, range(5000)))
     docs = [(1, "7"), (2, long), (3, " 7\n\n8"), (4, None), (5, " ")]

@@ -26,15 +26,6 @@ def wide_part(wide: Column, start: Column, count: Column | int) -> Column:
     return F.substring(wide, 4 * start + 1, 4 * count)
 
 
-def letter_parities(text: Column) -> Column:
-    """64 bits that say which characters occur an odd number of times. An edit flips at most two."""
-
-    def flip(bits: Column, letter: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", _long(1), F.ascii(letter)))
-
-    return F.aggregate(F.split(text, ""), _long(0), flip)
-
-
 def within_edits(left: Column, right: Column, edits: int) -> Column:
     """Whether at most `edits` insertions, deletions and changes of code points make them equal.
 

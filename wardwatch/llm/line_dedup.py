@@ -1,15 +1,18 @@
-"""Removing lines that the corpus already has, exactly or within a few edits. No Python runs.
+"""Removing lines that the corpus already has, exactly or nearly. No Python runs.
 
-This is the segment-partition join of Li et al. (Pass-Join, 2011). A line is indexed by `edits + 1`
-disjoint segments, so any line within `edits` of it holds one of them, and close to the same place.
-Segments depend only on a line's class of lengths and are measured from its nearer end, which leaves
-about five substrings to probe for two edits.
+This is the segment-partition join of Li et al. (Pass-Join, 2011). A line is indexed by one more
+disjoint segment than it may have edits, so any line that matches it holds one of them, and close to
+the same place. The size of segments depends only on a line's class of lengths, so that one probe
+serves them all, and the probes grow with the length instead of with the square of the edits.
 
-Copies of a line are combined first, and only lines that share a segment are fetched again. The
-joins ask whether an earlier line exists, so they stop at the first one and never list pairs.
+Copies of a line are combined first. The joins move only numbers, and texts are fetched for the
+lines that share a segment at a fitting place.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import reduce
 from operator import or_
 
@@ -18,60 +21,82 @@ from pyspark.sql import functions as F
 
 from wardwatch.functions.values import once
 from wardwatch.llm.corpus import ROW_KEY, rewritten, row_key, whole_text
-from wardwatch.llm.edit_distance import (
-    letter_parities,
-    wide_length,
-    wide_part,
-    widened,
-    within_edits,
-)
-from wardwatch.llm.steps import join_groups, join_salted, stored
+from wardwatch.llm.edit_distance import wide_part, widened, within_edits
+from wardwatch.llm.steps import join_groups, salt_count, stored
 
 LINES_PER_BLOCK = 128
+# Keys take several times the room of their text, so a large corpus shuffles a share at a time.
+CHARS_PER_PASS = 2**25
 
+_MOST_PASSES = 8
+_SAMPLED_ONE_IN = 64
 _BLANKS = " \t\r\f\v"
 _FINGERPRINT = ["hash", "second_hash"]
+# Lengths double from one class to the next, so these hold any string.
+_LENGTH_CLASSES = 32
+# Probes skip places only while keys stay this long, since shorter ones are shared by chance.
+_SELECTIVE_KEY = 15
+_MAX_STRIDE = 3
 
 
 @dataclass(frozen=True)
 class LineMatch:
-    """Lines of at least `min_length` code points match within `edits`; shorter ones if equal."""
+    """Lines match within `percent` edits per 100 code points of the longer one, or within `edits`.
+
+    Lines of fewer than `min_length` code points match only if equal.
+    """
 
     edits: int = 2
     min_length: int = 32
+    percent: int = 5
 
     def __post_init__(self):
-        if self.min_length < (self.edits + 1) ** 2:
+        if not 0 <= self.percent < 50:
+            raise ValueError("Less than half of a line may be edited.")
+        if self.min_length < (self.edits + 1) ** 2 or not self._segment_size(0):
             raise ValueError("Lines this short cannot be cut into enough segments.")
 
-    def segment_keys(self) -> Column:
-        """Hashes of the substrings that `wide` probes. The first `edits + 1` are its segments."""
-        own, lower, upper = (
-            F.expr(f"int((length + {step}) div {self.min_length})")
-            for step in (0, -self.edits, self.edits)
-        )
-        other = lower + upper - own
-        further = F.when((other != own) & (other > 0), self._keys(other)).otherwise(F.array())
-        return F.when(own > 0, F.concat(self._keys(own), further))
-
-    def _keys(self, length_class: Column) -> Column:
-        size = length_class * (self.min_length // (self.edits + 1))
-
-        def key(segment: int, shift: int) -> Column:
-            from_end = F.col("length") - (self.edits + 1 - segment) * size
-            start = segment * size if 2 * segment <= self.edits else from_end
-            part = wide_part(F.col("wide"), start + shift, size)
-            return F.xxhash64(length_class, F.lit(segment), part)
-
-        # Some unharmed segment has no more edits on either side than it has segments there.
-        shifts = sorted(range(-self.edits, self.edits + 1), key=abs)
-        return F.array(
-            *(
-                key(segment, shift)
-                for shift in shifts
-                for segment in range(abs(shift), self.edits + 1 - abs(shift))
-            )
-        )
+    def budget(self, longer: Column) -> Column:
+        """The edits allowed between two lines, given the length of the longer one."""
+        return self._edits(longer, 100)
+
+    def indexed(self, lines: DataFrame) -> DataFrame:
+        """The keys of each line's segments: one for each way that probes can fall on a segment."""
+        lines = self._classed(lines, self._class_of(F.col("length")))
+        count = (self._most_edits() + 1) * F.col("stride")
+        lines = lines.withColumn("nth", F.explode(F.sequence(F.lit(0), count - 1)))
+        return _keys(lines, F.expr("int(nth div stride) * size + nth % stride"))
+
+    def probes(self, lines: DataFrame) -> DataFrame:
+        """The keys all along each line, for each class in which a line might match it."""
+        length = F.col("length")
+        shortest = F.greatest(length - self.budget(length), F.lit(self.min_length))
+        classes = F.sequence(self._class_of(shortest), self._class_of(length + self._most_edits()))
+        starts = F.expr("explode(sequence(0, length - size + stride - 1, stride))")
+        return _keys(self._classed(lines, F.explode(classes)), starts)
+
+    def _edits(self, length: Column, per: int) -> Column:
+        share = F.call_function("div", length.cast("long") * self.percent, F.lit(per))
+        return F.greatest(share.cast("int"), F.lit(self.edits))
+
+    def _most_edits(self) -> Column:
+        """The budget between a line and the longest one that can match it."""
+        return self._edits(F.col("length"), 100 - self.percent)
+
+    def _class_of(self, length: Column) -> Column:
+        return F.length(F.bin(F.call_function("div", length, F.lit(self.min_length)))) - 1
+
+    def _segment_size(self, length_class: int) -> int:
+        shortest = self.min_length << length_class
+        edits = max(self.edits, Fraction(shortest * self.percent, 100 - self.percent))
+        return min(shortest // (edits + 1), self.min_length)
+
+    def _classed(self, lines: DataFrame, length_class: Column) -> DataFrame:
+        sizes = F.lit([self._segment_size(number) for number in range(_LENGTH_CLASSES)])
+        stride = F.expr(f"least(greatest(size - {_SELECTIVE_KEY} + 1, 1), {_MAX_STRIDE})")
+        lines = lines.select("number", "length", once(widened("line")).alias("wide"))
+        lines = lines.withColumn("class", length_class).withColumn("size", sizes[F.col("class")])
+        return lines.withColumn("stride", stride)
 
 
 def repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
@@ -96,12 +121,12 @@ def remove_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> Da
 def _stripped(docs: DataFrame, match: LineMatch) -> DataFrame:
     texts = docs.select(*row_key(), whole_text())
     occurrences = _lines(texts.select(*ROW_KEY, F.posexplode(F.split("text", "\n"))))
-    keyed = occurrences.withColumn("keys", match.segment_keys()).groupBy(_FINGERPRINT)
-    measures = ("min(place) AS first", "count(*) AS copies", "any_value(keys) AS keys")
+    keyed = occurrences.groupBy(_FINGERPRINT)
+    measures = ("min(place) AS first", "count(*) AS copies", "any_value(line) AS line")
     distinct = stored(keyed.agg(*map(F.expr, measures)), "distinct-lines")
-    near = _near_lines(_suspects(distinct, texts, match), match)
+    near = _near_lines(_numbered(distinct, match), match)
 
-    copied = distinct.where("copies > 1").drop("keys")
+    copied = distinct.where("copies > 1").drop("line")
     copies = join_groups(occurrences, copied, _FINGERPRINT, "copies", ["place"])
     gone = copies.where("place != first").select("place.*", F.lit(False).alias("near"))
     gone = gone.union(near.select("place.*", F.lit(True))).groupBy(ROW_KEY)
@@ -126,62 +151,64 @@ def _trimmed(line: Column) -> Column:
 
 
 def _lines(split: DataFrame) -> DataFrame:
-    """The lines (`pos`, `col`) that are not blank, with their place, length and fingerprint."""
+    """The lines (`pos`, `col`) that are not blank, with their place and fingerprint."""
     line = _trimmed(F.col("col")).alias("line")
     lines = split.select(F.struct(*ROW_KEY, "pos").alias("place"), line).where("line != ''")
     hashes = {name: F.xxhash64(F.lit(name), "line") for name in _FINGERPRINT}
-    lines = lines.withColumns({**hashes, "wide": widened("line")})
-    return lines.withColumn("length", wide_length(F.col("wide")))
-
-
-def _entries(lines: DataFrame, match: LineMatch) -> DataFrame:
-    """A row per probed `key` of each line; `indexed` marks the line's own segments."""
-    entries = lines.select("*", F.posexplode("keys").alias("number", "key"))
-    return entries.withColumn("indexed", F.col("number") <= match.edits).drop("keys", "number")
-
-
-def _suspects(distinct: DataFrame, texts: DataFrame, match: LineMatch) -> DataFrame:
-    """The entries whose key is another line's segment or probe, each with its line."""
-    entries = _entries(distinct.select(F.col("first").alias("place"), "keys"), match)
-    shared = entries.groupBy("key").agg(F.count("*").alias("uses"), F.max("indexed").alias("known"))
-    shared = stored(shared.where("uses > 1 AND known"), "shared-segments")
-    wanted = join_groups(entries, shared, ["key"], "uses", ["place"])
-    # One shuffle by document serves both groupings and the join with the texts.
-    wanted = wanted.select("place.*", "key", "indexed").repartition(*ROW_KEY)
-    wanted = wanted.groupBy(*ROW_KEY, "pos")
-    wanted = wanted.agg(F.collect_list(F.struct("key", "indexed")).alias("entries"))
-    wanted = wanted.groupBy(ROW_KEY).agg(F.collect_list(F.struct("pos", "entries")).alias("wanted"))
-
-    fetched = texts.join(wanted, ROW_KEY).withColumn("lines", once(F.split("text", "\n")))
-    picks = "transform(wanted, one -> struct(one.pos, one.entries, lines[one.pos] AS col))"
-    fetched = fetched.select(*ROW_KEY, F.inline(F.expr(picks)))
-    line = _trimmed(F.col("col"))
-    fetched = fetched.dropDuplicates([*ROW_KEY, "pos"]).select(
-        F.struct(*ROW_KEY, "pos").alias("place"),
-        line.alias("line"),
-        F.length(line).alias("length"),
-        letter_parities(line).alias("parities"),
-        "entries",
-    )
-    return stored(fetched, "suspect-lines").select("*", F.inline("entries")).drop("entries")
+    return lines.withColumns(hashes)
+
+
+def _keys(lines: DataFrame, start: Column) -> DataFrame:
+    """The `key` from each `start`, short enough that `stride` in a row fit into a segment."""
+    part = wide_part(F.col("wide"), F.col("start"), F.expr("size - stride + 1"))
+    key = F.xxhash64("class", part).alias("key")
+    return lines.withColumn("start", start).select(key, "number", "length", "start")
+
+
+def _numbered(distinct: DataFrame, match: LineMatch) -> DataFrame:
+    """The lines that can match inexactly, with a `number` that rises with their first `place`."""
+    lines = distinct.selectExpr("first AS place", "line", "length(line) AS length")
+    lines = lines.where(F.col("length") >= match.min_length).orderBy("place")
+    return stored(lines.withColumn("number", F.monotonically_increasing_id()), "numbered-lines")
 
 
-def _near_lines(entries: DataFrame, match: LineMatch) -> DataFrame:
+def _shared(lines: DataFrame, match: LineMatch) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Per pass, the probes that find an earlier line, and their keys' index with its `first` line.
+
+    A sample tells which keys are crowded. It only decides how their probes are dealt to tasks.
+    """
+    sample = match.probes(lines.sample(1 / _SAMPLED_ONE_IN, seed=0)).groupBy("key")
+    salts = salt_count(sample.agg((F.count("*") * _SAMPLED_ONE_IN).alias("uses")), ["key"], "uses")
+    slot = F.expr("key ^ salt").alias("slot")
+    total = lines.agg(F.sum("length")).first()[0] or 1
+    passes = min(math.ceil(total / CHARS_PER_PASS), _MOST_PASSES)
+    for number in range(passes):
+        share = F.pmod("key", F.lit(passes)) == number
+        probes, index = match.probes(lines).where(share), match.indexed(lines).where(share)
+        segments = index.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        segments = segments.groupBy(slot)
+        segments = segments.agg(F.count("*").alias("uses"), F.min("number").alias("first"))
+        probes = probes.withColumn("salt", F.pmod("number", salts)).select("*", slot)
+        met = probes.drop("key").join(segments.hint("merge"), "slot").where("first < number")
+        met = stored(met.selectExpr("*", "slot ^ salt AS key").drop("slot", "salt"), "probed-lines")
+        shared = stored(met.select("key", "uses", "first").distinct(), "shared-segments")
+        index = stored(join_groups(index, shared, ["key"], "uses", ["number"]), "indexed-lines")
+        yield met.drop("uses", "first"), index
+
+
+def _near_lines(lines: DataFrame, match: LineMatch) -> DataFrame:
     """The `place` of each line that is within the edits of an earlier, different one.
 
     Every probe first meets the earliest line of its segment, which settles a crowd of variants in
     linear time. The remaining probes meet all other lines of the segment, block by block.
     """
-    line = F.struct("place", "line", "length", "parities")
-    segments = entries.groupBy("key").agg(
-        F.count("*").alias("uses"), F.min(F.when(F.col("indexed"), line)).alias("earlier")
-    )
-    met = join_salted(entries, stored(segments, "segments"), ["key"], "uses", ["place"])
-    met = met.where("earlier.place < place").withColumn("settled", _matches_earlier(match))
-    met = stored(met.drop("earlier", "uses"), "probed-lines")
-    settled = met.where("settled").select("place")
+    met, index = (reduce(DataFrame.union, side) for side in zip(*_shared(lines, match)))
+    entry = F.struct("number", "length", "start")
+    firsts = index.where("number = first").select("key", entry.alias("earlier"))
+    settled = _matching(met.join(firsts, "key").where(_aligned(match)), lines, match)
 
-    probes, index = met.join(settled, "place", "left_anti"), met.where("indexed")
+    probes = stored(met.join(settled, "number", "left_anti"), "open-probes")
+    index = index.where("number > first").drop("uses", "first")
     sides = probes.select("key", F.lit(True).alias("probing"))
     sides = sides.union(index.select("key", F.lit(False)))
     grid = sides.groupBy("key").agg(
@@ -193,21 +220,34 @@ def _near_lines(entries: DataFrame, match: LineMatch) -> DataFrame:
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         blocks = {
-            f"{own}_block": F.pmod(F.xxhash64("place"), f"{own}_blocks"),
+            f"{own}_block": F.pmod(F.xxhash64("number"), f"{own}_blocks"),
             f"{other}_block": F.expr(f"explode(sequence(0, {other}_blocks - 1))"),
         }
-        return join_groups(side, grid, ["key"], "uses", ["place"]).withColumns(blocks)
-
-    tile = F.xxhash64("key", "probe_block", "index_block")
-    probes = tiled(probes, "probe", "index").withColumn("tile", tile)
-    index = tiled(index, "index", "probe").select(tile.alias("index_tile"), line.alias("earlier"))
-    meeting = F.expr("tile = index_tile AND earlier.place < place") & _matches_earlier(match)
-    found = probes.join(index, meeting, "left_semi").select("place")
-    return stored(found.union(settled).distinct(), "near-lines")
-
-
-def _matches_earlier(match: LineMatch) -> Column:
-    """Whether a line is within the edits of the struct `earlier`. The cheap tests come first."""
-    close = F.expr(f"abs(length - earlier.length) <= {match.edits}")
-    alike = F.expr(f"bit_count(parities ^ earlier.parities) <= {2 * match.edits}")
-    return close & alike & within_edits(F.col("line"), F.col("earlier.line"), match.edits)
+        return join_groups(side, grid, ["key"], "uses", ["number"]).withColumns(blocks)
+
+    tile = F.xxhash64("key", "probe_block", "index_block").alias("tile")
+    probes = tiled(probes, "probe", "index").select(tile, "number", "length", "start")
+    index = tiled(index, "index", "probe").select(tile, entry.alias("earlier"))
+    found = _matching(probes.join(index, "tile").where(_aligned(match)), lines, match)
+    return found.union(settled).select("place")
+
+
+def _aligned(match: LineMatch) -> Column:
+    """Whether the budget covers the gaps in length before and after a key shared with `earlier`."""
+    before = F.col("start") - F.col("earlier.start")
+    after = F.col("length") - F.col("earlier.length") - before
+    budget = match.budget(F.greatest("length", "earlier.length"))
+    return F.expr("earlier.number < number") & (F.abs(before) + F.abs(after) <= budget)
+
+
+def _matching(meetings: DataFrame, lines: DataFrame, match: LineMatch) -> DataFrame:
+    """The `number` and `place` of each line that matches an `earlier` one that it has met."""
+    pairs = stored(meetings.selectExpr("number", "earlier.number AS other").distinct(), "pairs")
+    others = lines.selectExpr("number AS other", "line AS other_line", "length AS other_length")
+    texts = F.col("line"), F.col("other_line")
+    budget = match.budget(F.greatest("length", "other_length"))
+    # The narrow band takes linear time, so it goes before the one that is as wide as the budget.
+    wide_band = F.call_function("levenshtein", *texts, budget)
+    close = within_edits(*texts, match.edits) | (wide_band >= 0)
+    matched = pairs.join(others, "other").join(lines, "number").where(close)
+    return stored(matched.select("number", "place").distinct(), "near-lines")

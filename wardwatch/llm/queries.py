@@ -89,7 +89,7 @@ def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that are within two edits of an earlier line."""
+    """Each document without the lines that are within 5% edits of an earlier line."""
     return repeated_lines(read_documents(spark, data_dir))
 
 

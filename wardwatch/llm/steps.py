@@ -130,16 +130,21 @@ def join_salted(
 
     The largest groups are salted: their rows are spread over tasks by the hash of `spread_by`.
     """
+    count = salt_count(groups, keys, size)
+    spread = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), count))
+    repeated = groups.withColumn("_salt", F.sequence(F.lit(0), count - 1))
+    repeated = repeated.withColumn("_salt", F.explode("_salt"))
+    return spread.join(repeated, [*keys, "_salt"]).drop("_salt")
+
+
+def salt_count(groups: DataFrame, keys: Sequence[str], size: str) -> Column:
+    """Over how many tasks to spread the rows of a key: one, except for the largest `groups`."""
     group = f"xxhash64({', '.join(keys)})"
     large = groups.where(F.col(size) > ROWS_PER_SALT).selectExpr(size, group)
-    most = 4 * shuffle_width(rows)
+    most = 4 * shuffle_width(groups)
     salts = {
         f"{hashed}L": min(math.ceil(count / ROWS_PER_SALT), most)
         for count, hashed in large.orderBy(F.desc(size)).take(SALTED_GROUPS)
     } or {"0L": 1}
     table = ", ".join(f"{hashed}, {count}L" for hashed, count in salts.items())
-    count = F.expr(f"IF({group} IN ({', '.join(salts)}), map({table})[{group}], 1L)")
-    spread = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), count))
-    repeated = groups.withColumn("_salt", F.sequence(F.lit(0), count - 1))
-    repeated = repeated.withColumn("_salt", F.explode("_salt"))
-    return spread.join(repeated, [*keys, "_salt"]).drop("_salt")
+    return F.expr(f"IF({group} IN ({', '.join(salts)}), map({table})[{group}], 1L)")
