@@ -88,5 +88,21 @@ def test_trust_spreads_along_reliable_patterns_only(spark):
     assert not one_turn[len(redactions) - 1]
 
 
+def test_a_reliable_pattern_finds_whatever_fills_its_slot(spark):
+    # The handles and numbers are made up for the test.
+    distinctive = ("555 123 4567", "(555) 123-4567", "john.smith", "@johnsmith", "jörg_müller")
+    redactions = {f"Ping user{n}@example.org": "Ping [EMAIL]" for n in range(100)}
+    for value in (*distinctive, "johnsmith", "jo7", "山田"):
+        redactions[f"Hello\nPing {value}"] = "Hello\nPing [IDENTIFIER]"
+    redactions |= {f"Who is {value}?": "Who is [IDENTIFIER]?" for value in distinctive}
+    redactions |= {f"to:user{n}@example.org": "to:[EMAIL]" for n in range(20)}
+    redactions["to:johnsmith,"] = "to:[IDENTIFIER],"
+    redactions |= {f"Look at 192.0.2.{n}": "Look at [IP]" for n in range(10)}
+    ordinary = [None, "The johnsmith method", *(f"Look at {'o' * n}ne" for n in range(1, 11))]
+    redactions |= dict(zip(ordinary, ordinary))
+    redacted = redact_personal_data(corpus(spark, enumerate(redactions)))
+    assert tally(redacted, "doc_id", "text") == Counter(enumerate(redactions.values()))
+
+
 def test_no_documents(spark):
     assert find_personal_data(corpus(spark, [])).count() == 0

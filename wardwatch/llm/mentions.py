@@ -2,7 +2,8 @@
 
 import re
 import string
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 # The kinds that are known by their form, in the order in which spans with one start are listed.
@@ -17,8 +18,18 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_WORD = re.compile(r"[A-Za-z0-9]++(?:[-_.@/+][A-Za-z0-9]++)*+")
-_IDENTIFYING = re.compile(r"[0-9@]")
+# Thai and East Asian letters stand next to a Latin word without a space, so they form their own.
+_UNSPACED = r"\u0e00-\u0eff\u2e80-\ud7af"
+_LETTER = rf"[^\W_{_UNSPACED}]"
+_LETTERS = rf"(?:{_LETTER}++[\u0300-\u036f]*+)++"
+_WORD = re.compile(rf"@?{_LETTERS}(?:(?:_++|[-.@/+]){_LETTERS})*+|@?(?:(?=\w)[{_UNSPACED}])++")
+_NUMBER = rf"(?:\(\d++\)|\d++(?!{_LETTER}))"
+_DIGIT_GROUPS = re.compile(rf"(?<!{_LETTER})\+?{_NUMBER}(?:[ ./-]?{_NUMBER})++")
+_IDENTIFYING = re.compile(r"[\d@._]")
+_NUMERIC = re.compile(r"[\d@]")
+
+# In RE2's syntax: what any text has in which `find_mentions` finds something.
+MAY_MENTION = r"[\p{Nd}@]|[._][\pL\pN]"
 
 
 class Mention(NamedTuple):
@@ -30,7 +41,7 @@ class Mention(NamedTuple):
 
 
 def find_mentions(text: str) -> list[Mention]:
-    """The spans of `BASE_KINDS`, and the words with a digit or @ that overlap none of them."""
+    """The spans of `BASE_KINDS`, and the digit groups and words with a digit or @._ beside them."""
     found = [Mention("email", *span) for span in _emails(text)]
     for kind, pattern, valid in (
         ("ip", _IP, _is_address),
@@ -39,24 +50,65 @@ def find_mentions(text: str) -> list[Mention]:
     ):
         matches = pattern.finditer(text)
         found += [Mention(kind, *match.span()) for match in matches if valid(match[0])]
-    taken = bytearray(len(text))
-    for _, start, end in found:
-        taken[start:end] = b"\1" * (end - start)
-    for match in _WORD.finditer(text):
-        if len(match[0]) >= MIN_IDENTIFIER_LENGTH and _IDENTIFYING.search(match[0]):
-            if taken.find(1, *match.span()) < 0:
-                found.append(Mention(None, *match.span()))
-    return found
+    taken = _covered(text, found)
+    others = (match for form in (_WORD, _DIGIT_GROUPS) for match in form.finditer(text))
+    spans = {match.span() for match in others if _is_distinctive(match[0])}
+    return found + [Mention(None, *span) for span in sorted(spans) if taken.find(1, *span) < 0]
+
+
+class Slots:
+    """Finds what fills the slot of some patterns and is too plain or short for `find_mentions`."""
+
+    def __init__(self, patterns: Iterable[str]):
+        self._patterns = frozenset(patterns)
+        self._windows = {tuple(pattern.split()) for pattern in self._patterns}
+
+    def fillers(self, text: str) -> Iterator[tuple[Mention, list[str]]]:
+        """Each such word or group of digits, with the patterns that it fills."""
+        offset = 0
+        for line in text.split("\n"):
+            spans = set(self._words(line))
+            if has_numbers := _NUMERIC.search(line):
+                spans.update(match.span() for match in _DIGIT_GROUPS.finditer(line))
+            taken = _covered(line, find_mentions(line) if spans and has_numbers else [])
+            for start, end in spans:
+                if taken.find(1, start, end) < 0 and not _is_distinctive(line[start:end]):
+                    mention = Mention(None, offset + start, offset + end)
+                    if filled := self._patterns.intersection(context_patterns(text, mention)):
+                        yield mention, sorted(filled)
+            offset += len(line) + 1
+
+    def _words(self, line: str) -> Iterator[tuple[int, int]]:
+        """The words whose neighbours fit. What clings to a word, like a comma, is a neighbour."""
+        around, end = ["", "", *_context_words(line), "", ""], 0
+        for number, token in enumerate(line.split()):
+            start = line.find(token, end)
+            end = start + len(token)
+            if token.isalpha() and token.isascii():
+                if self._fits(*around[number : number + 5]):
+                    yield start, end
+                continue
+            for match in _WORD.finditer(token):
+                first, last = match.span()
+                before, after = around[number : number + 2], around[number + 3 : number + 5]
+                if first:
+                    before += _context_words(token[max(first - _CONTEXT_CHARS, 0) : first])
+                if last < len(token):
+                    after = _context_words(token[last : last + _CONTEXT_CHARS]) + after
+                if self._fits(before[-2], before[-1], match[0], after[0], after[1]):
+                    yield start + first, start + last
+
+    def _fits(self, far_left: str, left: str, _filler: str, right: str, far_right: str) -> bool:
+        return not self._windows.isdisjoint(
+            ((left, "<>"), (far_left, left, "<>"), (left, "<>", right), ("<>", right, far_right))
+        )
 
 
 def context_patterns(text: str, mention: Mention) -> list[str]:
     """The words around a mention on its line, with <> in its place and # for any number."""
     before = text[max(mention.start - _CONTEXT_CHARS, 0) : mention.start].rpartition("\n")[2]
     after = text[mention.end : mention.end + _CONTEXT_CHARS].partition("\n")[0]
-    before, after = (
-        ["#" if _IDENTIFYING.search(word) else word for word in side.lower().split()]
-        for side in (before, after)
-    )
+    before, after = _context_words(before), _context_words(after)
     windows = (
         before[len(before) - left :] + ["<>"] + after[:right]
         for left, right in ((1, 0), (2, 0), (1, 1), (0, 2))
@@ -66,6 +118,24 @@ def context_patterns(text: str, mention: Mention) -> list[str]:
     return [pattern for pattern in patterns if any(map(str.isalpha, pattern))]
 
 
+def _context_words(text: str) -> list[str]:
+    words = text.lower().split()
+    if not _NUMERIC.search(text):
+        return words
+    return ["#" if _NUMERIC.search(word) else word for word in words]
+
+
+def _is_distinctive(value: str) -> bool:
+    return len(value) >= MIN_IDENTIFIER_LENGTH and bool(_IDENTIFYING.search(value))
+
+
+def _covered(text: str, mentions: list[Mention]) -> bytearray:
+    taken = bytearray(len(text))
+    for _, start, end in mentions:
+        taken[start:end] = b"\1" * (end - start)
+    return taken
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Find each domain first, and then go back over the mailbox as far as the last address."""
     floor = 0

@@ -5,18 +5,29 @@ are its patterns, and patterns and distinct values form a graph, which is scored
 Snowball (Agichtein and Gravano, 2000): a pattern is as reliable as the values that fill it, and a
 value is trusted if a reliable pattern holds it. A trusted value is then marked wherever it occurs.
 
-The corpus is searched once, and the graph holds only hashes of the values.
+The graph holds only hashes of the values. If any pattern is reliable, a second search finds the
+plain words and short numbers in its slot. They are marked where the pattern is still reliable with
+all of them counted against it, and only there, since elsewhere they may be ordinary words.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardwatch.llm.arrays import Texts, chunks
+from wardwatch.llm.arrays import chunks
 from wardwatch.llm.corpus import ROW_KEY, ROW_KEY_SCHEMA, keyed, rewritten, row_key, valid_text
-from wardwatch.llm.mentions import BASE_KINDS, context_patterns, find_mentions
+from wardwatch.llm.mentions import (
+    BASE_KINDS,
+    MAY_MENTION,
+    Mention,
+    Slots,
+    context_patterns,
+    find_mentions,
+)
 from wardwatch.llm.steps import Batches, join_groups, map_batches, stored, stored_counting
 
 KINDS = (*BASE_KINDS, "identifier")
@@ -24,6 +35,7 @@ KINDS = (*BASE_KINDS, "identifier")
 _MENTIONS = (
     f"{ROW_KEY_SCHEMA}, kind string, start long, end long, value string, patterns array<string>"
 )
+_TRIAL_SHARE = 1 / 32
 _MENTION_TYPES = (pa.string(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.string()))
 
 
@@ -59,8 +71,13 @@ def redact_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) ->
     return rewritten(rows.select("row", F.coalesce(redacted, "row.text").alias("text")))
 
 
-def bootstrap(edges: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
-    """Each trusted `value` and its `trust`, from distinct rows of `pattern`, `value` and `seed`."""
+def bootstrap(
+    edges: DataFrame, settings: Bootstrap = Bootstrap()
+) -> tuple[DataFrame, DataFrame | None]:
+    """Each trusted `value` and its `trust`, from distinct rows of `pattern`, `value` and `seed`.
+
+    Second comes each reliable `pattern` with `n_values` and `confidence`, or None without any.
+    """
     patterns = edges.groupBy("pattern").agg(F.count("*").alias("n_values"))
     at_best = F.col("n_values") / (F.col("n_values") + settings.doubt)
     patterns = stored(patterns.where(at_best >= settings.min_confidence), "patterns")
@@ -68,6 +85,7 @@ def bootstrap(edges: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
     seeds = edges.where("seed").select("value", F.lit(1.0).alias("trust"))
 
     trusted, count = stored_counting(seeds.distinct(), "trusted-values")
+    reliable, n_reliable = None, 0
     for _ in range(settings.max_turns):
         confidence = F.sum("trust") / (F.col("n_values") + settings.doubt)
         scored = edges.join(trusted, "value").groupBy("pattern", "n_values")
@@ -86,17 +104,44 @@ def bootstrap(edges: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
         )
         if count == before:
             break
-    return trusted
+    return trusted, reliable if n_reliable else None
+
+
+def _searched(docs: DataFrame, slots: Slots | None = None) -> DataFrame:
+    mentions = map_batches(docs.select(*row_key(), valid_text()), _list_mentions, _MENTIONS, slots)
+    return stored(mentions.withColumn("value", F.xxhash64("value")), "mentions")
+
+
+def _plain_fillers(docs: DataFrame, reliable: DataFrame, settings: Bootstrap) -> DataFrame:
+    """The mentions of plain values in slots that are reliable even with those values counted.
+
+    More values only lower the confidence, so a pattern that fails on a sample needs no full search.
+    """
+    counts = F.count("*").alias("uses"), F.count_distinct("value").alias("n_plain")
+    weight = F.col("n_values") + settings.doubt
+    confidence = F.round(F.col("confidence") * weight / (weight + F.col("n_plain")), 9)
+    for part in (docs.sample(_TRIAL_SHARE, seed=0), docs):
+        slots = Slots(row.pattern for row in reliable.select("pattern").toLocalIterator())
+        fillers = _searched(part, slots).withColumn("pattern", F.explode("patterns"))
+        counted = fillers.groupBy("pattern").agg(*counts)
+        counted = reliable.drop("uses", "n_plain").join(counted, "pattern", "left").fillna(0)
+        holding = counted.where(confidence >= settings.min_confidence)
+        reliable, n_reliable = stored_counting(holding, "patterns")
+        if not n_reliable:
+            break
+    held = join_groups(fillers, reliable.select("pattern", "uses"), ["pattern"], "uses", ROW_KEY)
+    return held.drop("pattern", "uses")
 
 
 def _spans(docs: DataFrame, settings: Bootstrap) -> DataFrame:
-    mentions = map_batches(docs.select(*row_key(), valid_text()), _list_mentions, _MENTIONS)
-    mentions = stored(mentions.withColumn("value", F.xxhash64("value")), "mentions")
+    mentions = _searched(docs)
     edges = mentions.select(F.explode("patterns").alias("pattern"), "value", "kind")
     edges = edges.groupBy("pattern", "value").agg((F.count("kind") > 0).alias("seed"))
-    trusted = bootstrap(stored(edges, "pattern-values"), settings)
+    trusted, reliable = bootstrap(stored(edges, "pattern-values"), settings)
 
     discovered = mentions.where("kind IS NULL").join(trusted, "value", "left_semi")
+    if reliable is not None:
+        discovered = discovered.unionByName(_plain_fillers(docs, reliable, settings))
     found = mentions.where("kind IS NOT NULL").unionByName(discovered).fillna(KINDS[-1], "kind")
     rank = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank")
     span = F.struct("kind", "start", "end").alias("span")
@@ -104,15 +149,19 @@ def _spans(docs: DataFrame, settings: Bootstrap) -> DataFrame:
     return found.groupBy(ROW_KEY).agg(ordered["span"].alias("spans"))
 
 
-def _list_mentions(batches: Batches) -> Batches:
+def _in_context(text: str) -> Iterator[tuple[Mention, list[str]]]:
+    return ((mention, context_patterns(text, mention)) for mention in find_mentions(text))
+
+
+def _list_mentions(batches: Batches, slots: Slots | None) -> Batches:
+    search = slots.fillers if slots else _in_context
     for batch in chunks(batches):
-        texts = Texts(batch["text"])
-        digits = (texts.data >= ord("0")) & (texts.data <= ord("9"))
-        batch = batch.filter(texts.count(digits | (texts.data == ord("@"))) > 0)
+        if not slots:
+            batch = batch.filter(pc.match_substring_regex(batch["text"], MAY_MENTION))
         rows = [
-            (number, *mention, text[mention.start : mention.end], context_patterns(text, mention))
+            (number, *mention, text[mention.start : mention.end], patterns)
             for number, text in enumerate(batch["text"].to_pylist())
-            for mention in find_mentions(text)
+            for mention, patterns in search(text)
         ]
         if rows:
             numbers, *fields = zip(*rows)
