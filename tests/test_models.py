@@ -203,6 +203,15 @@ def test_the_forecasters_learn_changes_of_less_than_a_beat(spark, tmp_path, monk
     assert_better_is_kept(rows, "rate", r2, floor=0.9)
 
 
+@pytest.mark.parametrize("task", [RISK, FORECAST], ids=lambda task: task.name)
+def test_regression_forests_grow_deep_where_the_rows_need_it(spark, task):
+    # Each value outweighs all smaller ones, so every level can set apart only the largest.
+    rows = spark.range(2100).selectExpr("id", "double(id % 21) AS x")
+    vectors = ensembles.labelled_vectors(rows, 2100, ["id"], ["x"], F.expr("pow(-2, x)"))
+    model = ensembles.fit_forest(vectors, ["x"], [], {"numTrees": 1, "maxDepth": task.forest_depth})
+    assert model.pipeline.stages[0].trees[0].depth == 20
+
+
 def test_a_forest_is_the_same_on_any_number_of_cores(spark):
     def forest(cores: int) -> list[str]:
         rows = spark.range(60_000, numPartitions=cores).selectExpr("id", "sin(id) AS x")
