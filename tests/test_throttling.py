@@ -58,6 +58,26 @@ def test_cooldown_with_hourly_cap(alerts, monkeypatch, too_long_for_a_task, minu
     assert_decided_as_by_hand(decided, records(alerts), wait=timedelta(minutes=minutes), cap=cap)
 
 
+def test_alerts_of_a_few_restless_patients_are_chained_as_summaries(spark, monkeypatch):
+    monkeypatch.setattr(throttle, "EVENTS_PER_TASK", 100)
+    random, sizes = Random(5), []
+    rows = [(key, at(second), "A") for key in "abc" for second in random.sample(range(86400), 4000)]
+    crowded = (second for second in range(0, 86400, 20) if second // 3600 % 6 < 2)
+    rows += [(f"visitor {second}", at(second), "A") for second in crowded]
+    alerts = small_frame(spark, rows, "patient_id string, alert_time timestamp, alert_type string")
+    map_in_pandas = type(alerts).mapInPandas
+
+    def recording(rows, *args):
+        sizes.extend(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+        return map_in_pandas(rows, *args)
+
+    assert_decided_as_by_hand(Policy().throttle.decisions(alerts), records(alerts))
+    monkeypatch.setattr(type(alerts), "mapInPandas", recording)
+    restless = alerts.where(F.col("patient_id").isin(*"abc"))
+    assert_decided_as_by_hand(Policy().throttle.decisions(restless), records(restless))
+    assert sizes[0] < restless.count() / 50
+
+
 @pytest.mark.parametrize("cap", [20, None])
 def test_a_second_run_continues_the_first(alerts, cap):
     policy, is_early = Policy(hourly_cap=cap), F.col("alert_time") < at(60 * 128)

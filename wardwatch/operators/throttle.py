@@ -14,8 +14,11 @@ events through one task:
 
 import math
 import sys
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from heapq import heappop, heappush
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -36,6 +39,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 EVENTS_PER_TASK = 250_000
 SUMMARIZED_TOGETHER = DAY
 
+_NOTHING_KNOWN = {"known_start": DISTANT_PAST, "known_used": 0, "leap": DISTANT_PAST}
+
 
 @dataclass
 class _Counter:
@@ -67,6 +72,12 @@ class _Counter:
         self.last_pass[key] = at
         return True
 
+    def next_chance(self, known_start: int, key: tuple) -> int:
+        """The time before which no event of this key and known hour can change anything."""
+        rested = self.last_pass.get(key, DISTANT_PAST) + self.wait
+        is_full = self.used >= self.cap and known_start <= self.started
+        return max(rested, self.started + HOUR + 1) if is_full else rested
+
     def _start(self, at: int, used: int) -> None:
         self.started, self.used = at, used
         self.last_pass = {key: t for key, t in self.last_pass.items() if at - t < self.wait}
@@ -80,6 +91,34 @@ def _walk(batches: Iterator[pd.DataFrame], counter: _Counter) -> Iterator[pd.Dat
         yield batch.iloc[list(starts)].assign(started=np.fromiter(starts.values(), np.int64))
 
 
+def _chain(batches: Iterator[pd.DataFrame], counter: _Counter) -> Iterator[pd.DataFrame]:
+    """Merge summaries that come in the order of their first time, and give each leap taken.
+
+    Each waits in a heap with its next event that could pass, and skips the others by bisection.
+    """
+    waiting, numbers = [], count()
+
+    def leaps_before(end: float) -> Iterator[int]:
+        while waiting and waiting[0][0] < end:
+            at, key, number, summary = heappop(waiting)
+            times, known_start, known_used, leap, fills = summary
+            leap = at if fills else leap
+            if counter.admits(at, known_start, known_used, leap, *key) and counter.started == leap:
+                yield leap
+            following = bisect_left(times, max(at + 1, counter.next_chance(known_start, key)))
+            if following < len(times):
+                heappush(waiting, (int(times[following]), key, number, summary))
+
+    for batch in batches:
+        taken = []
+        for row in zip(*(batch[name].tolist() for name in batch)):
+            at, summary, key = row[0], row[1:6], row[6:]
+            taken += leaps_before(at)
+            heappush(waiting, (at, key, next(numbers), summary))
+        yield pd.DataFrame({"leap": taken}, dtype=np.int64)
+    yield pd.DataFrame({"leap": list(leaps_before(math.inf))}, dtype=np.int64)
+
+
 def _leaps(busy: pd.DataFrame) -> pd.DataFrame:
     times = np.unique(busy["at"])
     entries, exits = block_summary(times, times[0], HOUR + 1)
@@ -212,17 +251,23 @@ class Throttle:
     def _cuts(self, sequence: DataFrame) -> DataFrame:
         """Instants (`cut`, with its clock `hour`) in long stretches after which nothing is kept.
 
-        One task per stretch reads the summaries of its busy times and the events of its calm ones.
+        One task per stretch chains the summaries of its busy times and of its calm ones. In calm
+        time the keys compete for the cap, so a summary keeps the sorted times of one key and slot.
         """
         sequence = sequence.withColumn("slot", block_start("timestamp_micros(at)", self._slot))
         slots, size = materialize_measured(self._slots(sequence), total_bytes())
         sequence = look_up(sequence, slots, size, ["slot"], ["at", *self.keys])
-        calm = sequence.where("block IS NULL").withColumn("leap", F.expr("IF(fills, at, NULL)"))
+        calm = (
+            sequence.where("block IS NULL")
+            .groupBy("stretch", "slot", "fills", "known_start", "known_used", *self.keys)
+            .agg(F.min("at").alias("at"), F.sort_array(F.collect_list("at")).alias("times"))
+        )
         busy = sequence.where("block IS NOT NULL").select("stretch", "block", "at")
         schema = "stretch bigint, at bigint, leap bigint"
         leaps = busy.groupBy("stretch", "block").applyInPandas(_leaps, schema)
+        leaps = leaps.withColumn("times", F.array("at"))
         chain = calm.unionByName(leaps, allowMissingColumns=True).repartition("stretch")
-        cuts = self._walked(chain).where("started = leap").selectExpr(f"leap + {HOUR} AS cut")
+        cuts = self._chained(chain).selectExpr(f"leap + {HOUR} AS cut")
         return cuts.withColumn("hour", block_start("timestamp_micros(cut)", HOUR))
 
     def _slots(self, sequence: DataFrame) -> DataFrame:
@@ -250,10 +295,18 @@ class Throttle:
             .select("slot", "fills", "block")
         )
 
+    def _chained(self, partitioned: DataFrame) -> DataFrame:
+        wait, cap = self.wait, self.cap
+        absent = {**_NOTHING_KNOWN, "fills": False}
+        summaries = partitioned.select("at", "times", *absent, *self.keys).fillna(absent)
+        return summaries.sortWithinPartitions("at").mapInPandas(
+            lambda batches: _chain(batches, _Counter(wait, cap)), "leap bigint"
+        )
+
     def _walked(self, partitioned: DataFrame) -> DataFrame:
         wait, cap = self.wait, self.cap
         events = partitioned.select("at", "known_start", "known_used", "leap", *self.keys)
-        events = events.fillna({"known_start": DISTANT_PAST, "known_used": 0, "leap": DISTANT_PAST})
+        events = events.fillna(_NOTHING_KNOWN)
         return events.sortWithinPartitions("at", *self.keys).mapInPandas(
             lambda batches: _walk(batches, _Counter(wait, cap)),
             events.selectExpr("*", "at AS started").schema,
