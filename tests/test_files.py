@@ -3,13 +3,14 @@
 import math
 import re
 from itertools import product, zip_longest
+from random import Random
 
 import pytest
 
 from tests import by_hand
 from tests.support import assert_same_rows, by_sql, frame, read_input, records, write_inputs
 from wardwatch.datasets import audit, imports
-from wardwatch.datasets.csv_tables import SPOT_CHECK_HEADERS
+from wardwatch.datasets.csv_tables import SPOT_CHECK_HEADERS, read_csv_table
 from wardwatch.plans import datasets
 from wardwatch.sources.inputs import read_table
 
@@ -51,6 +52,37 @@ def test_long_files_and_cells_are_read_whole(spark):
     assert (len(lines), lines[-1]) == (100_002, ["3", 'x"\n' * 200_000])
 
 
+@pytest.fixture
+def small_blocks(spark):
+    """Files are read in blocks of 200 bytes, and none beyond 1,000 can be held whole."""
+    limits = {"files.maxPartitionBytes": 200, "sources.binaryFile.maxLength": 1000}
+    limits["files.openCostInBytes"] = 0
+    for name, limit in limits.items():
+        spark.conf.set(f"spark.sql.{name}", limit)
+    yield
+    for name in limits:
+        spark.conf.unset(f"spark.sql.{name}")
+
+
+def test_tables_are_read_in_blocks_as_by_hand(spark, tmp_path, small_blocks):
+    # The files are made up for the test, and many are broken on purpose.
+    draw, header = Random(1), "pulse,spo2,status"
+    cells = ("72", "", 'a"b', '"x\r\n\n,""y"""', '"' + "1,2\n" * 120 + '"', '",\n"', "\ufeffé")
+    lines = (",".join(draw.choices(cells, k=3)) + draw.choice(("\n", "\r\n\n")) for _ in range(60))
+    contents = {"large + 100%.csv": f"{header}\n{''.join(lines)}"}
+    for number in range(300):
+        start, tail = draw.choice(("", "\ufeff", "\r\n")), draw.choices('a,"\r\n', k=number % 9)
+        contents[f"{number}.csv"] = f"{start}{header}\n{''.join(tail)}"
+    expected = []
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content.encode())
+        rows = enumerate((by_hand.csv_lines(content) or [])[1:], start=1)
+        expected += [(name, number, *[*row, None, None][:3]) for number, row in rows]
+    table = read_csv_table(spark, str(tmp_path), "spot_checks").orderBy("row_id")
+    found = table.select("file_name", "record_no", *header.split(",")).collect()
+    assert sorted(map(tuple, found), key=lambda row: row[0]) == sorted(expected)
+
+
 def test_audit_and_its_totals(spark, data_dir, delivered):
     expected = [
         {

@@ -6,11 +6,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.datasets.audit import parse_files
 from wardwatch.functions.values import parse_number
+from wardwatch.operators.joins import look_up, total_bytes
 from wardwatch.runtime import materialize, materialize_measured
 from wardwatch.schemas import INPUT_TABLES
-from wardwatch.sources.inputs import read_delivered_files
+from wardwatch.sources.csv_records import read_records
 
 logger = logging.getLogger(__name__)
 
@@ -33,46 +33,60 @@ def read_csv_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The study table `name` from a CSV file or a folder of them, with file_name and record_no.
 
     Records get rising ids, and each file is one recording. Unreadable files are reported and left
-    out. A file is parsed whole by one task, so a large table must come as many files.
+    out, by the rules of `audit.parse_files`. A large file is shared among tasks.
     """
-    parsed, unreadable = materialize_measured(
-        parse_files(read_delivered_files(spark, location)), F.expr("count_if(NOT readable)")
+    files, lines = read_records(spark, location)
+    shapes = lines.groupBy("file_id").agg(
+        F.expr("any_value(IF(record_no = 0, cells, NULL), true) AS header"),
+        F.expr("max(size(cells)) AS widest"),
+    )
+    readable = F.expr("coalesce(widest <= size(header), false)")
+    files, size, unreadable = materialize_measured(
+        files.join(shapes, "file_id", "left").withColumn("readable", readable),
+        total_bytes(),
+        F.expr("count_if(NOT readable)"),
     )
     if unreadable:
-        some = parsed.where("NOT readable").select("file_name").take(_NAMES_IN_WARNING)
+        some = files.where("NOT readable").select("file_name").take(_NAMES_IN_WARNING)
         names = ", ".join(row.file_name for row in some)
         logger.warning("%d files in %s are unreadable, such as %s.", unreadable, location, names)
     types = INPUT_TABLES[name]
     columns = {column: parse_number(column) for column in types if types[column] == "double"}
     columns |= {"row_id": F.monotonically_increasing_id(), "recording_id": F.col("file_id")}
-    records = table_cells(parsed, name).withColumns(columns)
-    return materialize(records.select(*types, "file_name", "record_no"))
+    layouts = _with_places(files, name).select("file_id", "file_name", "readable", "places")
+    records = look_up(lines.where("record_no > 0"), layouts, size, ["file_id"], ["record_no"])
+    records = _named_cells(records.where("readable"), name).orderBy("file_id", "record_no")
+    return materialize(records.withColumns(columns).select(*types, "file_name", "record_no"))
 
 
 def table_cells(parsed: DataFrame, name: str) -> DataFrame:
     """The records of parsed files, as text in the columns of a study table; null without header."""
+    records = _with_places(parsed, name).selectExpr(
+        "file_id", "file_name", "places", "posexplode(records) AS (index, cells)"
+    )
+    return _named_cells(records.withColumn("record_no", F.col("index") + 1), name)
+
+
+def _headers(name: str) -> Mapping[str, Sequence[str]]:
     if name == "spot_checks":
-        return _named_cells(parsed, SPOT_CHECK_HEADERS)
+        return SPOT_CHECK_HEADERS
     columns = [column for column in INPUT_TABLES[name] if column not in ("row_id", "recording_id")]
-    named = parsed.withColumn("header", F.expr(_HEADERS_AS_NAMES))
-    return _named_cells(named, {column: [column] for column in columns})
+    return {column: [column] for column in columns}
 
 
-def _named_cells(parsed: DataFrame, headers: Mapping[str, Sequence[str]]) -> DataFrame:
-    """One row per record, each column taken from the first of its `headers` in the file."""
+def _with_places(files: DataFrame, name: str) -> DataFrame:
+    """Add the `places` of a table's columns, each at the first of its headers in the file."""
 
     def place(spellings: Sequence[str]) -> str:
         found = ", ".join(f"nullif(array_position(header, '{text}'), 0)" for text in spellings)
         return f"int(coalesce({found})) - 1"
 
-    places = f"array({', '.join(map(place, headers.values()))}) AS places"
-    return (
-        parsed.selectExpr("file_id", "file_name", "records", places)
-        .selectExpr("file_id", "file_name", "places", "posexplode(records) AS (index, cells)")
-        .selectExpr(
-            "file_id",
-            "file_name",
-            "index + 1 AS record_no",
-            *(f"get(cells, places[{number}]) AS {name}" for number, name in enumerate(headers)),
-        )
-    )
+    if name != "spot_checks":
+        files = files.withColumn("header", F.expr(_HEADERS_AS_NAMES))
+    places = ", ".join(map(place, _headers(name).values()))
+    return files.withColumn("places", F.expr(f"array({places})"))
+
+
+def _named_cells(records: DataFrame, name: str) -> DataFrame:
+    cells = (f"get(cells, places[{n}]) AS {column}" for n, column in enumerate(_headers(name)))
+    return records.selectExpr("file_id", "file_name", "int(record_no) AS record_no", *cells)
