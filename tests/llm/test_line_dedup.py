@@ -2,6 +2,7 @@
 
 import random
 import re
+import uuid
 from collections import Counter
 
 import pytest
@@ -139,3 +140,39 @@ def test_no_documents_and_no_python_in_any_step(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "stored", recording)
     assert recording(repeated_lines(corpus(spark, [])), "result").count() == 0
     assert not re.search("Python|Pandas|Arrow|Cross", "".join(plans))
+
+
+def test_tables_of_keys_and_pairs_do_not_stay_on_disk(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(steps, "work_folder", lambda _, step: f"{tmp_path}/{step}.{uuid.uuid4()}")
+    docs = [(1, prose(1, 40)), (2, prose(1, 40) + "!"), (3, prose(1, 40))]
+    assert tally(repeated_lines(corpus(spark, docs))) == by_all_pairs(docs, LineMatch())
+    left = {folder.stem for folder in tmp_path.iterdir()}
+    assert left == {"copied-lines", "numbered-lines", "near-lines"}
+
+
+def test_passes_take_every_key_once_and_few_classes_each():
+    sizes = {0: 1, 1: 30, 2: 200, 3: 410, 5: 7}
+    passes = list(line_dedup._passes({n: size * 2**20 for n, size in sizes.items()}))
+    assert len(passes) == 16 and sum(map(len, passes)) < 16 + len(sizes)
+    for length_class in sizes:
+        assert [key for own in passes for key in own.get(length_class, ())] == list(range(1024))
+
+
+def test_early_segments_are_probed_only_within_their_reach(spark):
+    line = small_frame(spark, [(0, "a" * 100, 100)], "number long, line string, length int")
+    starts = sorted(row.start for row in LineMatch().probes(line, [1]).collect())
+    assert starts == [s for n in range(7) for s in range(13 * n, 15 * n + 1) if s + 14 <= 100]
+
+
+def test_edits_that_crowd_at_one_place_are_found(spark):
+    # Made-up lines with a run of characters added, which moves later segments as far as it can.
+    draw, texts = random.Random(4), []
+    for length in (33, 62, 100, 127, 200, 255, 400, 700):
+        for place in (0, 9, length // 3, length // 2, length):
+            for extra, order in ((0, 1), (0, -1), (1, 1)):
+                line = "".join(draw.choices("abcdefghé😀", k=length))
+                run = "#" * (max(2, length // 19) + extra)
+                texts += [line, line[:place] + run + line[place:]][::order]
+    found = repeated_lines(corpus(spark, enumerate(texts)))
+    expected = Counter((n, int(n % 6 in (1, 3))) for n in range(len(texts)))
+    assert tally(found, "doc_id", "n_near") == expected
