@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import corpus, odd_docs, prose, rank, tally
 from wardwatch.llm import line_dedup, steps
-from wardwatch.llm.edit_distance import within_edits
+from wardwatch.llm.edit_distance import within_budget, within_edits
 from wardwatch.llm.line_dedup import LineMatch, remove_repeated_lines, repeated_lines
 from wardwatch.runtime import small_frame
 
@@ -176,3 +176,14 @@ def test_edits_that_crowd_at_one_place_are_found(spark):
     found = repeated_lines(corpus(spark, enumerate(texts)))
     expected = Counter((n, int(n % 6 in (1, 3))) for n in range(len(texts)))
     assert tally(found, "doc_id", "n_near") == expected
+
+
+def test_a_budget_per_row_agrees_with_the_full_distance(spark):
+    draw = random.Random(5)
+    texts = ["".join(draw.choices("ab😀", k=draw.randrange(80))) for _ in range(1500)]
+    texts += ["".join(draw.choices("ab😀", k=2500)) for _ in range(20)]
+    pairs = [(text, mutated(text, draw.randint(0, 16), draw), draw.randint(2, 8)) for text in texts]
+    pairs = small_frame(spark, pairs, "a string, b string, budget int")
+    close = within_budget(pairs.a, pairs.b, pairs.budget, 2)
+    verdicts = close, F.levenshtein("a", "b") <= pairs.budget
+    assert set(tally(pairs.select(*verdicts))) == {(True, True), (False, False)}
