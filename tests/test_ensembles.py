@@ -60,3 +60,21 @@ def test_a_loaded_forest_is_read_by_tasks_and_not_sent_to_them(spark, rows, tmp_
         assert predictions(store.load("deep"), rows) == predictions(model, rows)
     assert len(cloudpickle.dumps(made.call_args.args[0])) < 5000
     assert sum(len(tree.left) for tree in model.pipeline.stages[0].trees) > 5000
+
+
+def test_boosting_equals_a_saved_spark_ml_model(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(binning, "FEWEST_ROWS_PER_TASK", 1000)
+    size, store = {"maxIter": 4, "maxDepth": 3}, ModelStore(spark, str(tmp_path))
+    store.save("former", spark_ml_model(GBTRegressor(**SPARK_ML, **size), rows), {})
+    model = ensembles.fit_boosting(vectors_of(rows).repartition(3), FEATURES, [], size)
+    assert predictions(model, rows) == pytest.approx(predictions(store.load("former"), rows))
+
+
+def test_all_classes_are_boosted_together_to_the_margins_of_spark_ml(rows):
+    size, vectors = {"maxIter": 3, "maxDepth": 3}, vectors_of(rows, "int(z > 0) + int(z > 6)")
+    (stage,) = ensembles.fit_boosting(vectors, FEATURES, list("abc"), size).pipeline.stages
+    middle = vectors.withColumn("_label", F.expr("double(_label = 1)"))
+    expected = GBTClassifier(**SPARK_ML, **size).fit(middle).transform(middle).collect()
+    bins = binning.to_bins(np.array([row["_features"] for row in expected]), stage.layout.borders)
+    margins = sum(tree.value[tree.leaves(bins), 0] for tree in stage.trees[1::3])
+    assert margins == pytest.approx([row.rawPrediction[1] for row in expected])
