@@ -78,3 +78,18 @@ def test_all_classes_are_boosted_together_to_the_margins_of_spark_ml(rows):
     bins = binning.to_bins(np.array([row["_features"] for row in expected]), stage.layout.borders)
     margins = sum(tree.value[tree.leaves(bins), 0] for tree in stage.trees[1::3])
     assert margins == pytest.approx([row.rawPrediction[1] for row in expected])
+
+
+def test_the_error_curve_reads_its_input_a_few_times_for_any_number_of_trees(spark, rows):
+    vectors, reads = vectors_of(rows), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda label: reads.add(1) or label, "double")
+    curve = ensembles.boosting_curve(vectors.withColumn("_label", counted("_label")), 6, 2)
+    found = [row.rmse for row in sorted(curve.collect())]
+    assert reads.value <= 3 * SIZE
+    step, expected = F.lit(rows.agg(F.avg("z")).first()[0]), []
+    for _ in found:
+        vectors = vectors.select("_features", (F.col("_label") - step).alias("_label"))
+        expected.append(vectors.selectExpr("sqrt(avg(_label * _label))").first()[0])
+        vectors = DecisionTreeRegressor(**SPARK_ML, maxDepth=2).fit(vectors).transform(vectors)
+        step = 0.1 * F.col("prediction")
+    assert found == pytest.approx(expected)
