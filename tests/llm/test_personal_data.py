@@ -6,9 +6,10 @@ All addresses, numbers and identifiers here are made up for the tests.
 import random
 import re
 from collections import Counter
+from unittest.mock import patch
 
 from tests.llm.samples import corpus, sample_docs, tally
-from wardwatch.llm.mentions import BASE_KINDS, find_mentions
+from wardwatch.llm.mentions import BASE_KINDS, Slots, find_mentions
 from wardwatch.llm.personal_data import Bootstrap, find_personal_data, redact_personal_data
 
 PLAIN_PATTERNS = {
@@ -106,3 +107,15 @@ def test_a_reliable_pattern_finds_whatever_fills_its_slot(spark):
 
 def test_no_documents(spark):
     assert find_personal_data(corpus(spark, [])).count() == 0
+
+
+def test_only_lines_with_the_words_of_a_pattern_are_searched_for_fillers():
+    slots = Slots(["me at <>", "# <> today", "οδος <>"])
+    filled = ["Reach ME at:\tnoon or me at home", "room 12 anna today", "ΟΔΟΣ Ermou"]
+    text = "\n".join(line for own in filled for line in ["nothing here"] * 50 + [own])
+    with patch.object(slots, "_words", wraps=slots._words) as searched:
+        found = sorted(slots.fillers(text))
+    assert [call.args[0] for call in searched.call_args_list] == filled
+    assert [text[start:end] for (_, start, end), _ in found] == ["home", "anna", "Ermou"]
+    with patch("wardwatch.llm.mentions._MOST_SCREENED_PATTERNS", 0):
+        assert sorted(slots.fillers(text)) == found
