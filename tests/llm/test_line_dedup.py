@@ -187,3 +187,37 @@ def test_a_budget_per_row_agrees_with_the_full_distance(spark):
     close = within_budget(pairs.a, pairs.b, pairs.budget, 2)
     verdicts = close, F.levenshtein("a", "b") <= pairs.budget
     assert set(tally(pairs.select(*verdicts))) == {(True, True), (False, False)}
+
+
+def scratch_tables(monkeypatch):
+    """A list that gets the step, the number of scans and the rows of every scratch table."""
+    seen, store = [], steps.Scratch.stored
+
+    def recording(scratch, rows, step):
+        table = store(scratch, rows, step)
+        scans = rows._jdf.queryExecution().analyzed().collectLeaves().size()
+        seen.append((step, scans, table.count()))
+        return table
+
+    monkeypatch.setattr(steps.Scratch, "stored", recording)
+    return seen
+
+
+def test_plans_stay_small_over_passes_and_misplaced_keys_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "CHARS_PER_PASS", 200)
+    seen, start = scratch_tables(monkeypatch), prose(1, 90)[:270]
+    docs = [(1, f"{start}!"), (2, f"{start}{prose(2, 90)[:200]}!")]
+    assert tally(repeated_lines(corpus(spark, docs))) == by_all_pairs(docs, LineMatch())
+    assert [rows for step, _, rows in seen if step == "shared-segments"] == [0] * 4
+    assert [scans for step, scans, _ in seen if step == "first-lines"] == [1]
+
+
+def test_variants_with_crowded_keys_are_found_across_passes(spark, monkeypatch):
+    for name, value in {"CHARS_PER_PASS": 15_000, "CROWDED_KEY": 20, "_SAMPLED_ONE_IN": 2}.items():
+        monkeypatch.setattr(line_dedup, name, value)
+    # Made-up corruptions of one line.
+    draw, line = random.Random(6), prose(6, 90)[:300]
+    docs = [(n, mutated(line, draw.randint(4, 24), draw)) for n in range(120)]
+    expected = by_all_pairs(docs, LineMatch())
+    assert 10 < sum(near for _, _, _, near, _ in expected) < 110
+    assert tally(repeated_lines(corpus(spark, docs))) == expected

@@ -1,5 +1,6 @@
 """Forests and boosting against Spark ML's trees, and what they leave on the submitting machine."""
 
+import uuid
 from unittest.mock import patch
 
 import numpy as np
@@ -10,7 +11,9 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import functions as F
 
+from wardwatch.llm.steps import ship_library
 from wardwatch.ml import binning, ensembles, forest
+from wardwatch.ml.boosting import Boosting
 from wardwatch.ml.features import input_array
 from wardwatch.ml.registry import ModelStore
 
@@ -93,3 +96,29 @@ def test_the_error_curve_reads_its_input_a_few_times_for_any_number_of_trees(spa
         vectors = DecisionTreeRegressor(**SPARK_ML, maxDepth=2).fit(vectors).transform(vectors)
         step = 0.1 * F.col("prediction")
     assert found == pytest.approx(expected)
+
+
+def jobs_of(spark, action) -> int:
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def random_blocks(count: int) -> list[binning.Block]:
+    bins = np.random.default_rng(0).integers(0, 40, (count, 500, 3), np.uint8)
+    labels, counts = (bins.sum(axis=2) // 40).astype(float), np.ones(500, np.int64)
+    return [binning.Block((n, 0), bins[n], labels[n], counts) for n in range(count)]
+
+
+@pytest.mark.parametrize("classes", [0, 3])
+def test_rows_of_one_task_are_boosted_in_one_job_to_the_same_trees(spark, classes):
+    ship_library(spark)
+    boosting, blocks, trees = Boosting(3, 3, 3, classes), random_blocks(2), []
+    alone, spread = (spark.sparkContext.parallelize(blocks, tasks) for tasks in (1, 2))
+    assert jobs_of(spark, lambda: trees.extend(boosting.fit(alone))) == 1
+    assert [tree.to_row(0) for tree in trees] == [tree.to_row(0) for tree in boosting.fit(spread)]
