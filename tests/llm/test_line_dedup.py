@@ -221,3 +221,26 @@ def test_variants_with_crowded_keys_are_found_across_passes(spark, monkeypatch):
     expected = by_all_pairs(docs, LineMatch())
     assert 10 < sum(near for _, _, _, near, _ in expected) < 110
     assert tally(repeated_lines(corpus(spark, docs))) == expected
+
+
+def test_a_further_pass_is_one_query_and_joins_no_table_of_keys(spark, monkeypatch):
+    seen, joins, join = scratch_tables(monkeypatch), [], line_dedup.join_groups
+    monkeypatch.setattr(line_dedup, "join_groups", lambda *given: joins.append(1) or join(*given))
+    line, work = prose(1, 90)[:270], []
+    docs = [(1, f"{line}!"), (2, f"{line}?")]
+    for chars_per_pass in (600, 200):
+        monkeypatch.setattr(line_dedup, "CHARS_PER_PASS", chars_per_pass)
+        assert tally(repeated_lines(corpus(spark, docs))) == by_all_pairs(docs, LineMatch())
+        work.append((len(seen), len(joins)))
+        seen.clear()
+        joins.clear()
+    (tables, joined), with_three_passes = work
+    assert with_three_passes == (tables + 2, joined)
+
+
+def test_long_lines_that_share_a_single_segment_are_not_compared(spark, monkeypatch):
+    # Made-up lines of random letters behind a common opening.
+    seen, draw = scratch_tables(monkeypatch), random.Random(7)
+    docs = [(n, "Once upon a time, a " + "".join(draw.choices("abcdef", k=380))) for n in range(30)]
+    assert tally(repeated_lines(corpus(spark, docs))) == by_all_pairs(docs, LineMatch())
+    assert [rows for step, _, rows in seen if step == "pairs"] == [0, 0]

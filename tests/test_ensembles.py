@@ -4,6 +4,7 @@ import uuid
 from unittest.mock import patch
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
@@ -12,10 +13,11 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import functions as F
 
 from wardwatch.llm.steps import ship_library
-from wardwatch.ml import binning, ensembles, forest
+from wardwatch.ml import binning, ensembles, forest, stored_trees
 from wardwatch.ml.boosting import Boosting
 from wardwatch.ml.features import input_array
 from wardwatch.ml.registry import ModelStore
+from wardwatch.ml.trees import Tree, filled, filled_histograms, histograms, leaf_histograms
 
 FEATURES = ["x", "y"]
 SPARK_ML = {"featuresCol": "_features", "labelCol": "_label", "maxBins": 128}
@@ -122,3 +124,35 @@ def test_rows_of_one_task_are_boosted_in_one_job_to_the_same_trees(spark, classe
     alone, spread = (spark.sparkContext.parallelize(blocks, tasks) for tasks in (1, 2))
     assert jobs_of(spark, lambda: trees.extend(boosting.fit(alone))) == 1
     assert [tree.to_row(0) for tree in trees] == [tree.to_row(0) for tree in boosting.fit(spread)]
+
+
+def test_leaf_histograms_equal_those_of_the_rows_in_the_leaves():
+    (block,), weights = random_blocks(1), np.arange(500) % 3 + 1
+    (tree,) = Boosting(1, 2, 3)._fit_in_task([block])
+    leaves, target = tree.leaves(block.bins), np.sin(np.arange(500))
+    nodes = np.unique(leaves)[1:]
+    own, candidates = np.isin(leaves, nodes), np.tile(np.arange(3), (len(nodes), 1))
+    sums = np.stack([weights, weights * target])[:, own]
+    expected = histograms(block.bins[own], sums, nodes.searchsorted(leaves[own]), candidates)
+    assert np.array_equal(leaf_histograms(tree, nodes, block.bins, weights, target), expected)
+
+
+def test_histograms_of_many_small_nodes_need_no_indirect_sort():
+    (block,), places = random_blocks(1), np.arange(500) % 100
+    given = block.bins, np.stack([block.counts, block.labels]), places, np.tile([2, 0], (100, 1))
+    with patch.object(np, "unique", side_effect=AssertionError):
+        found = [np.vstack(cells) for cells in filled_histograms(*given)]
+    expected = [np.vstack(cells) for cells in filled(histograms(*given))]
+    assert len(found) == 2 and all(map(np.array_equal, found, expected))
+
+
+def test_a_task_reads_the_trees_once_for_a_million_rows(rows):
+    model = ensembles.fit_forest(vectors_of(rows), FEATURES, [], {"numTrees": 3, "maxDepth": 8})
+    with patch.object(F, "pandas_udf", wraps=F.pandas_udf) as made:
+        expected = predictions(model, rows)
+    batch = pd.DataFrame([(row.x, row.y) for row in sorted(rows.collect())])
+    with patch.object(stored_trees, "_read", wraps=stored_trees._read) as read:
+        with patch.object(stored_trees, "_ROWS_PER_DESCENT", 300):
+            found = list(made.call_args.args[0]([batch] * 334))
+    assert read.call_count == 1
+    assert [part.tolist() for part in found] == [expected] * 334
