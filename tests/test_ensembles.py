@@ -155,4 +155,4 @@ def test_a_task_reads_the_trees_once_for_a_million_rows(rows):
         with patch.object(stored_trees, "_ROWS_PER_DESCENT", 300):
             found = list(made.call_args.args[0]([batch] * 334))
     assert read.call_count == 1
-    assert [part.tolist() for part in found] == [expected] * 334
+    assert [(part + model.offset).tolist() for part in found] == [expected] * 334
