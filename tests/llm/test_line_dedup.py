@@ -244,3 +244,12 @@ def test_long_lines_that_share_a_single_segment_are_not_compared(spark, monkeypa
     docs = [(n, "Once upon a time, a " + "".join(draw.choices("abcdef", k=380))) for n in range(30)]
     assert tally(repeated_lines(corpus(spark, docs))) == by_all_pairs(docs, LineMatch())
     assert [rows for step, _, rows in seen if step == "pairs"] == [0, 0]
+
+
+def test_only_the_row_that_fetches_looks_up_the_entries_of_its_slot(spark):
+    uses = spark.range(9).selectExpr("1L key", "id number", "50 length", "0 start", "0 segment")
+    sides = (line_dedup._in_slots(own, F.lit(True), 2, 2) for own in (uses.drop("segment"), uses))
+    shared = line_dedup._sharing(*sides, LineMatch())
+    assert re.search(r"Join \[if \(fetches", shared._jdf.queryExecution().executedPlan().toString())
+    expected = Counter((n, segment) for n in range(9) for segment in (None, 0))
+    assert tally(shared, "number", "segment") == expected
