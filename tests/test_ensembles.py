@@ -156,3 +156,20 @@ def test_a_task_reads_the_trees_once_for_a_million_rows(rows):
             found = list(made.call_args.args[0]([batch] * 334))
     assert read.call_count == 1
     assert [(part + model.offset).tolist() for part in found] == [expected] * 334
+
+
+def test_a_small_tree_compares_columns_and_finds_the_same_leaves():
+    class NotPerRow(np.ndarray):
+        def take(self, *_):
+            raise AssertionError
+
+    (block,) = random_blocks(1)
+    (tree,) = Boosting(1, 5, 3)._fit_in_task([block])
+
+    def leaf(row, node=0):
+        child = tree.left[node] + (row[tree.feature[node]] > tree.cut[node])
+        return node if child == node else leaf(row, child)
+
+    guarded = tree._replace(cut=tree.cut.view(NotPerRow))
+    for bins in (block.bins, np.asfortranarray(block.bins)):
+        assert guarded.leaves(bins).tolist() == list(map(leaf, block.bins))
