@@ -173,3 +173,20 @@ def test_a_small_tree_compares_columns_and_finds_the_same_leaves():
     guarded = tree._replace(cut=tree.cut.view(NotPerRow))
     for bins in (block.bins, np.asfortranarray(block.bins)):
         assert guarded.leaves(bins).tolist() == list(map(leaf, block.bins))
+
+
+def test_further_rounds_take_jobs_only_if_a_level_is_worth_one(spark, rows, monkeypatch):
+    monkeypatch.setattr(binning, "FEWEST_ROWS_PER_TASK", 1000)
+    vectors, models = vectors_of(rows).repartition(3), []
+
+    def jobs(rounds: int) -> int:
+        given = vectors, FEATURES, [], {"maxIter": rounds, "maxDepth": 3}
+        return jobs_of(spark, lambda: models.append(ensembles.fit_boosting(*given)))
+
+    one_round, four_rounds = jobs(1), jobs(4)
+    assert four_rounds <= one_round
+    monkeypatch.setattr("wardwatch.ml.boosting.VALUES_PER_JOB", 1000)
+    assert jobs(4) == four_rounds + 4 * 3 - 1
+    expected = spark_ml_model(GBTRegressor(**SPARK_ML, maxIter=4, maxDepth=3), rows)
+    for model in models[1:]:
+        assert predictions(model, rows) == pytest.approx(predictions(expected, rows))
