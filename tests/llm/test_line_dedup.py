@@ -246,6 +246,54 @@ def test_long_lines_that_share_a_single_segment_are_not_compared(spark, monkeypa
     assert [rows for step, _, rows in seen if step == "pairs"] == [0, 0]
 
 
+def test_lines_that_share_common_phrases_amid_other_text_are_not_paired(spark, monkeypatch):
+    # Made-up lines of random letters around two common phrases.
+    seen, draw = scratch_tables(monkeypatch), random.Random(8)
+    form = "{} on the other hand {} as a matter of fact {}"
+    fills = ([draw.randbytes(size).hex() for size in (34, 41, 100)] for _ in range(30))
+    docs = [(n, form.format(*fill)) for n, fill in enumerate(fills)]
+    assert tally(repeated_lines(corpus(spark, docs))) == by_all_pairs(docs, LineMatch())
+    assert sum(rows for step, _, rows in seen if step == "shared-segments") >= 4 * len(docs)
+    assert [rows for step, _, rows in seen if step == "pairs"] == [0, 0]
+
+
+def test_leads_lose_no_match_wherever_the_edits_fall(spark):
+    # Made-up lines, each followed by a copy that spends its whole budget on one kind of edit.
+    draw, texts = random.Random(9), []
+    for length in [*range(34, 300), *range(34, 140)]:
+        for skipped, added in ((1, "#"), (0, "#"), (1, "")):
+            letters = draw.choices("abcdefghé😀", k=length)
+            texts.append("".join(letters))
+            reach = range(draw.choice([length // 2, length]))
+            for place in sorted(draw.sample(reach, max(2, length // 20)), reverse=True):
+                letters[place : place + skipped] = added
+            texts.append("".join(letters))
+    found = repeated_lines(corpus(spark, enumerate(texts)))
+    assert tally(found, "doc_id", "n_near") == Counter((n, n % 2) for n in range(len(texts)))
+
+
+@pytest.mark.parametrize("keys, tiles", [(1, 9), (16, 16)])
+def test_a_key_is_tiled_only_beyond_a_task_s_share_of_the_pairs(spark, monkeypatch, keys, tiles):
+    monkeypatch.setattr(line_dedup, "LINES_PER_BLOCK", 8)
+    uses = spark.range(40 * keys).selectExpr(f"id % {keys} AS key", "id AS number")
+    probes = uses.selectExpr("*", "50 AS length", "0 AS start", "'' AS lead")
+    with steps.Scratch() as scratch:
+        met = line_dedup._meetings(probes, uses.withColumn("earlier", uses.number), scratch)
+        met = met.collect()
+    assert len(met) == len({(row.number, row.earlier) for row in met}) == keys * 40 * 40
+    assert len({row.tile for row in met}) == tiles
+
+
+def test_a_line_that_repeats_a_phrase_meets_others_once_for_it(spark, monkeypatch):
+    # Made-up lines that repeat one phrase behind random letters, and corruptions of them.
+    seen, draw = scratch_tables(monkeypatch), random.Random(10)
+    texts = [draw.randbytes(100).hex() + " So on." * 200 for _ in range(4)]
+    docs = list(enumerate(texts + [mutated(text, 60, draw) for text in texts[2:]]))
+    assert tally(repeated_lines(corpus(spark, docs))) == by_all_pairs(docs, LineMatch())
+    rows = {step: count for step, _, count in seen}
+    assert rows["leads"] < rows["shared-segments"] / 2
+
+
 def test_only_the_row_that_fetches_looks_up_the_entries_of_its_slot(spark):
     uses = spark.range(9).selectExpr("1L key", "id number", "50 length", "0 start", "0 segment")
     sides = (line_dedup._in_slots(own, F.lit(True), 2, 2) for own in (uses.drop("segment"), uses))
