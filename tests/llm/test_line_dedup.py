@@ -301,3 +301,14 @@ def test_only_the_row_that_fetches_looks_up_the_entries_of_its_slot(spark):
     assert re.search(r"Join \[if \(fetches", shared._jdf.queryExecution().executedPlan().toString())
     expected = Counter((n, segment) for n in range(9) for segment in (None, 0))
     assert tally(shared, "number", "segment") == expected
+
+
+def test_only_lines_and_keys_that_can_still_match_go_into_later_joins(spark, monkeypatch):
+    # Made-up lines of random letters, and a corruption of the first.
+    seen, draw = scratch_tables(monkeypatch), random.Random(11)
+    texts = [draw.randbytes(100).hex() for _ in range(50)]
+    docs = list(enumerate([*texts, mutated(texts[0], 5, draw)]))
+    assert tally(repeated_lines(corpus(spark, docs))) == by_all_pairs(docs, LineMatch())
+    rows = {step: count for step, _, count in reversed(seen)}
+    assert rows["open-probes"] == rows["open-entries"] == 0
+    assert rows["sharing-lines"] == rows["paired-lines"] == 2
