@@ -20,7 +20,7 @@ from tests.support import (
     write_inputs,
 )
 from wardwatch.datasets.study import Study
-from wardwatch.ml import ensembles, features, forecasting, metrics, training
+from wardwatch.ml import binning, ensembles, features, forecasting, metrics, training
 from wardwatch.ml.isolation_forest import IsolationForest
 from wardwatch.ml.registry import NO_MODELS, ModelStore
 from wardwatch.ml.tasks import ANOMALY, FORECAST, RISK, STATUS
@@ -280,3 +280,14 @@ def test_r2_of_equal_truths_is_one_only_without_error(spark):
     rows = small_frame(spark, [(0.1, 0.1), (0.1, 0.3), (0.1, 0.1)], "truth double, off double")
     errors = metrics.regression_errors(rows, "truth", {"exact": "truth", "off": "off"})
     assert dict(errors.select("method", "r2").collect()) == {"exact": 1.0, "off": 0.0}
+
+
+def test_both_classifiers_learn_from_rows_that_are_binned_once(spark, tmp_path):
+    rows = [{"row_id": n, "heart_rate_bpm": str(70 + n % 2 * 50)} for n in range(100)]
+    folder = write_inputs(tmp_path, device_targets=rows)
+    with patch.object(binning, "_borders", wraps=binning._borders) as borders:
+        found = STATUS.train(Study(spark, folder), ModelStore(spark, f"{folder}/models")).collect()
+    assert borders.call_count == len(STATUS.features)
+    assert {(row.status, row.forest, row.boosted) for row in found} == {
+        (status,) * 3 for status in ("NORMAL", "WARNING")
+    }
