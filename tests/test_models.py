@@ -291,3 +291,18 @@ def test_both_classifiers_learn_from_rows_that_are_binned_once(spark, tmp_path):
     assert {(row.status, row.forest, row.boosted) for row in found} == {
         (status,) * 3 for status in ("NORMAL", "WARNING")
     }
+
+
+def test_all_steps_ahead_take_one_python_worker_and_equal_single_predictions(spark):
+    names = features.LAG_FEATURES
+    lags = (f"60 + id % {31 + n} AS {name}" for n, name in enumerate(names))
+    rows = spark.range(500).selectExpr("id", *lags)
+    vectors = ensembles.labelled_vectors(rows, 500, ["id"], names, (rows[1] + rows[3]) / 2)
+    model = ensembles.fit_forest(vectors, names, [], {"numTrees": 3, "maxDepth": 6})
+    rates = spark.range(50).selectExpr(
+        "id % 10 AS patient_id", "timestamp_seconds(id) AS reading_time", "60 + id % 29 heart_rate"
+    )
+    ahead = forecasting.forecast_ahead(rates, model, 6)
+    assert ahead._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    found = model.predict(ahead, F.col("lags"), "single").collect()
+    assert len(found) == 60 and all(row.predicted_rate == row.single for row in found)

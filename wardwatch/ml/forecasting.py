@@ -52,11 +52,18 @@ def forecast_ahead(rates: DataFrame, model: Model | None, steps: int) -> DataFra
             "CAST(recent.heart_rate AS ARRAY<DOUBLE>) AS lags_1",
         )
     )
+    # Chained predictions would each take a Python worker of their own in every task.
+    ahead = model.fed_back(F.col("lags_1"), steps) if model else None
+    rows = rows if ahead is None else rows.withColumn("ahead", ahead)
     outcomes = []
     for step in range(1, steps + 1):
         lags, rate = f"lags_{step}", f"rate_{step}"
         shifted = f"array_prepend(slice({lags}, 1, {depth - 1}), {rate}) AS lags_{step + 1}"
-        rows = _predict(model, rows, F.col(lags), rate).selectExpr("*", shifted)
+        if ahead is None:
+            rows = _predict(model, rows, F.col(lags), rate)
+        else:
+            rows = rows.withColumn(rate, F.col("ahead")[step - 1])
+        rows = rows.selectExpr("*", shifted)
         outcomes.append(f"struct({step} AS step, {lags} AS lags, {rate} AS predicted_rate)")
     return rows.selectExpr("*", f"inline(array({', '.join(outcomes)}))").selectExpr(
         "patient_id", "step", "last_reading_time", "lags_1 AS start_lags", "lags", "predicted_rate"
