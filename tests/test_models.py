@@ -21,7 +21,7 @@ from tests.support import (
 )
 from wardwatch.datasets.study import Study
 from wardwatch.ml import binning, ensembles, features, forecasting, metrics, training
-from wardwatch.ml.isolation_forest import IsolationForest
+from wardwatch.ml.isolation_forest import IsolationForest, _isolation
 from wardwatch.ml.registry import NO_MODELS, ModelStore
 from wardwatch.ml.tasks import ANOMALY, FORECAST, RISK, STATUS
 from wardwatch.monitoring.readings import enrich
@@ -306,3 +306,25 @@ def test_all_steps_ahead_take_one_python_worker_and_equal_single_predictions(spa
     assert ahead._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
     found = model.predict(ahead, F.col("lags"), "single").collect()
     assert len(found) == 60 and all(row.predicted_rate == row.single for row in found)
+
+
+def test_isolation_scores_look_up_only_the_lower_levels_row_by_row(spark):
+    class Counting(np.ndarray):
+        def __getitem__(self, nodes):
+            per_row.append(np.ndim(nodes))
+            return np.asarray(self)[nodes]
+
+        take = __getitem__
+
+    def length(tree, row, node=1):
+        while node < 256:
+            node = 2 * node + (row[tree.feature[node]] > tree.cut[node])
+        return tree.relative_length[node - 256]
+
+    points = spark.range(300).selectExpr("id", "sin(id) AS x", "cos(id * 7) AS y")
+    trees, per_row = IsolationForest.fit(points, 300, ["id"], ["x", "y"])[0].trees, []
+    rows = np.random.default_rng(1).normal(size=(20, 2))
+    totals = sum(np.array([length(tree, row) for row in rows]) for tree in trees.itertuples())
+    counting = trees.assign(cut=trees.cut.map(lambda cuts: cuts.view(Counting)))
+    assert _isolation(counting, rows.ravel(), 2).tolist() == np.exp2(-totals / 100).tolist()
+    assert sum(per_row) == 5 * len(trees)
