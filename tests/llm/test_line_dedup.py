@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import corpus, odd_docs, prose, rank, tally
 from wardwatch.llm import line_dedup, steps
-from wardwatch.llm.edit_distance import within_budget, within_edits
+from wardwatch.llm.edit_distance import fewest_edits, tallied, within_budget, within_edits
 from wardwatch.llm.line_dedup import LineMatch, remove_repeated_lines, repeated_lines
 from wardwatch.runtime import small_frame
 
@@ -312,3 +312,24 @@ def test_only_lines_and_keys_that_can_still_match_go_into_later_joins(spark, mon
     rows = {step: count for step, _, count in reversed(seen)}
     assert rows["open-probes"] == rows["open-entries"] == 0
     assert rows["sharing-lines"] == rows["paired-lines"] == 2
+
+
+def test_a_crowd_of_variants_is_searched_without_listing_its_pairs(spark, monkeypatch):
+    # Made-up lines: one passage before random endings, so that few of them match each other.
+    seen, draw, passage = scratch_tables(monkeypatch), random.Random(12), prose(12, 90)[:170]
+    docs = [(n, passage + "".join(draw.choices("abé😀", k=22))) for n in range(200)]
+    expected = by_all_pairs(docs, LineMatch())
+    assert 20 < sum(near for _, _, _, near, _ in expected) < 180
+    assert tally(repeated_lines(corpus(spark, docs))) == expected
+    assert sum(rows for step, _, rows in seen if step == "pairs") < 2 * len(docs)
+    assert max(rows for step, _, rows in seen if step == "crowd-lines") < 2 * len(docs)
+
+
+def test_tallies_never_overstate_the_distance(spark):
+    draw = random.Random(13)
+    texts = ["".join(draw.choices("ab 😀", k=draw.randrange(20))) for _ in range(500)]
+    pairs = [(text, mutated(text, draw.randint(0, 6), draw)) for text in texts]
+    pairs = small_frame(spark, pairs, "a string, b string")
+    pairs = tallied(tallied(pairs, "a", "left"), "b", "right")
+    slack = tally(pairs.select(F.levenshtein("a", "b") - fewest_edits(pairs.left, pairs.right)))
+    assert min(slack) == (0,) and slack[0,] > len(texts) / 2
